@@ -23,9 +23,18 @@ def is_readable(timestamp: str = "timestamp") -> Column:
     return day_of(timestamp).isNotNull() & F.col(timestamp).rlike(_READABLE)
 
 
-def epoch_micros(timestamp: str = "timestamp") -> Column:
-    """Microseconds since 1970 of a readable timestamp."""
-    return F.unix_micros(F.concat(timestamp, F.lit("Z")).try_cast("timestamp"))
+def readable_day(timestamp: str = "timestamp") -> Column:
+    """The UTC day of any text that is a readable timestamp, and null for all other text."""
+    return F.when(is_readable(timestamp), day_of(timestamp))
+
+
+def epoch_micros(timestamp: str | Column = "timestamp") -> Column:
+    """Microseconds since 1970 of a readable timestamp.
+
+    Parsing a zone costs more than the rest of the text, so it is left off where the session is in UTC anyway.
+    """
+    zone = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), "").otherwise("Z")
+    return F.unix_micros(F.concat(timestamp, zone).try_cast("timestamp_ltz"))
 
 
 def sort_number(timestamp: str = "timestamp") -> Column:

@@ -56,7 +56,7 @@ def tick_anomaly_scores(bronze: DataFrame) -> DataFrame:
 
 
 def _observations(bronze: DataFrame) -> DataFrame:
-    """Per tick: the waits and the log steps of each value from the tick before and to the tick after, and the events."""
+    """Per tick: the waits and each value's log steps from the tick before and to the tick after, and the events."""
     present = [is_finite("prev_close"), *[F.isnotnull(name) for name in ("volume", "market_cap", "exchange")]]
     timeline = tick_timeline(bronze, before=1, after=1, through="exchange").add(
         time=epoch_micros(),
@@ -70,10 +70,10 @@ def _observations(bronze: DataFrame) -> DataFrame:
         **{f"{name}_in": _step_in(timeline, f"log_{name}") for name in VALUES},
         **{f"{name}_out": _step_out(timeline, f"log_{name}") for name in VALUES},
     }
-    venue_before = timeline.previous("venue")
+    venue_before, venue_after = timeline.previous("venue"), timeline.following("venue")
     events = {
         "missing_field": (_step_in(timeline, "filled") < 0) & (_step_out(timeline, "filled") > 0),
-        "exchange": F.isnotnull("exchange") & (F.col("venue") != venue_before) & (venue_before == timeline.following("venue")),
+        "exchange": F.isnotnull("exchange") & (F.col("venue") != venue_before) & (venue_before == venue_after),
         # The three fields are rounded separately, so they may disagree by a pip.
         "change_mismatch": F.nanvl(F.abs(to_pips("price") - to_pips("prev_close") - to_pips("change")), F.lit(0.0)) > 1,
     }
@@ -101,13 +101,19 @@ def _profiles(ticks: DataFrame) -> DataFrame:
     for name in VALUES:
         for pace, applies in zip(PACES, (in_burst, ~in_burst)):
             sizes[f"usual_{name}_{pace}"] = F.when(applies, F.abs(f"{name}_in"))
-    measures = {name: F.log(size) for name, size in sizes.items()} | {f"{name}_rate": F.col(name).cast("int") for name in EVENTS}
-    tallies = [F.struct(F.sum(value).alias("sum"), F.count(value).alias("count")).alias(name) for name, value in measures.items()]
+    measures = {name: F.log(size) for name, size in sizes.items()}
+    measures |= {f"{name}_rate": F.col(name).cast("int") for name in EVENTS}
+    tallies = [
+        F.struct(F.sum(value).alias("sum"), F.count(value).alias("count")).alias(name)
+        for name, value in measures.items()
+    ]
     symbols = materialize(ticks.groupBy("symbol").agg(*tallies), "profiles")
-    market = symbols.agg(*[F.expr(f"try_divide(sum({name}.sum), sum({name}.count))").alias(name) for name in measures]).first()
+    means = [F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.count")).alias(name) for name in measures]
+    market = symbols.agg(*means).first()
 
     def blended(name: str, weight: int) -> Column:
-        return (F.coalesce(f"{name}.sum", F.lit(0)) + weight * (market[name] or 0.0)) / (F.col(f"{name}.count") + weight)
+        own_sum = F.coalesce(f"{name}.sum", F.lit(0))
+        return (own_sum + weight * (market[name] or 0.0)) / (F.col(f"{name}.count") + weight)
 
     usual = [F.exp(blended(name, PRIOR_WEIGHT)).alias(name) for name in sizes]
     rates = [blended(f"{name}_rate", EVENT_PRIOR_WEIGHT).alias(f"{name}_rate") for name in EVENTS]
@@ -118,7 +124,8 @@ def _excursion(name: str) -> Column:
     """By how many usual steps a value stands apart from both of its neighbours; 0 unless it does so to one side."""
 
     def in_usual_steps(step: str, wait: str) -> Column:
-        usual = F.when(F.col(wait) <= BURST_SECONDS, F.col(f"usual_{name}_burst")).otherwise(F.col(f"usual_{name}_pause"))
+        in_burst = F.col(wait) <= BURST_SECONDS
+        usual = F.when(in_burst, F.col(f"usual_{name}_burst")).otherwise(F.col(f"usual_{name}_pause"))
         return F.abs(step) / usual
 
     size = F.least(in_usual_steps(f"{name}_in", "wait"), in_usual_steps(f"{name}_out", "next_wait"))
@@ -126,7 +133,7 @@ def _excursion(name: str) -> Column:
 
 
 def _surprise(ratio: Column) -> Column:
-    """Bits of surprise at ``ratio`` times the usual size, under a heavy tail that falls with the square of the ratio."""
+    """Bits of surprise at ``ratio`` times the usual size, under a heavy tail that falls with its square."""
     return F.log2(1 + ratio * ratio)
 
 

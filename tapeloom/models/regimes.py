@@ -1,13 +1,12 @@
 """Calm, trending and turbulent regimes, learned by clustering every symbol's days, and how signals fare in each."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.geometry import nearest_row
 from tapeloom.functions.indicators import BUY, NEUTRAL_RSI, SELL
-from tapeloom.functions.numbers import log_return
-from tapeloom.operators.bars import by_day
+from tapeloom.operators.bars import by_day, daily_return
 from tapeloom.operators.kmeans import fit_kmeans
 from tapeloom.reports.indicators import daily_indicators
 from tapeloom.sources.inputs import read_bronze
@@ -32,7 +31,8 @@ def market_regimes(bronze: DataFrame) -> DataFrame:
     """
     days = materialize(_described_days(bronze), "days")
     fitted = fit_kmeans(days, len(REGIMES))
-    labelled = days.withColumn("regime", F.lit(_name_clusters(fitted.centres)).cast("array<string>")[nearest_row(fitted.anchors)])
+    names = F.lit(_name_clusters(fitted.centres)).cast("array<string>")
+    labelled = days.withColumn("regime", names[nearest_row(fitted.anchors)])
     hit_rates = dict(labelled.groupBy("regime").agg(F.avg(F.col("signal_right").cast("int"))).collect())
     hit_rate = F.coalesce(*[F.when(F.col("regime") == name, hit_rates.get(name)) for name in REGIMES]).cast("double")
     described = ["volatility", "relative_volatility", "trend_strength", "rsi", "signal"]
@@ -47,7 +47,7 @@ def _described_days(bronze: DataFrame) -> DataFrame:
     next_move, signal = F.lead(move).over(by_day()), F.col("signal")
     days = (
         daily_indicators(bronze)
-        .select("symbol", "date", "rsi", "signal", log_return(F.lag("close").over(by_day()), F.col("close")).alias("move"))
+        .select("symbol", "date", "rsi", "signal", daily_return().alias("move"))
         .withColumns(
             {
                 "evidence": evidence,
@@ -59,13 +59,10 @@ def _described_days(bronze: DataFrame) -> DataFrame:
     )
     usual = F.median(F.nullif(F.col("volatility"), F.lit(0.0))).over(Window.partitionBy("symbol"))
     related = days.withColumn("relative_volatility", F.coalesce(F.col("volatility") / usual, F.lit(1.0)))
-    turbulence = _within_one(F.log(VOLATILITY_RANGE, F.greatest("relative_volatility", F.lit(1 / VOLATILITY_RANGE))))
-    stretch = F.abs(F.col("rsi") - NEUTRAL_RSI) / NEUTRAL_RSI
-    return related.withColumn("vector", F.array(turbulence * F.col("evidence"), "trend_strength", stretch * F.col("evidence")))
-
-
-def _within_one(value: Column) -> Column:
-    return F.least(value, F.lit(1.0))
+    bounded = F.least(F.greatest("relative_volatility", F.lit(1 / VOLATILITY_RANGE)), F.lit(VOLATILITY_RANGE))
+    turbulence = F.log(VOLATILITY_RANGE, bounded) * F.col("evidence")
+    stretch = F.abs(F.col("rsi") - NEUTRAL_RSI) / NEUTRAL_RSI * F.col("evidence")
+    return related.withColumn("vector", F.array(turbulence, "trend_strength", stretch))
 
 
 def _name_clusters(centres: np.ndarray) -> list[str]:

@@ -39,7 +39,8 @@ def market_factors(bronze: DataFrame, factors: int = FACTORS) -> DataFrame:
     loadings = vectors.select("symbol", F.posexplode(dot_products(directions)).alias("place", "loading"))
     explained = F.lit((eigenvalues[leading] / symbols).tolist()).cast("array<double>")[F.col("place")]
     loading = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "loading"))
-    return loadings.select("symbol", (F.col("place") + 1).alias("factor"), loading.alias("loading"), explained.alias("explained"))
+    factor = F.col("place") + 1
+    return loadings.select("symbol", factor.alias("factor"), loading.alias("loading"), explained.alias("explained"))
 
 
 def symbol_clusters(bronze: DataFrame, clusters: int = CLUSTERS) -> DataFrame:

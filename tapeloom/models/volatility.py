@@ -10,9 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.functions.numbers import log_return
 from tapeloom.models.holdout import first_test_day
-from tapeloom.operators.bars import by_day, daily_closes
+from tapeloom.operators.bars import by_day, daily_closes, daily_return
 from tapeloom.sources.inputs import read_bronze
 from tapeloom.sources.scratch import materialize
 
@@ -44,7 +43,7 @@ def volatility_forecast(bronze: DataFrame) -> DataFrame:
 
 def _daily_moves(bronze: DataFrame) -> DataFrame:
     """Every observed day with its move and with features drawn only from the moves before it."""
-    move = F.abs(log_return(F.lag("close").over(by_day()), F.col("close")))
+    move = F.abs(daily_return())
     days = (
         daily_closes(bronze)
         .withColumn("actual", move)

@@ -1,29 +1,68 @@
-"""As-of join: match each request to its symbol's nearest tick in time."""
+"""As-of joins: matching a moment to its symbol's nearest tick in time, without pairing it with any other tick."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.times import epoch_micros
-from tapeloom.operators.timeline import event_timeline, running_last
+from tapeloom.operators.slicing import SLICE_KEY
+from tapeloom.operators.timeline import Timeline
+from tapeloom.sources.scratch import materialize
 
 
-def as_of_join(requests: DataFrame, micros: str, ticks: DataFrame, fields: list[str], forward: bool = False) -> DataFrame:
-    """Add ``match``: the ``fields`` of the symbol's last tick at or before the request's time, or null.
+def as_of_join(requests: DataFrame, micros: str, ticks: Timeline, value: Column, forward: bool = False) -> DataFrame:
+    """Add ``match``: the ``value`` of the symbol's last tick at or before the request's time, or null.
 
-    With ``forward`` it is the first tick at or after that time. Requests and ticks are merged into one timeline along
-    which the latest tick is carried, so no request is ever paired with more than one tick. Both inputs are read more
-    than once, so pass stored ones.
+    With ``forward`` it is the first tick at or after that time. Each request joins the slice that covers its time, and
+    the latest value is carried along the slice. ``ticks`` needs one context row on the side that is searched.
     """
     direction = -1 if forward else 1
-    tick_events = ticks.select(
-        "symbol",
-        (direction * epoch_micros()).alias("_time_order"),
+    tick_events = ticks.rows.select(
+        *SLICE_KEY,
+        (direction * epoch_micros()).alias("_time"),
         F.lit(False).alias("_is_request"),
         (direction * F.octet_length("timestamp")).alias("_spelling"),
-        F.struct(*fields).alias("match"),
+        value.alias("match"),
     )
-    request_events = requests.withColumns({"_time_order": direction * F.col(micros), "_is_request": F.lit(True)})
+    # A cut may fall between two spellings of one instant; looking forward, the slice before it has the first of them.
+    placed = ticks.slicing.place_moments(requests, F.col(micros) - 1 if forward else F.col(micros))
+    request_events = placed.withColumns({"_time": direction * F.col(micros), "_is_request": F.lit(True)})
+    in_order = Window.partitionBy(*SLICE_KEY).orderBy("_time", "_is_request", "_spelling")
+    latest = F.last("match", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     events = request_events.unionByName(tick_events, allowMissingColumns=True)
-    timeline = event_timeline(events, "_time_order", "_is_request", "_spelling")
-    matched = timeline.running(match=running_last(F.col("match"))).result()
-    return matched.where("_is_request").select(*requests.columns, "match")
+    return events.withColumn("match", latest).where("_is_request").select(*requests.columns, "match")
+
+
+def with_later_prices(ticks: Timeline, delays: Sequence[int], keep: Sequence[str]) -> DataFrame:
+    """One row per tick and ``delay`` in microseconds, with the ``later_price`` of the first tick that much later.
+
+    The result also has ``symbol`` and the ``keep`` columns. ``ticks`` needs one later context row.
+    """
+    if not ticks.is_cut:
+        return _later_in_slice(ticks, delays, keep)
+    whole = _later_in_slice(ticks.only_whole(), delays, keep)
+    return whole.unionByName(_later_across_slices(ticks.only_busy(), delays, keep))
+
+
+def _later_in_slice(ticks: Timeline, delays: Sequence[int], keep: Sequence[str]) -> DataFrame:
+    """Going back in time, the ticks that are late enough only ever grow in number, so one pass serves each delay."""
+    backwards = Window.partitionBy(*SLICE_KEY).orderBy(F.desc("_time"))
+
+    def outcome(delay: int) -> Column:
+        price = F.min_by("price", "_position").over(backwards.rangeBetween(Window.unboundedPreceding, -delay))
+        return F.struct(F.lit(delay).cast("long").alias("delay"), price.alias("later_price"))
+
+    timed = ticks.add(_position=ticks.position()).add(_time=epoch_micros())
+    return timed.add(_later=F.array(*map(outcome, delays))).rows.select("symbol", *keep, F.inline("_later"))
+
+
+def _later_across_slices(ticks: Timeline, delays: Sequence[int], keep: Sequence[str]) -> DataFrame:
+    columns = dict.fromkeys([*SLICE_KEY, "_own", "timestamp", "price", *keep])
+    stored = replace(ticks, rows=materialize(ticks.rows.select(*columns), "busy"))
+    delay = F.explode(F.array(*[F.lit(length).cast("long") for length in delays]))
+    timed = stored.result().withColumn("_time", epoch_micros()).withColumn("delay", delay)
+    requests = timed.select("symbol", *keep, "delay", (F.col("_time") + F.col("delay")).alias("_due"))
+    answered = as_of_join(requests, "_due", stored, F.col("price"), forward=True)
+    return answered.drop("_due").withColumnRenamed("match", "later_price")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeloom.functions.times import sort_number
+from tapeloom.functions.numbers import log_return
 from tapeloom.operators.cleaning import last_tick, usable_ticks
 
 
@@ -12,28 +12,30 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("date")
 
 
-def price_bars(ticks: DataFrame, period: str | Column) -> DataFrame:
-    """Open, high, low, close, volume and tick count of clean ``ticks`` per symbol and ``period``.
+def daily_return(close: str = "close") -> Column:
+    """The log return since the symbol's previous observed day; null on its first."""
+    return log_return(F.lag(close).over(by_day()), F.col(close))
 
-    A tick's volume is a three-month average, so a bar takes the last one reported instead of their sum.
+
+def price_bars(ticks: DataFrame, *periods: str | Column) -> DataFrame:
+    """Open, high, low, close, volume and tick count of clean ``ticks`` per symbol and ``periods``.
+
+    The ticks need a numeric ``position`` that orders those of a symbol. A tick's volume is a three-month average, so
+    a bar takes the last one reported instead of their sum.
     """
-    return (
-        ticks.withColumn("_order", sort_number())
-        .groupBy("symbol", period)
-        .agg(
-            F.min_by("price", "_order").alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", "_order").alias("close"),
-            F.max_by("volume", F.when(F.col("volume").isNotNull(), F.col("_order"))).alias("volume"),
-            F.count("*").alias("ticks"),
-        )
+    return ticks.groupBy("symbol", *periods).agg(
+        F.min_by("price", "position").alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", "position").alias("close"),
+        F.max_by("volume", F.when(F.col("volume").isNotNull(), F.col("position"))).alias("volume"),
+        F.count("*").alias("ticks"),
     )
 
 
-def daily_closes(bronze: DataFrame, *more: Column) -> DataFrame:
-    """Each symbol's last clean price per UTC day as ``close``, with any ``more`` aggregates over the usable rows."""
-    return usable_ticks(bronze).groupBy("symbol", "date").agg(last_tick()["price"].alias("close"), *more)
+def daily_closes(bronze: DataFrame) -> DataFrame:
+    """Each symbol's last clean price per UTC day as ``close``. Only one row per symbol and day leaves a task."""
+    return usable_ticks(bronze).groupBy("symbol", "date").agg(last_tick()["price"].alias("close"))
 
 
 def with_previous_close(closes: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ def usable_ticks(bronze: DataFrame, through: str = "exchange") -> DataFrame:
     return bronze.where(is_usable()).withColumn("date", day_of()).drop(*unneeded)
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], count: int = 1) -> DataFrame:
+def first_rows(
+    rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], count: int = 1
+) -> DataFrame:
     """The first ``count`` rows per key. Spark applies the limit before the shuffle too, so huge groups are safe."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")

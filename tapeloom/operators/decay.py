@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.operators.timeline import SLICE_KEY, Timeline
+from tapeloom.operators.slicing import SLICE_KEY
+from tapeloom.operators.timeline import Timeline
 
 # After infinitely many steps nothing is left of the previous sum.
 _AFRESH = float("inf")
@@ -25,7 +26,7 @@ def decayed_sums(timeline: Timeline, factors: dict[str, float], keep: Sequence[s
     own = timeline.trim()
     own = own.add(_row=F.row_number().over(own.window))
     is_first = F.col("_row") == 1
-    if own.busy:
+    if own.is_cut:
         left = F.when(is_first, F.col("_left"))
         seeded = {name: F.col(name) + rate * F.coalesce(left[name], F.lit(0.0)) for name, rate in factors.items()}
         own = own.join_slices(_left_by_earlier_slices(own, factors)).add(**seeded)

@@ -15,7 +15,7 @@ from tapeloom.functions.indicators import (
     Trail,
 )
 from tapeloom.functions.numbers import from_pips, to_pips
-from tapeloom.operators.cleaning import clean_ticks, first_rows
+from tapeloom.operators.ends import latest_ticks
 from tapeloom.operators.timeline import Timeline, short_timeline, tick_timeline
 from tapeloom.schemas import SILVER
 
@@ -87,6 +87,6 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
 
 def latest_indicators(bronze: DataFrame) -> DataFrame:
     """Each symbol's latest price with its indicators, computed from just the ticks that they rest on."""
-    recent = first_rows(clean_ticks(bronze, through="price"), ["symbol"], [F.desc("timestamp")], LOOKBACK + 1)
-    timeline = with_indicators(short_timeline(recent, "timestamp"))
-    return timeline.add(_latest=timeline.following("timestamp").isNull()).result().where("_latest").drop("_latest")
+    timeline = short_timeline(latest_ticks(bronze, LOOKBACK + 1), "timestamp")
+    marked = timeline.add(_latest=timeline.following("timestamp").isNull())
+    return with_indicators(marked).result().where("_latest").drop("_latest")

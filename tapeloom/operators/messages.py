@@ -2,15 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tapeloom.functions.numbers import round_binary_value
-from tapeloom.functions.times import day_of, is_readable, timestamp_text
+from tapeloom.functions.times import readable_day, timestamp_text
 from tapeloom.functions.validation import is_usable
 from tapeloom.operators.cleaning import one_per_tick
 from tapeloom.schemas import ARRIVAL_ORDER, DATED_TICK, FLAG, TICK, layout
 
-_ENVELOPE = layout(tick=TICK, whole=FLAG)
-
 
 def gives_change() -> Column:
     """Whether a poll has both prices, and a previous close that can be divided by."""
@@ -40,19 +39,26 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.withColumns({"key": F.col("symbol"), "value": value})
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the nine tick fields decoded from ``value``, and ``date``. Works on streams too, and never fails.
+def with_parsed_value(messages: DataFrame, name: str, kind: DataType) -> DataFrame:
+    """Add the column ``name``: ``value`` parsed as ``kind``, or null unless it is exactly one UTF-8 JSON object.
 
-    A field of the wrong kind is null; a value that is not exactly one UTF-8 JSON object gives nine nulls. Spark's
-    parser stops at the first closing brace, so the value is parsed inside an envelope whose last field is only
+    Spark's parser stops at the first closing brace, so the value is parsed inside an envelope whose last field is only
     reached if nothing else follows. ``inline`` keeps later filters from each parsing the value again.
     """
     text = F.col("value").cast("string")
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"tick":'), text, F.lit(',"whole":true}')))
-    envelope = F.from_json(wrapped, _ENVELOPE, {"allowSingleQuotes": "false"})
+    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"_content":'), text, F.lit(',"_whole":true}')))
+    envelope = F.from_json(wrapped, layout(_content=kind, _whole=FLAG), {"allowSingleQuotes": "false"})
     parsed = messages.select("*", F.inline(F.array(envelope)))
-    ticks = parsed.withColumn("tick", F.when(F.col("whole"), F.col("tick"))).select(*messages.columns, "tick.*")
-    return ticks.withColumn("date", F.when(is_readable(), day_of()))
+    return parsed.select(*messages.columns, F.when(F.col("_whole"), F.col("_content")).alias(name))
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Add the nine tick fields decoded from ``value``, and ``date``. Works on streams too, and never fails.
+
+    A field of the wrong kind is null, and a value that is no JSON object gives nine nulls.
+    """
+    ticks = with_parsed_value(messages, "tick", TICK).select(*messages.columns, "tick.*")
+    return ticks.withColumn("date", readable_day())
 
 
 def usable_arrivals(messages: DataFrame) -> DataFrame:

@@ -9,24 +9,44 @@ from tapeloom.operators.timeline import Timeline, running_count
 def runs_of(timeline: Timeline, column: str, min_ticks: int = 1) -> DataFrame:
     """One row per run of at least ``min_ticks`` ticks with the same non-null ``column``.
 
-    ``run`` numbers all of a symbol's runs from 1 and ``next_value`` is the value of the following one. The timeline
-    needs one context row on either side. Only a run's two end ticks are shuffled, so its length does not matter.
+    ``run`` grows along a symbol's history, from 1 and without gaps if no run is left out, and ``next_value`` is the
+    value of the following run. The timeline needs one context row on either side. Only the ticks at the ends of runs
+    and slices are shuffled again, each standing for those skipped before it, so a run's length does not matter.
     """
     value = F.col(column)
+    marked = timeline.add(
+        _starts=~value.eqNullSafe(timeline.previous(column)),
+        _next=timeline.following(column),
+        _ends_slice=~timeline.following("_own").eqNullSafe(True),
+        _row=F.count_if("_own").over(timeline.so_far),
+    )
     starts, ends = F.col("_starts"), ~value.eqNullSafe(F.col("_next"))
-    marked = timeline.add(_starts=~value.eqNullSafe(timeline.previous(column)), _next=timeline.following(column))
-    numbered = marked.running(run=running_count(starts), _position=running_count(F.lit(True)))
-    is_edge = (starts | ends) if min_ticks == 1 else (starts != ends)
-    runs = (
-        numbered.rows.where(is_edge)
-        .groupBy("symbol", "run", column)
-        .agg(
-            F.min("timestamp").alias("start_timestamp"),
-            F.max("timestamp").alias("end_timestamp"),
-            F.min_by("price", "_position").alias("start_price"),
-            F.max_by("price", "_position").alias("end_price"),
-            (F.max("_position") - F.min("_position") + 1).alias("ticks"),
-            F.max_by("_next", "_position").alias("next_value"),
-        )
+    edges = marked.trim().where(F.col("_ends_slice") | ((starts | ends) if min_ticks == 1 else (starts != ends)))
+    skipped = F.col("_row") - F.coalesce(edges.previous("_row"), F.lit(0))
+    weighted = edges.add(_ticks=F.when(starts, 1).otherwise(skipped), _value=value)
+    numbered = weighted.recut("price", "_value", "_starts", "_next", "_ticks").running(run=running_count(starts))
+    runs = numbered.rows.groupBy("symbol", "run", F.col("_value").alias(column)).agg(
+        F.min("timestamp").alias("start_timestamp"),
+        F.max("timestamp").alias("end_timestamp"),
+        F.min_by("price", "timestamp").alias("start_price"),
+        F.max_by("price", "timestamp").alias("end_price"),
+        F.sum("_ticks").alias("ticks"),
+        F.max_by("_next", "timestamp").alias("next_value"),
     )
     return runs.where(F.col("ticks") >= min_ticks)
+
+
+def changes_of(timeline: Timeline, column: str, *keep: str) -> Timeline:
+    """The ticks at which ``column`` takes a new value, passing over nulls, with the old one as ``value_before``.
+
+    A symbol's first value counts as a change from null. Only ``column`` and the ``keep`` columns remain.
+    """
+
+    def changes(ticks: Timeline) -> Timeline:
+        return ticks.add(value_before=ticks.previous(column)).where(~F.col(column).eqNullSafe(F.col("value_before")))
+
+    within_slices = changes(timeline.trim().where(F.col(column).isNotNull()))
+    if not timeline.is_cut:
+        return within_slices.recut(column, *keep, "value_before")
+    # Each slice's first value has passed for a change, and is now compared with the last one of the slices before.
+    return changes(within_slices.recut(column, *keep, before=1)).trim()

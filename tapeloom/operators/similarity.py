@@ -62,7 +62,7 @@ class Tile:
 
 
 def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Exactly the pairs of symbols with a ``correlation`` of at least ``threshold``, each once, smaller symbol first."""
+    """Exactly the pairs with a ``correlation`` of at least ``threshold``, each once, smaller symbol first."""
 
     def pairs(tile: Tile) -> dict:
         seeker, resident = tile.owned_pairs(threshold)
@@ -72,8 +72,9 @@ def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
             "correlation": tile.scores[seeker, resident],
         }
 
-    found = _search(vectors, seed_vectors(vectors), _half_way(threshold), pairs, "one string, other string, correlation double")
-    return found.select(F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b"), "correlation")
+    schema = "one string, other string, correlation double"
+    found = _search(vectors, seed_vectors(vectors), _half_way(threshold), pairs, schema)
+    return found.selectExpr("least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "correlation")
 
 
 def similar_links(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -93,7 +94,8 @@ def similar_links(vectors: DataFrame, threshold: float) -> DataFrame:
         linked, counts = np.unique(ends, return_counts=True)
         return {"symbol": symbols.take(linked), "root": symbols.take(roots[linked]), "links": counts}
 
-    return _search(vectors, seed_vectors(vectors), _half_way(threshold), links, "symbol string, root string, links long")
+    schema = "symbol string, root string, links long"
+    return _search(vectors, seed_vectors(vectors), _half_way(threshold), links, schema)
 
 
 def nearest_peers(vectors: DataFrame, count: int) -> DataFrame:
@@ -136,7 +138,9 @@ def _half_way(threshold: float) -> VisitRule:
     return lambda matrix, margins, pivots: margins <= reach
 
 
-def _search(vectors: DataFrame, seeds: np.ndarray, rule: VisitRule, kernel: Callable[[Tile], dict], schema: str) -> DataFrame:
+def _search(
+    vectors: DataFrame, seeds: np.ndarray, rule: VisitRule, kernel: Callable[[Tile], dict], schema: str
+) -> DataFrame:
     """Run ``kernel`` on every tile. Each seeker of a cell meets each of its residents in exactly one of them."""
     tile_rows = TILE_ROWS.get(vectors.sparkSession)
     placed = materialize(_place(vectors, _pivots(seeds, vectors.count(), tile_rows), rule), "cells")
@@ -154,7 +158,8 @@ def _search(vectors: DataFrame, seeds: np.ndarray, rule: VisitRule, kernel: Call
         own = F.array(F.pmod(F.xxhash64("symbol"), F.col(count)))
         return F.explode(F.when(in_all, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(own))
 
-    tiles = members.withColumn("row", block("rows", F.col("resident"))).withColumn("column", block("columns", ~F.col("resident")))
+    resident = F.col("resident")
+    tiles = members.withColumn("row", block("rows", resident)).withColumn("column", block("columns", ~resident))
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -200,7 +205,8 @@ def _place(vectors: DataFrame, pivots: np.ndarray, rule: VisitRule) -> DataFrame
                     }
                 )
 
-    return vectors.mapInArrow(place, "symbol string, vector array<double>, home long, cells array<long>, visits array<byte>")
+    schema = "symbol string, vector array<double>, home long, cells array<long>, visits array<byte>"
+    return vectors.mapInArrow(place, schema)
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

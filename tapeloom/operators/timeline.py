@@ -11,26 +11,18 @@ result equal to that of the plain window:
 Ordinary symbols form a single slice. The rows are shuffled once, however many windows follow.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeloom.functions.times import MINUTE, SECOND, epoch_micros, floor_to
-from tapeloom.operators.cleaning import copy_preference, one_per_tick, usable_ticks
-from tapeloom.operators.skew import busy_symbols, distinct_at_least
-from tapeloom.settings import SLICE_ROWS
+from tapeloom.functions.validation import is_usable
+from tapeloom.operators.cleaning import clean_ticks, copy_preference, usable_ticks
+from tapeloom.operators.slicing import SLICE_KEY, Slicing, plan_slices
+from tapeloom.schemas import TICK_KEY
 from tapeloom.sources.scratch import materialize
 
-SLICE_KEY = ["symbol", "_slice"]
-
-# Slices grow beyond the configured size rather than let one symbol have more than this many.
-MAX_SLICES_PER_SYMBOL = 100_000
-
-# Rows find their slice by an equi-join on spans of this many buckets, then by a range test within the span.
-_BUCKETS_PER_SPAN = 60
-
 
 @dataclass(frozen=True)
 class Running:
@@ -49,27 +41,31 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def running_last(value: Column) -> Running:
-    """The most recent value that is not null."""
-    return Running(value, lambda values: F.last(values, True), lambda earlier, later: F.coalesce(later, earlier))
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Rows cut into slices. ``_slice`` numbers a symbol's slices in order; ``_own`` is false on context rows."""
 
     rows: DataFrame
-    order: tuple[str, ...]
-    busy: tuple[str, ...] = ()
+    order: str
+    slicing: Slicing = field(default_factory=Slicing)
 
     @property
     def window(self) -> WindowSpec:
-        return Window.partitionBy(*SLICE_KEY).orderBy(*self.order)
+        return Window.partitionBy(*SLICE_KEY).orderBy(self.order)
+
+    @property
+    def so_far(self) -> WindowSpec:
+        """The rows of the slice up to and including the current one."""
+        return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     @property
     def over_sql(self) -> str:
-        """The same window as a SQL ``OVER`` clause."""
-        return f"OVER (PARTITION BY {', '.join(SLICE_KEY)} ORDER BY {', '.join(self.order)})"
+        """``window`` as a SQL ``OVER`` clause."""
+        return f"OVER (PARTITION BY {', '.join(SLICE_KEY)} ORDER BY {self.order})"
+
+    @property
+    def is_cut(self) -> bool:
+        return bool(self.slicing.busy)
 
     def previous(self, value: str | Column, steps: int = 1) -> Column:
         return F.lag(value, steps).over(self.window)
@@ -77,6 +73,10 @@ class Timeline:
     def following(self, value: str | Column, steps: int = 1) -> Column:
         return F.lead(value, steps).over(self.window)
 
+    def position(self) -> Column:
+        """A number that grows along a symbol's history, with gaps. Aggregates order by it faster than by text."""
+        return F.shiftleft(F.col("_slice").cast("long"), 32) + F.row_number().over(self.window)
+
     def add(self, **columns: Column) -> "Timeline":
         return replace(self, rows=self.rows.withColumns(columns))
 
@@ -93,137 +93,75 @@ class Timeline:
     def result(self) -> DataFrame:
         return self.trim().rows.drop("_slice", "_own")
 
+    def recut(self, *columns: str, before: int = 0, after: int = 0) -> "Timeline":
+        """Keep ``columns`` of the ticks that a filter has left, with fresh context from among those ticks alone.
+
+        A cut timeline is stored for this, so the work done so far is not repeated by what follows.
+        """
+        if not self.is_cut:
+            return replace(self, rows=self.rows.select(*TICK_KEY, *columns, "_slice", "_own"))
+        stored = materialize(self.result().select(*TICK_KEY, *columns), "recut")
+        slicing = plan_slices(stored, before, after)
+        return Timeline(slicing.place_ticks(stored), self.order, slicing)
+
     def running(self, **aggregates: Running) -> "Timeline":
-        """Add aggregates over each symbol's whole history up to and including the row. Trims the context rows."""
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        """Add aggregates over each symbol's whole history up to and including the row. Trims the context rows.
+
+        The busy symbols' rows are evaluated twice, so ``recut`` first if they are few and were costly to find.
+        """
+
+        def folded(frame: WindowSpec) -> dict[str, Column]:
+            return {name: aggregate.fold(F.col(name)).over(frame) for name, aggregate in aggregates.items()}
+
         values = self.add(**{name: aggregate.value for name, aggregate in aggregates.items()}).trim()
-        local = values.add(**{name: aggregate.fold(F.col(name)).over(so_far) for name, aggregate in aggregates.items()})
-        if not self.busy:
+        local = values.add(**folded(self.so_far))
+        if not self.is_cut:
             return local
 
         earlier_slices = Window.partitionBy("symbol").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        outcomes = [aggregate.fold(F.col(name)).over(earlier_slices).alias(name) for name, aggregate in aggregates.items()]
-        carried = local.slice_ends().select(*SLICE_KEY, F.struct(*outcomes).alias("_carried"))
+        slice_ends = local.only_busy().add(_last=self.following("_own").isNull()).rows.where("_last")
+        outcomes = slice_ends.withColumns(folded(earlier_slices))
+        carried = outcomes.select(*SLICE_KEY, F.struct(*aggregates).alias("_carried"))
         merged = {name: aggregate.merge(F.col("_carried")[name], F.col(name)) for name, aggregate in aggregates.items()}
         return local.join_slices(carried).add(**merged).drop("_carried")
 
     def only_busy(self) -> "Timeline":
-        return self.where(F.col("symbol").isin(list(self.busy)))
+        return self.where(F.col("symbol").isin(*self.slicing.busy))
 
-    def slice_ends(self) -> DataFrame:
-        """The last row of every slice of the busy symbols."""
-        return self.only_busy().add(_last=self.following("_own").isNull()).rows.where("_last")
+    def only_whole(self) -> "Timeline":
+        """The symbols that are not busy, each of which is one slice."""
+        return Timeline(self.rows.where(~F.col("symbol").isin(*self.slicing.busy)), self.order)
 
     def join_slices(self, per_slice: DataFrame) -> "Timeline":
         """Attach a table with one row per slice. The rows are already partitioned that way and stay in place."""
         return replace(self, rows=self.rows.join(per_slice, SLICE_KEY, "left"))
 
 
-def short_timeline(rows: DataFrame, *order: str) -> Timeline:
+def short_timeline(rows: DataFrame, order: str) -> Timeline:
     """A timeline of rows that are few per symbol by construction, such as one per day."""
-    return Timeline(rows.withColumns({"_slice": F.lit(0), "_own": F.lit(True)}), order)
+    return Timeline(Slicing().place_ticks(rows), order)
 
 
 def tick_timeline(bronze: DataFrame, before: int = 0, after: int = 0, through: str = "price") -> Timeline:
     """The clean ticks of ``bronze``, each able to see ``before`` earlier and ``after`` later ticks of its symbol.
 
-    Copies of a tick land next to each other and are dropped in the same sort that serves the windows. Only if
-    they crowd a slice do they get a shuffle of their own, which thins them out before it moves them.
+    Copies of a tick land next to each other and are dropped in the same sort that serves the windows. Only symbols
+    that are crowded with copies get a shuffle of their own, which thins the copies out before it moves them.
     """
-    ticks, preference = usable_ticks(bronze, through), copy_preference(through)
-    busy = busy_symbols(bronze)
-    if busy:
-        cuts = _plan_cuts(ticks, epoch_micros(), busy, before, after)
-        timeline = cuts.apply(one_per_tick(ticks, preference) if cuts.crowded else ticks, ["timestamp"])
+    slicing = plan_slices(bronze, before, after, counted=is_usable())
+    if slicing.crowded:
+        is_crowded = F.col("symbol").isin(*slicing.crowded)
+        thinned = clean_ticks(bronze.where(is_crowded), through)
+        ticks = usable_ticks(bronze.where(~is_crowded), through).unionByName(thinned)
     else:
-        timeline = short_timeline(ticks, "timestamp")
-    kept_copy_first = Window.partitionBy(*SLICE_KEY).orderBy("timestamp", *preference)
+        ticks = usable_ticks(bronze, through)
+    kept_copy_first = Window.partitionBy(*SLICE_KEY).orderBy("timestamp", *copy_preference(through))
     is_repeat = F.lag("timestamp").over(kept_copy_first).eqNullSafe(F.col("timestamp"))
+    timeline = Timeline(slicing.place_ticks(ticks), "timestamp", slicing)
     return timeline.add(_repeat=is_repeat).where(~F.col("_repeat")).drop("_repeat")
 
 
-def event_timeline(events: DataFrame, micros: str, *tie_breaks: str) -> Timeline:
-    """A timeline without context rows of any events with a ``symbol``, ordered by a column of microseconds."""
-    busy = busy_symbols(events)
-    if not busy:
-        return short_timeline(events, micros, *tie_breaks)
-    return _plan_cuts(events, F.col(micros), busy, before=0, after=0).apply(events, [micros, *tie_breaks])
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """Which time buckets of the busy symbols each slice owns, and which it borrows as context."""
-
-    ranges: DataFrame
-    busy: tuple[str, ...]
-    micros: Column
-    grain: int
-    crowded: bool
-
-    def apply(self, rows: DataFrame, order: Sequence[str]) -> Timeline:
-        time = F.when(F.col("symbol").isin(list(self.busy)), self.micros)
-        in_range = (
-            (F.col("symbol") == F.col("_symbol"))
-            & (floor_to(F.col("_time"), self.grain * _BUCKETS_PER_SPAN) == F.col("_span"))
-            & F.col("_time").between(F.col("_from"), F.col("_until"))
-        )
-        placed = rows.withColumn("_time", time).join(self.ranges, in_range, "left")
-        sliced = placed.select(
-            *rows.columns,
-            F.coalesce("_slice", F.lit(0)).alias("_slice"),
-            F.coalesce("_own", F.lit(True)).alias("_own"),
-        )
-        return Timeline(sliced, tuple(order), self.busy)
-
-
-def _plan_cuts(rows: DataFrame, micros: Column, busy: dict[str, int], before: int, after: int) -> _Cuts:
-    """Cut between whole minutes, or between seconds if single minutes fill much of a slice.
-
-    A second can only hold about a million distinct timestamps, so there is no need to go finer.
-    """
-    slice_rows = max(SLICE_ROWS.get(rows.sparkSession), max(busy.values()) // MAX_SLICES_PER_SYMBOL)
-    times = rows.where(F.col("symbol").isin(list(busy))).select("symbol", micros.alias("time"))
-    for grain in (MINUTE, SECOND):
-        ranges = materialize(_slice_ranges(times, grain, slice_rows, before, after), "slices")
-        crowded = not ranges.where(F.col("_fullest") > slice_rows / 2).isEmpty()
-        if not crowded:
-            break
-    return _Cuts(ranges, tuple(busy), micros, grain, crowded)
-
-
-def _slice_ranges(times: DataFrame, grain: int, slice_rows: int, before: int, after: int) -> DataFrame:
-    """Count rows per time bucket, fill slices with consecutive buckets, and lend each bucket to its neighbours.
-
-    A bucket is lent to every slice with fewer than ``before`` (or ``after``) distinct ticks in between. Distinct
-    ticks are counted from below, so a slice may get more context than it needs but never less.
-    """
-    buckets = times.groupBy("symbol", floor_to(F.col("time"), grain).alias("bucket")).agg(
-        F.count("*").alias("rows"), distinct_at_least("time").alias("ticks")
-    )
-    by_symbol = Window.partitionBy("symbol")
-    in_time = by_symbol.orderBy("bucket")
-    filled = buckets.withColumns(
-        {
-            "home": F.floor((F.sum("rows").over(in_time) - F.col("rows")) / slice_rows).cast("int"),
-            "ticks_before": F.sum("ticks").over(in_time) - F.col("ticks"),
-            "ticks_through": F.sum("ticks").over(in_time),
-        }
-    )
-    first = last = F.col("home")
-    if before:
-        reach = F.max("home").over(by_symbol.orderBy("ticks_before").rangeBetween(0, before - 1))
-        filled, last = filled.withColumn("ahead", reach), F.coalesce(F.lead("ahead").over(in_time), last)
-    if after:
-        reach = F.min("home").over(by_symbol.orderBy("ticks_through").rangeBetween(1 - after, 0))
-        filled, first = filled.withColumn("behind", reach), F.coalesce(F.lag("behind").over(in_time), first)
-    lent = filled.withColumn("slices", F.sequence(first, last)).withColumn("_slice", F.explode("slices"))
-    return lent.groupBy(
-        F.col("symbol").alias("_symbol"),
-        floor_to(F.col("bucket"), grain * _BUCKETS_PER_SPAN).alias("_span"),
-        "_slice",
-        (F.col("_slice") == F.col("home")).alias("_own"),
-    ).agg(
-        F.min("bucket").alias("_from"),
-        (F.max("bucket") + (grain - 1)).alias("_until"),
-        F.max("rows").alias("_fullest"),
-    )
+def ordered_ticks(bronze: DataFrame, through: str = "price") -> DataFrame:
+    """The clean ticks with their ``position``, grouped so that aggregates by symbol and time shrink before moving."""
+    timeline = tick_timeline(bronze, through=through)
+    return timeline.add(position=timeline.position()).result()

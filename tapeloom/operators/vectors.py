@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.functions.numbers import log_return
-from tapeloom.operators.bars import by_day, daily_closes
+from tapeloom.operators.bars import by_day, daily_closes, daily_return
 from tapeloom.settings import SEED_ROWS
 from tapeloom.sources.scratch import materialize
 
@@ -26,7 +25,7 @@ def return_vectors(bronze: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
     calendar = closes.select("date").distinct().withColumns(
         {"day": F.row_number().over(in_order), "days": F.count("*").over(Window.partitionBy()).cast("int")}
     )
-    move = log_return(F.lag("close").over(by_day()), F.col("close"))
+    move = daily_return()
     skipped_days = F.col("day") - F.lag("day", 1, 0).over(by_day()) - 1
     piece = F.array_append(F.array_repeat(F.lit(0.0), skipped_days), F.coalesce(move, F.lit(0.0)))
     symbols = (
@@ -44,7 +43,8 @@ def return_vectors(bronze: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
     mean = F.col("total") / F.col("days")
     length = F.sqrt(F.col("squares") - F.col("total") * mean)
     padded = F.concat("moves", F.array_repeat(F.lit(0.0), F.col("days") - F.size("moves")))
-    return materialize(symbols.select("symbol", F.transform(padded, lambda x: (x - mean) / length).alias("vector")), "vectors")
+    vector = F.transform(padded, lambda entry: (entry - mean) / length)
+    return materialize(symbols.select("symbol", vector.alias("vector")), "vectors")
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -56,13 +56,15 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def seed_vectors(points: DataFrame) -> np.ndarray:
-    """A bounded number of distinct vectors, chosen by hash and so the same for any order or partitioning of ``points``."""
+    """A bounded number of distinct vectors, chosen by hash and so the same however ``points`` are partitioned."""
     distinct = points.select("vector").distinct()
     chosen = distinct.orderBy(F.xxhash64("vector"), "vector").limit(SEED_ROWS.get(points.sparkSession))
     return as_matrix(chosen.toArrow()["vector"])
 
 
-def sum_over_batches(points: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
+def sum_over_batches(
+    points: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str = "double"
+) -> np.ndarray:
     """Add up ``measure`` of each batch of vectors. It returns a flat array of fixed length, of Spark type ``kind``.
 
     Tasks add up their batches and a shuffle adds up the tasks, so only the final array is collected.

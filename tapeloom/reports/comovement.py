@@ -38,7 +38,8 @@ def comovement_groups(bronze: DataFrame, threshold: float = STRONG_CORRELATION)
     members = materialize(members, "members")
     groups = members.groupBy("component").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
     # With both sides stored, Spark can split the join of a giant group over many tasks.
-    return members.join(materialize(groups, "groups"), "component").select("symbol", "group_symbol", "group_size", "links")
+    grouped = members.join(materialize(groups, "groups"), "component")
+    return grouped.select("symbol", "group_symbol", "group_size", "links")
 
 
 def correlated_pairs_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ from tapeloom.functions.indicators import SIGNALS, is_overbought, is_oversold
 from tapeloom.functions.times import SECOND, epoch_micros
 from tapeloom.operators.asof import as_of_join
 from tapeloom.operators.categories import ticker_category, with_category
-from tapeloom.operators.cleaning import clean_ticks, usable_ticks
+from tapeloom.operators.cleaning import usable_ticks
 from tapeloom.operators.indicators import indicator_timeline, latest_indicators
 from tapeloom.operators.skew import join_by_symbol
+from tapeloom.operators.timeline import tick_timeline
+from tapeloom.schemas import TICK_KEY
 from tapeloom.sources.inputs import read_bronze, read_input
 from tapeloom.sources.scratch import materialize
 
@@ -83,7 +85,7 @@ def symbol_categories(bronze: DataFrame, watchlist: DataFrame) -> DataFrame:
 def volume_by_category(bronze: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each symbol's summed volume and its share of its category. The sums are decimals, as they outgrow 64 bits."""
     volume = F.sum(F.col("volume").cast("decimal(28,0)")).alias("total_volume")
-    totals = clean_ticks(bronze, through="volume").groupBy("symbol").agg(volume)
+    totals = tick_timeline(bronze, through="volume").result().groupBy("symbol").agg(volume)
     symbols = materialize(with_category(totals, watchlist), "volumes")
     categories = symbols.groupBy("category").agg(F.sum("total_volume").alias("category_volume"))
     share = F.try_divide(F.col("total_volume").cast("double"), F.col("category_volume").cast("double"))
@@ -100,12 +102,13 @@ def symbol_history(bronze: DataFrame, lookups: DataFrame) -> DataFrame:
     history = indicator_timeline(join_by_symbol(bronze, chosen.select("symbol"), "left_semi")).result()
     is_covered = F.exists("ranges", lambda days: F.unix_date("date").between(days["first"], days["last"]))
     covered = join_by_symbol(history, chosen).where(is_covered)
-    return covered.select("symbol", "timestamp", "date", "price", "rsi", "macd", "macd_signal", "macd_histogram", "signal")
+    return covered.select(*TICK_KEY, "date", "price", "rsi", "macd", "macd_signal", "macd_histogram", "signal")
 
 
 def _chosen_ranges(selections: DataFrame) -> DataFrame:
-    """Per symbol, its selections merged into disjoint ``ranges`` of day numbers: no more than the calendar has room for."""
-    first, last = F.coalesce(F.unix_date("from_date"), F.lit(-(2**31))), F.coalesce(F.unix_date("until_date"), F.lit(2**31 - 1))
+    """Per symbol, its selections merged into disjoint ``ranges`` of day numbers, which the calendar bounds."""
+    first = F.coalesce(F.unix_date("from_date"), F.lit(-(2**31)))
+    last = F.coalesce(F.unix_date("until_date"), F.lit(2**31 - 1))
     longest = selections.where(first <= last).groupBy("symbol", first.alias("first")).agg(F.max(last).alias("last"))
     in_order = Window.partitionBy("symbol").orderBy("first")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -123,8 +126,8 @@ def tooltip_as_of(bronze: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each tooltip request, the symbol's price, RSI and signal at that moment, and how old they were."""
     fields = ["timestamp", "price", "rsi", "signal"]
     requests = lookups.where(F.col("page") == "tooltip").withColumn("asked", F.unix_micros("asked_at"))
-    ticks = materialize(indicator_timeline(bronze).result().select("symbol", *fields), "quotes")
-    answers = as_of_join(requests.select("symbol", "asked").dropna().distinct(), "asked", ticks, fields)
+    moments = requests.select("symbol", "asked").dropna().distinct()
+    answers = as_of_join(moments, "asked", indicator_timeline(bronze, before=1), F.struct(*fields))
     answered = requests.join(answers, ["symbol", "asked"], "left").select("*", "match.*")
     age = (F.col("asked") - epoch_micros()) / SECOND
     return answered.select("lookup_id", "symbol", "asked_at", *fields, age.alias("age_seconds"))

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from tapeloom.functions.numbers import percent_change
-from tapeloom.functions.times import SECOND, day_of, epoch_micros, seconds_between
+from tapeloom.functions.times import SECOND, day_of, epoch_micros, seconds_between, utc_day
 from tapeloom.operators.cleaning import first_tick, last_tick, usable_ticks
+from tapeloom.operators.messages import decode_messages, with_parsed_value
 from tapeloom.operators.quantiles import exact_quantiles
-from tapeloom.schemas import TICK_KEY
+from tapeloom.schemas import TEXT, TICK, TICK_KEY
 from tapeloom.sources.inputs import read_bronze, read_input
 from tapeloom.sources.scratch import materialize
 
@@ -68,8 +70,10 @@ def lost_offsets(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """
     offset = F.col("msg_offset")
     in_block = Window.partitionBy("partition_id", "block").orderBy(offset)
-    placed = messages.select("partition_id", offset, "appended_at", F.floor(offset / block).alias("block")).withColumns(
-        {"below": F.lag(F.struct(offset, "appended_at")).over(in_block), "is_last": F.lead(offset).over(in_block).isNull()}
+    placed = (
+        messages.select("partition_id", offset, "appended_at", F.floor(offset / block).alias("block"))
+        .withColumn("below", F.lag(F.struct(offset, "appended_at")).over(in_block))
+        .withColumn("is_last", F.lead(offset).over(in_block).isNull())
     )
     on_rim, hole = F.col("below").isNull() | F.col("is_last"), offset - F.col("below.msg_offset") - 1
     across = Window.partitionBy("partition_id", F.when(~on_rim, F.col("block"))).orderBy(offset)
@@ -86,6 +90,31 @@ def lost_offsets(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     )
 
 
+def message_fields(messages: DataFrame) -> DataFrame:
+    """Per day of arrival and JSON field: how often it was sent, left out, null, or lost in decoding.
+
+    Decoding turns a value of the wrong kind into null and ignores fields that are not ``declared``, both silently.
+    ``lost`` counts those values, so a change on the sender's side shows here before it shows in a chart.
+    """
+    objects = with_parsed_value(decode_messages(messages), "as_sent", MapType(TEXT, TEXT)).dropna(subset="as_sent")
+    decoded = F.array_compact(F.array(*[F.when(F.isnotnull(name), name) for name in TICK.names]))
+    # Nearly all messages have the same shape, so shapes are counted first and only they are taken apart.
+    shapes = objects.groupBy(
+        utc_day("appended_at").alias("date"),
+        F.map_keys("as_sent").alias("named"),
+        F.map_keys(F.map_filter("as_sent", lambda _, value: value.isNotNull())).alias("filled"),
+        decoded.alias("decoded"),
+    ).count()
+    field = F.col("field")
+    named, filled, kept = (F.array_contains(names, field) for names in ("named", "filled", "decoded"))
+    tallies = {"sent": named, "missing": ~named, "nulls": named & ~filled, "lost": filled & ~kept}
+    return (
+        shapes.withColumn("field", F.explode(F.array_union("named", F.lit(TICK.names))))
+        .groupBy("date", "field", field.isin(TICK.names).alias("declared"))
+        .agg(*[F.sum(F.col("count") * applies.cast("int")).alias(name) for name, applies in tallies.items()])
+    )
+
+
 def watchlist_coverage(bronze: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The feed against the watchlist: symbols quoted but unlisted, never quoted, gone quiet, or current."""
     days = usable_ticks(bronze).select(*TICK_KEY).distinct().groupBy("symbol", day_of().alias("date")).count()
@@ -119,5 +148,9 @@ def lost_offsets_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost_offsets(read_input(spark, data_dir, "tick_messages"))
 
 
+def message_fields_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_fields(read_input(spark, data_dir, "tick_messages"))
+
+
 def watchlist_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist_coverage(read_bronze(spark, data_dir), read_input(spark, data_dir, "watchlist"))

@@ -17,7 +17,6 @@ from tapeloom.functions.indicators import (
     trade_signal,
 )
 from tapeloom.functions.numbers import from_pips
-from tapeloom.functions.times import sort_number
 from tapeloom.operators.bars import daily_closes
 from tapeloom.operators.decay import decayed_sums
 from tapeloom.operators.indicators import PRICES, with_indicators, with_price_trail
@@ -39,14 +38,14 @@ def rsi_period_sweep(bronze: DataFrame, periods: Sequence[int] = SWEEP_PERIODS)
     length = max(periods) + 1
     timeline = with_price_trail(tick_timeline(bronze, before=length), length)
     timeline = timeline.add(**{f"rsi_{period}": rsi(PRICES, period) for period in periods})
-    timeline = timeline.add(**{f"before_{period}": timeline.previous(f"rsi_{period}") for period in periods})
+    before = {f"before_{period}": timeline.previous(f"rsi_{period}") for period in periods}
+    ticks = timeline.add(**before, position=timeline.position()).result()
     variants = ", ".join(f"{period}, rsi_{period}, before_{period}" for period in periods)
-    ticks = timeline.result().withColumn("order", sort_number())
-    stacked = ticks.selectExpr("symbol", "order", f"stack({len(periods)}, {variants}) AS (period, rsi, before)")
+    stacked = ticks.selectExpr("symbol", "position", f"stack({len(periods)}, {variants}) AS (period, rsi, before)")
     return stacked.groupBy("symbol", "period").agg(
         *[F.count_if(trade_signal() == signal).alias(f"{signal.lower()}_ticks") for signal in SIGNALS],
         F.count_if(F.col("before").isNotNull() & (trade_signal() != trade_signal("before"))).alias("signal_changes"),
-        F.max_by("rsi", "order").alias("latest_rsi"),
+        F.max_by("rsi", "position").alias("latest_rsi"),
     )
 
 
@@ -56,7 +55,8 @@ def exponential_macd(bronze: DataFrame) -> DataFrame:
     An exponential average trails the price by a decayed sum of its moves. Smoothing such a lag once more gives, by
     partial fractions, a fixed blend of two lags, so the signal line needs no second pass over the history.
     """
-    fades = {name: 1 - 2 / (n + 1) for name, n in (("fast", FAST_PERIOD), ("slow", SLOW_PERIOD), ("signal", SIGNAL_PERIOD))}
+    periods = {"fast": FAST_PERIOD, "slow": SLOW_PERIOD, "signal": SIGNAL_PERIOD}
+    fades = {name: 1 - 2 / (period + 1) for name, period in periods.items()}
     timeline = tick_timeline(bronze, before=1)
     moves = timeline.add(move=F.coalesce(F.col("price") - timeline.previous("price"), F.lit(0.0)))
     inputs = moves.add(**{name: fade * F.col("move") for name, fade in fades.items()})

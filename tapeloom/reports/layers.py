@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.times import is_readable
 from tapeloom.operators.cleaning import clean_ticks, usable_ticks
+from tapeloom.operators.ends import leading_ticks
 from tapeloom.operators.indicators import indicator_timeline, with_indicators
 from tapeloom.operators.ripple import SYMBOL_DAY, ripple_days
 from tapeloom.operators.skew import distinct_at_least, join_by_symbol
@@ -54,8 +55,7 @@ def approx_layer_counts(bronze: DataFrame) -> DataFrame:
 
 def silver_preview(bronze: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``rows`` of silver by symbol and time. Indicators only look back, so those ticks alone decide them."""
-    first = clean_ticks(bronze, through="price").orderBy(*TICK_KEY).limit(rows)
-    numbered = first.withColumn("position", F.row_number().over(Window.orderBy(*TICK_KEY)))
+    numbered = leading_ticks(bronze, rows).withColumn("position", F.row_number().over(Window.orderBy(*TICK_KEY)))
     preview = with_indicators(short_timeline(numbered, "timestamp")).result()
     return preview.select("position", *TICK_KEY, "price", "rsi", "macd", "signal")
 

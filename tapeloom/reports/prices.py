@@ -10,8 +10,8 @@ from tapeloom.functions.numbers import PIPS_PER_UNIT, from_pips, nearest_whole,
 from tapeloom.functions.times import DAY, MINUTE, epoch_micros, floor_to
 from tapeloom.operators.bars import by_day, daily_closes, price_bars, with_previous_close
 from tapeloom.operators.categories import with_category
-from tapeloom.operators.cleaning import clean_ticks
-from tapeloom.operators.indicators import indicator_timeline
+from tapeloom.operators.indicators import LOOKBACK, with_indicators
+from tapeloom.operators.timeline import ordered_ticks, tick_timeline
 from tapeloom.sources.inputs import read_bronze, read_input
 from tapeloom.sources.scratch import materialize
 
@@ -21,26 +21,16 @@ TOP_MOVERS = 5
 
 def daily_ohlcv(bronze: DataFrame) -> DataFrame:
     """One bar per symbol and UTC day with ticks. Late ticks count on their own day."""
-    return price_bars(clean_ticks(bronze, through="volume"), "date")
+    return price_bars(ordered_ticks(bronze, through="volume"), "date")
 
 
 def intraday_bars(bronze: DataFrame, minutes: Sequence[int] = BAR_MINUTES) -> DataFrame:
-    """Bars of each length in ``minutes``, counted from midnight UTC. All are rolled up from the one-minute bars."""
-    ticks = clean_ticks(bronze, through="price").withColumn("volume", F.lit(None).cast("long"))
-    minute_bars = price_bars(ticks, floor_to(epoch_micros(), MINUTE).alias("minute"))
-    midnight = floor_to(F.col("minute"), DAY)
-    start = midnight + floor_to(F.col("minute") - midnight, F.col("bar_minutes").cast("long") * MINUTE)
-    return (
-        minute_bars.withColumn("bar_minutes", F.explode(F.lit(list(minutes))))
-        .groupBy("symbol", "bar_minutes", F.timestamp_micros(start).alias("bar_start"))
-        .agg(
-            F.min_by("open", "minute").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "minute").alias("close"),
-            F.sum("ticks").alias("ticks"),
-        )
-    )
+    """Bars of each length in ``minutes``, counted from midnight UTC."""
+    ticks = ordered_ticks(bronze).withColumns({"time": epoch_micros(), "volume": F.lit(None).cast("long")})
+    midnight = floor_to(F.col("time"), DAY)
+    start = midnight + floor_to(F.col("time") - midnight, F.col("bar_minutes").cast("long") * MINUTE)
+    per_length = ticks.withColumn("bar_minutes", F.explode(F.lit(list(minutes))))
+    return price_bars(per_length, "bar_minutes", F.timestamp_micros(start).alias("bar_start")).drop("volume")
 
 
 def daily_change(bronze: DataFrame) -> DataFrame:
@@ -54,9 +44,11 @@ def filled_daily_closes(bronze: DataFrame) -> DataFrame:
     """A close for every calendar day from a symbol's first to the newest of any, carried over days without ticks."""
     closes = materialize(daily_closes(bronze), "closes")
     newest = closes.agg(F.max("date")).scalar()
-    held = closes.withColumn("until", F.coalesce(F.date_sub(F.lead("date").over(by_day()), 1), newest))
-    days = held.withColumnRenamed("date", "observed_date").withColumn("date", F.explode(F.sequence("observed_date", "until")))
-    return days.select("symbol", "date", "close", "observed_date", F.datediff("date", "observed_date").alias("days_stale"))
+    until = F.coalesce(F.date_sub(F.lead("date").over(by_day()), 1), newest)
+    held = closes.withColumn("until", until).withColumnRenamed("date", "observed_date")
+    each_day = F.explode(F.sequence("observed_date", "until"))
+    days = held.select("symbol", each_day.alias("date"), "close", "observed_date")
+    return days.withColumn("days_stale", F.datediff("date", "observed_date"))
 
 
 def top_movers(bronze: DataFrame, watchlist: DataFrame, count: int = TOP_MOVERS) -> DataFrame:
@@ -70,8 +62,9 @@ def top_movers(bronze: DataFrame, watchlist: DataFrame, count: int = TOP_MOVERS)
 
 def market_breadth(bronze: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per category and day: advancing and declining symbols, the advance-decline line, and the indicator extremes."""
-    timeline = indicator_timeline(bronze, after=1)
-    closing = timeline.add(closes=~timeline.following("date").eqNullSafe(F.col("date"))).result().where("closes")
+    ticks = tick_timeline(bronze, before=LOOKBACK, after=1)
+    marked = ticks.add(closes=~ticks.following("date").eqNullSafe(F.col("date")))
+    closing = with_indicators(marked).result().where("closes")
     days = closing.withColumn("move", F.col("price") - F.lag("price").over(by_day()))
     counts = with_category(days, watchlist).groupBy("category", "date").agg(
         F.count("*").alias("symbols"),

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.indicators import RSI_PERIOD
 from tapeloom.functions.numbers import from_pips, is_finite, is_positive_number, to_pips
-from tapeloom.functions.times import is_readable, seconds_between, sort_number
+from tapeloom.functions.times import is_readable, seconds_between
 from tapeloom.functions.validation import is_blank, is_usable
 from tapeloom.operators.bars import with_previous_close
 from tapeloom.operators.categories import UNKNOWN
 from tapeloom.operators.cleaning import TICK_VALUES, clean_ticks, usable_ticks
 from tapeloom.operators.runs import runs_of
 from tapeloom.operators.skew import join_by_symbol
-from tapeloom.operators.timeline import tick_timeline
+from tapeloom.operators.timeline import ordered_ticks, tick_timeline
 from tapeloom.schemas import DATED_TICK, DOUBLE, TICK, TICK_KEY
 from tapeloom.sources.inputs import read_bronze, read_input
 
@@ -42,7 +42,8 @@ def quality_counts(bronze: DataFrame) -> DataFrame:
         "infinite_price": F.abs(price) == float("inf"),
         "unusable": ~is_usable(),
     }
-    failing = bronze.agg(F.count("*").alias("total"), *[F.count_if(check).alias(name) for name, check in checks.items()])
+    tallies = [F.count_if(check).alias(name) for name, check in checks.items()]
+    failing = bronze.agg(F.count("*").alias("total"), *tallies)
     clean = usable_ticks(bronze).agg(F.count_distinct(*TICK_KEY)).scalar()
     counts = failing.withColumn("clean", clean).withColumn("repeated", F.expr("total - unusable - clean"))
     rows = counts.withColumn("all_rows", F.col("total")).unpivot("all_rows", counts.columns, "check_name", "row_count")
@@ -80,19 +81,22 @@ def price_spikes(bronze: DataFrame) -> DataFrame:
     ticks = timeline.add(around=F.array(*[timeline.following("pips", step) for step in steps])).result()
     pips = F.col("pips")
     # A price close to both extremes is close to the median, which spares nearly every tick the sort.
-    suspects = ticks.where(_is_off(pips, F.array_min("around"), SPIKE_PERCENT) | _is_off(pips, F.array_max("around"), SPIKE_PERCENT))
+    lowest, highest = F.array_min("around"), F.array_max("around")
+    suspects = ticks.where(_is_off(pips, lowest, SPIKE_PERCENT) | _is_off(pips, highest, SPIKE_PERCENT))
     ranked = suspects.withColumn("around", F.sort_array(F.array_compact("around")))
     median = F.expr("(around[(size(around) - 1) div 2] + around[size(around) div 2]) / 2")
     spikes = ranked.where((F.size("around") >= SPIKE_MIN_TICKS) & _is_off(pips, median, SPIKE_PERCENT))
-    return spikes.select(*TICK_KEY, "price", from_pips(median).alias("median_price"), F.try_divide(pips, median).alias("ratio"))
+    ratio = F.try_divide(pips, median)
+    return spikes.select(*TICK_KEY, "price", from_pips(median).alias("median_price"), ratio.alias("ratio"))
 
 
 def prev_close_breaks(bronze: DataFrame) -> DataFrame:
     """Days whose reported previous close is over 10 percent off the stored one: splits, or missing sessions."""
-    ticks = clean_ticks(bronze, through="prev_close").withColumn("order", sort_number())
-    days = ticks.groupBy("symbol", "date").agg(
-        F.max_by("price", "order").alias("close"),
-        F.max_by("prev_close", F.when(is_positive_number("prev_close"), F.col("order"))).alias("reported_close"),
+    reported_at = F.when(is_positive_number("prev_close"), F.col("position"))
+    days = (
+        ordered_ticks(bronze, through="prev_close")
+        .groupBy("symbol", "date")
+        .agg(F.max_by("price", "position").alias("close"), F.max_by("prev_close", reported_at).alias("reported_close"))
     )
     compared = with_previous_close(days).withColumnRenamed("previous_close", "observed_close")
     breaks = compared.where(_is_off(to_pips("reported_close"), to_pips("observed_close"), BREAK_PERCENT))
@@ -104,11 +108,8 @@ def approx_change_quantiles(bronze: DataFrame, watchlist: DataFrame) -> DataFram
     """The distribution of quoted percent changes per category and day, from mergeable sketches of fixed size."""
     ticks = clean_ticks(join_by_symbol(bronze, watchlist, "left"), through="change_pct").where(is_finite("change_pct"))
     quantiles = F.percentile_approx("change_pct", list(CHANGE_QUANTILES.values()), SKETCH_ACCURACY)
-    return (
-        ticks.fillna({"category": UNKNOWN})
-        .groupBy("category", "date")
-        .agg(F.count("*").alias("ticks"), *[quantiles[place].alias(name) for place, name in enumerate(CHANGE_QUANTILES)])
-    )
+    estimates = [quantiles[place].alias(name) for place, name in enumerate(CHANGE_QUANTILES)]
+    return ticks.fillna({"category": UNKNOWN}).groupBy("category", "date").agg(F.count("*").alias("ticks"), *estimates)
 
 
 def _is_off(pips: Column, expected_pips: Column, percent: int) -> Column:

@@ -56,7 +56,8 @@ def summary_replay(bronze: DataFrame, commits: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_list(F.struct("run", "visible"))).alias("arrivals"))
     )
-    states = arrivals.select("symbol", F.aggregate("arrivals", F.slice("arrivals", 1, 0), _merge_arrivals).alias("states"))
+    no_states = F.slice("arrivals", 1, 0)
+    states = arrivals.select("symbol", F.aggregate("arrivals", no_states, _merge_arrivals).alias("states"))
     until = F.array_append(F.slice("states.run", 2, len(runs)), len(runs))
     served = states.select("symbol", F.inline(F.arrays_zip(F.col("states").alias("state"), until.alias("until"))))
     values = served.select("symbol", "until", "state.*").select(
@@ -89,7 +90,8 @@ def _first_run_to_see(versions: list[int], low: int, high: int) -> Column:
 def _merge_arrivals(states: Column, arrival: Column) -> Column:
     """Append the next run's state: the newest ticks among those visible before and those that have just arrived."""
     known = F.flatten(F.array_compact(F.array(F.try_element_at(states, F.lit(-1))["visible"], arrival["visible"])))
-    return F.concat(states, F.array(arrival.withField("visible", F.slice(F.sort_array(known, asc=False), 1, SLOW_PERIOD))))
+    newest = F.slice(F.sort_array(known, asc=False), 1, SLOW_PERIOD)
+    return F.concat(states, F.array(arrival.withField("visible", newest)))
 
 
 def summary_replay_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numbers import log_return, to_pips
-from tapeloom.functions.times import DAY, epoch_micros, sort_number
-from tapeloom.operators.bars import by_day, daily_closes
-from tapeloom.operators.cleaning import clean_ticks, usable_ticks
-from tapeloom.operators.timeline import running_max, tick_timeline
+from tapeloom.functions.times import DAY, epoch_micros
+from tapeloom.operators.bars import by_day, daily_closes, daily_return
+from tapeloom.operators.cleaning import usable_ticks
+from tapeloom.operators.timeline import Timeline, ordered_ticks, running_max, tick_timeline
 from tapeloom.sources.inputs import read_bronze
 
 VOLATILITY_DAYS = 20
@@ -15,17 +15,18 @@ MIN_BETA_PAIRS = 20
 
 
 def daily_volatility(bronze: DataFrame) -> DataFrame:
-    """Realised volatility from the ticks within each day, and that of the daily returns of the last 20 observed days."""
+    """Realised volatility of the ticks within each day, and that of the returns of the last 20 observed days."""
     timeline = tick_timeline(bronze, before=1)
     same_day = timeline.previous("date") == F.col("date")
-    ticks = timeline.add(step=F.when(same_day, log_return(timeline.previous("price"), F.col("price")))).result()
-    days = ticks.withColumn("order", sort_number()).groupBy("symbol", "date").agg(
+    step = F.when(same_day, log_return(timeline.previous("price"), F.col("price")))
+    ticks = timeline.add(step=step, position=timeline.position()).result()
+    days = ticks.groupBy("symbol", "date").agg(
         F.count("*").alias("ticks"),
         F.sqrt(F.sum(F.col("step") * F.col("step"))).alias("realized_vol"),
-        F.max_by("price", "order").alias("close"),
+        F.max_by("price", "position").alias("close"),
     )
     return (
-        days.withColumn("daily_return", log_return(F.lag("close").over(by_day()), F.col("close")))
+        days.withColumn("daily_return", daily_return())
         .withColumn("vol_20", F.stddev_samp("daily_return").over(by_day().rowsBetween(1 - VOLATILITY_DAYS, 0)))
         .drop("close")
     )
@@ -35,14 +36,14 @@ def max_drawdown(bronze: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, the earliest of equally deep ones, and when it recovered.
 
     A *spell* runs from a tick at the peak price to the next such tick, which is its recovery. Every spell is reduced
-    to its trough and recovery, and the deepest is kept, so the history is read once.
+    to its trough and recovery, and the deepest is kept.
     """
-    timeline = tick_timeline(bronze, before=1).add(order=sort_number())
-    timeline = timeline.add(before=timeline.previous(F.struct("price", "order", "timestamp")))
-    price_before, order_before = F.col("before.price"), F.col("before.order")
+    timeline = _turning_points(tick_timeline(bronze))
+    timeline = timeline.add(before=timeline.previous(F.struct("price", "timestamp")), order=timeline.position())
+    price_before = F.col("before.price")
     ticks = timeline.running(
-        first_at_peak=running_max(F.struct(price_before, -order_before, F.col("before.timestamp"))),
-        last_at_peak=running_max(F.struct(price_before, order_before)),
+        first_at_peak=running_max(F.struct(price_before, -F.col("order"), F.col("before.timestamp"))),
+        last_at_peak=running_max(F.struct(price_before, "order")),
     ).result()
 
     price, peak = F.col("price"), F.col("first_at_peak.price")
@@ -72,13 +73,22 @@ def max_drawdown(bronze: DataFrame) -> DataFrame:
     return spells.groupBy("symbol").agg(deepest).select("symbol", "fall.*")
 
 
+def _turning_points(timeline: Timeline) -> Timeline:
+    """The few ticks that can be a peak, a trough or a recovery: each slice's highs, and the new lows after each."""
+    price = F.col("price")
+    highs = timeline.add(high=F.max(price).over(timeline.so_far), moved=~price.eqNullSafe(timeline.previous(price)))
+    # The low since the high was first reached: an earlier and deeper fall from the same peak outdoes any later one.
+    lows = highs.where(F.col("moved")).add(low=-F.max(F.struct("high", (-price).alias("p"))).over(timeline.so_far)["p"])
+    return lows.where((price == F.col("high")) | (price == F.col("low"))).recut("price", before=1)
+
+
 def price_trend(bronze: DataFrame) -> DataFrame:
     """The least-squares line through each symbol's prices over time, in days since its first tick.
 
     Moments are taken per day on the time of day and then pooled. Taken on raw epoch times they would lose the digits
     that tell apart the ticks of a symbol quoted for only a few seconds.
     """
-    ticks = clean_ticks(bronze, through="price").withColumn("clock", F.pmod(epoch_micros(), F.lit(DAY)))
+    ticks = ordered_ticks(bronze).withColumn("clock", F.pmod(epoch_micros(), F.lit(DAY)))
     days = ticks.groupBy("symbol", (F.unix_date("date").cast("long") * DAY).alias("midnight")).agg(
         F.count("*").alias("n"),
         F.min("clock").alias("first_clock"),
@@ -117,13 +127,13 @@ def price_trend(bronze: DataFrame) -> DataFrame:
 def index_beta(bronze: DataFrame) -> DataFrame:
     """Beta and correlation of each symbol's daily returns against the most quoted index, on the days they share."""
     benchmark = F.lit(_most_quoted_index(bronze)).cast("string")
-    index_closes = daily_closes(bronze.where(F.col("symbol") == benchmark)).select("date", F.col("close").alias("index"))
+    index_closes = daily_closes(bronze.where(F.col("symbol") == benchmark)).selectExpr("date", "close AS index")
     # The index has one row per day, so the calendar bounds this broadcast.
     shared = daily_closes(bronze.where(F.col("symbol") != benchmark)).join(F.broadcast(index_closes), "date")
     returns = shared.select(
         "symbol",
-        log_return(F.lag("close").over(by_day()), F.col("close")).alias("own"),
-        log_return(F.lag("index").over(by_day()), F.col("index")).alias("market"),
+        daily_return().alias("own"),
+        daily_return("index").alias("market"),
     )
 
     def variance(name: str) -> Column:

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.indicators import BUY, HOLD, SELL, band_passed, band_side
 from tapeloom.functions.numbers import percent_change
-from tapeloom.functions.times import HOUR, epoch_micros
-from tapeloom.operators.asof import as_of_join
+from tapeloom.functions.times import HOUR
+from tapeloom.operators.asof import with_later_prices
 from tapeloom.operators.categories import with_category
 from tapeloom.operators.indicators import indicator_timeline
-from tapeloom.operators.runs import runs_of
-from tapeloom.operators.timeline import running_count, running_last
+from tapeloom.operators.runs import changes_of, runs_of
+from tapeloom.operators.timeline import running_count
 from tapeloom.schemas import TICK_KEY
 from tapeloom.sources.inputs import read_bronze, read_input
-from tapeloom.sources.scratch import materialize
 
 HORIZON_HOURS = (1, 24, 168)
 
@@ -28,10 +27,10 @@ def signal_episodes(bronze: DataFrame) -> DataFrame:
 
 def macd_crossovers(bronze: DataFrame) -> DataFrame:
     """The ticks at which the MACD line crosses its signal line. Touching it and turning back is no crossing."""
-    signed = indicator_timeline(bronze, before=1).add(sign=F.nullif(F.signum("macd_histogram"), F.lit(0.0)))
-    ticks = signed.running(sign_before=running_last(signed.previous("sign"))).result()
-    direction = F.when(F.col("sign") > 0, "bullish").otherwise("bearish").alias("direction")
-    return ticks.where("sign != sign_before").select(*TICK_KEY, direction, "price", "macd", "macd_signal")
+    histogram = F.col("macd_histogram")
+    ticks = indicator_timeline(bronze).add(direction=F.when(histogram > 0, "bullish").when(histogram < 0, "bearish"))
+    shown = ("direction", "price", "macd", "macd_signal")
+    return changes_of(ticks, *shown).result().where(F.col("value_before").isNotNull()).select(*TICK_KEY, *shown)
 
 
 def band_breakouts(bronze: DataFrame) -> DataFrame:
@@ -50,36 +49,34 @@ def signal_trades(bronze: DataFrame) -> DataFrame:
     A position is open exactly when the latest signal other than HOLD was a BUY, so no step-by-step replay is needed.
     """
     signal = F.col("signal")
-    timeline = indicator_timeline(bronze, before=1)
-    ticks = timeline.running(advice_before=running_last(timeline.previous(F.nullif(signal, F.lit(HOLD)))))
-    acts = signal == F.when(F.col("advice_before") == BUY, SELL).otherwise(BUY)
-    orders = ticks.where(acts).running(trade=running_count(signal == BUY)).result()
+    advice = indicator_timeline(bronze).add(signal=F.nullif(signal, F.lit(HOLD)))
+    orders = changes_of(advice, "signal", "price").where((signal == BUY) | F.col("value_before").isNotNull())
     legs = [
         F.max(F.when(signal == side, F.col(field))).alias(f"{leg}_{field}")
         for leg, side in (("entry", BUY), ("exit", SELL))
         for field in ("timestamp", "price")
     ]
-    return orders.groupBy("symbol", "trade").agg(*legs).withColumn("return_pct", percent_change("entry_price", "exit_price"))
+    trades = orders.running(trade=running_count(signal == BUY)).result().groupBy("symbol", "trade").agg(*legs)
+    return trades.withColumn("return_pct", percent_change("entry_price", "exit_price"))
 
 
-def signal_forward_returns(bronze: DataFrame, watchlist: DataFrame, horizons: Sequence[int] = HORIZON_HOURS) -> DataFrame:
+def signal_forward_returns(
+    bronze: DataFrame, watchlist: DataFrame, horizons: Sequence[int] = HORIZON_HOURS
+) -> DataFrame:
     """Per category, signal and horizon in hours: how prices moved from a tick to the first one a horizon later."""
-    ticks = materialize(indicator_timeline(bronze).result().select(*TICK_KEY, "price", "signal"), "signals")
-    entries = ticks.withColumn("time", epoch_micros()).withColumn("horizon_hours", F.explode(F.lit(list(horizons))))
-    due = (F.col("time") + F.col("horizon_hours") * HOUR).alias("due")
-    requests = entries.select("symbol", "signal", "price", "horizon_hours", due)
-    exits = as_of_join(requests, "due", ticks, ["price"], forward=True).withColumn("exit", F.col("match.price"))
+    delays = [hours * HOUR for hours in horizons]
+    exits = with_later_prices(indicator_timeline(bronze, after=1), delays, keep=["signal", "price"])
     tallies = {
         "ticks": F.count("*"),
-        "matched": F.count("exit"),
-        "rises": F.count_if(F.col("exit") > F.col("price")),
-        "falls": F.count_if(F.col("exit") < F.col("price")),
-        "returns": F.sum(percent_change("price", "exit")),
+        "matched": F.count("later_price"),
+        "rises": F.count_if(F.col("later_price") > F.col("price")),
+        "falls": F.count_if(F.col("later_price") < F.col("price")),
+        "returns": F.sum(percent_change("price", "later_price")),
     }
-    per_symbol = exits.groupBy("symbol", "signal", "horizon_hours").agg(*[t.alias(name) for name, t in tallies.items()])
+    per_symbol = exits.groupBy("symbol", "signal", "delay").agg(*[tally.alias(name) for name, tally in tallies.items()])
     return (
         with_category(per_symbol, watchlist)
-        .groupBy("category", "signal", "horizon_hours")
+        .groupBy("category", "signal", (F.col("delay") / HOUR).cast("int").alias("horizon_hours"))
         .agg(*[F.sum(name).alias(name) for name in tallies])
         .withColumn("mean_return_pct", F.try_divide("returns", "matched"))
         .drop("returns")

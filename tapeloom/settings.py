@@ -14,7 +14,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A symbol with more rows than this is cut into time slices of about this size.
+# A symbol with more rows than this is busy, and is cut into time slices of about this size.
 SLICE_ROWS = Setting("spark.tapeloom.sliceRows", 100_000)
 
 # A per-symbol table is broadcast only if it measures at most this many bytes.
