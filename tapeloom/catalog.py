@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeloom.models import anomalies, next_move, regimes, structure, volatility
 from tapeloom.plans import backfill, daily, end_to_end, gold, quotes, silver
 from tapeloom.reports import comovement, dashboard, feed, indicators, layers, prices, quality, replay, risk, signals
-from tapeloom.streaming import ingest, ticks, views
+from tapeloom.streaming import health, ingest, ticks, views
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     *(quotes, backfill, silver, gold, daily, end_to_end),
-    *(ingest, ticks, views),
+    *(ingest, ticks, views, health),
     *(comovement, dashboard, feed, indicators, layers, prices, quality, replay, risk, signals),
     *(anomalies, next_move, regimes, structure, volatility),
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapeloom import schemas
 from tapeloom.operators.cleaning import clean_ticks, first_rows
 from tapeloom.operators.indicators import indicator_timeline, silver_rows
-from tapeloom.plans.silver import IncompleteSilver, silver_table
+from tapeloom.plans.silver import read_silver, silver_table
 from tapeloom.sources.inputs import read_bronze
 from tapeloom.sources.scratch import scratch_folder
 from tapeloom.sources.serving import FolderTarget, ServingTarget
@@ -43,10 +43,7 @@ def publish_gold(spark: SparkSession, silver_path: str, target: ServingTarget) -
     Silver's files are listed once, so all three tables show the same snapshot; if it is replaced meanwhile the job
     fails rather than mix two. Each table reads just its own columns, which is cheaper than caching them all.
     """
-    table = silver_table(spark, silver_path)
-    if not table.is_complete():
-        raise IncompleteSilver(f"{silver_path} is not a finished silver table; the served tables stay as they are.")
-    silver = table.read()
+    silver = read_silver(spark, silver_path)
     logger.info("Publishing %d silver rows.", silver.count())
     _serve(silver, target, GOLD_TABLES)
     return target.read(spark, STOCK_SUMMARY)

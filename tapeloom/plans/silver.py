@@ -28,6 +28,14 @@ def silver_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, SILVER)
 
 
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The stored silver table. Refuses one that is missing or half written, rather than pass it off as small."""
+    table = silver_table(spark, path)
+    if not table.is_complete():
+        raise IncompleteSilver(f"{path} is not a finished silver table.")
+    return table.read()
+
+
 def build_silver(bronze: DataFrame, silver_path: str) -> DataFrame:
     """Replace the silver table with the clean ticks and indicators of all of ``bronze``; return it as stored."""
     rows, symbols = bronze.groupBy("symbol").count().agg(F.sum("count"), F.count("*")).first()

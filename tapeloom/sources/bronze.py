@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeloom.functions.times import readable_day
 from tapeloom.operators.versions import NO_VERSION, as_of, greatest_version
-from tapeloom.schemas import BRONZE, COMMIT, MESSAGE_KEY, POSITION, layout
+from tapeloom.schemas import BRONZE, COMMIT, MESSAGE_KEY, POSITION, TICK, layout
+from tapeloom.sources.files import Location
 from tapeloom.sources.tables import ParquetTable, read_or_empty
 
 STREAMING_UPDATE, WRITE = "STREAMING UPDATE", "WRITE"
@@ -60,13 +62,31 @@ class BronzeTable:
             self._refuse_foreign_leftovers(rows, version)
             rows = self.ticks.missing(rows, MESSAGE_KEY)
         self.ticks.append(rows.withColumn("batch_id", F.lit(version).cast("long")))
+        self._record(version, operation)
+        return version
+
+    def start_from(self, history: DataFrame) -> None:
+        """Make ticks that were collected elsewhere, with the nine message fields, the first version of a new table."""
+        if self.version() != NO_VERSION:
+            raise ValueError(f"{self.path} already has versions; a history can only start a new table.")
+        ticks = history.to(TICK).withColumns({"date": readable_day(), "batch_id": F.lit(0).cast("long")})
+        self.ticks.overwrite(ticks.withColumns(dict.fromkeys(MESSAGE_KEY, F.lit(None).cast("long"))))
+        self._record(0, WRITE)
+
+    def _record(self, version: int, operation: str) -> None:
         numbered = self.spark.range(version, version + 1, numPartitions=1)
         entry = numbered.select("id", F.current_timestamp(), F.lit(operation), F.lit(True)).toDF(*COMMIT.names)
         entry.write.mode("append").parquet(f"{self.path}/commits")
-        return version
 
     def _refuse_foreign_leftovers(self, rows: DataFrame, version: int) -> None:
         """Committing on top of another job's uncommitted rows would publish part of its version."""
         leftovers = self.ticks.read().where(F.col("batch_id") == version)
         if not leftovers.join(rows, list(MESSAGE_KEY), "left_anti").isEmpty():
             raise UnfinishedWrite(f"{self.path} holds uncommitted rows of another job; run that job again first.")
+
+
+def read_bronze_at(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a ``BronzeTable``, or of plain Parquet with bronze's columns. A path that is not there fails."""
+    if (Location(spark, path) / "ticks").exists():
+        return BronzeTable(spark, path).read().select(BRONZE.names)
+    return spark.read.schema(BRONZE).parquet(path)

@@ -29,8 +29,13 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The Parquet data at ``path``, read with the declared schema of ``table``."""
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
+    return read_table(spark, input_path(data_dir, table), table)
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

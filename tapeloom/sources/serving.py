@@ -32,7 +32,7 @@ class FolderTarget:
 
 @dataclass(frozen=True)
 class DatabaseTarget:
-    """A JDBC database. ``options`` are Spark's JDBC options, such as ``user`` and ``password``; they are never shown."""
+    """A JDBC database. ``options`` are Spark's JDBC options, such as ``user`` and ``password``, and never shown."""
 
     url: str
     options: dict[str, str] = field(default_factory=dict, repr=False)

@@ -14,6 +14,9 @@ from tapeloom.sources.tables import read_or_empty
 
 _KAFKA_SCHEME = "kafka://"
 
+# Messages are keyed by symbol, so a busy one fills its topic partition; this spreads the reading over many tasks.
+_KAFKA_RECORDS_PER_TASK = 500_000
+
 
 class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -81,6 +84,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(_KAFKA_RECORDS_PER_TASK),
             **self.options,
         }
 

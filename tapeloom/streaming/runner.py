@@ -14,7 +14,7 @@ COMMIT_INTERVAL = "30 seconds"
 
 
 class Sink(Protocol):
-    def write(self, messages: DataFrame, may_be_repeat: bool = True) -> None:
+    def write(self, batch: DataFrame, /, may_be_repeat: bool = True) -> None:
         """Store one micro-batch. The first of a run may have been stored before, in part or in full."""
 
     def read(self) -> DataFrame:
@@ -46,4 +46,4 @@ def _writer(messages: DataFrame, sink: Sink, progress_path: str) -> DataStreamWr
         with scratch_scope():
             sink.write(batch, may_be_repeat=next(batches_in_run) == 0)
 
-    return messages.writeStream.foreachBatch(write).option("checkpointLocation", progress_path)
+    return messages.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", progress_path)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tapeloom.operators.cleaning import first_rows
 from tapeloom.operators.messages import first_arrivals, usable_arrivals
-from tapeloom.schemas import ARRIVAL, ARRIVAL_ORDER, DATED_TICK, LONG, MESSAGE_KEY, POSITION, TICK, TICK_KEY, layout, pick
-from tapeloom.sources.scratch import cached, materialize
+from tapeloom.schemas import ARRIVAL, ARRIVAL_ORDER, DATED_TICK, DAY, LONG, MESSAGE_KEY, TICK, TICK_KEY, layout
+from tapeloom.sources.scratch import materialize
 from tapeloom.sources.tables import ParquetTable
 from tapeloom.streaming.runner import stream_folder
 
@@ -34,25 +34,28 @@ class CleanTickSink:
 
     @property
     def displaced(self) -> ParquetTable:
-        schema = layout(POSITION, pick(DATED_TICK, "date"))
-        return ParquetTable(self.spark, f"{self.path}/displaced", schema, order=MESSAGE_KEY)
+        return ParquetTable(self.spark, f"{self.path}/displaced", layout(ARRIVAL, date=DAY), order=MESSAGE_KEY)
 
     def write(self, messages: DataFrame, may_be_repeat: bool = True) -> None:
-        with cached(first_arrivals(messages)) as arrivals:
-            self.admit(arrivals)
+        self.admit(messages)
 
-    def admit(self, arrivals: DataFrame) -> None:
-        """Store those ``arrivals`` that no stored message precedes or equals, which makes a repeated call harmless."""
+    def admit(self, messages: DataFrame) -> DataFrame:
+        """Store the ticks that no stored message precedes or equals, which makes a repeated call harmless.
+
+        Returns those ticks of ``messages`` that now count as clean, whether this call stored them or an earlier one.
+        """
         if not self.accepted.exists():
-            self.accepted.append(arrivals)
-            return
-        arrival = F.struct(*ARRIVAL_ORDER)
-        stored = self.ticks(self.accepted.partitions_of(arrivals)).select(*TICK_KEY, arrival.alias("stored"))
-        rivals = materialize(stored.join(arrivals.select(*TICK_KEY, "date", arrival.alias("new")), list(TICK_KEY)), "rivals")
+            self.accepted.append(first_arrivals(messages))
+            return self.accepted.read()
+        key, arrival = list(TICK_KEY), F.struct(*ARRIVAL_ORDER)
+        arrivals = materialize(first_arrivals(messages), "arrivals")
+        stored = self.ticks(self.accepted.partitions_of(arrivals)).select(*key, arrival.alias("stored"))
+        rivals = materialize(stored.join(arrivals.select(*key, "date", arrival.alias("new")), key), "rivals")
         beaten = rivals.where("new < stored")
         if not beaten.isEmpty():
             self.displaced.append(beaten.select("stored.*", "date"))
-        self.accepted.append(arrivals.join(rivals.where("stored <= new"), list(TICK_KEY), "left_anti"))
+        self.accepted.append(arrivals.join(rivals.where("stored <= new"), key, "left_anti"))
+        return arrivals.join(rivals.where("stored < new"), key, "left_anti")
 
     def ticks(self, days: list | None = None) -> DataFrame:
         """The clean ticks so far, of all days or just of the given ones."""

@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeloom.functions.indicators import band_passed, band_side
-from tapeloom.functions.times import HOUR, MINUTE, SECOND, epoch_micros, floor_to, seconds_between
+from tapeloom.functions.times import HOUR, MINUTE, SECOND, epoch_micros, floor_to, seconds_between, sort_number
 from tapeloom.operators.bars import price_bars
 from tapeloom.operators.categories import with_category
 from tapeloom.operators.cleaning import first_rows
-from tapeloom.operators.messages import first_arrivals
 from tapeloom.operators.ripple import SYMBOL_DAY
 from tapeloom.operators.skew import join_by_symbol
 from tapeloom.plans.silver import silver_table, upsert_ticks
 from tapeloom.reports.indicators import daily_indicators
-from tapeloom.schemas import DAY, DOUBLE, LONG, MESSAGE_KEY, TEXT, layout
+from tapeloom.schemas import DAY, DOUBLE, LONG, TEXT, layout
 from tapeloom.sources.inputs import read_bronze, read_input
-from tapeloom.sources.scratch import cached, materialize
+from tapeloom.sources.scratch import materialize
 from tapeloom.sources.tables import ParquetTable
 from tapeloom.streaming.runner import stream_folder
 from tapeloom.streaming.ticks import CleanTickSink
@@ -57,11 +56,10 @@ class DaySummarySink(ABC):
         return ParquetTable(self.spark, f"{self.path}/summaries", schema, order=("symbol",))
 
     def write(self, messages: DataFrame, may_be_repeat: bool = True) -> None:
-        with cached(first_arrivals(messages)) as arrivals:
-            self.absorb(arrivals)
+        self.absorb(self.store.admit(messages))
 
     def absorb(self, arrivals: DataFrame) -> None:
-        self.store.admit(arrivals)
+        """Bring the table up to date with the clean ticks of one micro-batch, which are already stored."""
         if not self.summaries.exists():
             self.summaries.append(self.summarise(self.store.ticks()))
             return
@@ -79,7 +77,7 @@ class DailyBarSink(DaySummarySink):
     columns = layout(open=DOUBLE, high=DOUBLE, low=DOUBLE, close=DOUBLE, volume=LONG, ticks=LONG)
 
     def summarise(self, ticks: DataFrame) -> DataFrame:
-        return price_bars(ticks, "date")
+        return price_bars(ticks.withColumn("position", sort_number()), "date")
 
 
 @dataclass(frozen=True)
@@ -201,12 +199,7 @@ class SilverSink(DaySummarySink):
 
     def absorb(self, arrivals: DataFrame) -> None:
         super().absorb(arrivals)
-        if not self.silver.exists():
-            upsert_ticks(self.silver, self.store.ticks())
-            return
-        stored = self.store.ticks(self.silver.partitions_of(arrivals))
-        accepted = materialize(stored.join(arrivals, list(MESSAGE_KEY), "left_semi"), "accepted")
-        upsert_ticks(self.silver, accepted, self.summaries.read())
+        upsert_ticks(self.silver, arrivals, self.summaries.read())
 
     def read(self) -> DataFrame:
         return self.silver.read()

@@ -1,4 +1,4 @@
-"""A small, made-up market full of the awkward cases. All of it, corrupt messages included, is invented for the tests."""
+"""A small market full of the awkward cases. All of it, corrupt messages included, is made up for the tests."""
 
 import json
 import math
@@ -26,7 +26,7 @@ UNREADABLE_TIMES = [
     "2024-02-01T10:00:00\n",
     "2024-02-01",
 ]
-CORRUPT_VALUES = [None, b"", b"heartbeat", b"{}", b"[1, 2]", b'{"symbol": "AAA", "price": 1', b"\xff\xfetick", b"<html>"]
+CORRUPT_VALUES = [None, b"", b"ping", b"{}", b"[1, 2]", b'{"symbol": "AAA", "price": 1', b"\xff\xfetick", b"<html>"]
 
 
 def awkward_market() -> dict[str, list[dict]]:
@@ -180,7 +180,8 @@ def _polls(chance: random.Random) -> list[dict]:
 
 
 def _lookups(chance: random.Random) -> list[dict]:
-    moments = [START + timedelta(hours=chance.randrange(-24, 24 * DAYS)) for _ in range(60)] + [datetime(2024, 2, 1, 10)] * 25
+    moments = [START + timedelta(hours=chance.randrange(-24, 24 * DAYS)) for _ in range(60)]
+    moments += [datetime(2024, 2, 1, 10)] * 25
 
     def bound() -> object:
         return None if chance.random() < 0.1 else START.date() + timedelta(days=chance.randrange(DAYS))

@@ -86,7 +86,9 @@ def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-11) -> None:
+def assert_same_rows(
+    actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-11
+) -> None:
     """The same columns and rows, in any row order. Doubles may differ by ``tolerance``, relatively or absolutely."""
     found, wanted = (records(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
