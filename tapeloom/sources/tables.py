@@ -87,7 +87,8 @@ class ParquetTable:
         self.finish_pending()
         touched = self.partitions_of(rows)
         if touched:
-            self.replace_partitions(self.read(touched).join(rows, list(keys), "left_anti").unionByName(rows))
+            kept = self.read(touched).join(rows, list(keys), "left_anti")
+            self.replace_partitions(kept.unionByName(rows.select(self.schema.names)))
 
     def replace_partitions(
         self,
