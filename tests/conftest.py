@@ -6,21 +6,33 @@ from pyspark.sql import SparkSession
 
 from tapeloom.settings import BROADCAST_BYTES, SEED_ROWS, SLICE_ROWS, TILE_ROWS
 from tests.market import awkward_market
-from tests.support import configured, write_data_folder
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """Deliberately not in UTC: no result may depend on the session's time zone."""
+    work = tmp_path_factory.mktemp("spark")
+    # The first three options suit thousands of short jobs; the last keeps the embedded database's log out of the way.
+    java_options = [
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+        f"-Dderby.stream.error.file={work}/derby.log",
+    ]
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.checkpoint.dir", str(work / "checkpoints"))
+        .config("spark.sql.warehouse.dir", str(work / "warehouse"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", " ".join(java_options))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .getOrCreate()
     )
@@ -29,6 +41,16 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cramped(spark: SparkSession) -> SparkSession:
+    """A session with tiny size limits, in which small data takes the paths meant for busy symbols and large tables."""
+    session = spark.newSession()
+    for setting, limit in {SLICE_ROWS: 40, BROADCAST_BYTES: 0, TILE_ROWS: 16, SEED_ROWS: 40}.items():
+        session.conf.set(setting.key, limit)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -42,11 +64,3 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Shrink every size limit, so that small data takes the paths meant for busy symbols and large tables."""
-    limits = {SLICE_ROWS.key: 60, BROADCAST_BYTES.key: 0, TILE_ROWS.key: 16, SEED_ROWS.key: 40}
-    with configured(spark, {**limits, "spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
-        yield

@@ -1,14 +1,17 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -59,6 +62,10 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def column(rows: DataFrame, name: str, order: str = "timestamp") -> list:
+    return [row[name] for row in sorted(records(rows), key=lambda row: row[order])]
+
+
 def stated_rows(name: str, data_dir: str) -> list[dict]:
     """What the SQL statement ``name`` gives in DuckDB over the folder's tables."""
     with duckdb.connect() as database:
@@ -71,6 +78,29 @@ def data_files(folder: Path | str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
 
 
+def selected_cases(request: pytest.FixtureRequest) -> list[dict]:
+    """The parameters of the tests in this run that use the requesting fixture, so that it can work ahead for them."""
+    return [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+
+
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
+    """Make the ``call``-th call of ``owner.method`` raise ``Stopped`` instead of running."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def unreliable(*arguments, **keywords):
+        if next(calls) == call:
+            raise Stopped(method)
+        return original(*arguments, **keywords)
+
+    with mock.patch.object(owner, method, unreliable):
+        yield
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -1,29 +1,47 @@
-"""Every query whose result SQL can state, against that SQL in DuckDB."""
+"""Every query whose result SQL can state, against that SQL in DuckDB.
+
+Each runs on the sample data, on the awkward market cut into tiny slices, and on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tapeloom.catalog import folder_queries
 from tapeloom.statements import has_statement
-from tests.support import assert_same_rows, stated_rows
+from tests.support import assert_same_rows, records, selected_cases, stated_rows
 
 QUERIES = folder_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
+UNSTATED = [name for name in QUERIES if not has_statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, sample_dir, name):
-    expected = stated_rows(name, sample_dir)
-    assert expected
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, cramped, folders):
+    """The future result of each selected case. Such small queries leave most cores idle, so several run at once."""
+
+    def run(name, data):
+        return records(QUERIES[name](cramped if data == "awkward" else spark, folders[data]))
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected_cases(request)}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_data_cut_into_small_pieces(spark, awkward_dir, as_if_large, name):
-    expected = stated_rows(name, awkward_dir)
-    assert expected
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+def test_result_matches_its_statement(results, folders, name, data):
+    expected = stated_rows(name, folders[data])
+    assert expected or data == "empty"
+    assert_same_rows(results.pop((name, data)).result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), stated_rows(name, empty_dir) if name in STATED else [])
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_other_queries_find_nothing_in_empty_tables(results, name, data):
+    assert results.pop((name, data)).result() == []
