@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.times import epoch_micros
-from tapeloom.operators.slicing import SLICE_KEY
+from tapeloom.operators.slicing import MAX_SLICES, SLICE_KEY
 from tapeloom.operators.timeline import Timeline
 from tapeloom.sources.scratch import materialize
 
+# A slice answers this many requests for each row that it may hold, before it is copied for further ones.
+REQUESTS_PER_SLICE_ROW = 4
+
 
 def as_of_join(requests: DataFrame, micros: str, ticks: Timeline, value: Column, forward: bool = False) -> DataFrame:
     """Add ``match``: the ``value`` of the symbol's last tick at or before the request's time, or null.
@@ -18,23 +21,36 @@ def as_of_join(requests: DataFrame, micros: str, ticks: Timeline, value: Column,
     With ``forward`` it is the first tick at or after that time. Each request joins the slice that covers its time, and
     the latest value is carried along the slice. ``ticks`` needs one context row on the side that is searched.
     """
-    direction = -1 if forward else 1
-    tick_events = ticks.rows.select(
+    # A cut may fall between two spellings of one instant; looking forward, the slice before it has the first of them.
+    placed = ticks.slicing.place_moments(requests, F.col(micros) - 1 if forward else F.col(micros))
+    sought_after = F.broadcast(_sought_after_slices(placed, REQUESTS_PER_SLICE_ROW * ticks.slicing.slice_rows))
+    direction, parts = -1 if forward else 1, F.coalesce("_parts", F.lit(1))
+    request_events = placed.join(sought_after, SLICE_KEY, "left").withColumns(
+        {"_part": F.pmod(F.hash(micros), parts), "_time": direction * F.col(micros), "_is_request": F.lit(True)}
+    )
+    tick_events = ticks.rows.join(sought_after, SLICE_KEY, "left").select(
         *SLICE_KEY,
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"),
         (direction * epoch_micros()).alias("_time"),
         F.lit(False).alias("_is_request"),
         (direction * F.octet_length("timestamp")).alias("_spelling"),
         value.alias("match"),
     )
-    # A cut may fall between two spellings of one instant; looking forward, the slice before it has the first of them.
-    placed = ticks.slicing.place_moments(requests, F.col(micros) - 1 if forward else F.col(micros))
-    request_events = placed.withColumns({"_time": direction * F.col(micros), "_is_request": F.lit(True)})
-    in_order = Window.partitionBy(*SLICE_KEY).orderBy("_time", "_is_request", "_spelling")
+    in_order = Window.partitionBy(*SLICE_KEY, "_part").orderBy("_time", "_is_request", "_spelling")
     latest = F.last("match", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     events = request_events.unionByName(tick_events, allowMissingColumns=True)
     return events.withColumn("match", latest).where("_is_request").select(*requests.columns, "match")
 
 
+def _sought_after_slices(placed: DataFrame, requests_per_task: int) -> DataFrame:
+    """The slices whose requests are dealt out in several ``_parts``, each with its own copy of the slice's ticks.
+
+    A slice outside the ``MAX_SLICES`` most sought after has too small a share of the requests to need that.
+    """
+    counts = placed.groupBy(*SLICE_KEY).agg(F.ceil(F.count("*") / requests_per_task).cast("int").alias("_parts"))
+    return counts.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), *SLICE_KEY).limit(MAX_SLICES)
+
+
 def with_later_prices(ticks: Timeline, delays: Sequence[int], keep: Sequence[str]) -> DataFrame:
     """One row per tick and ``delay`` in microseconds, with the ``later_price`` of the first tick that much later.
 

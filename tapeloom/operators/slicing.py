@@ -37,6 +37,7 @@ class Slicing:
     the slice after it begins (``_lead_ins``) and where that of the slice before it ends (``_lead_outs``).
     """
 
+    slice_rows: int = SLICE_ROWS.default
     table: DataFrame | None = None
     busy: tuple[str, ...] = ()
     crowded: tuple[str, ...] = ()
@@ -83,12 +84,13 @@ def plan_slices(rows: DataFrame, before: int, after: int, counted: Column | None
     total, largest = rows.groupBy("symbol").count().agg(F.sum("count"), F.max("count")).first()
     slice_rows = max(SLICE_ROWS.get(spark), (total or 0) // MAX_SLICES)
     if (largest or 0) <= WORTH_CUTTING * slice_rows:
-        return Slicing()
+        return Slicing(slice_rows)
 
     sample_rows = min(SAMPLE_ROWS_PER_SLICE, slice_rows)
     sample = rows.sample(sample_rows / slice_rows, seed=0)
     plan = _cuts_in_sample(sample if counted is None else sample.where(counted), sample_rows, before, after).toArrow()
     return Slicing(
+        slice_rows,
         table=spark.createDataFrame(plan.drop_columns("crowded")),
         busy=tuple(plan["symbol"].to_pylist()),
         crowded=tuple(plan["symbol"].filter(plan["crowded"]).to_pylist()),

@@ -1,6 +1,7 @@
 """A timeline cut into slices gives what one window per symbol gives, with no large task."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -17,7 +18,7 @@ from tapeloom.reports.risk import max_drawdown
 from tapeloom.schemas import TEXT, TICK_KEY, layout
 from tapeloom.settings import BROADCAST_BYTES, SLICE_ROWS
 from tests.market import random_walk
-from tests.support import assert_same_rows, at, column, configured, frame, series, tick
+from tests.support import assert_same_rows, at, column, configured, frame, records, series, tick
 
 
 def skewed_ticks():
@@ -112,6 +113,16 @@ def test_as_of_join_among_several_spellings_of_one_instant(spark, slice_rows, fo
     assert column(answers, "match", order="time") == [*prices, None]
 
 
+def test_requests_that_all_fall_into_one_slice_are_answered_by_many_tasks(cramped):
+    ticks = tick_timeline(frame(cramped, series("A", [1, 2])), before=1)
+    requests = frame(cramped, series("A", range(3000))).select("symbol", epoch_micros().alias("time"))
+    answers = as_of_join(requests, "time", ticks, F.col("price")).withColumn("task", F.spark_partition_id())
+    with configured(cramped, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        rows = sorted(records(answers), key=lambda row: row["time"])
+    assert [row["match"] for row in rows] == [1.0] + [2.0] * 2999
+    assert max(Counter(row["task"] for row in rows).values()) < 1000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 40, 10**6])
 def test_joining_by_symbol_is_a_plain_join_at_any_table_size(cramped, how, broadcast_bytes):
