@@ -15,8 +15,9 @@ from tapeloom.sources.scratch import materialize
 CALM, TRENDING, TURBULENT = REGIMES = ("calm", "trending", "turbulent")
 
 RECENT_DAYS = 7
-# Volatility beyond this factor of a symbol's usual one, either way, counts as no more extreme.
-VOLATILITY_RANGE = 4.0
+# Turbulence runs from none at a symbol's usual volatility to full at this multiple of it. Counting degrees of quiet
+# as well would spend one of the three clusters on very quiet days.
+FULL_TURBULENCE = 2.0
 
 
 def market_regimes(bronze: DataFrame) -> DataFrame:
@@ -59,8 +60,8 @@ def _described_days(bronze: DataFrame) -> DataFrame:
     )
     usual = F.median(F.nullif(F.col("volatility"), F.lit(0.0))).over(Window.partitionBy("symbol"))
     related = days.withColumn("relative_volatility", F.coalesce(F.col("volatility") / usual, F.lit(1.0)))
-    bounded = F.least(F.greatest("relative_volatility", F.lit(1 / VOLATILITY_RANGE)), F.lit(VOLATILITY_RANGE))
-    turbulence = F.log(VOLATILITY_RANGE, bounded) * F.col("evidence")
+    bounded = F.least(F.greatest("relative_volatility", F.lit(1.0)), F.lit(FULL_TURBULENCE))
+    turbulence = F.log(FULL_TURBULENCE, bounded) * F.col("evidence")
     stretch = F.abs(F.col("rsi") - NEUTRAL_RSI) / NEUTRAL_RSI * F.col("evidence")
     return related.withColumn("vector", F.array(turbulence, "trend_strength", stretch))
 

@@ -115,6 +115,13 @@ def test_every_day_gets_a_regime(spark, data_dir):
     assert_same_rows(found.select("symbol", "date"), without(stated_rows("daily_closes", data_dir), "close"))
 
 
+def test_regimes_live_up_to_their_names(spark, sample_dir):
+    days = market_regimes(read_bronze(spark, sample_dir))
+    medians = days.groupBy("regime").agg(F.median("relative_volatility"), F.median("trend_strength")).collect()
+    traits = {regime: (volatility > 1.25, trend > 0.5) for regime, volatility, trend in medians}
+    assert traits == {"calm": (False, False), "trending": (False, True), "turbulent": (True, False)}
+
+
 def test_planted_faults_are_named_while_a_split_and_a_lively_symbol_pass(spark):
     chance = random.Random(14)
     ticks = {}
