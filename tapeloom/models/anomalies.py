@@ -32,7 +32,7 @@ PACES = ("burst", "pause")
 
 
 def tick_anomaly_scores(bronze: DataFrame) -> DataFrame:
-    """Score every clean tick. ``score`` is the greatest of its scores, and ``reason`` names it if it is an anomaly."""
+    """Score every clean tick for feed faults. ``score`` is its greatest score, and ``reason`` names an anomaly."""
     ticks = materialize(_observations(bronze), "observations")
     profiled = join_by_symbol(ticks, _profiles(ticks))
     scores = {name: _surprise(_excursion(name)) for name in VALUES}

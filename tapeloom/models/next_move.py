@@ -29,7 +29,7 @@ NEWTON_STEPS = 25
 
 
 def next_move_model(bronze: DataFrame) -> DataFrame:
-    """For each tick of the latest two weeks that has a next one: whether it ``rose``, and two estimates of that.
+    """For each tick of the latest two weeks: whether the next one ``rose``, and the learned chance of that.
 
     ``p_baseline`` is how often prices rose after the same last move; ``p_rise`` corrects it by the other features.
     Both are learned only from examples whose outcome was known before those two weeks.

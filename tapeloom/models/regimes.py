@@ -21,11 +21,12 @@ FULL_TURBULENCE = 2.0
 
 
 def market_regimes(bronze: DataFrame) -> DataFrame:
-    """Label each observed day of each symbol with its regime.
+    """Label each observed day of each symbol as calm, trending or turbulent, to show when signals can be trusted.
 
     A day is described by its last seven returns: ``volatility`` is their root mean square, ``relative_volatility``
-    that over the symbol's median, and ``trend_strength`` the net move as a share of the distance travelled. Together
-    with the daily RSI's distance from neutral these are clustered across all symbols. The labels describe history in
+    that over the symbol's median, and ``trend_strength`` the net move as a share of the distance travelled. A regime
+    lasts whereas a chance run does not, so turbulence, trend strength and the daily RSI's distance from neutral are
+    averaged over the last seven days before they are clustered across all symbols. The labels describe history in
     hindsight, since median and clusters use all days.
 
     ``signal_hit_rate`` is the share of BUY and SELL days in the regime that the next close proved right.
@@ -63,7 +64,9 @@ def _described_days(bronze: DataFrame) -> DataFrame:
     bounded = F.least(F.greatest("relative_volatility", F.lit(1.0)), F.lit(FULL_TURBULENCE))
     turbulence = F.log(FULL_TURBULENCE, bounded) * F.col("evidence")
     stretch = F.abs(F.col("rsi") - NEUTRAL_RSI) / NEUTRAL_RSI * F.col("evidence")
-    return related.withColumn("vector", F.array(turbulence, "trend_strength", stretch))
+    traits = {"turbulence": turbulence, "trend_strength": F.col("trend_strength"), "stretch": stretch}
+    lasting = related.withColumns({name: F.avg(trait).over(recent) for name, trait in traits.items()})
+    return lasting.withColumn("vector", F.array(*traits))
 
 
 def _name_clusters(centres: np.ndarray) -> list[str]:
