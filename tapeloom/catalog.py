@@ -1,5 +1,6 @@
 """Every query by name, and the layers as views for ``spark.sql``."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,15 @@ def folder_queries() -> dict[str, Query]:
     return {name.removesuffix(_SUFFIX): function for name, function in members if name.endswith(_SUFFIX)}
 
 
+def purposes() -> dict[str, str]:
+    """One line per query: the first of its own docstring, or of that of the report which it wraps."""
+    described = {
+        name: query if query.__doc__ else getattr(inspect.getmodule(query), name)
+        for name, query in folder_queries().items()
+    }
+    return {name: (function.__doc__ or "").split("\n")[0].replace("``", "`") for name, function in described.items()}
+
+
 def register_views(silver_rows: DataFrame) -> None:
     """Offer ``silver``, ``stock_prices``, ``technical_signals`` and ``stock_summary`` as temporary views."""
     silver_rows.createOrReplaceTempView("silver")

@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.catalog import folder_queries, register_views
+from tapeloom.catalog import folder_queries, purposes, register_views
 from tapeloom.plans.backfill import merge_missing_ticks
 from tapeloom.plans.compaction import compact_closed_days
 from tapeloom.plans.daily import RETRY_DELAY, run_daily_batch
@@ -75,7 +75,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables, each called TABLE.parquet"},
     "--output": {"help": "new Parquet folder for the result; without it the first rows are shown"},
     "kind": {"choices": LIVE_TABLES},
-    "name": {"choices": sorted(folder_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(folder_queries()), "metavar": "NAME", "help": "one of the queries below"},
     "statement": {"help": "Spark SQL over silver, stock_prices, technical_signals and stock_summary"},
 }
 _TOPIC = ("--topic", "--topic-option")
@@ -126,7 +126,17 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("--bronze")
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the small files of bronze's closed days into a few large ones."""
-    compact_closed_days(BronzeTable(spark, args.bronze).ticks)
+    bronze = BronzeTable(spark, args.bronze)
+    compact_closed_days(bronze.ticks)
+    compact_closed_days(bronze.commits)
+
+
+@command("--table")
+def compact_live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Do the same for the ticks that a live table has stored."""
+    store = CleanTickSink(spark, args.table)
+    compact_closed_days(store.accepted)
+    compact_closed_days(store.displaced)
 
 
 @command("--bronze", "--silver")
@@ -248,6 +258,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         choice.set_defaults(run=function)
         for option in options:
             choice.add_argument(option, **_OPTIONS[option])
+        if function is query:
+            choice.formatter_class = argparse.RawDescriptionHelpFormatter
+            choice.epilog = "\n".join(f"{title:26}{purpose}" for title, purpose in sorted(purposes().items()))
     return parser.parse_args(arguments)
 
 

@@ -6,22 +6,29 @@ from pyspark.sql import functions as F
 from tapeloom.operators.cleaning import clean_ticks, first_rows, usable_ticks
 from tapeloom.operators.skew import distinct_at_least, join_by_symbol
 from tapeloom.schemas import TICK_KEY
+from tapeloom.settings import SLICE_ROWS
 from tapeloom.sources.scratch import materialize
 
+# Up to this many slices' worth of rows, a table is shuffled faster than it is read a second time.
+SMALL_TABLE_SLICES = 16
+
 
 def latest_ticks(bronze: DataFrame, count: int) -> DataFrame:
-    """The prices of each symbol's last ``count`` clean ticks, however old.
+    """The prices of each symbol's last ``count`` clean ticks, however old."""
+    is_small = bronze.count() <= SMALL_TABLE_SLICES * SLICE_ROWS.get(bronze.sparkSession)
+    candidates = bronze if is_small else _recent_days(bronze, count)
+    return first_rows(clean_ticks(candidates, through="price"), ["symbol"], [F.desc("timestamp")], count)
+
 
-    Tick counts per day show how far back each symbol has to be read, and only those days are de-duplicated and sorted.
-    """
+def _recent_days(bronze: DataFrame, count: int) -> DataFrame:
+    """Bronze in which only each symbol's last days are usable: enough of them to hold ``count`` distinct ticks."""
     days = usable_ticks(bronze).groupBy("symbol", "date").agg(distinct_at_least("timestamp").alias("ticks"))
     later_ticks = F.sum("ticks").over(Window.partitionBy("symbol").orderBy(F.desc("date"))) - F.col("ticks")
     needed = days.withColumn("needed", later_ticks < count).where("needed")
     starts = materialize(needed.groupBy("symbol").agg(F.min("date").cast("string").alias("_since")), "starts")
     # Older rows lose their timestamp. A filter would do the same, but only after Spark had validated every row.
     recent_time = F.when(F.col("timestamp") >= F.col("_since"), F.col("timestamp"))
-    recent = join_by_symbol(bronze, starts).withColumn("timestamp", recent_time).drop("_since")
-    return first_rows(clean_ticks(recent, through="price"), ["symbol"], [F.desc("timestamp")], count)
+    return join_by_symbol(bronze, starts).withColumn("timestamp", recent_time).drop("_since")
 
 
 def leading_ticks(bronze: DataFrame, count: int) -> DataFrame:

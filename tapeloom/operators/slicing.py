@@ -4,20 +4,23 @@ The cuts are chosen from a sample, as in a sample sort. The sample only decides
 then sent to its slice, and no result depends on where the cuts fall.
 """
 
+import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.times import epoch_micros
+from tapeloom.operators.skew import busy_symbols
 from tapeloom.schemas import TICK_KEY
 from tapeloom.settings import SLICE_ROWS
 
 SLICE_KEY = ["symbol", "_slice"]
 
 # Slices grow beyond the configured size rather than number more than about this many. With three timestamps per cut,
-# that keeps the broadcast table of cuts under 10 MB for any amount of data.
-MAX_SLICES = 50_000
+# that keeps the broadcast table of cuts under 32 MB for any amount of data.
+MAX_SLICES = 200_000
 SAMPLE_ROWS_PER_SLICE = 1000
 
 # Planning costs a pass of its own, which pays off only once the largest symbol fills this many slices.
@@ -74,20 +77,21 @@ class Slicing:
         return found
 
 
-def plan_slices(rows: DataFrame, before: int, after: int, counted: Column | None = None) -> Slicing:
+def plan_slices(rows: DataFrame, before: int = 0, after: int = 0, counted: Column | None = None) -> Slicing:
     """Choose cuts that give each slice at least ``before`` earlier and ``after`` later distinct ticks as context.
 
     Only rows for which ``counted`` holds count as ticks. Context is measured in sampled ticks, so a slice may get more
     than it needs but never less. Unless some symbol is busy, only the symbol column is read.
     """
     spark = rows.sparkSession
-    total, largest = rows.groupBy("symbol").count().agg(F.sum("count"), F.max("count")).first()
-    slice_rows = max(SLICE_ROWS.get(spark), (total or 0) // MAX_SLICES)
-    if (largest or 0) <= WORTH_CUTTING * slice_rows:
+    sizes = busy_symbols(rows)
+    slice_rows = max(SLICE_ROWS.get(spark), _least_slice_rows(sizes.values()))
+    if max(sizes.values(), default=0) <= WORTH_CUTTING * slice_rows:
         return Slicing(slice_rows)
 
     sample_rows = min(SAMPLE_ROWS_PER_SLICE, slice_rows)
-    sample = rows.sample(sample_rows / slice_rows, seed=0)
+    too_large = [symbol for symbol, size in sizes.items() if size > slice_rows]
+    sample = rows.sample(sample_rows / slice_rows, seed=0).where(F.col("symbol").isin(too_large))
     plan = _cuts_in_sample(sample if counted is None else sample.where(counted), sample_rows, before, after).toArrow()
     return Slicing(
         slice_rows,
@@ -98,6 +102,13 @@ def plan_slices(rows: DataFrame, before: int, after: int, counted: Column | None
     )
 
 
+def _least_slice_rows(sizes: Collection[int]) -> int:
+    """Besides bounding the number of slices, this keeps a huge symbol's sample, which one task sorts, to one slice."""
+    largest = max(sizes, default=0)
+    slices_of_largest = max(math.isqrt(largest // SAMPLE_ROWS_PER_SLICE), 100)
+    return max(sum(sizes) // MAX_SLICES, largest // slices_of_largest)
+
+
 def _cuts_in_sample(sample: DataFrame, sample_rows: int, before: int, after: int) -> DataFrame:
     """Per symbol that fills more than one slice: a cut at the first tick after every ``sample_rows`` rows."""
     in_time = Window.partitionBy("symbol").orderBy("timestamp")

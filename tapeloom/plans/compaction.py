@@ -5,15 +5,18 @@ import math
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.schemas import FLAG, LONG, TEXT, layout
 from tapeloom.settings import FILE_BYTES
 from tapeloom.sources.tables import ParquetTable
 
 logger = logging.getLogger(__name__)
 
 _NO_DATE = "none"
+_FILE_COUNTS = layout(day=TEXT, closed=FLAG, files_before=LONG, files_after=LONG)
 
 
 class RowsChanged(RuntimeError):
@@ -35,17 +38,18 @@ def compact_closed_days(table: ParquetTable) -> list[DayFiles]:
     The newest day is still being written and rows without a date keep coming, so neither is closed. A day's rows are
     compared with their staged copy before any file is replaced. Pause the table's stream while this runs.
     """
+    if not table.exists():
+        return []
     table.finish_pending()
-    stored = table.read()
-    days = _day_files(stored)
+    days = _day_files(table.read())
     file_bytes = FILE_BYTES.get(table.spark)
     wanted = {day: math.ceil(day.size / file_bytes) for day in days if day.closed}
     file_counts = {day.date: files for day, files in wanted.items() if files < day.files}
     if file_counts:
-        rows = stored.where(F.col("date").isin(list(file_counts)))
+        rows = table.read(file_counts)
         table.replace_partitions(
             rows,
-            check=lambda staged: _require_same_rows(table.read(file_counts), staged),
+            check=lambda staged: _require_same_rows(rows, staged),
             spread=lambda staged: _deal_out(staged, file_counts),
         )
     logger.info("Compacted %d of the %d days of %s.", len(file_counts), len(days), table.path)
@@ -56,10 +60,13 @@ def compaction_report(table: ParquetTable, before: list[DayFiles]) -> DataFrame:
     """Per day of a bronze table: what it holds now, and in how many files before and after."""
     stored = table.read()
     files_after = {day.date: day.files for day in _day_files(stored)}
-    files = table.spark.createDataFrame(
-        [(str(day.date or _NO_DATE), day.closed, day.files, files_after[day.date]) for day in before],
-        "day string, closed boolean, files_before long, files_after long",
-    )
+    counts = {
+        "day": [str(day.date or _NO_DATE) for day in before],
+        "closed": [day.closed for day in before],
+        "files_before": [day.files for day in before],
+        "files_after": [files_after[day.date] for day in before],
+    }
+    files = table.spark.createDataFrame(pa.table(counts), _FILE_COUNTS)
     content = stored.groupBy(F.coalesce(F.col("date").cast("string"), F.lit(_NO_DATE)).alias("day")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("symbol").alias("symbols"),
@@ -79,10 +86,13 @@ def _day_files(stored: DataFrame) -> list[DayFiles]:
 
 def _deal_out(rows: DataFrame, file_counts: dict[date, int]) -> DataFrame:
     """Send each day to at most its number of files. Rows are dealt by position, so even copies of one row spread."""
-    files_of_day = F.create_map(*[F.lit(item) for entry in file_counts.items() for item in entry])[F.col("date")]
-    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    tasks = max(sum(file_counts.values()) - len(file_counts), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.withColumn("_file", F.pmod(position, files_of_day)).repartition(tasks, "date", "_file").drop("_file")
+    spark = rows.sparkSession
+    # One row per day, so the calendar bounds this broadcast.
+    days = spark.createDataFrame(pa.table({"date": list(file_counts), "_files": list(file_counts.values())}))
+    placed = rows.withColumn("_position", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    dealt = placed.join(F.broadcast(days), "date").select(*rows.columns, F.pmod("_position", "_files").alias("_file"))
+    tasks = max(sum(file_counts.values()) - len(file_counts), spark.sparkContext.defaultParallelism)
+    return dealt.repartition(tasks, "date", "_file").drop("_file")
 
 
 def _require_same_rows(stored: DataFrame, staged: DataFrame) -> None:

@@ -50,16 +50,20 @@ def build_silver(bronze: DataFrame, silver_path: str) -> DataFrame:
 def refresh_silver(bronze: DataFrame, commits: DataFrame, silver_path: str, progress_path: str) -> int:
     """Rebuild silver from the newest safe bronze version, unless it already stands there. Returns the mark.
 
-    The mark is saved only after the table is written, so a run that stops in between is simply repeated.
+    The mark is saved only after the table is written, so a run that stops in between is simply repeated. A table that
+    some other run has left half written is rebuilt even if nothing is new.
     """
-    progress = Progress(bronze.sparkSession, progress_path)
-    mark, safe = progress.mark(), safe_version(commits)
-    if safe <= mark:
+    spark = bronze.sparkSession
+    table, progress = silver_table(spark, silver_path), Progress(spark, progress_path)
+    mark = progress.mark()
+    version = max(mark, safe_version(commits))
+    half_written = table.exists() and not table.is_complete()
+    if version == mark and not half_written:
         logger.info("Silver stands at version %d and no newer one is safe to read.", mark)
         return mark
-    build_silver(as_of(bronze, safe), silver_path)
-    progress.save(safe)
-    return safe
+    build_silver(as_of(bronze, version), silver_path)
+    progress.save(version)
+    return version
 
 
 def update_silver(bronze: DataFrame, commits: DataFrame, silver_path: str, progress_path: str) -> DataFrame:
@@ -95,11 +99,10 @@ def upsert_ticks(table: ParquetTable, ticks: DataFrame, day_counts: DataFrame |
         table.overwrite(silver_rows(incoming))
         return
     table.finish_pending()
-    stored = table.read()
     if day_counts is None:
-        day_counts = stored.groupBy(*SYMBOL_DAY).count()
+        day_counts = table.read().groupBy(*SYMBOL_DAY).count()
     days = materialize(ripple_days(day_counts, ticks), "ripple")
-    nearby = stored.where(F.col("date").isin(table.partitions_of(days))).select(
+    nearby = table.read(table.partitions_of(days)).select(
         *QUOTE.names, F.lit(1).alias("batch_id"), F.struct(*INDICATORS.names).alias("published")
     )
     candidates = join_by_symbol(nearby.unionByName(incoming, allowMissingColumns=True), days, on=SYMBOL_DAY)

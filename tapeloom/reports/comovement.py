@@ -19,7 +19,7 @@ def correlated_pairs(bronze: DataFrame, threshold: float = STRONG_CORRELATION) -
 
 
 def approx_similar_symbols(bronze: DataFrame, peers: int = PEERS) -> DataFrame:
-    """For each symbol, about the ``peers`` others whose daily returns resemble its own most."""
+    """For each symbol, the few others whose daily returns resemble its own most. The search is approximate."""
     return nearest_peers(return_vectors(bronze), peers)
 
 

@@ -102,6 +102,7 @@ def silver_restatements(bronze: DataFrame, old_version: int, new_version: int) -
 
 
 def clean_ticks_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One usable bronze row per symbol and timestamp: the base of silver and of most reports."""
     return clean_ticks(read_bronze(spark, data_dir))
 
 

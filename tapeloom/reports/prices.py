@@ -20,7 +20,7 @@ TOP_MOVERS = 5
 
 
 def daily_ohlcv(bronze: DataFrame) -> DataFrame:
-    """One bar per symbol and UTC day with ticks. Late ticks count on their own day."""
+    """Open, high, low, close and volume per symbol and UTC day with ticks. Late ticks count on their own day."""
     return price_bars(ordered_ticks(bronze, through="volume"), "date")
 
 

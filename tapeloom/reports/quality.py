@@ -1,6 +1,6 @@
 """Data-quality reports on the stored ticks: what validation removes, and what passes it yet looks wrong."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.indicators import RSI_PERIOD
@@ -12,6 +12,7 @@ from tapeloom.operators.categories import UNKNOWN
 from tapeloom.operators.cleaning import TICK_VALUES, clean_ticks, usable_ticks
 from tapeloom.operators.runs import runs_of
 from tapeloom.operators.skew import join_by_symbol
+from tapeloom.operators.slicing import plan_slices
 from tapeloom.operators.timeline import ordered_ticks, tick_timeline
 from tapeloom.schemas import DATED_TICK, DOUBLE, TICK, TICK_KEY
 from tapeloom.sources.inputs import read_bronze, read_input
@@ -52,7 +53,7 @@ def quality_counts(bronze: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
     """The ticks stored more than once. One ``variant`` means plain redelivery; more mean that the copies disagree."""
-    variants = usable_ticks(bronze).groupBy(*TICK_KEY, *TICK_VALUES).agg(
+    variants = _possibly_repeated(bronze).groupBy(*TICK_KEY, *TICK_VALUES).agg(
         F.count("*").alias("copies"), F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")
     )
     ticks = variants.groupBy(*TICK_KEY).agg(
@@ -67,6 +68,14 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
     return ticks.where("copies > 1")
 
 
+def _possibly_repeated(bronze: DataFrame) -> DataFrame:
+    """The usable rows without most of those that have no copy. Crowds of copies are left to be aggregated in place."""
+    is_crowded = F.col("symbol").isin(*plan_slices(bronze, counted=is_usable()).crowded)
+    copies = F.count("*").over(Window.partitionBy(F.xxhash64(*TICK_KEY)))
+    repeated = usable_ticks(bronze.where(~is_crowded)).withColumn("_copies", copies).where("_copies > 1")
+    return repeated.drop("_copies").unionByName(usable_ticks(bronze.where(is_crowded)))
+
+
 def stale_prices(bronze: DataFrame) -> DataFrame:
     """Stretches in which a price is frozen long enough to pin RSI at 50, as when a closed market is polled."""
     runs = runs_of(tick_timeline(bronze, before=1, after=1), "price", STALE_TICKS)

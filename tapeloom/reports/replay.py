@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tapeloom.functions.indicators import SLOW_PERIOD, Trail, macd_pips, rsi, trade_signal
 from tapeloom.functions.numbers import PIPS_PER_UNIT, from_pips
 from tapeloom.functions.times import DAY, HOUR
-from tapeloom.operators.cleaning import clean_ticks, first_rows
+from tapeloom.operators.cleaning import first_rows
+from tapeloom.operators.timeline import ordered_ticks
 from tapeloom.operators.versions import NO_VERSION, as_of
 from tapeloom.plans.daily import RUN_HOUR_UTC
 from tapeloom.sources.inputs import read_bronze, read_input
 
-_VISIBLE = Trail(f"rint(get(visible, {{age}}).price * {PIPS_PER_UNIT}D)", "size(visible)")
+_VISIBLE = Trail("pips_{age}", "depth")
 
 
 def weekday_runs(commits: DataFrame) -> DataFrame:
@@ -47,12 +48,12 @@ def summary_replay(bronze: DataFrame, commits: DataFrame) -> DataFrame:
     run_dates = F.lit([run.run_date for run in runs]).cast("array<date>")
     versions = [run.version for run in runs]
 
-    ticks = clean_ticks(as_of(bronze, max(versions, default=NO_VERSION)), through="price")
+    ticks = ordered_ticks(as_of(bronze, max(versions, default=NO_VERSION)))
     placed = ticks.withColumn("run", _first_run_to_see(versions, 0, len(runs) - 1))
     arrivals = (
-        first_rows(placed, ["symbol", "run"], [F.desc("timestamp")], SLOW_PERIOD)
+        first_rows(placed, ["symbol", "run"], [F.desc("position")], SLOW_PERIOD)
         .groupBy("symbol", "run")
-        .agg(F.collect_list(F.struct("timestamp", "price")).alias("visible"))
+        .agg(F.collect_list(F.struct("position", "timestamp", "price")).alias("visible"))
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_list(F.struct("run", "visible"))).alias("arrivals"))
     )
@@ -60,10 +61,18 @@ def summary_replay(bronze: DataFrame, commits: DataFrame) -> DataFrame:
     states = arrivals.select("symbol", F.aggregate("arrivals", no_states, _merge_arrivals).alias("states"))
     until = F.array_append(F.slice("states.run", 2, len(runs)), len(runs))
     served = states.select("symbol", F.inline(F.arrays_zip(F.col("states").alias("state"), until.alias("until"))))
-    values = served.select("symbol", "until", "state.*").select(
+    pips = [f"coalesce(rint(get(state.visible, {age}).price * {PIPS_PER_UNIT}D), 0D)" for age in range(SLOW_PERIOD)]
+    trails = served.selectExpr(
         "symbol",
-        F.sequence("run", F.col("until") - 1).alias("runs"),
-        F.col("visible")[0].alias("latest"),
+        "sequence(state.run, until - 1) AS runs",
+        "state.visible[0] AS latest",
+        f"size(state.visible) AS {_VISIBLE.depth}",
+        *[f"{value} AS {_VISIBLE.at(age)}" for age, value in enumerate(pips)],
+    )
+    values = trails.select(
+        "symbol",
+        "runs",
+        "latest",
         rsi(_VISIBLE).alias("rsi"),
         from_pips(macd_pips(_VISIBLE)).alias("macd"),
     )
@@ -71,7 +80,8 @@ def summary_replay(bronze: DataFrame, commits: DataFrame) -> DataFrame:
         run_dates[F.col("run")].alias("run_date"),
         F.lit(versions).cast("array<long>")[F.col("run")].alias("version"),
         "symbol",
-        "latest.*",
+        "latest.timestamp",
+        "latest.price",
         "rsi",
         "macd",
         trade_signal().alias("signal"),

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.functions.times import readable_day
+from tapeloom.functions.times import readable_day, utc_day
 from tapeloom.operators.versions import NO_VERSION, as_of, greatest_version
-from tapeloom.schemas import BRONZE, COMMIT, MESSAGE_KEY, POSITION, TICK, layout
+from tapeloom.schemas import BRONZE, COMMIT, DAY, MESSAGE_KEY, POSITION, TICK, layout
 from tapeloom.sources.files import Location
-from tapeloom.sources.tables import ParquetTable, read_or_empty
+from tapeloom.sources.tables import ParquetTable
 
 STREAMING_UPDATE, WRITE = "STREAMING UPDATE", "WRITE"
 
@@ -34,11 +34,13 @@ class BronzeTable:
     def ticks(self) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/ticks", layout(POSITION, BRONZE))
 
-    def commits(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.path}/commits", COMMIT)
+    @property
+    def commits(self) -> ParquetTable:
+        """Partitioned by the day of the commit, so that it can be compacted like the ticks."""
+        return ParquetTable(self.spark, f"{self.path}/commits", layout(COMMIT, date=DAY), order=("version",))
 
     def version(self) -> int:
-        committed = greatest_version(self.commits(), "version")
+        committed = greatest_version(self.commits.read(), "version")
         if committed == NO_VERSION and self.base is not None:
             return greatest_version(self.base, "batch_id")
         return committed
@@ -76,7 +78,7 @@ class BronzeTable:
     def _record(self, version: int, operation: str) -> None:
         numbered = self.spark.range(version, version + 1, numPartitions=1)
         entry = numbered.select("id", F.current_timestamp(), F.lit(operation), F.lit(True)).toDF(*COMMIT.names)
-        entry.write.mode("append").parquet(f"{self.path}/commits")
+        self.commits.append(entry.withColumn("date", utc_day("committed_at")))
 
     def _refuse_foreign_leftovers(self, rows: DataFrame, version: int) -> None:
         """Committing on top of another job's uncommitted rows would publish part of its version."""

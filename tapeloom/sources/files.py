@@ -23,10 +23,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def children(self) -> list["Location"]:
-        if not self.exists():
-            return []
-        return [self / status.getPath().getName() for status in self._system.listStatus(self._path)]
+    def names(self) -> list[str]:
+        """The names of the files and folders directly inside this one."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)] if self.exists() else []
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -15,11 +15,18 @@ logger = logging.getLogger(__name__)
 
 _STAGING, _READY, _APPLIED, _COMPLETE = "_staging", "_READY", "_APPLIED", "_SUCCESS"
 
+# What Spark calls the folder of rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if Location(spark, path).exists():
-        return spark.read.schema(schema).parquet(path).select(schema.names)
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return _read_folders(spark, [path] if Location(spark, path).exists() else [], schema)
+
+
+def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    if not folders:
+        return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*folders).select(schema.names)
 
 
 @dataclass(frozen=True)
@@ -52,13 +59,12 @@ class ParquetTable:
         return bool(self._pending_stages())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The whole table, or only the given partitions. A table that was never written is empty."""
-        rows = read_or_empty(self.spark, self.path, self.schema)
+        """The whole table, or the given partitions without even listing the others. A missing table is empty."""
         if partitions is None:
-            return rows
-        column = F.col(self.partition)
-        wanted = column.isin([value for value in partitions if value is not None])
-        return rows.where(wanted | column.isNull() if None in partitions else wanted)
+            return read_or_empty(self.spark, self.path, self.schema)
+        wanted = {f"{self.partition}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        folders = [f"{self.path}/{name}" for name in self._folder.names() if name in wanted]
+        return _read_folders(self.spark, folders, self.schema, basePath=self.path)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into. There are no more of them than the table has folders."""
@@ -124,7 +130,8 @@ class ParquetTable:
             logger.warning("Completed a stopped write from %s; that folder is no longer needed.", stage.path)
 
     def _pending_stages(self) -> list[Location]:
-        stages = (self._folder / _STAGING).children()
+        staging = self._folder / _STAGING
+        stages = [staging / name for name in staging.names()]
         return [stage for stage in stages if (stage / _READY).exists() and not (stage / _APPLIED).exists()]
 
     def _staged_rows(self, stage: Location) -> DataFrame:

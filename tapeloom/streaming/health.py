@@ -61,7 +61,7 @@ class HealthSink:
 
 
 def stream_feed_health_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the folder's messages through the monitor and return its table."""
+    """Stream the folder's messages and count the arriving, rejected and late ones per hour and partition."""
     work = scratch_folder(spark, "stream")
     sink = HealthSink(spark, f"{work}/health")
     catch_up(hourly_health(input_topic(data_dir).stream(spark)), sink, f"{work}/progress")

@@ -94,8 +94,10 @@ class LatestQuoteSink:
 
 
 def stream_clean_ticks_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's messages and return each usable tick once."""
     return stream_folder(spark, data_dir, CleanTickSink)
 
 
 def stream_latest_quotes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's messages and return each symbol's newest quote."""
     return stream_folder(spark, data_dir, LatestQuoteSink)

@@ -48,7 +48,7 @@ class DaySummarySink(ABC):
 
     @property
     def store(self) -> CleanTickSink:
-        return CleanTickSink(self.spark, f"{self.path}/ticks")
+        return CleanTickSink(self.spark, self.path)
 
     @property
     def summaries(self) -> ParquetTable:
@@ -206,21 +206,26 @@ class SilverSink(DaySummarySink):
 
 
 def stream_daily_ohlcv_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's messages into daily price bars."""
     return stream_folder(spark, data_dir, DailyBarSink)
 
 
 def stream_band_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's messages against the 20-day bands of its bronze, and return the breaches."""
     return stream_folder(spark, data_dir, partial(BandAlertSink, bands=latest_bands(read_bronze(spark, data_dir))))
 
 
 def stream_feed_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's messages and return each symbol's stretches of uninterrupted polling."""
     return stream_folder(spark, data_dir, FeedSessionSink)
 
 
 def stream_category_activity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's messages and return each category's activity over a sliding hour."""
     watchlist = read_input(spark, data_dir, "watchlist")
     return stream_folder(spark, data_dir, partial(CategoryActivitySink, watchlist=watchlist))
 
 
 def stream_silver_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's messages into a silver table with no earlier history."""
     return stream_folder(spark, data_dir, SilverSink)

@@ -1,10 +1,12 @@
 """The command line, from polled quotes to served tables."""
 
+import re
 import shlex
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from tapeloom.catalog import folder_queries
 from tapeloom.cli import parse_arguments
 from tapeloom.plans.silver import read_silver
 from tests.support import assert_same_rows, records, stated_rows
@@ -50,10 +52,19 @@ def test_a_mistyped_bronze_location_fails_and_leaves_silver_alone(spark, run, aw
 
 def test_a_live_table_catches_up_and_is_exported(spark, run, awkward_dir, tmp_path):
     locations = f"--topic {awkward_dir}/tick_messages.parquet --table {tmp_path}/table --progress {tmp_path}/offsets"
+    run(f"live feed-sessions {locations} --once")
+    run(f"compact-live --table {tmp_path}/table")
     run(f"live feed-sessions {locations} --once --export {tmp_path}/sessions")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/sessions"), stated_rows("stream_feed_sessions", awkward_dir))
 
 
+def test_help_says_what_every_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        parse_arguments(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(re.search(rf"^{name} +[A-Z].*\.$", shown, re.MULTILINE) for name in folder_queries())
+
+
 def test_a_query_is_shown(run, awkward_dir, capsys):
     run(f"query layer_stats --data {awkward_dir}")
     assert "technical_signals" in capsys.readouterr().out

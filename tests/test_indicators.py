@@ -78,11 +78,11 @@ def test_an_absurd_price_neither_fails_the_job_nor_outlives_its_periods(spark):
     assert {name: last[name] for name in INDICATORS.names} == brute_force.indicators(prices)[-1]
 
 
-def test_latest_indicators_reach_past_days_of_copies_and_unusable_rows(spark):
+def test_latest_indicators_reach_past_days_of_copies_and_unusable_rows(cramped):
     prices = random_walk(random.Random(4), 80)
     history = series("A", prices, hours=12)
-    clutter = [history[-1]] * 100 + [tick("A", at(days=50, seconds=second), -1.0) for second in range(100)]
-    latest = latest_indicators(frame(spark, history + clutter)).select(*INDICATORS.names)
+    clutter = [history[-1]] * 500 + [tick("A", at(days=50, seconds=second), -1.0) for second in range(500)]
+    latest = latest_indicators(frame(cramped, history + clutter)).select(*INDICATORS.names)
     assert records(latest) == brute_force.indicators(prices)[-1:]
 
 

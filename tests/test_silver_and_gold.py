@@ -113,6 +113,13 @@ def test_updates_one_by_one_equal_a_rebuild_and_rewrite_only_disturbed_dates(spa
     assert rewritten[1:] == [["01-31", "02-01"], ["02-07"], []]
 
 
+def test_a_refresh_repairs_a_half_written_table_although_nothing_is_new(spark, bronze, silver_path, progress):
+    progress.save(2)
+    Path(silver_path).mkdir()
+    assert refresh_silver(bronze, safe_up_to(spark, 1), silver_path, progress.path) == 2
+    assert_same_rows(read_silver(spark, silver_path), silver_rows(bronze))
+
+
 def test_an_update_refuses_a_mark_without_its_table(spark, bronze, silver_path, progress):
     progress.save(0)
     with pytest.raises(IncompleteSilver):

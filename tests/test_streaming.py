@@ -114,7 +114,7 @@ def test_a_live_stream_commits_a_version_per_batch(spark, tmp_path):
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert column(bronze.read(), "batch_id") == column(bronze.commits(), "version", order="version") == [0, 1]
+    assert column(bronze.read(), "batch_id") == column(bronze.commits.read(), "version", order="version") == [0, 1]
 
 
 def test_a_stream_leaves_no_scratch_tables_behind(spark, tmp_path):

@@ -116,6 +116,15 @@ def test_compaction_spreads_a_large_day_of_copies_over_several_files(spark, tabl
     assert table.read().count() == 306
 
 
+def test_compaction_copes_with_dates_from_a_broken_clock(spark, table):
+    rows = [tick("A", text, 1.0) for text in ("0001-01-01T00:00:00", "1582-10-10T00:00:00", at())]
+    for _ in range(2):
+        table.append(frame(spark, rows))
+    compact_closed_days(table)
+    assert len(data_files(table.path)) == 1 + 1 + 2
+    assert_same_rows(table.read(), frame(spark, rows * 2))
+
+
 def test_compaction_replaces_nothing_if_the_staged_rows_differ(table):
     append_three_times(table)
     files, staged_rows = data_files(table.path), ParquetTable._staged_rows
