@@ -1,5 +1,6 @@
 """Indicator formulas over a tick's trail: its own value and those just before it, in pips."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -23,10 +24,10 @@ BUY, HOLD, SELL = SIGNALS = ("BUY", "HOLD", "SELL")
 
 @dataclass(frozen=True)
 class Trail:
-    """Says where a row keeps its recent values: ``place`` is a SQL pattern that takes the age, 0 for the newest.
+    """Says where a row keeps its recent values: ``place`` names the column for each age, 0 being the newest.
 
     The column ``depth`` tells how many values exist. Near the start of a history there are fewer than a period asks
-    for; every formula then uses those there are.
+    for; the places beyond them hold zero, and every formula uses the values that there are.
     """
 
     place: str
@@ -39,26 +40,32 @@ class Trail:
         return F.expr(f"least({self.depth}, {period})")
 
     def total(self, period: int) -> Column:
-        return self._add_up("{value}", range(period))
+        return _add_up(map(self.at, range(period)))
 
     def gains(self, period: int) -> Column:
         """The sum of the rises among the last ``period`` moves."""
-        return self._add_up("greatest({newer} - {value}, 0D)", range(1, period + 1))
+        rises = (f"if({self.depth} > {age}, abs({move}) + {move}, 0D)" for age, move in self._moves(period).items())
+        return _add_up(rises) * 0.5
 
     def losses(self, period: int) -> Column:
-        """The sum of the falls among the last ``period`` moves."""
-        return self._add_up("greatest({value} - {newer}, 0D)", range(1, period + 1))
+        """The sum of the falls among the last ``period`` moves. The step up from an empty place is no fall."""
+        return _add_up(f"(abs({move}) - {move})" for move in self._moves(period).values()) * 0.5
 
     def deviation(self, period: int) -> Column:
         """The sample standard deviation, null for one value. Measuring from the newest value keeps squares small."""
         count = self.count(period)
-        shifts = self.total(period) - count * F.expr(self.at(0))
-        squares = self._add_up("({value} - {newest}) * ({value} - {newest})", range(1, period))
-        return F.sqrt(F.try_divide(count * squares - shifts * shifts, count * (count - 1)))
+        shifts = {age: f"({self.at(age)} - {self.at(0)})" for age in range(period)}
+        squares = _add_up(f"if({self.depth} > {age}, {shift} * {shift}, 0D)" for age, shift in shifts.items())
+        total_shift = self.total(period) - count * F.col(self.at(0))
+        return F.sqrt(F.try_divide(count * squares - total_shift * total_shift, count * (count - 1)))
 
-    def _add_up(self, term: str, ages: range) -> Column:
-        terms = {age: term.format(value=self.at(age), newer=self.at(age - 1), newest=self.at(0)) for age in ages}
-        return F.expr(" + ".join(f"if({self.depth} > {age}, {text}, 0D)" for age, text in terms.items()) or "0D")
+    def _moves(self, period: int) -> dict[int, str]:
+        """Each move by the age of the value that it starts from."""
+        return {age: f"({self.at(age - 1)} - {self.at(age)})" for age in range(1, period + 1)}
+
+
+def _add_up(terms: Iterable[str]) -> Column:
+    return F.expr(" + ".join(terms))
 
 
 def mean_price(prices: Trail, period: int) -> Column:

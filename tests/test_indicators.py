@@ -51,6 +51,7 @@ def test_the_first_ticks_use_the_prices_there_are(spark):
         ([10, 17, 14], 70, "HOLD"),
         ([10, 13, 6], 30, "HOLD"),
         ([10, 18, 16], 80, "SELL"),
+        ([10, 9.9999, 1e20], 100, "SELL"),
     ],
 )
 def test_rsi_and_its_signal(spark, prices, rsi, signal):
