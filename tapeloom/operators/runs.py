@@ -1,6 +1,6 @@
 """Maximal runs of consecutive ticks that share a value."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.operators.timeline import Timeline, running_count
@@ -41,11 +41,14 @@ def changes_of(timeline: Timeline, column: str, *keep: str) -> Timeline:
 
     A symbol's first value counts as a change from null. Only ``column`` and the ``keep`` columns remain.
     """
+    value = F.col(column)
 
     def changes(ticks: Timeline) -> Timeline:
-        return ticks.add(value_before=ticks.previous(column)).where(~F.col(column).eqNullSafe(F.col("value_before")))
+        earlier = ticks.window.rowsBetween(Window.unboundedPreceding, -1)
+        compared = ticks.add(value_before=F.last(value, ignorenulls=True).over(earlier))
+        return compared.where(value.isNotNull() & ~value.eqNullSafe(F.col("value_before")))
 
-    within_slices = changes(timeline.trim().where(F.col(column).isNotNull()))
+    within_slices = changes(timeline.trim())
     if not timeline.is_cut:
         return within_slices.recut(column, *keep, "value_before")
     # Each slice's first value has passed for a change, and is now compared with the last one of the slices before.

@@ -88,13 +88,15 @@ def price_spikes(bronze: DataFrame) -> DataFrame:
     timeline = tick_timeline(bronze, before=SPIKE_NEIGHBOURS, after=SPIKE_NEIGHBOURS).add(pips=to_pips("price"))
     steps = range(-SPIKE_NEIGHBOURS, SPIKE_NEIGHBOURS + 1)
     ticks = timeline.add(around=F.array(*[timeline.following("pips", step) for step in steps])).result()
-    pips = F.col("pips")
+    pips, median = F.col("pips"), F.col("median")
     # A price close to both extremes is close to the median, which spares nearly every tick the sort.
     lowest, highest = F.array_min("around"), F.array_max("around")
     suspects = ticks.where(_is_off(pips, lowest, SPIKE_PERCENT) | _is_off(pips, highest, SPIKE_PERCENT))
     ranked = suspects.withColumn("around", F.sort_array(F.array_compact("around")))
-    median = F.expr("(around[(size(around) - 1) div 2] + around[size(around) div 2]) / 2")
-    spikes = ranked.where((F.size("around") >= SPIKE_MIN_TICKS) & _is_off(pips, median, SPIKE_PERCENT))
+    middle = F.expr("(around[(size(around) - 1) div 2] + around[size(around) div 2]) / 2")
+    # Without ``explode`` Spark would merge the two filters, with four copies of the sort.
+    judged = ranked.withColumn("median", F.explode(F.when(F.size("around") >= SPIKE_MIN_TICKS, F.array(middle))))
+    spikes = judged.where(_is_off(pips, median, SPIKE_PERCENT))
     ratio = F.try_divide(pips, median)
     return spikes.select(*TICK_KEY, "price", from_pips(median).alias("median_price"), ratio.alias("ratio"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.indicators import SLOW_PERIOD, Trail, macd_pips, rsi, trade_signal
-from tapeloom.functions.numbers import PIPS_PER_UNIT, from_pips
+from tapeloom.functions.numbers import from_pips, to_pips
 from tapeloom.functions.times import DAY, HOUR
 from tapeloom.operators.cleaning import first_rows
 from tapeloom.operators.timeline import ordered_ticks
@@ -49,30 +49,12 @@ def summary_replay(bronze: DataFrame, commits: DataFrame) -> DataFrame:
     versions = [run.version for run in runs]
 
     ticks = ordered_ticks(as_of(bronze, max(versions, default=NO_VERSION)))
-    placed = ticks.withColumn("run", _first_run_to_see(versions, 0, len(runs) - 1))
-    arrivals = (
-        first_rows(placed, ["symbol", "run"], [F.desc("position")], SLOW_PERIOD)
-        .groupBy("symbol", "run")
-        .agg(F.collect_list(F.struct("position", "timestamp", "price")).alias("visible"))
-        .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("run", "visible"))).alias("arrivals"))
-    )
-    no_states = F.slice("arrivals", 1, 0)
-    states = arrivals.select("symbol", F.aggregate("arrivals", no_states, _merge_arrivals).alias("states"))
-    until = F.array_append(F.slice("states.run", 2, len(runs)), len(runs))
-    served = states.select("symbol", F.inline(F.arrays_zip(F.col("states").alias("state"), until.alias("until"))))
-    pips = [f"coalesce(rint(get(state.visible, {age}).price * {PIPS_PER_UNIT}D), 0D)" for age in range(SLOW_PERIOD)]
-    trails = served.selectExpr(
-        "symbol",
-        "sequence(state.run, until - 1) AS runs",
-        "state.visible[0] AS latest",
-        f"size(state.visible) AS {_VISIBLE.depth}",
-        *[f"{value} AS {_VISIBLE.at(age)}" for age, value in enumerate(pips)],
-    )
-    values = trails.select(
+    states = _visible_ticks(ticks.withColumn("run", _first_run_to_see(versions, 0, len(runs) - 1)), len(runs))
+    trail = [f"coalesce(get(visible.pips, {age}), 0D) AS {_VISIBLE.at(age)}" for age in range(SLOW_PERIOD)]
+    values = states.selectExpr("*", f"size(visible) AS {_VISIBLE.depth}", *trail).select(
         "symbol",
         "runs",
-        "latest",
+        F.col("visible")[0].alias("latest"),
         rsi(_VISIBLE).alias("rsi"),
         from_pips(macd_pips(_VISIBLE)).alias("macd"),
     )
@@ -88,6 +70,26 @@ def summary_replay(bronze: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _visible_ticks(ticks: DataFrame, run_count: int) -> DataFrame:
+    """Per symbol and stretch of ``runs`` in which nothing of it arrives: its newest ``visible`` ticks, newest first.
+
+    A symbol's list holds at most 26 ticks per run, however busy the symbol is.
+    """
+    tick = F.struct("position", "timestamp", "price", to_pips("price").alias("pips"))
+    arrivals = (
+        first_rows(ticks, ["symbol", "run"], [F.desc("position")], SLOW_PERIOD)
+        .groupBy("symbol", "run")
+        .agg(F.collect_list(tick).alias("visible"))
+        .groupBy("symbol")
+        .agg(F.sort_array(F.collect_list(F.struct("run", "visible"))).alias("arrivals"))
+    )
+    no_states = F.slice("arrivals", 1, 0)
+    states = arrivals.select("symbol", F.aggregate("arrivals", no_states, _merge_arrivals).alias("states"))
+    until = F.array_append(F.slice("states.run", 2, run_count), run_count)
+    stretches = states.select("symbol", F.inline(F.arrays_zip(F.col("states").alias("state"), until.alias("until"))))
+    return stretches.select("symbol", F.sequence("state.run", F.col("until") - 1).alias("runs"), "state.visible")
+
+
 def _first_run_to_see(versions: list[int], low: int, high: int) -> Column:
     """The number of the first run whose version includes the row's batch, by binary search."""
     if low >= high:

@@ -11,7 +11,7 @@ from tapeloom.operators.indicators import silver_rows
 from tapeloom.plans.gold import stock_summary
 from tapeloom.plans.silver import build_silver
 from tapeloom.sources.inputs import read_bronze
-from tests.support import START, frame, series, write_data_folder
+from tests.support import START, configured, frame, series, write_data_folder
 
 QUERIES = folder_queries()
 
@@ -51,6 +51,16 @@ def test_price_reports_read_four_columns_and_shuffle_once(spark, sample_dir, pla
     assert shuffles(plan) == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["indicator_workings", "price_spikes", "signal_trades", "slicer_totals", "summary_replay"]
+)
+def test_generated_code_is_small_enough_to_be_compiled(spark, sample_dir, capsys, name):
+    """The JVM only ever interprets a method of over 8000 bytes, as a filter that is pushed into a formula can give."""
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        QUERIES[name](spark, sample_dir).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_version_filter_reaches_the_files(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["bronze_as_of"](spark, sample_dir))
     assert "LessThanOrEqual(batch_id," in plan
