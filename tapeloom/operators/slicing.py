@@ -60,12 +60,14 @@ class Slicing:
         if not self.busy:
             return rows.withColumn("_slice", F.lit(0))
         table = self.table.select("symbol", F.transform("_cuts", lambda cut: epoch_micros(cut)).alias("_cuts"))
-        return self._count_passed(rows, table, micros, {"_slice": "_cuts"}).drop("_cuts")
+        found = self._count_passed(rows, table, micros, {"_home": "_cuts"})
+        return found.select(*rows.columns, F.explode(F.array("_home")).alias("_slice"))
 
     def _count_passed(self, rows: DataFrame, table: DataFrame, time: Column, searches: dict[str, str]) -> DataFrame:
         """Per entry of ``searches``, add how many values of the named array are at most ``time``.
 
-        The binary search is unrolled into one projection per step, which keeps it inside generated code.
+        The binary search is unrolled into one projection per step, which keeps it inside generated code. Hand the
+        result on through ``explode``: Spark traces a join key back through projections, here at exponential cost.
         """
         found = rows.join(F.broadcast(table), "symbol", "left").withColumns(dict.fromkeys(searches, F.lit(0)))
         for power in reversed(range(self.most_cuts.bit_length())):

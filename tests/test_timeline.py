@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
@@ -123,6 +124,13 @@ def test_requests_that_all_fall_into_one_slice_are_answered_by_many_tasks(crampe
     assert max(Counter(row["task"] for row in rows).values()) < 1000
 
 
+def test_a_search_as_deep_as_the_largest_data_needs_is_still_planned(cramped):
+    ticks = tick_timeline(frame(cramped, series("A", range(1, 300))), before=1)
+    deep = replace(ticks, slicing=replace(ticks.slicing, most_cuts=slicing.MAX_SLICES))
+    requests = frame(cramped, [tick("A", at(minutes=200.5), None)]).select("symbol", epoch_micros().alias("time"))
+    assert column(as_of_join(requests, "time", deep, F.col("price")), "match", order="time") == [201.0]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 40, 10**6])
 def test_joining_by_symbol_is_a_plain_join_at_any_table_size(cramped, how, broadcast_bytes):
