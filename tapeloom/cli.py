@@ -24,14 +24,7 @@ from tapeloom.streaming.health import HealthSink, hourly_health
 from tapeloom.streaming.ingest import BronzeSink, QuarantineSink
 from tapeloom.streaming.runner import COMMIT_INTERVAL, Sink, catch_up, start_live
 from tapeloom.streaming.ticks import CleanTickSink, LatestQuoteSink
-from tapeloom.streaming.views import (
-    BandAlertSink,
-    CategoryActivitySink,
-    DailyBarSink,
-    FeedSessionSink,
-    SilverSink,
-    latest_bands,
-)
+from tapeloom.streaming.views import BandAlertSink, CategoryActivitySink, DailyBarSink, FeedSessionSink, SilverSink
 
 PASSWORD_VARIABLE = "TAPELOOM_DB_PASSWORD"
 
@@ -185,8 +178,8 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
 @command(*_STREAM, "--table", "--bronze")
 def band_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record live prices that leave the 20-day Bollinger bands of the stored history."""
-    bands = latest_bands(read_bronze_at(spark, args.bronze))
-    _stream(_topic(args).stream(spark), BandAlertSink(spark, args.table, bands), args)
+    sink = BandAlertSink.from_history(spark, args.table, read_bronze_at(spark, args.bronze))
+    _stream(_topic(args).stream(spark), sink, args)
 
 
 @command(*_STREAM, "--table", "--watchlist")

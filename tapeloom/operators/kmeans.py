@@ -18,6 +18,8 @@ MAX_STEPS = 100
 SETTLED_SHARE = 0.005
 
 _FIXED_POINT = 2.0**28
+# Vectors within this squared distance differ only by rounding, as those of two proportional price series do.
+_SAME_VECTOR = 1e-12
 
 
 class Clustering(NamedTuple):
@@ -45,8 +47,8 @@ def fit_kmeans(points: DataFrame, clusters: int, restarts: int = 16) -> Clusteri
 
 
 def seed_centres(seeds: np.ndarray, clusters: int, restarts: int = 1) -> np.ndarray:
-    """The best of several k-means++ runs on a small matrix of distinct vectors."""
-    if len(seeds) <= clusters:
+    """The best of several k-means++ runs on a small matrix of vectors. No two centres are the same vector."""
+    if len(seeds) == 0:
         return seeds
     random = np.random.default_rng(0)
     trials = [_settle(seeds, _spread_out(seeds, clusters, random)) for _ in range(restarts)]
@@ -60,9 +62,10 @@ def _offsets(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _spread_out(seeds: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
     chosen, weights = [], np.ones(len(seeds))
-    for _ in range(clusters):
+    while len(chosen) < clusters and weights.any():
         centre = seeds[random.choice(len(seeds), p=weights / weights.sum())]
         distances = ((seeds - centre) ** 2).sum(axis=1)
+        distances[distances < _SAME_VECTOR] = 0
         weights = np.minimum(weights, distances) if chosen else distances
         chosen.append(centre)
     return np.array(chosen)

@@ -1,6 +1,7 @@
 """Every layer in one run, from polled quotes to the served summary."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeloom.plans.gold import publish_gold
 from tapeloom.plans.quotes import publish_quotes
@@ -18,12 +19,13 @@ def quotes_to_summary(polls: DataFrame, lake: str, target: ServingTarget | None
     """Publish ``polls``, stream them into bronze, build silver and serve gold, all under ``lake``.
 
     Every stage either skips what is done or replaces its output, so after a stop the whole run can be repeated.
+    Polls come in no order, so which micro-batch stored a tick has no say in which of its copies is kept.
     """
     spark = polls.sparkSession
     topic, bronze = FolderTopic(f"{lake}/topic"), BronzeTable(spark, f"{lake}/bronze")
     publish_quotes(polls, topic)
     catch_up(topic.stream(spark), BronzeSink(bronze), f"{lake}/bronze_progress")
-    build_silver(bronze.read(), f"{lake}/silver")
+    build_silver(bronze.read().withColumn("batch_id", F.lit(0)), f"{lake}/silver")
     return publish_gold(spark, f"{lake}/silver", target or FolderTarget(f"{lake}/gold"))
 
 

@@ -80,19 +80,30 @@ class DailyBarSink(DaySummarySink):
         return price_bars(ticks.withColumn("position", sort_number()), "date")
 
 
-@dataclass(frozen=True)
 class BandAlertSink(DaySummarySink):
-    """One alert per symbol, day and side on which live prices leave fixed ``bands``, as ``latest_bands`` gives them."""
-
-    bands: DataFrame
+    """One alert per symbol, day and side on which live prices leave the symbol's 20-day Bollinger bands."""
 
     columns = layout(side=TEXT, timestamp=TEXT, price=DOUBLE, band=DOUBLE, band_date=DAY, breaches=LONG)
 
+    @classmethod
+    def from_history(cls, spark: SparkSession, path: str, bronze: DataFrame) -> "BandAlertSink":
+        """Take the bands of each symbol's latest day in ``bronze``. A table that has bands already keeps them."""
+        sink = cls(spark, path)
+        if not sink.bands.is_complete():
+            latest = first_rows(daily_indicators(bronze), ["symbol"], [F.desc("date")])
+            sink.bands.overwrite(latest.withColumnRenamed("date", "band_date"))
+        return sink
+
+    @property
+    def bands(self) -> ParquetTable:
+        schema = layout(symbol=TEXT, bb_upper=DOUBLE, bb_lower=DOUBLE, band_date=DAY)
+        return ParquetTable(self.spark, f"{self.path}/bands", schema, "band_date", ("symbol",))
+
     def summarise(self, ticks: DataFrame) -> DataFrame:
         """Ticks inside the bands get a row too, which withdraws an alert whose only tick has been displaced."""
         side = F.when(F.col("date") > F.col("band_date"), band_side()).otherwise("inside")
-        placed = join_by_symbol(ticks, self.bands, "left").withColumn("side", side).withColumn("band", band_passed())
-        return placed.groupBy(*SYMBOL_DAY, "side", "band", "band_date").agg(
+        placed = join_by_symbol(ticks, self.bands.read(), "left").withColumn("side", side)
+        return placed.groupBy(*SYMBOL_DAY, "side", band_passed().alias("band"), "band_date").agg(
             F.min("timestamp").alias("timestamp"),
             F.min_by("price", "timestamp").alias("price"),
             F.count("*").alias("breaches"),
@@ -102,12 +113,6 @@ class BandAlertSink(DaySummarySink):
         return self.summaries.read().where(F.col("side") != "inside")
 
 
-def latest_bands(bronze: DataFrame) -> DataFrame:
-    """Each symbol's 20-day Bollinger bands on its latest stored day, computed once so that they stay fixed."""
-    latest = first_rows(daily_indicators(bronze), ["symbol"], [F.desc("date")])
-    return materialize(latest.select("symbol", F.col("date").alias("band_date"), "bb_upper", "bb_lower"), "bands")
-
-
 class FeedSessionSink(DaySummarySink):
     """Each symbol's stretches of polling without a pause of more than five minutes.
 
@@ -212,7 +217,7 @@ def stream_daily_ohlcv_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_band_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's messages against the 20-day bands of its bronze, and return the breaches."""
-    return stream_folder(spark, data_dir, partial(BandAlertSink, bands=latest_bands(read_bronze(spark, data_dir))))
+    return stream_folder(spark, data_dir, partial(BandAlertSink.from_history, bronze=read_bronze(spark, data_dir)))
 
 
 def stream_feed_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:

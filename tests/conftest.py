@@ -8,20 +8,25 @@ from tapeloom.settings import BROADCAST_BYTES, SEED_ROWS, SLICE_ROWS, TILE_ROWS
 from tests.market import awkward_market
 from tests.support import write_data_folder
 
+# These cut the overhead of thousands of tiny jobs, and change no plan.
+QUICK_JAVA = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_SPARK = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.leafNodeDefaultParallelism": "3",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """Deliberately not in UTC: no result may depend on the session's time zone."""
     work = tmp_path_factory.mktemp("spark")
-    # The first three options suit thousands of short jobs; the last keeps the embedded database's log out of the way.
-    java_options = [
-        "-XX:TieredStopAtLevel=1",
-        "-XX:ReservedCodeCacheSize=512m",
-        "-XX:+UseParallelGC",
-        f"-Dderby.stream.error.file={work}/derby.log",
-    ]
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=QUICK_SPARK)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(work / "checkpoints"))
@@ -29,11 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", " ".join(java_options))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "3000")
-        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+        .config("spark.driver.extraJavaOptions", f"{QUICK_JAVA} -Dderby.stream.error.file={work}/derby.log")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -17,7 +17,7 @@ from tapeloom.plans.gold import GOLD_TABLES, publish_gold
 from tapeloom.plans.silver import IncompleteSilver, build_silver, read_silver, refresh_silver, update_silver
 from tapeloom.schemas import COMMIT
 from tapeloom.sources.bronze import BronzeTable
-from tapeloom.sources.inputs import read_input
+from tapeloom.sources.inputs import INPUT_SCHEMAS, read_input
 from tapeloom.sources.progress import Progress
 from tapeloom.sources.serving import DatabaseTarget, FolderTarget, open_target
 from tapeloom.sources.tables import ParquetTable
@@ -175,3 +175,11 @@ def test_the_whole_run_can_be_repeated_after_a_stop_at_every_stage(spark, awkwar
             end_to_end.quotes_to_summary(polls, lake)
     assert_same_rows(end_to_end.quotes_to_summary(polls, lake), stated_rows("quotes_to_summary", awkward_dir))
     assert BronzeTable(spark, f"{lake}/bronze").read().count() == len(stated_rows("polled_ticks", awkward_dir))
+
+
+def test_of_rival_polls_the_lower_price_is_served_whichever_was_stored_first(spark, tmp_path):
+    poll = {"symbol": "A", "polled_at": START.replace(tzinfo=UTC), "previous_close": 1.0}
+    for poll_id, price in enumerate([9.0, 5.0]):
+        polls = frame(spark, [{**poll, "poll_id": poll_id, "last_price": price}], INPUT_SCHEMAS["quote_polls"])
+        summary = end_to_end.quotes_to_summary(polls, str(tmp_path))
+    assert column(summary, "price", order="symbol") == [5.0]

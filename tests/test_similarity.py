@@ -115,7 +115,8 @@ def test_clusters_are_settled_numbered_in_order_and_independent_of_partitioning(
     assert_same_rows(symbol_clusters(bronze.repartition(5)), rows, tolerance=0)
 
 
-def test_fewer_distinct_vectors_than_clusters_each_get_their_own(spark):
+@pytest.mark.parametrize("rounding_noise", [0, 1e-15])
+def test_fewer_distinct_vectors_than_clusters_each_get_their_own(spark, rounding_noise):
     symbols, vectors = unit_vectors(9)
-    fitted = fit_kmeans(vector_frame(spark, symbols, vectors[[0, 1, 2] * 3]), clusters=8)
+    fitted = fit_kmeans(vector_frame(spark, symbols, vectors[[0, 1, 2] * 3] + rounding_noise * vectors), clusters=8)
     assert np.array(sorted(fitted.centres.tolist())) == pytest.approx(np.array(sorted(vectors[:3].tolist())), abs=1e-8)

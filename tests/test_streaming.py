@@ -8,12 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tapeloom.schemas import DAY, DOUBLE, MESSAGE, TEXT, layout
+from tapeloom.schemas import MESSAGE
 from tapeloom.sources.bronze import BronzeTable
 from tapeloom.sources.inputs import read_bronze, read_input
 from tapeloom.sources.tables import ParquetTable
 from tapeloom.sources.topics import FolderTopic
-from tapeloom.streaming import views
 from tapeloom.streaming.health import HealthSink, hourly_health
 from tapeloom.streaming.ingest import BronzeSink, QuarantineSink
 from tapeloom.streaming.runner import catch_up, start_live
@@ -21,7 +20,6 @@ from tapeloom.streaming.ticks import CleanTickSink, LatestQuoteSink
 from tapeloom.streaming.views import BandAlertSink, CategoryActivitySink, DailyBarSink, FeedSessionSink, SilverSink
 from tests.market import awkward_messages, message
 from tests.support import (
-    START,
     Stopped,
     arrow_table,
     assert_same_rows,
@@ -45,8 +43,8 @@ SINKS = {
     "stream_daily_ohlcv": lambda spark, path, _: DailyBarSink(spark, path),
     "stream_feed_sessions": lambda spark, path, _: FeedSessionSink(spark, path),
     "stream_feed_health": lambda spark, path, _: HealthSink(spark, path),
-    "stream_band_alerts": lambda spark, path, data_dir: BandAlertSink(
-        spark, path, views.latest_bands(read_bronze(spark, data_dir))
+    "stream_band_alerts": lambda spark, path, data_dir: BandAlertSink.from_history(
+        spark, path, read_bronze(spark, data_dir)
     ),
     "stream_category_activity": lambda spark, path, data_dir: CategoryActivitySink(
         spark, path, read_input(spark, data_dir, "watchlist")
@@ -148,15 +146,19 @@ def test_an_earlier_message_displaces_its_stored_rival_despite_a_stop(spark, tmp
 
 
 def test_an_alert_is_withdrawn_when_its_only_tick_is_displaced(spark, tmp_path):
-    schema = layout(symbol=TEXT, band_date=DAY, bb_upper=DOUBLE, bb_lower=DOUBLE)
-    bands = frame(spark, [{"symbol": "A", "band_date": START.date(), "bb_upper": 10.0, "bb_lower": 1.0}], schema)
-    sink = BandAlertSink(spark, str(tmp_path), bands)
+    sink = BandAlertSink.from_history(spark, str(tmp_path), frame(spark, series("A", [10, 10], days=-1)))
     sink.write(batch_of(spark, [tick("A", at(days=1), 11.0)], first_offset=10))
     assert column(sink.read(), "side") == ["above"]
     sink.write(batch_of(spark, [tick("A", at(days=1), 10.0)]))
     assert sink.read().isEmpty()
 
 
+def test_a_restart_keeps_the_bands_although_the_history_has_grown(spark, tmp_path):
+    for closes in ([10, 10], [10, 10, 50]):
+        sink = BandAlertSink.from_history(spark, str(tmp_path), frame(spark, series("A", closes, days=1)))
+    assert column(sink.bands.read(), "bb_upper", order="symbol") == [10.0]
+
+
 def test_a_late_tick_unites_two_sessions_across_midnight(spark, tmp_path):
     sink = FeedSessionSink(spark, str(tmp_path))
     before, between, after = (tick("A", at(hours=15, minutes=minutes), 1.0) for minutes in (-6, -1, 4))
