@@ -1,4 +1,4 @@
-"""Finding the symbols that are too big for one task, and joining without gathering them in one."""
+"""Finding the keys that are too big for one task, and joining without gathering them in one."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,12 @@ from tapeloom.settings import BROADCAST_BYTES, SLICE_ROWS
 # Any symbol outside this many largest holds less than a hundred-thousandth of the rows, and needs no special care.
 MAX_BUSY_SYMBOLS = 100_000
 
+# Heavy keys are looked for in one row out of this many, and get a salt for every few sightings there.
+SAMPLE_ONE_IN = 64
+SIGHTINGS_PER_SALT = 2
+MAX_HEAVY_KEYS = 100_000
+MAX_SALTS = 16_384
+
 
 def busy_symbols(rows: DataFrame) -> dict[str, int]:
     """Row counts of the symbols that hold more than a slice's worth of ``rows``. Reads only the symbol column."""
@@ -30,6 +36,44 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES.get(table.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` with a broadcast hint if it measures small enough, else left to a shuffle join. Pass a stored one."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def in_skew_sample(spread: str) -> Column:
+    """True for a fixed small share of the values of the column ``spread``."""
+    return F.pmod(F.xxhash64(spread, F.lit("sample")), SAMPLE_ONE_IN) == 0
+
+
+def heavy_keys(sample: DataFrame, key: str) -> DataFrame:
+    """The most frequent values of ``key`` in a sample, each with the number of ``_salts`` to spread it over.
+
+    Hinted for broadcast: there are at most ``MAX_HEAVY_KEYS``, and any other key holds a tiny share of the rows.
+    """
+    salts = F.least(F.floor(F.count("*") / SIGHTINGS_PER_SALT), F.lit(MAX_SALTS))
+    heavy = sample.groupBy(key).agg(salts.alias("_salts")).where("_salts > 1")
+    return F.broadcast(heavy.orderBy(F.desc("_salts"), key).limit(MAX_HEAVY_KEYS))
+
+
+def with_salt(rows: DataFrame, heavy: DataFrame, key: str, spread: str) -> DataFrame:
+    """Add ``_salts``, and a ``_salt`` that deals out the rows of a heavy key by ``spread`` and is 0 for other keys."""
+    salted = rows.join(heavy, key, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+    return salted.withColumn("_salt", F.pmod(F.xxhash64(spread), F.col("_salts")))
+
+
+def join_salted(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with one row per ``key``, however many of them share a key.
+
+    The rows of a heavy key are dealt out by their ``spread`` column, and its table row is repeated to meet them all.
+    The sample only places the work. ``rows`` is read twice, so pass a stored table.
+    """
+    heavy = heavy_keys(rows.where(in_skew_sample(spread)), key)
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    repeated = table.join(heavy, key, "left").withColumn("_salt", every_salt).drop("_salts")
+    return with_salt(rows, heavy, key, spread).join(repeated, [key, "_salt"], how).drop("_salts", "_salt")
+
+
 def join_by_symbol(
     ticks: DataFrame, table: DataFrame, how: str = "inner", on: tuple[str, ...] = ("symbol",)
 ) -> DataFrame:
@@ -42,6 +86,5 @@ def join_by_symbol(
     if fits_broadcast(table):
         return ticks.join(F.broadcast(table), keys, how)
     is_busy = F.col("symbol").isin(list(busy_symbols(ticks))).eqNullSafe(True)
-    busy_part = table.where(is_busy)
-    busy = ticks.where(is_busy).join(F.broadcast(busy_part) if fits_broadcast(busy_part) else busy_part, keys, how)
+    busy = ticks.where(is_busy).join(broadcast_if_small(table.where(is_busy)), keys, how)
     return busy.unionByName(ticks.where(~is_busy).join(table, keys, how))
