@@ -1,0 +1,39 @@
+"""Ranks and running totals over a whole table, without passing it through one task.
+
+The table is cut into sorted ranges, which are numbered within themselves and stored, so that a lost executor cannot
+change the cuts. Only one total per range is brought together and broadcast.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tapeloom.sources.scratch import materialize
+
+
+def with_rank(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Number the rows 0, 1, 2, ... by ``order``, nulls first. Tied rows get consecutive numbers."""
+    # The low 33 bits of this id count the rows of a partition.
+    place = F.monotonically_increasing_id() % 2**33
+    numbered = _ranges(rows, order).sortWithinPartitions(*order).withColumn(name, place)
+    return _add_earlier_ranges(numbered, F.count("*"), name)
+
+
+def with_total_before(rows: DataFrame, order: list[str], weight: str, name: str) -> DataFrame:
+    """Add the sum of ``weight``, which must not be null, over all rows that come earlier by ``order``."""
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = _ranges(rows, order).withColumn(name, F.sum(weight).over(so_far) - F.col(weight))
+    return _add_earlier_ranges(summed, F.sum(weight), name)
+
+
+def _ranges(rows: DataFrame, order: list[str]) -> DataFrame:
+    """The input partition breaks ties, so that even a mass of equal rows is spread over many ranges."""
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    return ranged.drop("_origin").withColumn("_range", F.spark_partition_id())
+
+
+def _add_earlier_ranges(rows: DataFrame, total: Column, name: str) -> DataFrame:
+    stored = materialize(rows, "ranges")
+    earlier = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
+    offsets = stored.groupBy("_range").agg(total.alias("_total")).select("_range", earlier.alias("_earlier"))
+    shifted = stored.join(F.broadcast(offsets), "_range").withColumn(name, F.col(name) + F.col("_earlier"))
+    return shifted.drop("_range", "_earlier")
