@@ -13,8 +13,14 @@ from pyspark.sql.types import StructType
 # Texts are worked on in slices of about this many bytes, which bounds a task's arrays. A longer text is taken whole.
 SLICE_BYTES = 2**20
 
+# The hash that stands for the end of a text, and as a context for the start of the next.
+END = 0
+
 Columns = dict[str, np.ndarray | pa.Array | list]
 
+# ``BYTE_MASKS[n]`` keeps the lowest n bytes.
+BYTE_MASKS = np.array([256**n - 1 for n in range(9)], np.uint64)
+
 # The increment and the multipliers of the SplitMix64 generator.
 _GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -42,22 +48,37 @@ def runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - bounds_of(lengths)[run]
 
 
-def hash_lists(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Runs of hashes as a column of type ``array<long>``."""
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))
+def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``values`` as an array column. Hashes become signed, as Spark has no unsigned numbers."""
+    signed = values.view(np.int64) if values.dtype == np.uint64 else values
+    return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), signed)
+
+
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of an array column end to end, and the length of each array."""
+    return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, end to end. Text ``i`` owns ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """The words of several texts, end to end. Text ``i`` owns ``hashes[bounds[i]:bounds[i + 1]]``.
+
+    ``beginnings`` holds up to eight leading bytes of each word, the first one lowest.
+    """
 
     hashes: np.ndarray
+    beginnings: np.ndarray
     bounds: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def with_ends(self) -> "Words":
+        """The same texts, each closed by the token ``END``."""
+        hashes, beginnings = (np.insert(values, self.bounds[1:], END) for values in (self.hashes, self.beginnings))
+        return Words(hashes, beginnings, self.bounds + np.arange(len(self.bounds)))
+
     def span_hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """A hash of each run of words that depends on the words alone, at a cost independent of the run's length."""
         powers = np.cumprod(np.full(len(self.hashes) + 1, _GOLDEN, np.uint64))
@@ -87,14 +108,15 @@ def hash_words(texts: pa.Array, *, plain: bool = False) -> Words:
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
     def chunks(first: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        return eight_bytes[first] << (64 - 8 * np.minimum(remaining, 8)).astype(np.uint64)
+        return eight_bytes[first] & BYTE_MASKS[np.minimum(remaining, 8)]
 
-    hashes = mix(chunks(starts, lengths)) + lengths.astype(np.uint64)
+    beginnings = chunks(starts, lengths)
+    hashes = mix(beginnings) + lengths.astype(np.uint64)
     long = np.flatnonzero(lengths > 8)
     run, place = runs((lengths[long] - 1) // 8)
     word, skipped = long[run], 8 * place + 8
     np.add.at(hashes, word, mix(chunks(starts[word] + skipped, lengths[word] - skipped) + mix(skipped)))
-    return Words(mix(hashes), np.searchsorted(starts, offsets))
+    return Words(mix(hashes), beginnings, np.searchsorted(starts, offsets))
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

@@ -9,6 +9,7 @@ from tapeloom.sources.scratch import materialize
 
 # A document is identified by its id together with a hash of its text, so that null and reused ids do no harm.
 KEY = ["doc_key", "text_key"]
+KEY_DDL = "doc_key long, text_key long"
 
 # The ``doc_key`` of a row without an id. It sorts after every real one.
 NO_ID = 2**63 - 1
@@ -34,6 +35,17 @@ def join_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return rows.join(broadcast_if_small(materialize(findings, "findings")), KEY, how)
 
 
+def keep_once(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One of the keyed ``rows`` for each ``KEY`` to ``keep``, given one verdict per row."""
+    counted = verdicts.groupBy(*KEY, "keep").count()
+    exceptions = materialize(counted.where(~F.col("keep") | (F.col("count") > 1)), "exceptions")
+    untouched = rows.join(broadcast_if_small(exceptions.select(*KEY)), KEY, "anti")
+    repeated = exceptions.where("keep").select(*KEY)
+    if repeated.isEmpty():
+        return untouched
+    return untouched.unionByName(rows.join(broadcast_if_small(repeated), KEY, "semi").dropDuplicates(KEY))
+
+
 def in_fold(remainder: int, folds: int = 5) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.llm.corpus import KEY, join_findings, keyed, whole_rows
-from tapeloom.llm.words import SEPARATOR_RANGES, plain_word_count, plain_words
+from tapeloom.llm.words import SEPARATOR_RANGES, plain_word_count, plain_words, without_spans
 from tapeloom.operators.skew import broadcast_if_small, join_salted
 from tapeloom.sources.scratch import materialize
 
@@ -43,16 +43,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """All rows and columns of ``docs``, with each hit word and the separators after it cut out of ``text``."""
     marked = join_findings(whole_rows(docs), _hits(docs, benchmark, window_words).select(*KEY, "spans"), "left")
-    text, spans = F.col("row.text"), F.col("spans")
-    tailed_words = F.regexp_extract_all(text, F.lit(f"[^{SEPARATOR_RANGES}]+[{SEPARATOR_RANGES}]*"), 0)
-    gaps = F.zip_with(
-        F.array_prepend(spans["end"], 0),
-        F.array_append(spans["start"], F.size("pieces")),
-        lambda start, end: F.slice("pieces", start + 1, end - start),
-    )
-    rest = F.concat(F.regexp_extract(text, f"^[{SEPARATOR_RANGES}]*", 0), F.array_join(F.flatten(gaps), ""))
-    cut = F.col("row").withField("text", F.when(spans.isNull(), text).otherwise(rest))
-    return marked.withColumn("pieces", F.when(spans.isNotNull(), tailed_words)).select(cut.alias("row")).select("row.*")
+    rest = without_spans(F.col("row.text"), F.col("spans"), SEPARATOR_RANGES)
+    return marked.select(F.col("row").withField("text", rest).alias("row")).select("row.*")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

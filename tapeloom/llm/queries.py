@@ -5,12 +5,26 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.llm.corpus import read_corpus_table
+from tapeloom.llm.corpus import in_fold, read_corpus_table
 from tapeloom.llm.decontamination import find_contamination
+from tapeloom.llm.extraction import extract_main_text, fit_extractor, starter_pages
+from tapeloom.llm.jaccard import jaccard_join
+from tapeloom.llm.language_model import fit_language_model, score_texts
 from tapeloom.llm.license_templates import BASE_PHRASES
 from tapeloom.llm.licenses import scan_licenses
 from tapeloom.llm.mixing import Mix, mix_sources
+from tapeloom.llm.neighbours import build_index
+from tapeloom.llm.repeats import find_repeats
 from tapeloom.llm.sharding import assign_shards
+from tapeloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+
+# The fifth of the documents that each model does not learn from.
+TOXICITY_HOLDOUT = 0
+LANGUAGE_HOLDOUT = 1
+
+# Every twentieth vector asks for its twenty nearest.
+QUERY_STRIDE = 20
+NEIGHBOURS = 20
 
 SHARDS = 40
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
@@ -31,6 +45,71 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, dict(zip(sources, cycle(SOURCE_WEIGHTS))), MIX_BUDGET, MIX_EPOCHS)
 
 
+def standard_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fitted on the folder's labelled documents outside the held-out fold."""
+    docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return fit_toxicity(docs, labels.where(~in_fold(TOXICITY_HOLDOUT)))
+
+
+def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), standard_toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        in_fold(TOXICITY_HOLDOUT).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "toxic_log_likelihood",
+        "ordinary_log_likelihood",
+    )
+
+
+def repeated_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the passages of 50 words or more that others have too, and its text without the later ones."""
+    return find_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.size("repeated_spans") > 0).alias("has_repeat"),
+        _words_in("repeated_spans").alias("n_repeated_words"),
+        _words_in("removed_spans").alias("n_removed_words"),
+        "repeated_spans",
+        "removed_spans",
+        "text",
+    )
+
+
+def jaccard_components_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: three-word shingles with a similarity of at least 0.9."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def main_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the furniture around it."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"), fit_extractor(starter_pages(spark)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_neighbours_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings with the largest inner products for each query vector."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return build_index(vectors, NEIGHBOURS).search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
+
+
+def language_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the suffix tree and under its root, and whether it was held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~in_fold(LANGUAGE_HOLDOUT)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        in_fold(LANGUAGE_HOLDOUT).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tree.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "mean_context",
+    )
+
+
 def license_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where the base phrases stand, every licence recognised, and the best template coverage."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
@@ -88,3 +167,7 @@ def contamination_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed(texts: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(texts)), ",")
+
+
+def _words_in(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

@@ -5,17 +5,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A run of anything but ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-
-# Every ASCII character that is neither a letter nor a digit.
+# Character ranges for regular expressions: ASCII white space, and all of ASCII but letters and digits.
+SPACE_RANGES = r"\x20\x09-\x0D"
 SEPARATOR_RANGES = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 def spaced_words(text: str | Column) -> Column:
     """The pieces between ASCII white space, unchanged."""
-    return F.regexp_extract_all(_or_empty(text), F.lit(SPACED_WORD), 0)
+    return F.regexp_extract_all(_or_empty(text), F.lit(f"[^{SPACE_RANGES}]+"), 0)
 
 
 def plain_words(text: str | Column) -> Column:
@@ -29,5 +27,19 @@ def plain_word_count(text: str | Column) -> Column:
     return F.regexp_count(_or_empty(text), F.lit(r"[a-zA-Z0-9\x80-\x{10FFFF}]+")).cast("long")
 
 
+def without_spans(text: Column, spans: Column, separators: str) -> Column:
+    """``text`` without the words of its sorted, disjoint ``spans`` and the ``separators`` that follow those words."""
+
+    def outside_spans(pieces: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(pieces))
+        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, end - start)))
+
+    tailed_words = F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*"), 0)
+    # Passing the words as the only element of an array splits the text once, not once per span.
+    kept = F.transform(F.array(tailed_words), outside_spans)[0]
+    rest = F.concat(F.regexp_extract(text, f"^[{separators}]*", 0), F.array_join(kept, ""))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
 def _or_empty(text: str | Column) -> Column:
     return F.coalesce(text, F.lit(""))
