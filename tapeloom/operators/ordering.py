@@ -10,25 +10,29 @@ from pyspark.sql import functions as F
 from tapeloom.sources.scratch import materialize
 
 
-def with_rank(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """Number the rows 0, 1, 2, ... by ``order``, nulls first. Tied rows get consecutive numbers."""
+def with_row_number(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows 0, 1, 2, ... as they lie, without a shuffle."""
     # The low 33 bits of this id count the rows of a partition.
-    place = F.monotonically_increasing_id() % 2**33
-    numbered = _ranges(rows, order).sortWithinPartitions(*order).withColumn(name, place)
+    numbered = rows.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id() % 2**33})
     return _add_earlier_ranges(numbered, F.count("*"), name)
 
 
+def with_rank(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Number the rows 0, 1, 2, ... by ``order``, nulls first. Tied rows get consecutive numbers."""
+    return with_row_number(_ranges(rows, order).sortWithinPartitions(*order), name)
+
+
 def with_total_before(rows: DataFrame, order: list[str], weight: str, name: str) -> DataFrame:
     """Add the sum of ``weight``, which must not be null, over all rows that come earlier by ``order``."""
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = _ranges(rows, order).withColumn(name, F.sum(weight).over(so_far) - F.col(weight))
+    ranged = _ranges(rows, order).withColumn("_range", F.spark_partition_id())
+    summed = ranged.withColumn(name, F.sum(weight).over(so_far) - F.col(weight))
     return _add_earlier_ranges(summed, F.sum(weight), name)
 
 
 def _ranges(rows: DataFrame, order: list[str]) -> DataFrame:
     """The input partition breaks ties, so that even a mass of equal rows is spread over many ranges."""
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return ranged.drop("_origin").withColumn("_range", F.spark_partition_id())
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
 
 
 def _add_earlier_ranges(rows: DataFrame, total: Column, name: str) -> DataFrame:

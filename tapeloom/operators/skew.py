@@ -1,9 +1,12 @@
 """Finding the keys that are too big for one task, and joining without gathering them in one."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.settings import BROADCAST_BYTES, SLICE_ROWS
+from tapeloom.sources.scratch import materialize
 
 # Any symbol outside this many largest holds less than a hundred-thousandth of the rows, and needs no special care.
 MAX_BUSY_SYMBOLS = 100_000
@@ -15,13 +18,32 @@ MAX_HEAVY_KEYS = 100_000
 MAX_SALTS = 16_384
 
 
+class Census(NamedTuple):
+    rows: int
+    symbols: int
+    busy: dict[str, int]
+
+
 def busy_symbols(rows: DataFrame) -> dict[str, int]:
     """Row counts of the symbols that hold more than a slice's worth of ``rows``. Reads only the symbol column."""
-    counts = rows.where(F.col("symbol") != "").groupBy("symbol").count()
-    busy = counts.where(F.col("count") > SLICE_ROWS.get(rows.sparkSession))
+    busy = rows.groupBy("symbol").count().where(_is_busy(rows))
     return dict(busy.orderBy(F.desc("count"), "symbol").limit(MAX_BUSY_SYMBOLS).collect())
 
 
+def census(rows: DataFrame) -> Census:
+    """The ``busy_symbols`` and, from the same pass, the number of all rows and symbols."""
+    # Every symbol also counts under the empty name, which no busy one has.
+    names = F.array_compact(F.array(F.lit(""), F.when(_is_busy(rows), F.col("symbol"))))
+    named = rows.groupBy("symbol").count().withColumn("symbol", F.explode(names))
+    totals = named.groupBy("symbol").agg(F.sum("count").alias("rows"), F.count("*"))
+    whole, *busy = totals.orderBy(F.desc("rows"), "symbol").limit(MAX_BUSY_SYMBOLS + 1).collect() or [("", 0, 0)]
+    return Census(*whole[1:], {symbol: count for symbol, count, _ in busy})
+
+
+def _is_busy(rows: DataFrame) -> Column:
+    return (F.col("symbol") != "") & (F.col("count") > SLICE_ROWS.get(rows.sparkSession))
+
+
 def distinct_at_least(*columns: str | Column) -> Column:
     """Aggregate: a guaranteed lower bound, of at most 64, on the number of distinct values.
 
@@ -74,6 +96,13 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, spread: str, how: s
     return with_salt(rows, heavy, key, spread).join(repeated, [key, "_salt"], how).drop("_salts", "_salt")
 
 
+def join_lookup(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+    """Join to a stored table with one row per ``key``: by broadcast if it measures small enough, else salted."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return join_salted(materialize(rows, "rows"), table, key, spread, how)
+
+
 def join_by_symbol(
     ticks: DataFrame, table: DataFrame, how: str = "inner", on: tuple[str, ...] = ("symbol",)
 ) -> DataFrame:
