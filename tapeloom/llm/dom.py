@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import IntEnum, IntFlag
+from functools import cached_property
 
 import numpy as np
 
@@ -108,6 +109,7 @@ class Forest:
     def page(self) -> np.ndarray:
         return np.cumsum(self.parent < 0) - 1
 
+    @cached_property
     def levels(self) -> list[np.ndarray]:
         """The nodes of each depth, roots first."""
         return np.split(np.argsort(self.depth, kind="stable"), np.cumsum(np.bincount(self.depth))[:-1])
@@ -183,7 +185,8 @@ class _Builder:
     def _end_run(self) -> None:
         if not self._run:
             return
-        if text := " ".join(html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", "".join(self._run))).split()):
+        decoded = html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", "".join(self._run)))
+        if text := " ".join(decoded.split()):
             linked = min(self._linked_chars, len(text))
             self.nodes.append((self._open[-1][1], len(self._open), Kind.TEXT, 0, linked, text))
         self._run, self._linked_chars = [], 0

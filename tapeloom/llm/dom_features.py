@@ -82,7 +82,7 @@ def _core_scores(forest: Forest, tree: "_Tree", prose: np.ndarray) -> np.ndarray
 
 class _Tree:
     def __init__(self, forest: Forest):
-        self.parent, self.levels = forest.parent, forest.levels()
+        self.parent, self.levels = forest.parent, forest.levels
         self.root = self.levels[0][forest.page]
 
     def below(self, values: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from tapeloom.llm.dom import Kind, parse_pages
 from tapeloom.llm.page_layouts import labelled_layouts
 from tapeloom.llm.tree_model import content_marginals, train
 
-SAMPLE_PAGES = 2000
+SAMPLE_PAGES = 5000
 SAMPLE_BYTES = 32 * 2**20
 
 BLOCK_SEPARATOR = "\n\n"
@@ -25,7 +25,9 @@ def starter_pages(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(labelled_layouts(), "html string, text string")
 
 
-def fit_extractor(labelled: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_bytes: int = SAMPLE_BYTES) -> np.ndarray:
+def fit_extractor(
+    labelled: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_bytes: int = SAMPLE_BYTES
+) -> np.ndarray:
     """The model's weights, learned from each ``html`` and its main ``text`` as ``extract_main_text`` should give it.
 
     Uses the pages with the smallest hashes, at most ``sample_pages`` and ``sample_bytes`` of them. Rows with a null

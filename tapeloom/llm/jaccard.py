@@ -161,7 +161,8 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     nodes, copies, block, low, high = (tile[name].to_numpy() for name in ("node", "copies", "block", "low", "high"))
     shingles, sizes = from_lists(tile["shingles"])
     sets = Sets(shingles.view(np.uint64), sizes)
-    sketches, contents, met = sets.folded_sketches(), sets.bitmaps(), Sets(*from_lists(tile["earlier_leaders"])).bitmaps()
+    sketches, contents = sets.folded_sketches(), sets.bitmaps()
+    met = Sets(*from_lists(tile["earlier_leaders"])).bitmaps()
     shared, whole = threshold.as_integer_ratio()
 
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))

@@ -59,7 +59,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
         .withColumn("length", F.size("words"))
         .where("length > 0")
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.greatest(F.col("length") - gram_words, F.lit(0)))))
-        .select("template", "label", "length", "offset", F.slice("words", F.col("offset") + 1, gram_words).alias("gram"))
+        .withColumn("gram", F.slice("words", F.col("offset") + 1, gram_words))
+        .drop("words")
     )
 
 

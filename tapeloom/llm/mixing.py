@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tapeloom.llm.corpus import KEY, keyed
 from tapeloom.llm.mix_schedule import Schedule, capped_targets
-from tapeloom.llm.ordering import with_total_before
 from tapeloom.llm.words import spaced_words
+from tapeloom.operators.ordering import with_total_before
 from tapeloom.operators.skew import broadcast_if_small
 from tapeloom.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ class Mix:
     block_words: int
 
     def blocks(self) -> DataFrame:
-        """The training blocks: ``shard``, ``slot``, ``source``, ``epoch``, ``tokens`` and the ``doc_ids`` they are from.
+        """The training blocks: ``shard``, ``slot``, ``source``, ``epoch``, ``tokens`` and their ``doc_ids``.
 
         All are ``block_words`` long, except a source's last block and the one that completes its target.
         """
@@ -110,7 +110,8 @@ def mix_sources(
     any other. An empty table gives an empty mix.
     """
     spark = docs.sparkSession
-    sized = materialize(keyed(docs, "doc_id", "source", F.size(spaced_words("text")).cast("long").alias("size")), "sizes")
+    size = F.size(spaced_words("text")).cast("long")
+    sized = materialize(keyed(docs, "doc_id", "source", size.alias("size")), "sizes")
     listed = spark.createDataFrame(list(enumerate(weights)), "source_index long, listed string")
     indexed = sized.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("listed")), "left").drop("listed")
     indexed = indexed.fillna({"source_index": len(weights)})

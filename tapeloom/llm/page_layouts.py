@@ -26,7 +26,7 @@ _PARTS = {
 }
 
 
-def labelled_layouts(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_layouts(count: int = 2500, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     chance = random.Random(seed)
     return [_Page(chance).render() for _ in range(count)]
@@ -50,7 +50,7 @@ class _Page:
         return _element(wrapper, page), "\n\n".join(self._article_blocks)
 
     def _article(self) -> str:
-        if self._chance.random() < 0.05:
+        if self._style != "anonymous" and self._chance.random() < 0.05:
             return ""
         title = ""
         if self._chance.random() < 0.85:
@@ -66,6 +66,8 @@ class _Page:
         article = self._part("article", title + self._maybe(0.1, self._byline) + body + extras)
         if self._chance.random() < 0.08:
             return f"<table><tr><td>{self._links()}</td><td>{title}{body}</td><td>{self._sidebar()}</td></tr></table>"
+        if self._style != "anonymous" and self._chance.random() < 0.15:
+            return self._chance.choice(("{}", "<main>{}</main>", "<div>{}</div>")).format(title + body)
         return article
 
     def _block(self) -> str:
@@ -86,11 +88,13 @@ class _Page:
         else:
             block = _element(form, self._kept(5 if form == "h2" else 25))
         if self._style != "anonymous":
-            block += self._maybe(0.08, self._advert) + self._maybe(0.02, self._notice)
+            block += self._maybe(0.1, self._advert) + self._maybe(0.03, self._notice) + self._maybe(0.02, self._sidebar)
         return block + self._maybe(0.02, self._related)
 
     def _advert(self) -> str:
         text = self._filler(10)
+        if self._style != "anonymous" and self._chance.random() < 0.2:
+            return _element("p", text, "advert")
         return self._part("advert", self._chance.choice((text, text, _link(text), _element("p", text))))
 
     def _byline(self) -> str:
@@ -131,8 +135,12 @@ class _Page:
 
     def _sidebar(self) -> str:
         about = self._maybe(0.8, lambda: self._several(lambda: _element("p", self._filler(20)), most=3))
+        about += self._maybe(0.2, lambda: self._several(self._teaser, most=3))
         return self._part("sidebar", _element("h3", self._filler(2)) + about + self._maybe(1, self._links))
 
+    def _teaser(self) -> str:
+        return self._part("article", _element("h3", _link(self._filler(6))) + _element("p", self._filler(15)))
+
     def _links(self, words: int = 2) -> str:
         if self._chance.random() < 0.3:
             return self._several(lambda: _link(self._filler(words)) + " | ")

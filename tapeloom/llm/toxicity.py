@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tapeloom.llm.batches import Columns, hash_words, map_texts, text_slices
 from tapeloom.llm.corpus import KEY, keyed
 from tapeloom.llm.kneser_ney import ClassModels, estimate
+from tapeloom.llm.minimise import minimise
 from tapeloom.operators.skew import join_salted
 from tapeloom.sources.scratch import materialize, scratch_scope
 
@@ -27,6 +28,7 @@ ROW_BYTES = 128
 # A word pair with a lower count cannot show a clear difference between the classes.
 MIN_PAIR_COUNT = 6
 
+_RIDGE = 0.01
 _LIKELIHOODS = "ordinary double, toxic double"
 
 
@@ -155,17 +157,16 @@ def _tokens(batch: pa.RecordBatch) -> Columns:
 
 
 def _calibrate(differences: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float, float]:
-    """Platt scaling by Newton's method. The inverse hyperbolic sine keeps very short texts from dominating the fit."""
+    """Platt scaling. The inverse hyperbolic sine keeps very short texts from dominating the fit."""
     scale = float(np.median(np.abs(differences[toxic == 1]))) or 1.0
     inputs = np.column_stack((np.arcsinh(differences / scale), np.ones(len(toxic))))
     positives = toxic.sum()
     targets = np.where(toxic == 1, (positives + 1) / (positives + 2), 1 / (len(toxic) - positives + 2))
     weights = weights / weights.mean()
-    ridge, curve = 0.01 * np.eye(2), np.zeros(2)
-    for _ in range(50):
-        scores = (1 + np.tanh(inputs @ curve / 2)) / 2
-        gradient = inputs.T @ (weights * (scores - targets)) + ridge @ curve
-        curvature = inputs.T * (weights * scores * (1 - scores)) @ inputs + ridge
-        step = np.linalg.solve(curvature, gradient)
-        curve -= step / max(1.0, np.abs(step).max() / 2)
-    return scale, float(curve[0]), float(curve[1])
+
+    def loss(curve: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = inputs @ curve
+        value = weights @ (np.logaddexp(0, log_odds) - targets * log_odds) + _RIDGE / 2 * curve @ curve
+        return value, inputs.T @ (weights * ((1 + np.tanh(log_odds / 2)) / 2 - targets)) + _RIDGE * curve
+
+    return scale, *minimise(loss, np.zeros(2), tolerance=1e-9).tolist()

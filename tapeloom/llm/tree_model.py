@@ -9,72 +9,79 @@ import numpy as np
 
 from tapeloom.llm.dom import Forest
 from tapeloom.llm.dom_features import node_features
+from tapeloom.llm.minimise import minimise
 
 FRAME, CONTENT, NOISE = range(3)
 
 # The child states, by column, that each parent state allows. A page's root counts as the child of a frame.
 _ALLOWED = np.array([[True, True, True], [False, True, True], [False, False, True]])
 
-TRAINING_STEPS = 120
-LEARNING_RATE = 0.15
-RIDGE = 0.5
+RIDGE = 1.0
+TOLERANCE = 0.01
 
 
 def content_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
     """The probability that each node is content, given its whole page."""
     features, _ = node_features(forest)
-    return edge_marginals(forest, _log_potentials(features, weights))[:, :, CONTENT].sum(axis=1)
-
-
-def edge_marginals(forest: Forest, log_potentials: np.ndarray) -> np.ndarray:
-    """Per node, the joint probability of its parent's state (rows) and its own (columns)."""
-    levels = forest.levels()
-    evidence = np.zeros((len(forest.parent) + 1, 3))
+    edges, _ = sum_product(forest, _log_potentials(features, weights))
+    return edges[:, CONTENT].sum(axis=0)
+
+
+def sum_product(forest: Forest, log_potentials: np.ndarray) -> tuple[np.ndarray, float]:
+    """The joint probability of each edge's two states, and the sum of the pages' log partition functions.
+
+    Potentials and probabilities are indexed by the parent's state, the child's state, and the child.
+    """
+    # The spare last column stands for the parent of every root.
+    evidence, states = np.zeros((2, 3, len(forest.parent) + 1))
+    given_parent = []
+    for level in reversed(forest.levels):
+        joint = log_potentials.take(level, axis=2) + evidence.take(level, axis=1)
+        peak = joint.max(axis=1)
+        scaled = np.exp(joint - peak[:, None])
+        total = scaled.sum(axis=1)
+        given_parent.append(scaled / total[:, None])
+        for state, message in enumerate(peak + np.log(total)):
+            np.add.at(evidence[state], forest.parent[level], message)
+
+    states[FRAME, -1] = 1
     edges = np.empty_like(log_potentials)
-    for level in reversed(levels):
-        joint = log_potentials[level] + evidence[level, None, :]
-        peak = joint.max(axis=2, keepdims=True)
-        scaled = np.exp(joint - peak)
-        total = scaled.sum(axis=2, keepdims=True)
-        edges[level] = scaled / total
-        np.add.at(evidence, forest.parent[level], (peak + np.log(total))[:, :, 0])
-
-    # The spare last row stands for the parent of every root.
-    states = np.zeros_like(evidence)
-    states[-1, FRAME] = 1
-    for level in levels:
-        edges[level] *= states[forest.parent[level], :, None]
-        states[level] = edges[level].sum(axis=1)
-    return edges
+    for level in forest.levels:
+        joint = given_parent.pop() * states.take(forest.parent[level], axis=1)[:, None]
+        edges[:, :, level], states[:, level] = joint, joint.sum(axis=0)
+    return edges, evidence[FRAME, -1]
 
 
 def train(forest: Forest, is_article_text: np.ndarray) -> np.ndarray:
-    """Weights that maximise the penalised conditional likelihood of the labelled pages, found with Adam."""
+    """The weights that maximise the penalised conditional likelihood of the labelled pages."""
     features, count = node_features(forest)
     patterns, pattern = np.unique(features, axis=0, return_inverse=True)
+
+    def feature_counts(edges: np.ndarray) -> np.ndarray:
+        by_pattern = (np.bincount(pattern, row).repeat(patterns.shape[1]) for row in edges.reshape(9, -1))
+        return np.concatenate([np.bincount(patterns.ravel(), row, count) for row in by_pattern])
+
     states = np.append(_states(forest, is_article_text), FRAME)
-    observed = np.zeros((len(features), 3, 3))
-    observed[np.arange(len(features)), states[forest.parent], states[:-1]] = 1
+    labelled = np.zeros((3, 3, len(features)))
+    labelled[states[forest.parent], states[:-1], np.arange(len(features))] = 1
+    observed = feature_counts(labelled)
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        potentials = _log_potentials(patterns, weights.reshape(3, 3, count)).take(pattern, axis=2)
+        edges, log_partition = sum_product(forest, potentials)
+        value = log_partition - observed @ weights + RIDGE / 2 * weights @ weights
+        return value, feature_counts(edges) - observed + RIDGE * weights
 
-    weights, mean, power = np.zeros((3, count, 3, 3))
-    for step in range(1, TRAINING_STEPS + 1):
-        excess = edge_marginals(forest, _log_potentials(patterns, weights)[pattern]) - observed
-        by_pattern = np.column_stack([np.bincount(pattern, column) for column in excess.reshape(-1, 9).T])
-        gradient = RIDGE * weights
-        np.add.at(gradient, patterns, by_pattern.reshape(-1, 1, 3, 3))
-        mean = 0.9 * mean + 0.1 * gradient
-        power = 0.9 * power + 0.1 * gradient**2
-        weights = weights - LEARNING_RATE * (1 - step / TRAINING_STEPS) * mean / (np.sqrt(power) + 1e-8)
-    return weights
+    return minimise(loss, np.zeros(len(observed)), TOLERANCE).reshape(3, 3, count)
 
 
 def _log_potentials(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.where(_ALLOWED, sum(weights[family] for family in features.T), -np.inf)
+    return np.where(_ALLOWED[:, :, None], sum(weights.take(family, axis=2) for family in features.T), -np.inf)
 
 
 def _states(forest: Forest, is_article_text: np.ndarray) -> np.ndarray:
     """The article starts at the lowest element that holds all of its text."""
-    levels = forest.levels()
+    levels = forest.levels
     held = is_article_text.astype(np.int64)
     for level in reversed(levels[1:]):
         np.add.at(held, forest.parent[level], held[level])

@@ -15,7 +15,7 @@ from tests.support import frame
 DOCUMENTS = layout(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
 
 # Names that the operators use for their own columns.
-CLASHING = "doc_key text_key row words word start size count score keep node rank block window hash _salt _range".split()
+CLASHING = "doc_key text_key row words start size count score keep node rank block window hash _salt _range".split()
 
 
 def prose(chance: random.Random, length: int, vocabulary: int = 5000) -> list[str]:

@@ -12,7 +12,7 @@ from tapeloom.llm.dom import parse_pages
 from tapeloom.llm.extraction import extract_main_text, fit_extractor, main_texts, starter_pages
 from tapeloom.llm.page_layouts import labelled_layouts
 from tapeloom.llm.queries import main_text_query
-from tapeloom.llm.tree_model import FRAME, edge_marginals
+from tapeloom.llm.tree_model import FRAME, sum_product
 from tapeloom.schemas import LONG, TEXT, layout
 from tests.llm.support import by_id, with_clashing_columns
 from tests.support import frame, records
@@ -31,8 +31,9 @@ LAYOUTS = {
     "semantic": f"<header><h1>The Daily Tide</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>"
     f'<section id="comments"><article><p>{COMMENT}</p></article></section></main>'
     f"<aside><p>{COMMENT}</p></aside><footer>All rights reserved.</footer>",
-    "named boxes": f'<div id="cookieBar"><p>We use cookies.</p></div><div class="page has-sidebar"><div class=menu>{LINKS}'
-    f'</div><div class="post">{BODY}</div><div class="commentList"><div><b>Ann</b><p>{COMMENT}</p></div></div>'
+    "named boxes": f'<div id="cookieBar"><p>We use cookies.</p></div><div class="page has-sidebar">'
+    f'<div class=menu>{LINKS}</div><div class="post">{BODY}</div>'
+    f'<div class="commentList"><div><b>Ann</b><p>{COMMENT}</p></div></div>'
     f'<div class="sidebar"><p>{COMMENT}</p></div></div><div class="footer">Imprint</div>',
     "anonymous boxes": f'<div class="x1">{LINKS}</div><div class="x2"><div class="x3">{BODY}</div><div class="x4">'
     f'<h3>About</h3><p>We have covered the coast since 1952.</p>{LINKS}</div></div><div class="x5">Imprint</div>',
@@ -44,11 +45,13 @@ LAYOUTS = {
     f'<form><p>Get our letter</p><button>Go</button></form><div id="comments"><p>{COMMENT}</p></div></article>',
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td><a href=/ad>Buy boots now</a></table><div>Imprint</div>",
     "wrapped in a form": f'<form id="whole"><div class="nav">{LINKS}</div><div id="content">{BODY}</div></form>',
-    "line breaks": f'<div id="nav">{LINKS}</div><div id="main"><h1>{TITLE}</h1>{FIRST}<br><br>Yes.<br/> <br/>{SECOND}</div>',
+    "line breaks": f'<div id="nav">{LINKS}</div><div id="main"><h1>{TITLE}</h1>'
+    f"{FIRST}<br><br>Yes.<br/> <br/>{SECOND}</div>",
     "no container": f"<body><nav>{LINKS}</nav>{BODY}<footer>Imprint</footer></body>",
     "title outside": f'<nav>{LINKS}</nav><main><h1>{TITLE}</h1><div class="entry-content"><p>{FIRST}<p>Yes.<p>{SECOND}'
     "</div></main><footer>Imprint</footer>",
-    "cut off": f"<nav>{LINKS}</nav></div></span><ARTICLE><H1>{TITLE}</H2><p><b>{FIRST}<br><p>Yes.<p>{SECOND}<a href='/x",
+    "cut off": f"<nav>{LINKS}</nav></div></span><ARTICLE><H1>{TITLE}</H2>"
+    f"<p><b>{FIRST}<br><p>Yes.<p>{SECOND}<a href='/x",
 }
 
 
@@ -60,13 +63,15 @@ def weights(spark):
 def test_message_passing_equals_summing_over_all_states():
     forest = parse_pages(["<div><p>a</p>b</div>c", None])
     nodes = np.arange(len(forest.parent))
-    potentials = np.random.default_rng(7).normal(size=(len(nodes), 3, 3))
+    potentials = np.random.default_rng(7).normal(size=(3, 3, len(nodes)))
     expected = np.zeros_like(potentials)
     for assignment in itertools.product(range(3), repeat=len(nodes)):
         states = np.array([*assignment, FRAME])
-        edges = nodes, states[forest.parent], states[:-1]
+        edges = states[forest.parent], states[:-1], nodes
         expected[edges] += np.exp(potentials[edges].sum())
-    assert edge_marginals(forest, potentials) == pytest.approx(expected / expected[0].sum())
+    marginals, log_partition = sum_product(forest, potentials)
+    assert np.exp(log_partition) == pytest.approx(expected[:, :, 0].sum())
+    assert marginals == pytest.approx(expected / np.exp(log_partition))
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
@@ -82,7 +87,8 @@ def test_held_out_layouts_come_out_whole(weights):
 def test_markup_references_and_white_space(weights):
     page = (
         '<title>No</title><script>if (a < b) x = "</p><p>no";</script><article><!-- <p>no</p> --><style>p {}</style>'
-        '<p title="a > b"> 1 &lt; 2 &amp;amp;\n\t un<em>break</em>able&nbsp;caf&eacute;<br>&#x1F600; a < b </p></article>'
+        '<p title="a > b"> 1 &lt; 2 &amp;amp;\n\t un<em>break</em>able&nbsp;caf&eacute;<br>&#x1F600;'
+        " a < b </p></article>"
     )
     assert main_texts([page], weights) == ["1 < 2 &amp; unbreakable café \U0001f600 a < b"]
 

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql.types import ArrayType, FloatType
 
 from tapeloom.llm.corpus import read_corpus_table

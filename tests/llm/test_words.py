@@ -1,4 +1,4 @@
-"""Words are split alike in the JVM, in tasks and in plain Python; ranks and running totals are exact."""
+"""Words are split alike in the JVM, in tasks and in plain Python."""
 
 import itertools
 
@@ -9,9 +9,7 @@ from hypothesis import strategies as st
 
 from tapeloom.llm import words
 from tapeloom.llm.batches import SLICE_BYTES, hash_words, text_slices
-from tapeloom.llm.ordering import with_rank, with_total_before
 from tests.llm.support import documents, numbered, odd_rows, plain_words, spaced_words
-from tests.support import configured, records
 
 TEXTS = st.lists(st.none() | st.text("aAbZ9 \t\n\x0b\x00\x1c._É\xa0", max_size=40), min_size=1, max_size=8)
 
@@ -46,13 +44,3 @@ def test_column_expressions_follow_the_same_rules(spark):
     for text, plain, count, spaced in split.collect():
         assert [word.encode() for word in plain] == plain_words(text) and count == len(plain)
         assert [word.encode().lower() for word in spaced] == spaced_words(text)
-
-
-def test_ranks_and_totals_run_on_across_ranges_and_ties(spark):
-    rows = spark.range(500, numPartitions=5).selectExpr("IF(id % 3 = 0, 7, nullif(id, 1)) AS key", "2 AS weight")
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        ranked = sorted(records(with_rank(rows, ["key"], "rank")), key=lambda row: row["rank"])
-        summed = sorted(records(with_total_before(rows, ["key"], "weight", "total")), key=lambda row: row["total"])
-    assert [row["rank"] for row in ranked] == [row["total"] // 2 for row in summed] == list(range(500))
-    keys = [row["key"] for row in ranked]
-    assert keys == [row["key"] for row in summed] == [None, *sorted(keys[1:])]
