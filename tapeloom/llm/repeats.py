@@ -1,8 +1,8 @@
 """Finding and removing passages that repeat across documents, with a sparse suffix array.
 
 Suffixes are kept only at minimisers, about one word in fourteen. Those whose head occurs again are sorted, neighbours
-are compared, and the matches are extended right and left. Copies of whole texts are set aside first. A head that too
-many suffixes share for one task is resolved window by window in a salted join, with the same result.
+are compared, and the matches are extended right and left. Copies of whole texts are set aside first. The suffixes of
+a crowded head are sorted in several groups, and only each group's first occurrence of a window meets the other groups.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from tapeloom.sources.scratch import materialize
 
 MIN_WORDS = 50
 
-# The suffixes of one head are sorted together up to this many.
+# The suffixes of one head are sorted in groups of about this many.
 CROWD = 1024
 
 
@@ -60,13 +60,10 @@ def _spans(docs: DataFrame, min_words: int, crowd: int) -> DataFrame:
     copies = materialize(_whole_copies(index), "copies")
     verdicts = index.join(copies.select(*KEY, "later"), KEY, "left").withColumn("keep", F.expr("later IS NOT TRUE"))
     anchors = verdicts.where("keep").select(*KEY, "heads").distinct()
-    suffixes = materialize(_recurring_suffixes(keep_once(texts, verdicts), anchors, array, crowd), "suffixes")
-
-    is_crowded = F.size("windows") > 0
-    direct = _crowded_matches(suffixes.where(is_crowded), array).unionByName(copies)
-    kinds = F.explode(F.array_distinct(F.array(F.lit(False), "later")))
-    direct = direct.withColumn("removed", kinds).drop("later")
-    return _merge(_neighbour_matches(suffixes.where(~is_crowded), array).unionByName(direct))
+    suffixes = _recurring_suffixes(keep_once(texts, verdicts), anchors, array, crowd)
+    matches = materialize(_neighbour_matches(suffixes, array), "matches")
+    within_groups = matches.where("window IS NULL").drop("shared", "window")
+    return _merge(within_groups.unionByName(_across_groups(matches.where("window IS NOT NULL"))).unionByName(copies))
 
 
 def _index(texts: DataFrame, array: SparseSuffixes) -> DataFrame:
@@ -92,14 +89,13 @@ def _whole_copies(index: DataFrame) -> DataFrame:
 
 
 def _recurring_suffixes(texts: DataFrame, index: DataFrame, array: SparseSuffixes, crowd: int) -> DataFrame:
-    """The suffixes whose head occurs more than once. Only for these are the surrounding words ever shuffled."""
+    """The suffixes whose head occurs more than once, each with the number of ``groups`` that its head needs."""
     anchors = index.select(*KEY, F.posexplode("heads").alias("anchor", "head"))
     recurring = anchors.groupBy("head").count().where("count > 1")
     wanted = (
         join_salted(anchors, recurring, "head", spread="text_key")
         .groupBy(*KEY)
-        .agg(F.collect_list(F.array("anchor", (F.col("count") > crowd).cast("int"))).alias("wanted"))
-        .withColumn("wanted", F.flatten("wanted"))
+        .agg(F.flatten(F.collect_list(F.array("anchor", F.ceil(F.col("count") / crowd)))).alias("wanted"))
     )
 
     def cut_suffixes(batch: pa.RecordBatch) -> Columns:
@@ -108,38 +104,51 @@ def _recurring_suffixes(texts: DataFrame, index: DataFrame, array: SparseSuffixe
         pairs, lengths = from_lists(batch["wanted"])
         owner, _ = runs(lengths // 2)
         chosen = np.searchsorted(found.owner, owner) + pairs[::2]
-        return {**carried(batch, *KEY, rows=owner), **array.suffixes(words, found, chosen, crowded=pairs[1::2])}
+        return {**carried(batch, *KEY, rows=owner), "groups": pairs[1::2], **array.suffixes(words, found, chosen)}
 
-    ddl = f"{KEY_DDL}, place int, head long, right array<int>, left array<int>, windows array<long>"
-    return map_texts(join_findings(texts, wanted, "inner"), cut_suffixes, ddl)
+    ddl = f"{KEY_DDL}, groups long, place int, head long, right array<int>, left array<int>"
+    return map_texts(texts.join(wanted, KEY), cut_suffixes, ddl)
 
 
 def _neighbour_matches(suffixes: DataFrame, array: SparseSuffixes) -> DataFrame:
-    """Per suffix, the span of its windows that are repeated, and that of those which are ``removed``."""
+    """Per suffix, the span of its windows that another text of its group has, and of those that come ``later``.
+
+    Where a head has several groups, each first occurrence in a group is listed too, with the hash of its ``window``.
+    """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_heads(batches):
-            keys = np.column_stack([table[name].to_numpy() for name in KEY])
-            texts = np.unique(keys, axis=0, return_inverse=True)[1].ravel()
-            for removed, shifts in zip((False, True), array.extend_matches(table, texts)):
-                rows = np.flatnonzero(shifts.any(axis=1))
-                place = table["place"].to_numpy()[rows]
-                start = place - array.reach + shifts[rows, ::-1].argmax(axis=1)
-                end = place + array.min_words - shifts[rows].argmax(axis=1)
-                columns = [*keys[rows].T, start.astype(np.int32), end.astype(np.int32), np.full(len(rows), removed)]
-                yield pa.record_batch(columns, names=[*KEY, "start", "end", "removed"])
-
-    in_order = suffixes.drop("windows").repartition("head").sortWithinPartitions("head", "right")
-    return in_order.mapInArrow(match, f"{KEY_DDL}, start int, end int, removed boolean")
-
-
-def _whole_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The sorted suffixes again, cut only between different heads."""
+        for table in _whole_groups(batches):
+            yield from _match_groups(table, array)
+
+    group = F.xxhash64("head", F.pmod(F.xxhash64(*KEY, "place"), F.col("groups")))
+    in_order = suffixes.withColumn("group", group).repartition("group").sortWithinPartitions("group", "right")
+    return in_order.mapInArrow(match, f"{KEY_DDL}, start int, end int, shared boolean, later boolean, window long")
+
+
+def _match_groups(suffixes: pa.Table, array: SparseSuffixes) -> Iterator[pa.RecordBatch]:
+    keys, place = np.column_stack([suffixes[name].to_numpy() for name in KEY]), suffixes["place"].to_numpy()
+    windows = array.extend_matches(suffixes, texts=np.unique(keys, axis=0, return_inverse=True)[1].ravel())
+
+    def spans(rows: np.ndarray, most: np.ndarray, least: np.ndarray, hashes: pa.Array) -> pa.RecordBatch:
+        extent = np.array([place[rows] - most, place[rows] - least + array.min_words], np.int32)
+        columns = [*keys[rows].T, *extent, windows.shared[rows, most], windows.later[rows, most], hashes]
+        return pa.record_batch(columns, names=[*KEY, "start", "end", "shared", "later", "window"])
+
+    for shifts in (windows.shared & windows.first, windows.later):
+        rows = np.flatnonzero(shifts.any(axis=1))
+        most, least = array.reach - shifts[rows, ::-1].argmax(axis=1), shifts[rows].argmax(axis=1)
+        yield spans(rows, most, least, pa.nulls(len(rows), pa.int64()))
+    rows, shift = np.nonzero(windows.first & (suffixes["groups"].to_numpy() > 1)[:, None])
+    yield spans(rows, shift, shift, pa.array(windows.hashes[rows, shift]))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The sorted suffixes again, cut only between different groups."""
     pending: list[pa.RecordBatch] = []
     for batch in batches:
         table = pa.Table.from_batches([*pending, batch])
-        heads = table["head"].to_numpy()
-        complete = np.searchsorted(heads, heads[-1])
+        groups = table["group"].to_numpy()
+        complete = np.searchsorted(groups, groups[-1])
         if complete:
             yield table[:complete]
         pending = table[complete:].to_batches()
@@ -147,20 +156,17 @@ def _whole_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _crowded_matches(suffixes: DataFrame, array: SparseSuffixes) -> DataFrame:
-    """The span of each window that several documents have, and whether this is a ``later`` one of them."""
-    nearest = F.col("place") - array.reach + F.size("right")
-    windows = suffixes.select(*KEY, nearest.alias("nearest"), F.posexplode("windows").alias("step", "window"))
+def _across_groups(firsts: DataFrame) -> DataFrame:
+    """Of the windows that come first in their group, those that another text has, and whether that is earlier."""
     key = F.struct(*KEY)
-    holders = windows.groupBy("window").agg(F.min(key).alias("first"), F.max(key).alias("last"))
-    start = F.col("nearest") - F.col("step")
-    return join_salted(windows, holders.where("first < last"), "window", spread="text_key").select(
-        *KEY, start.alias("start"), (start + array.min_words).alias("end"), (key > F.col("first")).alias("later")
-    )
+    is_repeated = F.bool_or("shared") | (F.min(key) < F.max(key))
+    holders = firsts.groupBy("window").agg(F.min(key).alias("first"), is_repeated.alias("is_repeated"))
+    shared = join_salted(firsts, holders.where("is_repeated"), "window", spread="text_key")
+    return shared.select(*KEY, "start", "end", (key > F.col("first")).alias("later"))
 
 
 def _merge(matches: DataFrame) -> DataFrame:
-    """Join overlapping and touching spans, separately for the repeated and the removed ones."""
+    """Join overlapping and touching spans: once all of them, and once the later ones, which are removed."""
     in_order = Window.partitionBy(*KEY, "removed").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
@@ -169,6 +175,7 @@ def _merge(matches: DataFrame) -> DataFrame:
 
     return (
         matches.repartition(*KEY)
+        .withColumn("removed", F.explode(F.array_distinct(F.array(F.lit(False), "later"))))
         .withColumn("opens", F.col("start") > reached)
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy(*KEY, "removed", "span")

@@ -6,6 +6,7 @@ their anchor at the same place, and only the suffixes that start at an anchor ne
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tapeloom.llm.batches import Columns, Words, as_lists, from_lists, mix, runs
 
 @dataclass(frozen=True)
 class Anchors:
-    """Anchor ``i`` of text ``owner[i]`` serves the windows that start ``least_shift`` to ``most_shift`` words before it."""
+    """Each anchor serves the windows that start ``least_shift`` to ``most_shift`` words before it."""
 
     owner: np.ndarray
     place: np.ndarray
@@ -24,6 +25,16 @@ class Anchors:
     most_shift: np.ndarray
 
 
+@dataclass(frozen=True)
+class Windows:
+    """Per suffix and shift: whether another text has that window, whether an earlier one has or not; its hash."""
+
+    shared: np.ndarray
+    later: np.ndarray
+    first: np.ndarray
+    hashes: np.ndarray
+
+
 @dataclass(frozen=True)
 class SparseSuffixes:
     min_words: int
@@ -53,55 +64,55 @@ class SparseSuffixes:
         anchor = chosen[first]
         return Anchors(owner[first], anchor, heads[anchor], anchor - windows[last], anchor - windows[first])
 
-    def suffixes(self, words: Words, anchors: Anchors, chosen: np.ndarray, crowded: np.ndarray) -> Columns:
-        """The ``chosen`` anchors with the words that their windows reach, nearest first.
+    def suffixes(self, words: Words, anchors: Anchors, chosen: np.ndarray) -> Columns:
+        """The ``chosen`` anchors with the words that their windows reach on either side, nearest first."""
+        place, short_hashes = anchors.place[chosen], words.hashes.astype(np.int32)
 
-        A ``crowded`` anchor also lists the hashes of its ``windows``, from the least shift on.
-        """
-        place, least, most = anchors.place[chosen], anchors.least_shift[chosen], anchors.most_shift[chosen]
-        short_hashes = words.hashes.astype(np.int32)
-
-        def walk(starts: np.ndarray, lengths: np.ndarray, direction: int) -> np.ndarray:
+        def walk(starts: np.ndarray, lengths: np.ndarray, direction: int) -> pa.Array:
             suffix, step = runs(lengths)
-            return starts[suffix] + direction * step
+            return as_lists(short_hashes[starts[suffix] + direction * step], lengths)
 
-        spread = (most - least + 1) * crowded
         return {
             "place": place - words.bounds[anchors.owner[chosen]],
             "head": anchors.head[chosen].view(np.int64),
-            "right": as_lists(short_hashes[walk(place + self.head_words, self.reach - least, 1)], self.reach - least),
-            "left": as_lists(short_hashes[walk(place - 1, most, -1)], most),
-            "windows": as_lists(words.span_hashes(walk(place - least, spread, -1), self.min_words), spread),
+            "right": walk(place + self.head_words, self.reach - anchors.least_shift[chosen], 1),
+            "left": walk(place - 1, anchors.most_shift[chosen], -1),
         }
 
-    def extend_matches(self, suffixes: pa.Table, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For suffixes sorted by ``head`` and ``right``: which of their windows another text has, and an earlier one.
+    def extend_matches(self, suffixes: pa.Table, texts: np.ndarray) -> Windows:
+        """Compare suffixes that are sorted by ``group`` and ``right``; ``texts`` ranks the text of each.
 
-        ``texts`` ranks the text of each suffix. Both results have a row per suffix and a column per shift.
         Neighbours that agree far enough to the right form a run, and within a run the match is extended to the left.
         """
-        heads = suffixes["head"].to_numpy()
+        groups = suffixes["group"].to_numpy()
         (right, right_sizes), (left, left_sizes) = self._padded(suffixes["right"]), self._padded(suffixes["left"])
         agreeing = np.logical_and.accumulate(right[1:] == right[:-1], axis=1).sum(axis=1)
-        common = np.concatenate(([-1], np.where(heads[1:] == heads[:-1], agreeing, -1)))
-
-        shared, later = np.zeros((2, len(heads), self.reach + 1), bool)
-        left_words = np.zeros(len(heads), np.uint64)
-        for shift in range(self.reach + 1):
-            if shift:
-                left_words = mix(left_words + left[:, shift - 1].astype(np.uint64))
-            rows = np.flatnonzero((left_sizes >= shift) & (right_sizes >= self.reach - shift))
+        common = np.concatenate(([-1], np.where(groups[1:] == groups[:-1], agreeing, -1)))
+
+        shifts = np.arange(self.reach + 1)
+        served = (shifts <= left_sizes[:, None]) & (self.reach - shifts <= right_sizes[:, None])
+        leftwards = _prefix_hashes(suffixes["head"].to_numpy(), left)
+        shared, later = np.zeros((2, *served.shape), bool)
+        for shift in shifts:
+            rows = np.flatnonzero(served[:, shift])
             run = np.cumsum(common < self.reach - shift)[rows]
-            matches, match = np.unique(mix(mix(run)) + left_words[rows], return_inverse=True)
+            matches, match = np.unique(mix(run) + leftwards[rows, shift], return_inverse=True)
             first, last = np.full(len(matches), len(texts)), np.zeros(len(matches), np.int64)
             np.minimum.at(first, match, texts[rows])
             np.maximum.at(last, match, texts[rows])
             shared[rows, shift] = (first < last)[match]
             later[rows, shift] = first[match] < texts[rows]
-        return shared, later
+        hashes = leftwards + _prefix_hashes(np.zeros(len(right)), right)[:, ::-1]
+        return Windows(shared, later, served & ~later, hashes.view(np.int64))
 
     def _padded(self, lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         values, sizes = from_lists(lists)
         padded = np.zeros((len(sizes), self.reach), np.int32)
         padded[np.arange(self.reach) < sizes[:, None]] = values
         return padded, sizes
+
+
+def _prefix_hashes(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Per row, a hash of its seed and its first 0, 1, 2, ... words."""
+    columns = accumulate(words.T.astype(np.uint64), lambda so_far, word: mix(so_far + word), initial=mix(seeds))
+    return np.column_stack(list(columns))
