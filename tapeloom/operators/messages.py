@@ -1,14 +1,18 @@
 """Quotes to ticks, ticks to JSON messages, and messages back to ticks."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tapeloom.functions.numbers import round_binary_value
 from tapeloom.functions.times import readable_day, timestamp_text
 from tapeloom.functions.validation import is_usable
 from tapeloom.operators.cleaning import one_per_tick
-from tapeloom.schemas import ARRIVAL_ORDER, DATED_TICK, FLAG, TICK, layout
+from tapeloom.schemas import ARRIVAL_ORDER, DATED_TICK, TEXT, TICK, layout
+
+_MARKER = f"end_{uuid4().hex}"
 
 
 def gives_change() -> Column:
@@ -39,17 +43,21 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.withColumns({"key": F.col("symbol"), "value": value})
 
 
-def with_parsed_value(messages: DataFrame, name: str, kind: DataType) -> DataFrame:
+def with_parsed_value(messages: DataFrame, name: str, kind: StructType | MapType) -> DataFrame:
     """Add the column ``name``: ``value`` parsed as ``kind``, or null unless it is exactly one UTF-8 JSON object.
 
-    Spark's parser stops at the first closing brace, so the value is parsed inside an envelope whose last field is only
-    reached if nothing else follows. ``inline`` keeps later filters from each parsing the value again.
+    Spark's parser stops at the first closing brace, so the value is parsed inside an array, followed by a marker that
+    no sender can know. Only a single whole value leaves that marker in second place. ``inline`` keeps later filters
+    from each parsing the value again.
     """
     text = F.col("value").cast("string")
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"_content":'), text, F.lit(',"_whole":true}')))
-    envelope = F.from_json(wrapped, layout(_content=kind, _whole=FLAG), {"allowSingleQuotes": "false"})
-    parsed = messages.select("*", F.inline(F.array(envelope)))
-    return parsed.select(*messages.columns, F.when(F.col("_whole"), F.col("_content")).alias(name))
+    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":""}}]}}')))
+    is_struct = isinstance(kind, StructType)
+    item = layout(kind, **{_MARKER: TEXT}) if is_struct else kind
+    envelope = F.from_json(wrapped, layout(**{_MARKER: ArrayType(item)}), {"allowSingleQuotes": "false"})
+    content, marker = F.get(_MARKER, 0), F.get(_MARKER, 1)[_MARKER]
+    value = F.when(marker.isNotNull(), content.dropFields(_MARKER) if is_struct else content)
+    return messages.select("*", F.inline(F.array(envelope))).select(*messages.columns, value.alias(name))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -17,15 +17,16 @@ logger = logging.getLogger(__name__)
 class Publication(NamedTuple):
     messages: DataFrame
     skipped_polls: int
+    repeated_messages: int
 
 
 def publish_quotes(polls: DataFrame, topic: Topic) -> Publication:
     """Send one JSON message per poll, keyed by symbol. Polls that cannot give a change are skipped and counted."""
     messages = encode_ticks(ticks_from_polls(polls))
-    topic.publish(messages.withColumnsRenamed({"poll_id": "message_id", "polled_at": "sent_at"}))
+    repeated = topic.publish(messages.withColumnsRenamed({"poll_id": "message_id", "polled_at": "sent_at"}))
     skipped = polls.where(~gives_change()).count()
-    logger.info("Published the quotes; skipped %d failed polls.", skipped)
-    return Publication(messages.select("poll_id", "key", "value", *TICK.names), skipped)
+    logger.info("Published the quotes; skipped %d failed polls and %d that the topic had already.", skipped, repeated)
+    return Publication(messages.select("poll_id", "key", "value", *TICK.names), skipped, repeated)
 
 
 def publish_quotes_query(spark: SparkSession, data_dir: str) -> DataFrame:

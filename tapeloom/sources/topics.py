@@ -7,10 +7,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.schemas import MESSAGE, MESSAGE_KEY
+from tapeloom.operators.ordering import with_row_number
+from tapeloom.schemas import LONG, MESSAGE, layout
 from tapeloom.sources.files import Location
 from tapeloom.sources.inputs import input_path
-from tapeloom.sources.tables import read_or_empty
+from tapeloom.sources.scratch import scratch_scope
+
+_PUBLISHED = layout(MESSAGE, message_id=LONG)
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -25,8 +28,11 @@ class Topic(Protocol):
     def replay(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic still holds."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send rows with a text ``key`` and ``value``, a unique ``message_id`` and a ``sent_at`` time."""
+    def publish(self, messages: DataFrame) -> int:
+        """Send rows with a text ``key`` and ``value``, a ``message_id`` and a ``sent_at`` time.
+
+        Returns how many of them were left out because the topic had them already.
+        """
 
 
 @dataclass(frozen=True)
@@ -37,8 +43,10 @@ class FolderTopic:
     options: dict[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """A backlog is taken in micro-batches of about one input split per core, unless ``options`` say otherwise."""
-        options = self.options or {"maxBytesPerTrigger": str(spark.sparkContext.defaultParallelism * 128 * 2**20)}
+        """A backlog is taken in micro-batches of about one input split per core, unless ``options`` set their size."""
+        options = {key.lower(): value for key, value in self.options.items()}
+        if "maxfilespertrigger" not in options:
+            options.setdefault("maxbytespertrigger", str(spark.sparkContext.defaultParallelism * 128 * 2**20))
         # Spark streams from a folder or a pattern only, so a single file is named by a pattern that matches just it.
         path = re.sub(r"(.)$", r"[\1]", self.path) if Location(spark, self.path).is_file() else self.path
         return spark.readStream.schema(MESSAGE).options(**options).parquet(path)
@@ -46,17 +54,31 @@ class FolderTopic:
     def replay(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE).parquet(self.path)
 
-    def publish(self, messages: DataFrame) -> None:
-        """A message's id becomes its offset, so publishing it again adds nothing."""
+    def publish(self, messages: DataFrame) -> int:
+        """New messages take the next offsets of partition 0. One with a known id, time and value is left out."""
         records = messages.select(
-            F.lit(0).cast("long").alias("partition_id"),
-            F.col("message_id").alias("msg_offset"),
+            "message_id",
             F.col("sent_at").alias("appended_at"),
             F.col("key").cast("binary"),
             F.col("value").cast("binary"),
         )
-        sent = read_or_empty(messages.sparkSession, self.path, MESSAGE)
-        records.join(sent, list(MESSAGE_KEY), "left_anti").write.mode("append").parquet(self.path)
+        if not Location(messages.sparkSession, self.path).names():
+            self._append(records, next_offset=0)
+            return 0
+        sent = messages.sparkSession.read.schema(_PUBLISHED).parquet(self.path)
+        micros = F.unix_micros("appended_at")
+        period = (F.timestamp_micros(F.lit(end or 0)) for end in records.agg(F.min(micros), F.max(micros)).first())
+        known, identity = sent.where(F.col("appended_at").between(*period)), ["message_id", "appended_at", "value"]
+        repeats = records.join(known, identity, "left_semi").count()
+        next_offset = sent.where("partition_id = 0").agg(F.max("msg_offset") + 1).first()[0]
+        self._append(records.join(known, identity, "left_anti"), next_offset or 0)
+        return repeats
+
+    def _append(self, records: DataFrame, next_offset: int) -> None:
+        position = {"partition_id": F.lit(0).cast("long"), "msg_offset": F.col("msg_offset") + next_offset}
+        with scratch_scope():
+            numbered = with_row_number(records, "msg_offset").withColumns(position)
+            numbered.select(_PUBLISHED.names).write.mode("append").parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -74,9 +96,11 @@ class KafkaTopic:
     def replay(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.read_options("earliest")).load())
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame) -> int:
+        """The broker takes every message; repeats are dropped downstream."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         messages.select("key", "value").write.format("kafka").options(**options).save()
+        return 0
 
     def read_options(self, start: str) -> dict[str, str]:
         return {

@@ -18,8 +18,11 @@ from tests.support import assert_same_rows, at, column, frame, records, stated_r
 
 NO_OBJECTS = [*CORRUPT_VALUES, b"null", b"7", b'"A"', b'[{"symbol": "A"}]', b"{'symbol': 'A'}"]
 BROKEN_OBJECTS = [b'{"symbol": "A"} more', b'{"symbol": "A"}}', b'{"symbol": "A",', b'{"symbol": "\xff"}']
+# Values that try to complete whatever JSON they might be pasted into.
+_TAILS = (b',"x":1', b',"_whole":true} junk', b",{}", b",null", b",{}]} junk", b'],"x":[{"symbol": "B"}')
+SMUGGLED = [b'null,"_content":{"symbol": "A"}', *(b'{"symbol": "A"}' + tail for tail in _TAILS)]
 DECODED = {
-    **{value: {} for value in NO_OBJECTS + BROKEN_OBJECTS},
+    **{value: {} for value in NO_OBJECTS + BROKEN_OBJECTS + SMUGGLED},
     b' {"price": 2, "symbol": " a"}\n': {"symbol": " a", "price": 2.0},
     b'{"symbol": "A", "price": "3.5", "volume": "7"}': {"symbol": "A"},
     b'{"volume": 123.0, "market_cap": 1.5e12, "price": 1e2}': {"price": 100.0},
@@ -69,9 +72,18 @@ def test_published_messages_decode_to_the_polled_ticks(spark, tmp_path, request,
     for row in records(published.messages):
         assert (row["key"], list(json.loads(row["value"]))) == (row["symbol"], TICK.names)
 
-    publish_quotes(polls, topic)
+    assert publish_quotes(polls, topic).repeated_messages == len(expected)
     received = decode_messages(topic.replay(spark)).where(F.col("key").cast("string") == F.col("symbol"))
-    assert_same_rows(received.select(F.col("msg_offset").alias("poll_id"), *TICK.names), expected, tolerance=0)
+    ticks = [{name: row[name] for name in TICK.names} for row in expected]
+    assert_same_rows(received.select(TICK.names), ticks, tolerance=0)
+
+
+def test_a_second_table_that_reuses_the_ids_is_published_in_full(spark, awkward_dir, tmp_path):
+    polls, topic = read_input(spark, awkward_dir, "quote_polls"), FolderTopic(str(tmp_path / "topic"))
+    count = publish_quotes(polls, topic).messages.count()
+    later = polls.withColumn("polled_at", F.expr("polled_at + INTERVAL 48 HOURS"))
+    assert publish_quotes(later, topic).repeated_messages == 0
+    assert column(topic.replay(spark), "msg_offset", order="msg_offset") == list(range(2 * count))
 
 
 @pytest.mark.parametrize("block", [1, 2, 7])
