@@ -76,10 +76,15 @@ def _accumulate(rows: DataFrame, factors: dict[str, float]) -> DataFrame:
 def linear_scan(factors: np.ndarray, inputs: np.ndarray, start: float) -> np.ndarray:
     """``y[t] = factors[t] * y[t-1] + inputs[t]`` from ``y[-1] = start``, in log2(n) vector steps."""
     factors, sums = factors.copy(), inputs.copy()
-    sums[0] += factors[0] * start
+    sums[:1] += _faded(factors[:1], np.array([start]))
     reach = 1
     while reach < len(sums):
-        sums[reach:] += factors[reach:] * sums[:-reach]
+        sums[reach:] += _faded(factors[reach:], sums[:-reach])
         factors[reach:] = factors[reach:] * factors[:-reach]
         reach *= 2
     return sums
+
+
+def _faded(factors: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """A factor of zero marks a new symbol, and must leave nothing even of a sum that has overflowed."""
+    return np.multiply(factors, sums, out=np.zeros(len(sums)), where=factors != 0)

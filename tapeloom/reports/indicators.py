@@ -16,7 +16,7 @@ from tapeloom.functions.indicators import (
     rsi,
     trade_signal,
 )
-from tapeloom.functions.numbers import from_pips
+from tapeloom.functions.numbers import from_pips, is_finite
 from tapeloom.operators.bars import daily_closes
 from tapeloom.operators.decay import decayed_sums
 from tapeloom.operators.indicators import PRICES, with_indicators, with_price_trail
@@ -25,6 +25,7 @@ from tapeloom.schemas import INDICATORS, TICK_KEY
 from tapeloom.sources.inputs import read_bronze
 
 SWEEP_PERIODS = (RSI_PERIOD // 2, RSI_PERIOD, RSI_PERIOD * 2)
+SMALLEST_AVERAGE = 1e-290
 
 
 def daily_indicators(bronze: DataFrame) -> DataFrame:
@@ -81,23 +82,26 @@ def exponential_macd(bronze: DataFrame) -> DataFrame:
 def wilder_rsi(bronze: DataFrame) -> DataFrame:
     """The textbook RSI with Wilder's smoothing, as charting tools show it, beside silver's plain-mean RSI.
 
-    The averages start as plain means of the first 14 moves, and are null until then.
+    The averages start as plain means of the first 14 moves, and are null until then. After some 9,000 unchanged ticks
+    they have faded below what a double can hold in proportion; both then count as 0, which makes the RSI 50.
     """
     timeline = with_price_trail(tick_timeline(bronze, before=RSI_PERIOD + 1), RSI_PERIOD + 1)
-    moves = F.col(PRICES.depth) - 1
-
-    def contribution(first_period: Column, latest_move: Column) -> Column:
-        pips = F.when(moves == RSI_PERIOD, first_period).when(moves > RSI_PERIOD, latest_move).otherwise(0.0)
-        return from_pips(pips) / RSI_PERIOD
-
-    inputs = timeline.add(
-        gain=contribution(PRICES.gains(RSI_PERIOD), PRICES.gains(1)),
-        loss=contribution(PRICES.losses(RSI_PERIOD), PRICES.losses(1)),
+    moves, fade = F.col(PRICES.depth) - 1, 1 - 1 / RSI_PERIOD
+    # Pips give the exact move, but overflow where prices themselves still do not.
+    exact_move = from_pips(F.col(PRICES.at(0)) - F.col(PRICES.at(1)))
+    move = F.when(is_finite(exact_move), exact_move).otherwise(F.col("price") - F.col("price_before"))
+    # The first moves are enlarged by as much as they fade until the period is full, which gives their plain mean.
+    weight = F.pow(F.lit(fade), F.least(moves - RSI_PERIOD, F.lit(0))) / RSI_PERIOD
+    weighted = timeline.add(price_before=timeline.previous("price")).add(move=F.when(moves > 0, move * weight))
+    inputs = weighted.add(
+        gain=F.greatest("move", F.lit(0.0)),
+        loss=F.greatest(-F.col("move"), F.lit(0.0)),
         started=moves >= RSI_PERIOD,
         rsi=rsi(PRICES),
     )
-    averages = decayed_sums(inputs, dict.fromkeys(("gain", "loss"), 1 - 1 / RSI_PERIOD), [*TICK_KEY, "started", "rsi"])
-    gain, loss, started = F.col("gain"), F.col("loss"), F.col("started")
+    averages = decayed_sums(inputs, dict.fromkeys(("gain", "loss"), fade), [*TICK_KEY, "started", "rsi"])
+    faded, started = F.col("gain") + F.col("loss") < SMALLEST_AVERAGE, F.col("started")
+    gain, loss = (F.when(faded, 0.0).otherwise(F.col(name)) for name in ("gain", "loss"))
     return averages.select(
         *TICK_KEY,
         F.when(started, gain).alias("avg_gain"),

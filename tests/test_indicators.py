@@ -3,9 +3,11 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from tapeloom.operators.cleaning import clean_ticks
+from tapeloom.operators.decay import linear_scan
 from tapeloom.operators.indicators import latest_indicators, silver_rows, with_indicators
 from tapeloom.operators.timeline import tick_timeline
 from tapeloom.reports.indicators import exponential_macd, wilder_rsi
@@ -117,3 +119,22 @@ def test_wilder_rsi_follows_its_recurrence(awkward_bronze, awkward_dir):
             rows.append({"avg_gain": gain, "avg_loss": loss, "wilder_rsi": wilder, "rsi": plain["rsi"]})
         expected += keyed(history, rows)
     assert_same_rows(wilder_rsi(awkward_bronze), expected, tolerance=1e-9)
+
+
+def test_an_absurd_price_reaches_no_other_symbol_of_the_wilder_rsi(cramped):
+    chance = random.Random(17)
+    others = [row for symbol in range(20) for row in series(f"S{symbol}", random_walk(chance, 20))]
+    found = wilder_rsi(frame(cramped, others + series("A", [1.0] * 20 + [1e308] + [1.0] * 20)))
+    assert_same_rows(found.where("symbol != 'A'"), wilder_rsi(frame(cramped, others)))
+    assert column(found.where("symbol = 'A'"), "wilder_rsi")[20:22] == pytest.approx([100, 100 * 13 / 27])
+
+
+def test_a_sum_that_has_overflowed_ends_with_its_symbol():
+    sums = linear_scan(np.array([0, 0.5, 0, 0.5]), np.array([1, INFINITY, 4, 1]), start=NAN)
+    assert sums.tolist() == [1, INFINITY, 4, 3]
+
+
+def test_a_frozen_price_keeps_its_wilder_rsi_until_both_averages_vanish(spark):
+    values = column(wilder_rsi(frame(spark, series("A", [10, 13, 11] * 6 + [11] * 12_000))), "wilder_rsi")[17:]
+    assert values[:8000] == pytest.approx([values[0]] * 8000)
+    assert {round(value, 6) for value in values} == {round(values[0], 6), 50}
