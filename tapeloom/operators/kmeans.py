@@ -1,19 +1,20 @@
 """K-means whose result does not depend on how the input is ordered or partitioned, and that leaves no cluster empty.
 
-MLlib's k-means promises neither. Here the seeds come from a bounded set of vectors chosen by hash, and Lloyd's steps
-run over all points with whole-number sums.
+MLlib's k-means promises neither. Here the k-means++ seeds are drawn from all points by hash, and Lloyd's steps run over
+all points with whole-number sums. Several trials share each pass, and the one with the least total distance wins.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.geometry import squared_distances
-from tapeloom.operators.vectors import seed_vectors, sum_over_batches
+from tapeloom.operators.vectors import as_matrix, sum_over_batches
 
-MAX_STEPS = 100
 # Fitting ends once at most this share of the points would change cluster.
 SETTLED_SHARE = 0.005
 
@@ -29,71 +30,86 @@ class Clustering(NamedTuple):
     centres: np.ndarray
 
 
-def fit_kmeans(points: DataFrame, clusters: int, restarts: int = 16) -> Clustering:
+class Step(NamedTuple):
+    """Per trial: each cluster's size and mean, and how many points have changed their cluster."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    moved: np.ndarray
+
+
+def fit_kmeans(points: DataFrame, clusters: int, trials: int = 16) -> Clustering:
     """Cluster the ``vector`` column of stored ``points``. With fewer distinct vectors, each is its own cluster."""
-    anchors = seed_centres(seed_vectors(points), clusters, restarts)
-    if len(anchors) == 0:
-        return Clustering(anchors, anchors)
-    fitted = None
-    for _ in range(MAX_STEPS):
-        sizes, means, moved = _lloyd_step(points, anchors, fitted.anchors if fitted else anchors)
+    seeds: list[np.ndarray] = []
+    while len(seeds) < clusters and len(drawn := _draw_seeds(points, seeds, trials)) == trials:
+        seeds.append(drawn)
+    if not seeds:
+        return Clustering(np.empty((0, 0)), np.empty((0, 0)))
+
+    fitted, anchors = None, _best_trial(points, np.stack(seeds, axis=1))
+    while True:
+        (sizes,), (means,), (moved,) = lloyd_step(points, anchors[None], (fitted.anchors if fitted else anchors)[None])
         if fitted and moved <= SETTLED_SHARE * sizes.sum():
             return fitted
         if sizes.all():
             fitted, anchors = Clustering(anchors, means), means
         else:
             fitted, anchors = None, _reseed(points, anchors, empty=int(sizes.argmin()))
-    raise RuntimeError(f"K-means did not settle within {MAX_STEPS} steps.")
 
 
-def seed_centres(seeds: np.ndarray, clusters: int, restarts: int = 1) -> np.ndarray:
-    """The best of several k-means++ runs on a small matrix of vectors. No two centres are the same vector."""
-    if len(seeds) == 0:
-        return seeds
-    random = np.random.default_rng(0)
-    trials = [_settle(seeds, _spread_out(seeds, clusters, random)) for _ in range(restarts)]
-    return min(trials, key=lambda centres: _offsets(seeds, centres).min(axis=1).sum())
+def lloyd_step(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> Step:
+    """One pass for all trials. ``centres`` and those of the step before are indexed by trial, cluster and dimension."""
+    trials, clusters, dimensions = centres.shape
+
+    def measure_trial(vectors: np.ndarray, own: np.ndarray, before: np.ndarray) -> np.ndarray:
+        nearest = _nearest(vectors, own)
+        sums = np.zeros(own.shape, np.int64)
+        np.add.at(sums, nearest, np.rint(vectors * _FIXED_POINT).astype(np.int64))
+        moved = np.count_nonzero(nearest != _nearest(vectors, before))
+        return np.concatenate([[moved], np.bincount(nearest, minlength=clusters), sums.ravel()])
 
+    def measure(vectors: np.ndarray) -> np.ndarray:
+        return np.concatenate([measure_trial(vectors, *trial) for trial in zip(centres, previous)])
 
-def _offsets(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances to the centres, less the vector's own squared length, which is the same for all of them."""
-    return (centres**2).sum(axis=1) - 2 * vectors @ centres.T
+    totals = sum_over_batches(points, measure, "long").reshape(trials, -1)
+    sizes, sums = totals[:, 1 : 1 + clusters], totals[:, 1 + clusters :].reshape(trials, clusters, dimensions)
+    means = np.where(sizes[..., None] > 0, sums / _FIXED_POINT / np.maximum(sizes, 1)[..., None], centres)
+    return Step(sizes, means, totals[:, 0])
 
 
-def _spread_out(seeds: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    chosen, weights = [], np.ones(len(seeds))
-    while len(chosen) < clusters and weights.any():
-        centre = seeds[random.choice(len(seeds), p=weights / weights.sum())]
-        distances = ((seeds - centre) ** 2).sum(axis=1)
-        distances[distances < _SAME_VECTOR] = 0
-        weights = np.minimum(weights, distances) if chosen else distances
-        chosen.append(centre)
-    return np.array(chosen)
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
 
 
-def _settle(seeds: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_STEPS):
-        members = np.eye(len(centres))[_offsets(seeds, centres).argmin(axis=1)]
-        sizes = members.sum(axis=0)[:, None]
-        means = np.where(sizes > 0, members.T @ seeds / np.maximum(sizes, 1), centres)
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
+def _draw_seeds(points: DataFrame, seeds: list[np.ndarray], trials: int) -> np.ndarray:
+    """Per trial, a point drawn in proportion to its squared distance from that trial's seeds, if any is left.
 
+    The winner has the greatest distance divided by an exponential lot, which comes from a hash of the point.
+    """
 
-def _lloyd_step(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Each cluster's size and mean under ``centres``, and how many points had another cluster under ``previous``."""
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = as_matrix(batch["vector"])
+            distances = [[((vectors - centre) ** 2).sum(axis=1) for centre in seed] for seed in seeds]
+            weights = np.min(distances, axis=0) if seeds else 1.0
+            bids = np.where(weights < _SAME_VECTOR, 0, weights) / as_matrix(batch["lots"]).T
+            winners = batch["vector"].take(bids.argmax(axis=1))
+            yield pa.record_batch({"trial": np.arange(trials), "bid": bids.max(axis=1), "vector": winners})
 
-    def measure(vectors: np.ndarray) -> np.ndarray:
-        nearest = _offsets(vectors, centres).argmin(axis=1)
-        members = np.eye(len(centres))[nearest]
-        moved = np.count_nonzero(nearest != _offsets(vectors, previous).argmin(axis=1))
-        sums = members.T @ np.rint(vectors * _FIXED_POINT)
-        return np.concatenate([[moved], members.sum(axis=0), sums.ravel()]).astype(np.int64)
-
-    (moved,), sizes, sums = np.split(sum_over_batches(points, measure, "long"), [1, 1 + len(centres)])
-    return sizes, sums.reshape(centres.shape) / _FIXED_POINT / np.maximum(sizes, 1)[:, None], moved
+    hashes = (F.xxhash64("vector", F.lit(trial), F.lit(len(seeds))) for trial in range(trials))
+    lots = F.array(*(-F.log((F.shiftrightunsigned(value, 12) + 0.5) / 2**52) for value in hashes))
+    bids = points.select("vector", lots.alias("lots")).mapInArrow(draw, "trial long, bid double, vector array<double>")
+    won = bids.where("bid > 0").groupBy("trial").agg(F.max(F.struct("bid", "vector"))["vector"].alias("vector"))
+    return as_matrix(won.toArrow().sort_by("trial")["vector"])
+
+
+def _best_trial(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Step until every trial has settled. The total distance is least where the means hold the most squared length."""
+    step, settled = lloyd_step(points, centres, centres), np.zeros(len(centres), bool)
+    while not settled.all():
+        centres, step = step.means, lloyd_step(points, step.means, centres)
+        settled |= step.moved <= SETTLED_SHARE * step.sizes.sum(axis=1)
+    return step.means[(step.sizes * (step.means**2).sum(axis=2)).sum(axis=1).argmax()]
 
 
 def _reseed(points: DataFrame, centres: np.ndarray, empty: int) -> np.ndarray:

@@ -1,79 +1,40 @@
-"""Similarity search among unit vectors without comparing, or ever listing, all pairs.
+"""The exact search for all similar pairs of unit vectors. No pair is scored twice, and many are never scored.
 
-The vectors are divided into cells around pivots, after ClusterJoin (Das Sarma, He and Chaudhuri, 2014). Each vector
-lives in the cell of its nearest pivot, and visits only those other cells whose border is close enough to hide a
-partner. Cells are cut into tiles of bounded size, so a crowded one spreads over many tasks; a tile is one matrix
-product, and only its results leave the task.
+Each vector lives in the cell of its nearest pivot. Two vectors of different cells are at least as far apart as the sum
+of their distances to the border between those cells, so only pairs whose margins leave room are scored. Every pair of
+cells meets once, cut into tiles of bounded size so that a crowded cell spreads over many tasks.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tapeloom.operators.kmeans import seed_centres
-from tapeloom.operators.vectors import as_matrix, seed_vectors
+from tapeloom.operators.cells import fit_pivots, map_tiles, map_vectors, row_lists
+from tapeloom.operators.vectors import as_matrix
 from tapeloom.settings import TILE_ROWS
 from tapeloom.sources.scratch import materialize
 
-MAX_CELLS = 1024
-
-# A neighbour lies in a near-random direction, so it seldom crosses a border by more than this many typical steps.
-PEER_SEARCH_WIDTH = 2.0
-
-_PLACING_ROWS = 1024
 _SLACK = 1e-6
 
-# From a batch of vectors, their distances to the border of each cell and the pivots: which cells each one seeks in.
-VisitRule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-
-
-@dataclass(frozen=True)
-class Tile:
-    """Some seekers of one cell, residents and visitors alike, against some of its residents."""
-
-    seekers: pa.Table
-    residents: pa.Table
-    scores: np.ndarray
-
-    def owned_pairs(self, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Seeker and resident positions of the pairs that reach ``threshold`` and that no other tile reports.
+# From a tile's symbols, the two rows of positions of its similar pairs, and their scores: the columns to return.
+Report = Callable[[pa.ChunkedArray, np.ndarray, np.ndarray], dict]
 
-        A pair turns up twice if the resident also seeks in the seeker's home cell; then the smaller symbol reports it.
-        """
-        seeker, resident = np.nonzero(self.scores >= threshold)
-        home = self.seekers["home"].to_numpy()[seeker]
-        mutual = as_matrix(self.residents["visits"])[resident, home // 8] >> (home % 8) & 1
-        seeker_rank, resident_rank, _ = self.symbol_ranks()
-        owned = (mutual == 0) | (seeker_rank[seeker] < resident_rank[resident])
-        return seeker[owned], resident[owned]
 
-    def symbol_ranks(self) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The place of each seeker and of each resident among the tile's sorted symbols, and those symbols."""
-        both = np.concatenate([side["symbol"].to_numpy() for side in (self.seekers, self.residents)])
-        symbols, ranks = np.unique(both, return_inverse=True)
-        return ranks[: len(self.seekers)], ranks[len(self.seekers) :], pa.array(symbols, pa.string())
+def similar_pairs(vectors: DataFrame, threshold: float, comparisons: Accumulator | None = None) -> DataFrame:
+    """Exactly the pairs with a ``correlation`` of at least ``threshold``, each once, smaller symbol first.
 
+    ``comparisons`` counts the pairs that are scored.
+    """
 
-def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Exactly the pairs with a ``correlation`` of at least ``threshold``, each once, smaller symbol first."""
-
-    def pairs(tile: Tile) -> dict:
-        seeker, resident = tile.owned_pairs(threshold)
-        return {
-            "one": tile.seekers["symbol"].take(seeker),
-            "other": tile.residents["symbol"].take(resident),
-            "correlation": tile.scores[seeker, resident],
-        }
+    def pairs(symbols: pa.ChunkedArray, ends: np.ndarray, scores: np.ndarray) -> dict:
+        return {"one": symbols.take(ends[0]), "other": symbols.take(ends[1]), "correlation": scores}
 
-    schema = "one string, other string, correlation double"
-    found = _search(vectors, seed_vectors(vectors), _half_way(threshold), pairs, schema)
+    found = _search(vectors, threshold, pairs, "one string, other string, correlation double", comparisons)
     return found.selectExpr("least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "correlation")
 
 
@@ -83,131 +44,68 @@ def similar_links(vectors: DataFrame, threshold: float) -> DataFrame:
     Per tile and linked symbol: its number of ``links`` there, and the smallest symbol that they lead to, as ``root``.
     """
 
-    def links(tile: Tile) -> dict:
-        seeker, resident = tile.owned_pairs(threshold)
-        seeker_rank, resident_rank, symbols = tile.symbol_ranks()
-        ends = np.stack([seeker_rank[seeker], resident_rank[resident]])
-        roots = np.arange(len(symbols))
+    def links(symbols: pa.ChunkedArray, ends: np.ndarray, _scores: np.ndarray) -> dict:
+        in_order, ranks = np.unique(symbols.to_numpy(), return_inverse=True)
+        ends, roots = ranks[ends], np.arange(len(in_order))
         while (roots[ends[0]] != roots[ends[1]]).any():
             np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
             roots = roots[roots]
         linked, counts = np.unique(ends, return_counts=True)
-        return {"symbol": symbols.take(linked), "root": symbols.take(roots[linked]), "links": counts}
-
-    schema = "symbol string, root string, links long"
-    return _search(vectors, seed_vectors(vectors), _half_way(threshold), links, schema)
+        return {"symbol": in_order[linked], "root": in_order[roots[linked]], "links": counts}
 
-
-def nearest_peers(vectors: DataFrame, count: int) -> DataFrame:
-    """For each symbol ``count`` peers with their true ``correlation``, nearly always its most similar ones.
-
-    The distance to a vector's nearest seeds bounds that to its true peers, and sets how far it looks: little in
-    dense regions and far in empty ones. The cells of those seeds are always visited, so no symbol is left short.
-    """
-    seeds = seed_vectors(vectors)
-
-    def peers(tile: Tile) -> dict:
-        # One more than asked for, since a symbol may find itself.
-        kept = min(count + 1, len(tile.residents))
-        resident = np.argpartition(-tile.scores, kept - 1, axis=1)[:, :kept].ravel()
-        seeker = np.repeat(np.arange(len(tile.seekers)), kept)
-        return {
-            "symbol": tile.seekers["symbol"].take(seeker),
-            "peer": tile.residents["symbol"].take(resident),
-            "correlation": tile.scores[seeker, resident],
-        }
-
-    def choose(matrix: np.ndarray, margins: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-        known = min(count + 1, len(seeds))
-        scores = matrix @ seeds.T
-        nearest = np.argpartition(-scores, known - 1, axis=1)[:, :known]
-        distance = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(scores, nearest, axis=1).min(axis=1), 0))
-        visits = margins <= (distance * PEER_SEARCH_WIDTH / math.sqrt(matrix.shape[1]))[:, None]
-        np.put_along_axis(visits, (seeds @ pivots.T).argmax(axis=1)[nearest], True, axis=1)
-        return visits
-
-    found = _search(vectors, seeds, choose, peers, "symbol string, peer string, correlation double")
-    position = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer"))
-    ranked = found.where("symbol != peer").select("symbol", position.alias("position"), "peer", "correlation")
-    return ranked.where(F.col("position") <= count)
-
-
-def _half_way(threshold: float) -> VisitRule:
-    """Of two vectors within an angle of each other, one is within half that angle of any border between them."""
-    reach = math.sqrt((1 - threshold) / 2) + _SLACK
-    return lambda matrix, margins, pivots: margins <= reach
+    return _search(vectors, threshold, links, "symbol string, root string, links long")
 
 
 def _search(
-    vectors: DataFrame, seeds: np.ndarray, rule: VisitRule, kernel: Callable[[Tile], dict], schema: str
+    vectors: DataFrame, threshold: float, report: Report, schema: str, comparisons: Accumulator | None = None
 ) -> DataFrame:
-    """Run ``kernel`` on every tile. Each seeker of a cell meets each of its residents in exactly one of them."""
-    tile_rows = TILE_ROWS.get(vectors.sparkSession)
-    placed = materialize(_place(vectors, _pivots(seeds, vectors.count(), tile_rows), rule), "cells")
-    seekers = placed.withColumn("cell", F.explode("cells")).drop("cells").withColumn("resident", F.lit(False))
-    residents = placed.drop("cells").withColumns({"cell": F.col("home"), "resident": F.lit(True)})
-
-    # At most MAX_CELLS rows.
-    blocks = seekers.groupBy("cell").agg(
-        F.ceil(F.count("*") / tile_rows).alias("rows"),
-        F.ceil(F.count_if(F.col("cell") == F.col("home")) / tile_rows).alias("columns"),
+    reach = math.sqrt(2 - 2 * threshold) + _SLACK
+
+    def compare(tile: pa.Table) -> dict:
+        tile = tile.sort_by([("block", "ascending"), ("margin", "ascending"), ("symbol", "ascending")])
+        block, low, high, margins = (tile[name].to_numpy() for name in ("block", "low", "high", "margin"))
+        matrix, second = as_matrix(tile["vector"]), np.searchsorted(block, high[0])
+        ends, scores = [np.empty((2, 0), np.int64)], [np.empty(0)]
+        for one in np.flatnonzero(block == low):
+            start = max(second, one + 1)
+            end = second + np.searchsorted(margins[second:], reach - margins[one], "right")
+            row = matrix[start:end] @ matrix[one]
+            if comparisons is not None:
+                comparisons.add(len(row))
+            if len(similar := np.flatnonzero(row >= threshold)):
+                ends.append(np.stack([np.full(len(similar), one), start + similar]))
+                scores.append(row[similar].clip(max=1))
+        return report(tile["symbol"], np.hstack(ends), np.concatenate(scores))
+
+    return map_tiles(_tiles(vectors, reach), ["low", "high"], compare, schema)
+
+
+def _tiles(vectors: DataFrame, reach: float) -> DataFrame:
+    """Each vector in every tile that pairs its ``block`` with a block of a cell whose border is within ``reach``."""
+    tile_rows, count = TILE_ROWS.get(vectors.sparkSession), vectors.count()
+    pivots = fit_pivots(vectors, max(math.isqrt(count) // 4, count // tile_rows))
+    spacing = np.maximum([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots], _SLACK)
+
+    def place(batch: pa.RecordBatch, matrix: np.ndarray) -> dict:
+        affinity = matrix @ pivots.T
+        home = affinity.argmax(axis=1)
+        margins = (affinity.max(axis=1, keepdims=True) - affinity) / spacing[home]
+        near = margins <= reach
+        borders = {"cell": row_lists(np.arange(len(pivots)), near), "margin": row_lists(margins, near)}
+        return {"symbol": batch["symbol"], "vector": batch["vector"], "home": home, **borders}
+
+    schema = "symbol string, vector array<double>, home long, cell array<long>, margin array<double>"
+    placed = materialize(map_vectors(vectors, place, schema), "cells")
+    facing = placed.select("symbol", "vector", "home", F.inline(F.arrays_zip("cell", "margin")))
+
+    # One row per pair of cells, which bounds the broadcast.
+    sides = facing.groupBy("home", "cell").agg(F.ceil(F.count("*") / tile_rows).alias("blocks"))
+    borders = sides.join(sides.toDF("cell", "home", "opposite_blocks"), ["home", "cell"])
+    opposite = F.shiftleft("cell", 32) + F.col("opposite")
+    return (
+        facing.join(F.broadcast(borders), ["home", "cell"])
+        .withColumn("block", F.shiftleft("home", 32) + F.pmod(F.xxhash64("symbol"), F.col("blocks")))
+        .withColumn("opposite", F.explode(F.sequence(F.lit(0), F.col("opposite_blocks") - 1)))
+        .withColumns({"low": F.least("block", opposite), "high": F.greatest("block", opposite)})
+        .select("low", "high", "block", "margin", "symbol", "vector")
     )
-    members = seekers.unionByName(residents).join(F.broadcast(blocks.where("columns > 0")), "cell")
-
-    def block(count: str, in_all: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("symbol"), F.col(count)))
-        return F.explode(F.when(in_all, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(own))
-
-    resident = F.col("resident")
-    tiles = members.withColumn("row", block("rows", resident)).withColumn("column", block("columns", ~resident))
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-
-    def compare(rows: pa.Table) -> pa.Table:
-        is_resident = rows["resident"].to_numpy()
-        left, right = rows.filter(~is_resident), rows.filter(is_resident).sort_by("symbol")
-        if not (len(left) and len(right)):
-            return layout.empty_table()
-        scores = np.clip(as_matrix(left["vector"]) @ as_matrix(right["vector"]).T, -1, 1)
-        return pa.table(kernel(Tile(left, right, scores)), layout)
-
-    # Tiles cost far more to compute than to move, so their number, not their bytes, has to set the parallelism.
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = ["cell", "row", "column"]
-    return tiles.repartition(tasks, *key).groupBy(*key).applyInArrow(compare, schema)
-
-
-def _pivots(seeds: np.ndarray, vectors: int, tile_rows: int) -> np.ndarray:
-    cells = min(MAX_CELLS, max(math.isqrt(vectors) // 4, vectors // tile_rows, 1))
-    centres = seed_centres(seeds, cells)
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), _SLACK)
-
-
-def _place(vectors: DataFrame, pivots: np.ndarray, rule: VisitRule) -> DataFrame:
-    """Add each vector's ``home`` cell and the ``cells`` that it seeks in, those also as the bit set ``visits``."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spacing = np.maximum([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots], _SLACK)
-        for whole in batches:
-            for start in range(0, len(whole), _PLACING_ROWS):
-                batch = whole.slice(start, _PLACING_ROWS)
-                matrix = as_matrix(batch["vector"])
-                affinity = matrix @ pivots.T
-                home = affinity.argmax(axis=1)
-                visits = rule(matrix, (affinity.max(axis=1, keepdims=True) - affinity) / spacing[home], pivots)
-                bits = np.packbits(visits, axis=1, bitorder="little").view(np.int8)
-                yield pa.record_batch(
-                    {
-                        "symbol": batch["symbol"],
-                        "vector": batch["vector"],
-                        "home": home,
-                        "cells": _lists(np.nonzero(visits)[1], visits.sum(axis=1)),
-                        "visits": _lists(bits.ravel(), np.full(len(bits), bits.shape[1])),
-                    }
-                )
-
-    schema = "symbol string, vector array<double>, home long, cells array<long>, visits array<byte>"
-    return vectors.mapInArrow(place, schema)
-
-
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.operators.bars import by_day, daily_closes, daily_return
-from tapeloom.settings import SEED_ROWS
 from tapeloom.sources.scratch import materialize
 
 MIN_RETURNS = 20
@@ -55,13 +54,6 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), -1)
 
 
-def seed_vectors(points: DataFrame) -> np.ndarray:
-    """A bounded number of distinct vectors, chosen by hash and so the same however ``points`` are partitioned."""
-    distinct = points.select("vector").distinct()
-    chosen = distinct.orderBy(F.xxhash64("vector"), "vector").limit(SEED_ROWS.get(points.sparkSession))
-    return as_matrix(chosen.toArrow()["vector"])
-
-
 def sum_over_batches(
     points: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str = "double"
 ) -> np.ndarray:

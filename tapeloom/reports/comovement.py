@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.operators.components import connected_components
-from tapeloom.operators.similarity import nearest_peers, similar_links, similar_pairs
+from tapeloom.operators.peers import nearest_peers
+from tapeloom.operators.similarity import similar_links, similar_pairs
 from tapeloom.operators.vectors import return_vectors
 from tapeloom.sources.inputs import read_bronze
 from tapeloom.sources.scratch import materialize

@@ -23,8 +23,5 @@ BROADCAST_BYTES = Setting("spark.tapeloom.broadcastBytes", 64 * 2**20)
 # Return vectors are compared in tiles of about this many symbols a side.
 TILE_ROWS = Setting("spark.tapeloom.tileRows", 2048)
 
-# Cluster centres are seeded from at most this many vectors.
-SEED_ROWS = Setting("spark.tapeloom.seedRows", 4096)
-
 # Compaction aims at data files of this size.
 FILE_BYTES = Setting("spark.tapeloom.fileBytes", 256 * 2**20)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tapeloom.settings import BROADCAST_BYTES, SEED_ROWS, SLICE_ROWS, TILE_ROWS
+from tapeloom.settings import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS
 from tests.market import awkward_market
 from tests.support import write_data_folder
 
@@ -46,7 +46,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def cramped(spark: SparkSession) -> SparkSession:
     """A session with tiny size limits, in which small data takes the paths meant for busy symbols and large tables."""
     session = spark.newSession()
-    for setting, limit in {SLICE_ROWS: 40, BROADCAST_BYTES: 0, TILE_ROWS: 16, SEED_ROWS: 40}.items():
+    for setting, limit in {SLICE_ROWS: 40, BROADCAST_BYTES: 0, TILE_ROWS: 16}.items():
         session.conf.set(setting.key, limit)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     return session

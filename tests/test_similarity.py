@@ -9,7 +9,8 @@ import pytest
 from tapeloom.models.structure import market_factors, symbol_clusters
 from tapeloom.operators.components import connected_components
 from tapeloom.operators.kmeans import fit_kmeans
-from tapeloom.operators.similarity import nearest_peers, similar_links, similar_pairs
+from tapeloom.operators.peers import nearest_peers
+from tapeloom.operators.similarity import similar_links, similar_pairs
 from tapeloom.reports.comovement import approx_similar_symbols
 from tapeloom.sources.inputs import read_bronze
 from tests import brute_force
@@ -62,6 +63,27 @@ def test_every_similar_pair_is_found_exactly_once(cramped, threshold):
     assert_same_rows(similar_pairs(vector_frame(cramped, symbols, vectors), threshold), expected)
 
 
+def test_no_pair_is_scored_twice_and_distant_ones_not_at_all(spark):
+    symbols, vectors = unit_vectors(1000)
+    scored = {threshold: spark.sparkContext.accumulator(0) for threshold in (-1.0, 0.8)}
+    for threshold, comparisons in scored.items():
+        found = similar_pairs(vector_frame(spark, symbols, vectors), threshold, comparisons).count()
+        assert found == np.triu(vectors @ vectors.T >= threshold, k=1).sum()
+    assert scored[-1.0].value == 1000 * 999 // 2 > 3 * scored[0.8].value
+
+
+def test_the_peer_search_scores_far_fewer_than_four_times_the_pairs_for_twice_the_symbols(spark):
+    scored = []
+    for count in (10_000, 20_000):
+        (symbols, vectors), comparisons = unit_vectors(count, sectors=count // 100), spark.sparkContext.accumulator(0)
+        symbols, vectors = symbols[count // 10 : -count // 10], vectors[count // 10 : -count // 10]
+        found = nearest_peers(vector_frame(spark, symbols, vectors), 5, comparisons).toPandas().set_index("symbol")
+        fifth_best = np.sort(vectors[::40] @ vectors.T)[:, -6]
+        assert (found.loc[symbols[::40], "correlation"].to_numpy() >= fifth_best.repeat(5) - 1e-6).mean() >= 0.9
+        scored.append(comparisons.value)
+    assert scored[1] < min(3.3 * scored[0], 0.05 * len(symbols) ** 2)
+
+
 def test_a_crowd_of_equal_vectors_is_linked_without_listing_its_pairs(spark):
     symbols, vectors = unit_vectors(300)
     links = records(similar_links(vector_frame(spark, symbols, vectors[[0] * 300]), 0.8))
@@ -120,3 +142,10 @@ def test_fewer_distinct_vectors_than_clusters_each_get_their_own(spark, rounding
     symbols, vectors = unit_vectors(9)
     fitted = fit_kmeans(vector_frame(spark, symbols, vectors[[0, 1, 2] * 3] + rounding_noise * vectors), clusters=8)
     assert np.array(sorted(fitted.centres.tolist())) == pytest.approx(np.array(sorted(vectors[:3].tolist())), abs=1e-8)
+
+
+def test_a_rare_distant_group_among_many_points_gets_its_own_cluster(spark):
+    points = np.random.default_rng(18).normal(size=(30_000, 2))
+    points[:2] += 1000
+    fitted = fit_kmeans(vector_frame(spark, [""] * len(points), points), clusters=2)
+    assert fitted.centres.max(axis=0) == pytest.approx(points[:2].mean(axis=0))
