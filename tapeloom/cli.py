@@ -16,11 +16,13 @@ from tapeloom.plans.end_to_end import quotes_to_summary
 from tapeloom.plans.gold import publish_gold
 from tapeloom.plans.quotes import publish_quotes
 from tapeloom.plans.silver import build_silver, read_silver, refresh_silver, update_silver
+from tapeloom.plans.silver_table import SilverTable
 from tapeloom.sources.bronze import BronzeTable, read_bronze_at
 from tapeloom.sources.inputs import read_table
+from tapeloom.sources.scratch import scratch_scope
 from tapeloom.sources.serving import ServingTarget, open_target
 from tapeloom.sources.topics import Topic, open_topic
-from tapeloom.streaming.health import HealthSink, hourly_health
+from tapeloom.streaming.health import HealthSink
 from tapeloom.streaming.ingest import BronzeSink, QuarantineSink
 from tapeloom.streaming.runner import COMMIT_INTERVAL, Sink, catch_up, start_live
 from tapeloom.streaming.ticks import CleanTickSink, LatestQuoteSink
@@ -35,6 +37,12 @@ LIVE_TABLES = {
     "feed-sessions": FeedSessionSink,
     "silver": SilverSink,
 }
+COMPACTED_TABLES = {
+    **{kind: sink for kind, sink in LIVE_TABLES.items() if sink is not LatestQuoteSink},
+    "band-alerts": BandAlertSink,
+    "category-activity": CategoryActivitySink,
+    "feed-health": HealthSink,
+}
 
 
 def _key_value(text: str) -> tuple[str, str]:
@@ -68,6 +76,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables, each called TABLE.parquet"},
     "--output": {"help": "new Parquet folder for the result; without it the first rows are shown"},
     "kind": {"choices": LIVE_TABLES},
+    "table_kind": {"choices": COMPACTED_TABLES},
     "name": {"choices": sorted(folder_queries()), "metavar": "NAME", "help": "one of the queries below"},
     "statement": {"help": "Spark SQL over silver, stock_prices, technical_signals and stock_summary"},
 }
@@ -124,12 +133,16 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_closed_days(bronze.commits)
 
 
-@command("--table")
+@command("table_kind", "--table")
 def compact_live(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Do the same for the ticks that a live table has stored."""
-    store = CleanTickSink(spark, args.table)
-    compact_closed_days(store.accepted)
-    compact_closed_days(store.displaced)
+    """Merge the small files of a live table, and fold its appended changes in."""
+    COMPACTED_TABLES[args.table_kind](spark, args.table).compact()
+
+
+@command("--silver")
+def compact_silver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the rows that updates have appended to silver into their dates."""
+    SilverTable(spark, args.silver).compact()
 
 
 @command("--bronze", "--silver")
@@ -146,7 +159,7 @@ def silver_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @command(*_SILVER)
 def silver_update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply new bronze versions to silver, rewriting only the dates that change."""
+    """Apply new bronze versions to silver, writing only the rows that change."""
     update_silver(*_bronze_and_commits(spark, args), args.silver, args.progress)
 
 
@@ -192,7 +205,7 @@ def category_activity(spark: SparkSession, args: argparse.Namespace) -> None:
 @command(*_STREAM, "--table")
 def feed_health(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count arriving, rejected and late messages per hour and topic partition."""
-    _stream(hourly_health(_topic(args).stream(spark)), HealthSink(spark, args.table), args)
+    _stream(_topic(args).stream(spark), HealthSink(spark, args.table), args)
 
 
 @command("name", "--data", "--output")
@@ -263,5 +276,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tapeloom").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tapeloom {args.command}").config("spark.ui.enabled", "false")
-    with builder.getOrCreate() as spark:
+    with builder.getOrCreate() as spark, scratch_scope():
         args.run(spark, args)

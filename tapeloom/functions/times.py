@@ -11,6 +11,7 @@ DAY = 24 * HOUR
 # YYYY-MM-DDTHH:MM:SS with an optional fraction of one to six digits.
 _READABLE = r"^(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
 _WHOLE_SECONDS_LENGTH = 19
+_HOUR_LENGTH = len("YYYY-MM-DDTHH")
 
 
 def day_of(timestamp: str = "timestamp") -> Column:
@@ -18,6 +19,11 @@ def day_of(timestamp: str = "timestamp") -> Column:
     return F.col(timestamp).try_cast("date")
 
 
+def hour_of(timestamp: str = "timestamp") -> Column:
+    """The clock hour of a readable timestamp, as the text ``YYYY-MM-DDTHH``."""
+    return F.substring(timestamp, 1, _HOUR_LENGTH)
+
+
 def is_readable(timestamp: str = "timestamp") -> Column:
     """Whether the text is a real time in the expected form; false for null."""
     return day_of(timestamp).isNotNull() & F.col(timestamp).rlike(_READABLE)

@@ -6,18 +6,13 @@ from pyspark.sql import functions as F
 from tapeloom.operators.cleaning import clean_ticks, first_rows, usable_ticks
 from tapeloom.operators.skew import distinct_at_least, join_by_symbol
 from tapeloom.schemas import TICK_KEY
-from tapeloom.settings import SLICE_ROWS
 from tapeloom.sources.scratch import materialize
 
-# Up to this many slices' worth of rows, a table is shuffled faster than it is read a second time.
-SMALL_TABLE_SLICES = 16
-
 
 def latest_ticks(bronze: DataFrame, count: int) -> DataFrame:
     """The prices of each symbol's last ``count`` clean ticks, however old."""
-    is_small = bronze.count() <= SMALL_TABLE_SLICES * SLICE_ROWS.get(bronze.sparkSession)
-    candidates = bronze if is_small else _recent_days(bronze, count)
-    return first_rows(clean_ticks(candidates, through="price"), ["symbol"], [F.desc("timestamp")], count)
+    recent = clean_ticks(_recent_days(bronze, count), through="price")
+    return first_rows(recent, ["symbol"], [F.desc("timestamp")], count)
 
 
 def _recent_days(bronze: DataFrame, count: int) -> DataFrame:

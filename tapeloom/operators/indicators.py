@@ -15,9 +15,10 @@ from tapeloom.functions.indicators import (
     Trail,
 )
 from tapeloom.functions.numbers import from_pips, to_pips
+from tapeloom.operators.cleaning import first_rows
 from tapeloom.operators.ends import latest_ticks
-from tapeloom.operators.timeline import Timeline, short_timeline, tick_timeline
-from tapeloom.schemas import SILVER
+from tapeloom.operators.timeline import Timeline, clean_timeline, short_timeline, tick_timeline
+from tapeloom.schemas import INDICATORS, SILVER
 
 # The signal line averages nine MACD values of 26 prices each, so a tick's indicators rest on 33 earlier ticks.
 LOOKBACK = (SLOW_PERIOD - 1) + (SIGNAL_PERIOD - 1)
@@ -75,18 +76,29 @@ def with_indicators(
     return complete.drop(*trails, PRICES.depth, "_lower", "_upper")
 
 
-def indicator_timeline(bronze: DataFrame, before: int = 0, after: int = 0) -> Timeline:
-    """Clean prices with indicators, which are also right on ``before`` earlier and ``after`` later context rows."""
-    return with_indicators(tick_timeline(bronze, LOOKBACK + before, after))
+def is_silver(ticks: DataFrame) -> bool:
+    return set(INDICATORS.names) <= set(ticks.columns)
 
 
-def silver_rows(bronze: DataFrame) -> DataFrame:
-    """The silver table of ``bronze``: its clean ticks with all indicators."""
-    return with_indicators(tick_timeline(bronze, LOOKBACK, through="volume")).result().select(SILVER.names)
+def indicator_timeline(ticks: DataFrame, before: int = 0, after: int = 0) -> Timeline:
+    """Clean prices with indicators, which are also right on ``before`` earlier and ``after`` later context rows.
+
+    ``ticks`` is bronze, from which they are computed, or stored silver, from which they are read.
+    """
+    if is_silver(ticks):
+        return clean_timeline(ticks, before, after)
+    return with_indicators(tick_timeline(ticks, LOOKBACK + before, after))
+
+
+def silver_rows(bronze: DataFrame, busy: dict[str, int] | None = None) -> DataFrame:
+    """The silver table of ``bronze``: its clean ticks with all indicators. ``busy`` saves counting its symbols."""
+    return with_indicators(tick_timeline(bronze, LOOKBACK, through="volume", busy=busy)).result().select(SILVER.names)
 
 
-def latest_indicators(bronze: DataFrame) -> DataFrame:
-    """Each symbol's latest price with its indicators, computed from just the ticks that they rest on."""
-    timeline = short_timeline(latest_ticks(bronze, LOOKBACK + 1), "timestamp")
+def latest_indicators(ticks: DataFrame) -> DataFrame:
+    """Each symbol's latest price with its indicators: from silver, or from just the bronze ticks that they rest on."""
+    if is_silver(ticks):
+        return first_rows(ticks, ["symbol"], [F.desc("timestamp")])
+    timeline = short_timeline(latest_ticks(ticks, LOOKBACK + 1), "timestamp")
     marked = timeline.add(_latest=timeline.following("timestamp").isNull())
     return with_indicators(marked).result().where("_latest").drop("_latest")

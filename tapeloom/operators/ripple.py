@@ -1,35 +1,34 @@
 """Which parts of a symbol's history new ticks disturb.
 
 A tick changes the indicators of the ``LOOKBACK`` ticks after it, and recomputing a tick takes the ``LOOKBACK`` ticks
-before it. Both ranges are worked out on tick counts per symbol and day, so the ticks themselves are not moved.
+before it. Both ranges are worked out on tick counts per symbol and day or hour, so the ticks themselves are not moved.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.operators.bars import by_day
 from tapeloom.operators.indicators import LOOKBACK
 
 SYMBOL_DAY = ("symbol", "date")
 
 
-def ripple_days(old_counts: DataFrame, new_ticks: DataFrame) -> DataFrame:
-    """The days to read when ``new_ticks`` join a history with ``old_counts`` (``symbol``, ``date``, ``count``).
+def ripple_periods(old_counts: DataFrame, new_ticks: DataFrame, period: str = "date") -> DataFrame:
+    """The periods to read when ``new_ticks`` join a history with ``old_counts`` (``symbol``, ``period``, ``count``).
 
-    ``disturbed`` is true on days whose indicators may change, and false on days that only lead up to them. The counts
-    may be lower bounds, at the price of a few days too many.
+    ``disturbed`` is true where indicators may change, and false in periods that only lead up to those. The counts may
+    be lower bounds, at the price of a few periods too many, but every period with ticks must be listed.
     """
-    new_days = new_ticks.select(*SYMBOL_DAY).distinct().withColumn("has_new", F.lit(True))
-    days = (
-        old_counts.unionByName(new_days, allowMissingColumns=True)
+    forwards, backwards = (Window.partitionBy("symbol").orderBy(order(period)) for order in (F.asc, F.desc))
+    with_new = new_ticks.select("symbol", period).distinct().withColumn("has_new", F.lit(True))
+    periods = (
+        old_counts.unionByName(with_new, allowMissingColumns=True)
         .repartition("symbol")
-        .groupBy(*SYMBOL_DAY)
+        .groupBy("symbol", period)
         .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"), F.max("has_new").alias("has_new"))
-        .withColumn("through", F.sum("count").over(by_day()))
+        .withColumn("through", F.sum("count").over(forwards))
         .withColumn("before", F.col("through") - F.col("count"))
     )
-    since_new = F.col("before") - F.max(F.when(F.col("has_new"), F.col("through"))).over(by_day())
-    marked = days.withColumn("disturbed", (since_new < LOOKBACK).eqNullSafe(True))
-    backwards = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    since_new = F.col("before") - F.max(F.when(F.col("has_new"), F.col("through"))).over(forwards)
+    marked = periods.withColumn("disturbed", (since_new < LOOKBACK).eqNullSafe(True))
     until_disturbed = F.min(F.when(F.col("disturbed"), F.col("before"))).over(backwards) - F.col("through")
-    return marked.withColumn("needed", until_disturbed < LOOKBACK).where("needed").select(*SYMBOL_DAY, "disturbed")
+    return marked.withColumn("needed", until_disturbed < LOOKBACK).where("needed").select("symbol", period, "disturbed")

@@ -79,14 +79,17 @@ class Slicing:
         return found
 
 
-def plan_slices(rows: DataFrame, before: int = 0, after: int = 0, counted: Column | None = None) -> Slicing:
+def plan_slices(
+    rows: DataFrame, before: int = 0, after: int = 0, counted: Column | None = None, busy: dict[str, int] | None = None
+) -> Slicing:
     """Choose cuts that give each slice at least ``before`` earlier and ``after`` later distinct ticks as context.
 
     Only rows for which ``counted`` holds count as ticks. Context is measured in sampled ticks, so a slice may get more
-    than it needs but never less. Unless some symbol is busy, only the symbol column is read.
+    than it needs but never less. Unless some symbol is busy, only the symbol column is read, and not even that if the
+    caller passes its ``busy_symbols`` as ``busy``.
     """
     spark = rows.sparkSession
-    sizes = busy_symbols(rows)
+    sizes = busy_symbols(rows) if busy is None else busy
     slice_rows = max(SLICE_ROWS.get(spark), _least_slice_rows(sizes.values()))
     if max(sizes.values(), default=0) <= WORTH_CUTTING * slice_rows:
         return Slicing(slice_rows)

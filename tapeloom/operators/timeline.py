@@ -100,9 +100,7 @@ class Timeline:
         """
         if not self.is_cut:
             return replace(self, rows=self.rows.select(*TICK_KEY, *columns, "_slice", "_own"))
-        stored = materialize(self.result().select(*TICK_KEY, *columns), "recut")
-        slicing = plan_slices(stored, before, after)
-        return Timeline(slicing.place_ticks(stored), self.order, slicing)
+        return clean_timeline(materialize(self.result().select(*TICK_KEY, *columns), "recut"), before, after)
 
     def running(self, **aggregates: Running) -> "Timeline":
         """Add aggregates over each symbol's whole history up to and including the row. Trims the context rows.
@@ -142,13 +140,21 @@ def short_timeline(rows: DataFrame, order: str) -> Timeline:
     return Timeline(Slicing().place_ticks(rows), order)
 
 
-def tick_timeline(bronze: DataFrame, before: int = 0, after: int = 0, through: str = "price") -> Timeline:
+def clean_timeline(ticks: DataFrame, before: int = 0, after: int = 0) -> Timeline:
+    """A timeline of stored ticks that are clean already, such as silver."""
+    slicing = plan_slices(ticks, before, after)
+    return Timeline(slicing.place_ticks(ticks), "timestamp", slicing)
+
+
+def tick_timeline(
+    bronze: DataFrame, before: int = 0, after: int = 0, through: str = "price", busy: dict[str, int] | None = None
+) -> Timeline:
     """The clean ticks of ``bronze``, each able to see ``before`` earlier and ``after`` later ticks of its symbol.
 
     Copies of a tick land next to each other and are dropped in the same sort that serves the windows. Only symbols
     that are crowded with copies get a shuffle of their own, which thins the copies out before it moves them.
     """
-    slicing = plan_slices(bronze, before, after, counted=is_usable())
+    slicing = plan_slices(bronze, before, after, counted=is_usable(), busy=busy)
     if slicing.crowded:
         is_crowded = F.col("symbol").isin(*slicing.crowded)
         thinned = clean_ticks(bronze.where(is_crowded), through)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.plans.gold import STOCK_PRICES, TECHNICAL_SIGNALS, publish_gold
-from tapeloom.plans.silver import refresh_silver, restore_silver, silver_table
+from tapeloom.plans.silver import read_silver, refresh_silver, restore_silver
 from tapeloom.sources.inputs import read_bronze, read_input
 from tapeloom.sources.scratch import scratch_folder
 from tapeloom.sources.serving import FolderTarget, ServingTarget
@@ -36,13 +36,13 @@ def run_daily_batch(
     mark = _with_one_retry("silver", lambda: refresh_silver(bronze, commits, silver_path, progress_path), retry_delay)
     summary = _with_one_retry("gold", lambda: publish_gold(spark, silver_path, target), retry_delay)
     stored = {
-        "silver_rows": silver_table(spark, silver_path).read(),
-        "price_rows": target.read(spark, STOCK_PRICES),
-        "signal_rows": target.read(spark, TECHNICAL_SIGNALS),
+        "silver_rows": read_silver(spark, silver_path).groupBy("symbol").count(),
+        "price_rows": target.count_by_symbol(spark, STOCK_PRICES),
+        "signal_rows": target.count_by_symbol(spark, TECHNICAL_SIGNALS),
     }
     report = summary.withColumn("last_version", F.lit(mark).cast("long"))
-    for name, rows in stored.items():
-        report = report.join(rows.groupBy("symbol").agg(F.count("*").alias(name)), "symbol", "left")
+    for name, counts in stored.items():
+        report = report.join(counts.withColumnRenamed("count", name), "symbol", "left")
     return report.select("symbol", "last_version", *stored, "date", "price", "rsi", "signal")
 
 
@@ -58,5 +58,5 @@ def _with_one_retry(name: str, stage: Callable[[], Outcome], delay: timedelta) -
 def daily_batch_run_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch from the folder's saved mark, into scratch tables."""
     bronze, commits = read_bronze(spark, data_dir), read_input(spark, data_dir, "bronze_commits")
-    silver_path, progress_path = restore_silver(spark, data_dir, skip_if_outdated=True)
+    silver_path, progress_path = restore_silver(spark, data_dir)
     return run_daily_batch(bronze, commits, silver_path, progress_path, FolderTarget(scratch_folder(spark, "gold")))

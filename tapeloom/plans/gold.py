@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tapeloom import schemas
 from tapeloom.operators.cleaning import clean_ticks, first_rows
 from tapeloom.operators.indicators import indicator_timeline, silver_rows
-from tapeloom.plans.silver import read_silver, silver_table
+from tapeloom.plans.silver import read_silver
+from tapeloom.plans.silver_table import SilverTable
 from tapeloom.sources.inputs import read_bronze
 from tapeloom.sources.scratch import scratch_folder
 from tapeloom.sources.serving import FolderTarget, ServingTarget
@@ -40,8 +41,8 @@ GOLD_TABLES = {STOCK_PRICES: stock_prices, TECHNICAL_SIGNALS: technical_signals,
 def publish_gold(spark: SparkSession, silver_path: str, target: ServingTarget) -> DataFrame:
     """Replace the three serving tables from stored silver; return the summary as stored.
 
-    Silver's files are listed once, so all three tables show the same snapshot; if it is replaced meanwhile the job
-    fails rather than mix two. Each table reads just its own columns, which is cheaper than caching them all.
+    Silver's files are listed once, so all three tables show the same snapshot, even if a rebuild finishes
+    meanwhile. Each table reads just its own columns, which is cheaper than caching them all.
     """
     silver = read_silver(spark, silver_path)
     logger.info("Publishing %d silver rows.", silver.count())
@@ -58,7 +59,7 @@ def _serve(silver: DataFrame, target: ServingTarget, tables: Iterable[str]) -> N
 def gold_publish_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver of the folder's bronze and publish it to a scratch target."""
     lake = scratch_folder(spark, "lake")
-    silver_table(spark, f"{lake}/silver").overwrite(silver_rows(read_bronze(spark, data_dir)))
+    SilverTable(spark, f"{lake}/silver").overwrite(silver_rows(read_bronze(spark, data_dir)))
     return publish_gold(spark, f"{lake}/silver", FolderTarget(f"{lake}/gold"))
 
 

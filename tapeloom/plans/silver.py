@@ -6,42 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.operators.cleaning import clean_ticks
-from tapeloom.operators.indicators import LOOKBACK, silver_rows, with_indicators
-from tapeloom.operators.ripple import SYMBOL_DAY, ripple_days
-from tapeloom.operators.skew import join_by_symbol
-from tapeloom.operators.timeline import tick_timeline
+from tapeloom.operators.indicators import silver_rows
+from tapeloom.operators.skew import census
 from tapeloom.operators.versions import NO_VERSION, added_after, as_of, safe_version, saved_mark
-from tapeloom.schemas import INDICATORS, QUOTE, SILVER, TICK_KEY
+from tapeloom.plans.silver_table import SilverTable
+from tapeloom.schemas import QUOTE, SILVER, TICK_KEY
 from tapeloom.sources.inputs import read_bronze, read_input
 from tapeloom.sources.progress import Progress
 from tapeloom.sources.scratch import materialize, scratch_folder
-from tapeloom.sources.tables import ParquetTable
+from tapeloom.sources.tables import Vicinity
 
 logger = logging.getLogger(__name__)
 
 
 class IncompleteSilver(RuntimeError):
-    """The silver table is missing, or its last write did not finish."""
-
-
-def silver_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, SILVER)
+    """The silver table is missing, or its compaction did not finish."""
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """The stored silver table. Refuses one that is missing or half written, rather than pass it off as small."""
-    table = silver_table(spark, path)
-    if not table.is_complete():
+    """The stored silver table. Refuses one that is missing or half compacted, rather than pass it off as small."""
+    table = SilverTable(spark, path)
+    if not table.exists() or table.rows.has_pending():
         raise IncompleteSilver(f"{path} is not a finished silver table.")
     return table.read()
 
 
 def build_silver(bronze: DataFrame, silver_path: str) -> DataFrame:
     """Replace the silver table with the clean ticks and indicators of all of ``bronze``; return it as stored."""
-    rows, symbols = bronze.groupBy("symbol").count().agg(F.sum("count"), F.count("*")).first()
-    logger.info("Bronze holds %d rows of %d symbols.", rows or 0, symbols)
-    table = silver_table(bronze.sparkSession, silver_path)
-    table.overwrite(silver_rows(bronze))
+    table, counted = SilverTable(bronze.sparkSession, silver_path), census(bronze)
+    logger.info("Bronze holds %d rows of %d symbols.", counted.rows, counted.symbols)
+    table.overwrite(silver_rows(bronze, counted.busy))
     stored = table.read()
     logger.info("Wrote %d silver rows to %s.", stored.count(), silver_path)
     return stored
@@ -50,15 +44,15 @@ def build_silver(bronze: DataFrame, silver_path: str) -> DataFrame:
 def refresh_silver(bronze: DataFrame, commits: DataFrame, silver_path: str, progress_path: str) -> int:
     """Rebuild silver from the newest safe bronze version, unless it already stands there. Returns the mark.
 
-    The mark is saved only after the table is written, so a run that stops in between is simply repeated. A table that
-    some other run has left half written is rebuilt even if nothing is new.
+    The mark is saved only after the table is written, so a run that stops in between is simply repeated. A mark
+    without its table leads to a rebuild even if nothing is new.
     """
     spark = bronze.sparkSession
-    table, progress = silver_table(spark, silver_path), Progress(spark, progress_path)
+    table, progress = SilverTable(spark, silver_path), Progress(spark, progress_path)
     mark = progress.mark()
     version = max(mark, safe_version(commits))
-    half_written = table.exists() and not table.is_complete()
-    if version == mark and not half_written:
+    if version == mark and (table.exists() or mark == NO_VERSION):
+        table.rows.finish_pending()
         logger.info("Silver stands at version %d and no newer one is safe to read.", mark)
         return mark
     build_silver(as_of(bronze, version), silver_path)
@@ -69,46 +63,26 @@ def refresh_silver(bronze: DataFrame, commits: DataFrame, silver_path: str, prog
 def update_silver(bronze: DataFrame, commits: DataFrame, silver_path: str, progress_path: str) -> DataFrame:
     """Bring silver up to the newest safe bronze version without a rebuild. Returns the ticks that it inserted.
 
-    A stored tick came from an earlier batch than any copy of it that arrives now, so copies are simply left out.
+    A stored tick came from an earlier batch than any copy of it that arrives now, so it is kept.
     """
     spark = bronze.sparkSession
-    table, progress = silver_table(spark, silver_path), Progress(spark, progress_path)
+    table, progress = SilverTable(spark, silver_path), Progress(spark, progress_path)
     mark, safe = progress.mark(), safe_version(commits)
     arrived = clean_ticks(added_after(as_of(bronze, safe), mark), through="volume").select(QUOTE.names)
     if safe <= mark:
         return arrived.limit(0)
-    table.finish_pending()
-    if mark != NO_VERSION and not table.is_complete():
+    if mark != NO_VERSION and not table.exists():
         raise IncompleteSilver(f"{silver_path} does not hold version {mark}; it needs a full refresh.")
-    inserted = materialize(table.missing(materialize(arrived, "arrived"), TICK_KEY), "inserted")
-    upsert_ticks(table, inserted)
+    table.rows.finish_pending()
+    arrived = materialize(arrived, "arrived")
+    near = Vicinity.of_ticks(arrived)
+    stored = table.rows.read(near.days, lambda rows: rows.where(near.holds).join(arrived, list(TICK_KEY), "left_semi"))
+    judged = arrived.join(stored.select(*TICK_KEY, F.lit(False).alias("is_new")), list(TICK_KEY), "left")
+    ticks = materialize(judged.fillna({"is_new": True}), "judged")
+    table.upsert(ticks, displace=False)
     progress.save(safe)
-    logger.info("Silver moved from version %d to %d with %d new ticks.", mark, safe, inserted.count())
-    return inserted
-
-
-def upsert_ticks(table: ParquetTable, ticks: DataFrame, day_counts: DataFrame | None = None) -> None:
-    """Put clean ``ticks`` into silver, in place of any stored under the same key, and correct the rows after them.
-
-    Only the symbols and days that the ticks can disturb are recomputed, and only the dates on which some row really
-    changes are rewritten. ``day_counts`` are the stored ticks per symbol and date, if the caller has them at hand;
-    otherwise they are counted from the table's symbol column.
-    """
-    incoming = ticks.select(*QUOTE.names, F.lit(0).alias("batch_id"))
-    if not table.exists():
-        table.overwrite(silver_rows(incoming))
-        return
-    table.finish_pending()
-    if day_counts is None:
-        day_counts = table.read().groupBy(*SYMBOL_DAY).count()
-    days = materialize(ripple_days(day_counts, ticks), "ripple")
-    nearby = table.read(table.partitions_of(days)).select(
-        *QUOTE.names, F.lit(1).alias("batch_id"), F.struct(*INDICATORS.names).alias("published")
-    )
-    candidates = join_by_symbol(nearby.unionByName(incoming, allowMissingColumns=True), days, on=SYMBOL_DAY)
-    recomputed = with_indicators(tick_timeline(candidates, LOOKBACK, through="volume")).result()
-    changed = recomputed.where(F.col("disturbed") & ~F.struct(*INDICATORS.names).eqNullSafe(F.col("published")))
-    table.upsert(materialize(changed.select(SILVER.names), "changed"), TICK_KEY)
+    logger.info("Silver moved from version %d to %d.", mark, safe)
+    return ticks.where("is_new").select(QUOTE.names)
 
 
 def silver_build_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +93,9 @@ def silver_build_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled refresh from the folder's saved mark; return silver with the mark afterwards."""
     bronze, commits = read_bronze(spark, data_dir), read_input(spark, data_dir, "bronze_commits")
-    silver_path, progress_path = restore_silver(spark, data_dir, skip_if_outdated=True)
+    silver_path, progress_path = restore_silver(spark, data_dir)
     mark = refresh_silver(bronze, commits, silver_path, progress_path)
-    return silver_table(spark, silver_path).read().withColumn("last_version", F.lit(mark).cast("long"))
+    return SilverTable(spark, silver_path).read().withColumn("last_version", F.lit(mark).cast("long"))
 
 
 def silver_incremental_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,19 +103,15 @@ def silver_incremental_query(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, commits = read_bronze(spark, data_dir), read_input(spark, data_dir, "bronze_commits")
     silver_path, progress_path = restore_silver(spark, data_dir)
     inserted = update_silver(bronze, commits, silver_path, progress_path).select(*TICK_KEY, F.lit(True).alias("is_new"))
-    flagged = silver_table(spark, silver_path).read().join(inserted, list(TICK_KEY), "left")
+    flagged = SilverTable(spark, silver_path).read().join(inserted, list(TICK_KEY), "left")
     return flagged.select(*SILVER.names, F.col("is_new").isNotNull().alias("is_new"))
 
 
-def restore_silver(spark: SparkSession, data_dir: str, skip_if_outdated: bool = False) -> tuple[str, str]:
-    """Set up silver and its progress in scratch space as they stood at the folder's saved mark; return both paths.
-
-    A full refresh never reads the table that it replaces, which is what ``skip_if_outdated`` is for.
-    """
+def restore_silver(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Set up silver and its progress in scratch space as they stood at the folder's saved mark; return both paths."""
     lake = scratch_folder(spark, "lake")
     silver_path, progress_path = f"{lake}/silver", f"{lake}/silver_progress"
     mark = saved_mark(read_input(spark, data_dir, "silver_progress"))
-    if not (skip_if_outdated and safe_version(read_input(spark, data_dir, "bronze_commits")) > mark):
-        silver_table(spark, silver_path).overwrite(silver_rows(as_of(read_bronze(spark, data_dir), mark)))
+    SilverTable(spark, silver_path).overwrite(silver_rows(as_of(read_bronze(spark, data_dir), mark)))
     Progress(spark, progress_path).save(mark)
     return silver_path, progress_path

@@ -1,7 +1,7 @@
 """The data behind the dashboard: overview cards, slicers, drill-through and tooltips.
 
 Functions that take ``latest`` want one row per symbol with its latest indicators: the result of ``latest_indicators``
-or, where they need no timestamp, the served summary table.
+or, where they need no timestamp, the served summary table. Those that take ``ticks`` accept bronze or stored silver.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from tapeloom.functions.times import SECOND, epoch_micros
 from tapeloom.operators.asof import as_of_join
 from tapeloom.operators.categories import ticker_category, with_category
 from tapeloom.operators.cleaning import usable_ticks
-from tapeloom.operators.indicators import indicator_timeline, latest_indicators
+from tapeloom.operators.indicators import indicator_timeline, is_silver, latest_indicators
 from tapeloom.operators.skew import join_by_symbol
 from tapeloom.operators.timeline import tick_timeline
 from tapeloom.schemas import TICK_KEY
@@ -93,13 +93,18 @@ def volume_by_category(bronze: DataFrame, watchlist: DataFrame) -> DataFrame:
     return joined.select("symbol", "category", "total_volume", "category_volume", share.alias("share"))
 
 
-def symbol_history(bronze: DataFrame, lookups: DataFrame) -> DataFrame:
+def symbol_history(ticks: DataFrame, lookups: DataFrame) -> DataFrame:
     """Price, RSI and MACD history for the symbols and date ranges chosen on the detail page, each tick once.
 
-    Only the chosen symbols are computed, but over their whole history, since indicators reach back before a range.
+    Of stored silver only the dates in question are read. From bronze the chosen symbols are computed over their whole
+    history, since indicators reach back before a range.
     """
     chosen = materialize(_chosen_ranges(lookups.where(F.col("page") == "detail")), "ranges")
-    history = indicator_timeline(join_by_symbol(bronze, chosen.select("symbol"), "left_semi")).result()
+    if is_silver(ticks):
+        first, last = chosen.agg(F.min(F.array_min("ranges.first")), F.max(F.array_max("ranges.last"))).first()
+        history = ticks.where(F.unix_date("date").between(first, last))
+    else:
+        history = indicator_timeline(join_by_symbol(ticks, chosen.select("symbol"), "left_semi")).result()
     is_covered = F.exists("ranges", lambda days: F.unix_date("date").between(days["first"], days["last"]))
     covered = join_by_symbol(history, chosen).where(is_covered)
     return covered.select(*TICK_KEY, "date", "price", "rsi", "macd", "macd_signal", "macd_histogram", "signal")
@@ -122,12 +127,13 @@ def _chosen_ranges(selections: DataFrame) -> DataFrame:
     )
 
 
-def tooltip_as_of(bronze: DataFrame, lookups: DataFrame) -> DataFrame:
+def tooltip_as_of(ticks: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each tooltip request, the symbol's price, RSI and signal at that moment, and how old they were."""
     fields = ["timestamp", "price", "rsi", "signal"]
     requests = lookups.where(F.col("page") == "tooltip").withColumn("asked", F.unix_micros("asked_at"))
     moments = requests.select("symbol", "asked").dropna().distinct()
-    answers = as_of_join(moments, "asked", indicator_timeline(bronze, before=1), F.struct(*fields))
+    asked_about = join_by_symbol(ticks, materialize(moments.select("symbol").distinct(), "symbols"), "left_semi")
+    answers = as_of_join(moments, "asked", indicator_timeline(asked_about, before=1), F.struct(*fields))
     answered = requests.join(answers, ["symbol", "asked"], "left").select("*", "match.*")
     age = (F.col("asked") - epoch_micros()) / SECOND
     return answered.select("lookup_id", "symbol", "asked_at", *fields, age.alias("age_seconds"))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tapeloom.functions.numbers import percent_change
-from tapeloom.functions.times import SECOND, day_of, epoch_micros, seconds_between, utc_day
+from tapeloom.functions.times import SECOND, day_of, epoch_micros, hour_of, seconds_between, utc_day
 from tapeloom.operators.cleaning import first_tick, last_tick, usable_ticks
 from tapeloom.operators.messages import decode_messages, with_parsed_value
 from tapeloom.operators.quantiles import exact_quantiles
+from tapeloom.operators.skew import join_lookup
 from tapeloom.schemas import TEXT, TICK, TICK_KEY
 from tapeloom.sources.inputs import read_bronze, read_input
 from tapeloom.sources.scratch import materialize
@@ -19,8 +20,6 @@ LATE_SECONDS = 7200
 QUIET_DAYS = 3
 OFFSET_BLOCK = 2**18
 
-_HOUR_PREFIX_LENGTH = len("YYYY-MM-DDTHH")
-
 
 def feed_gaps(bronze: DataFrame) -> DataFrame:
     """Silences of more than an hour in a symbol's feed, which tick-counted indicators span unnoticed.
@@ -29,7 +28,7 @@ def feed_gaps(bronze: DataFrame) -> DataFrame:
     """
     hours = (
         usable_ticks(bronze)
-        .groupBy("symbol", F.substring("timestamp", 1, _HOUR_PREFIX_LENGTH).alias("hour"))
+        .groupBy("symbol", hour_of().alias("hour"))
         .agg(first_tick().alias("opening"), last_tick().alias("closing"))
     )
     pairs = hours.withColumn("before", F.lag("closing").over(Window.partitionBy("symbol").orderBy("hour")))
@@ -47,7 +46,7 @@ def feed_gaps(bronze: DataFrame) -> DataFrame:
 def ingest_delay(bronze: DataFrame, commits: DataFrame) -> DataFrame:
     """Per day, how long ticks took to first reach bronze, with exact quantiles, and how many came late or ahead."""
     arrivals = usable_ticks(bronze).groupBy(*TICK_KEY).agg(F.min("batch_id").alias("version"))
-    timed = arrivals.join(commits, "version", "left")
+    timed = join_lookup(arrivals, commits.select("version", "committed_at"), "version", "timestamp", "left")
     delay = (F.unix_micros("committed_at") - epoch_micros()).alias("delay")
     delays = materialize(timed.select(day_of().alias("date"), delay), "delays")
     counts = delays.groupBy("date").agg(

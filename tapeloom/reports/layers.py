@@ -7,7 +7,7 @@ from tapeloom.functions.times import is_readable
 from tapeloom.operators.cleaning import clean_ticks, usable_ticks
 from tapeloom.operators.ends import leading_ticks
 from tapeloom.operators.indicators import indicator_timeline, with_indicators
-from tapeloom.operators.ripple import SYMBOL_DAY, ripple_days
+from tapeloom.operators.ripple import SYMBOL_DAY, ripple_periods
 from tapeloom.operators.skew import distinct_at_least, join_by_symbol
 from tapeloom.operators.timeline import short_timeline
 from tapeloom.operators.versions import added_after, as_of, safe_version, saved_mark
@@ -85,7 +85,7 @@ def silver_restatements(bronze: DataFrame, old_version: int, new_version: int) -
     """
     old, new = as_of(bronze, old_version), as_of(bronze, new_version)
     old_counts = usable_ticks(old).groupBy(*SYMBOL_DAY).agg(distinct_at_least("timestamp").alias("count"))
-    days = materialize(ripple_days(old_counts, usable_ticks(added_after(new, old_version))), "ripple")
+    days = materialize(ripple_periods(old_counts, usable_ticks(added_after(new, old_version))), "ripple")
     nearby = materialize(join_by_symbol(usable_ticks(new, through="price"), days, on=SYMBOL_DAY), "nearby")
     compared = ("rsi", "macd", "signal")
 

@@ -10,8 +10,8 @@ from tapeloom.functions.numbers import PIPS_PER_UNIT, from_pips, nearest_whole,
 from tapeloom.functions.times import DAY, MINUTE, epoch_micros, floor_to
 from tapeloom.operators.bars import by_day, daily_closes, price_bars, with_previous_close
 from tapeloom.operators.categories import with_category
-from tapeloom.operators.indicators import LOOKBACK, with_indicators
-from tapeloom.operators.timeline import ordered_ticks, tick_timeline
+from tapeloom.operators.indicators import indicator_timeline
+from tapeloom.operators.timeline import ordered_ticks
 from tapeloom.sources.inputs import read_bronze, read_input
 from tapeloom.sources.scratch import materialize
 
@@ -60,11 +60,13 @@ def top_movers(bronze: DataFrame, watchlist: DataFrame, count: int = TOP_MOVERS)
     return ranked.select("date", "category", "side", "position", "symbol", "close", "change_pct")
 
 
-def market_breadth(bronze: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Per category and day: advancing and declining symbols, the advance-decline line, and the indicator extremes."""
-    ticks = tick_timeline(bronze, before=LOOKBACK, after=1)
-    marked = ticks.add(closes=~ticks.following("date").eqNullSafe(F.col("date")))
-    closing = with_indicators(marked).result().where("closes")
+def market_breadth(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per category and day: advancing and declining symbols, the advance-decline line, and the indicator extremes.
+
+    ``ticks`` is bronze or stored silver.
+    """
+    timeline = indicator_timeline(ticks, after=1)
+    closing = timeline.add(closes=~timeline.following("date").eqNullSafe(F.col("date"))).result().where("closes")
     days = closing.withColumn("move", F.col("price") - F.lag("price").over(by_day()))
     counts = with_category(days, watchlist).groupBy("category", "date").agg(
         F.count("*").alias("symbols"),

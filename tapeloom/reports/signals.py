@@ -1,4 +1,7 @@
-"""What the signals did over time, and what following them would have returned."""
+"""What the signals did over time, and what following them would have returned.
+
+The ``ticks`` of each report are bronze, or stored silver, which saves computing the indicators again.
+"""
 
 from collections.abc import Sequence
 
@@ -19,37 +22,37 @@ from tapeloom.sources.inputs import read_bronze, read_input
 HORIZON_HOURS = (1, 24, 168)
 
 
-def signal_episodes(bronze: DataFrame) -> DataFrame:
+def signal_episodes(ticks: DataFrame) -> DataFrame:
     """Each symbol's history as episodes of one signal: when each began, how long it lasted and what followed."""
-    runs = runs_of(indicator_timeline(bronze, before=1, after=1), "signal")
+    runs = runs_of(indicator_timeline(ticks, before=1, after=1), "signal")
     return runs.withColumnsRenamed({"run": "episode", "next_value": "next_signal"})
 
 
-def macd_crossovers(bronze: DataFrame) -> DataFrame:
+def macd_crossovers(ticks: DataFrame) -> DataFrame:
     """The ticks at which the MACD line crosses its signal line. Touching it and turning back is no crossing."""
     histogram = F.col("macd_histogram")
-    ticks = indicator_timeline(bronze).add(direction=F.when(histogram > 0, "bullish").when(histogram < 0, "bearish"))
+    sided = indicator_timeline(ticks).add(direction=F.when(histogram > 0, "bullish").when(histogram < 0, "bearish"))
     shown = ("direction", "price", "macd", "macd_signal")
-    return changes_of(ticks, *shown).result().where(F.col("value_before").isNotNull()).select(*TICK_KEY, *shown)
+    return changes_of(sided, *shown).result().where(F.col("value_before").isNotNull()).select(*TICK_KEY, *shown)
 
 
-def band_breakouts(bronze: DataFrame) -> DataFrame:
+def band_breakouts(ticks: DataFrame) -> DataFrame:
     """The ticks at which a price leaves its Bollinger bands; ``confirmed`` if the RSI signal points the same way."""
-    sided = indicator_timeline(bronze, before=1).add(side=band_side())
-    ticks = sided.add(side_before=sided.previous("side")).result()
+    sided = indicator_timeline(ticks, before=1).add(side=band_side())
+    compared = sided.add(side_before=sided.previous("side")).result()
     confirmed = F.col("signal") == F.when(F.col("side") == "above", SELL).otherwise(BUY)
-    return ticks.where("side != 'inside' AND side != side_before").select(
+    return compared.where("side != 'inside' AND side != side_before").select(
         *TICK_KEY, "side", "price", band_passed().alias("band"), "bb_width", "rsi", confirmed.alias("confirmed")
     )
 
 
-def signal_trades(bronze: DataFrame) -> DataFrame:
+def signal_trades(ticks: DataFrame) -> DataFrame:
     """The trades of buying at a BUY and selling at the next SELL, without costs. The last one may still be open.
 
     A position is open exactly when the latest signal other than HOLD was a BUY, so no step-by-step replay is needed.
     """
     signal = F.col("signal")
-    advice = indicator_timeline(bronze).add(signal=F.nullif(signal, F.lit(HOLD)))
+    advice = indicator_timeline(ticks).add(signal=F.nullif(signal, F.lit(HOLD)))
     orders = changes_of(advice, "signal", "price").where((signal == BUY) | F.col("value_before").isNotNull())
     legs = [
         F.max(F.when(signal == side, F.col(field))).alias(f"{leg}_{field}")
@@ -61,11 +64,11 @@ def signal_trades(bronze: DataFrame) -> DataFrame:
 
 
 def signal_forward_returns(
-    bronze: DataFrame, watchlist: DataFrame, horizons: Sequence[int] = HORIZON_HOURS
+    ticks: DataFrame, watchlist: DataFrame, horizons: Sequence[int] = HORIZON_HOURS
 ) -> DataFrame:
     """Per category, signal and horizon in hours: how prices moved from a tick to the first one a horizon later."""
     delays = [hours * HOUR for hours in horizons]
-    exits = with_later_prices(indicator_timeline(bronze, after=1), delays, keep=["signal", "price"])
+    exits = with_later_prices(indicator_timeline(ticks, after=1), delays, keep=["signal", "price"])
     tallies = {
         "ticks": F.count("*"),
         "matched": F.count("later_price"),

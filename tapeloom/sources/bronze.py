@@ -40,10 +40,11 @@ class BronzeTable:
         return ParquetTable(self.spark, f"{self.path}/commits", layout(COMMIT, date=DAY), order=("version",))
 
     def version(self) -> int:
-        committed = greatest_version(self.commits.read(), "version")
-        if committed == NO_VERSION and self.base is not None:
-            return greatest_version(self.base, "batch_id")
-        return committed
+        """The newest committed version. Reads only the commits of the last day that has any."""
+        for day in reversed(self.commits.partitions()):
+            if (committed := greatest_version(self.commits.read([day]), "version")) != NO_VERSION:
+                return committed
+        return NO_VERSION if self.base is None else greatest_version(self.base, "batch_id")
 
     def read(self) -> DataFrame:
         """All committed rows, with the position of the message that each came from."""
@@ -54,17 +55,24 @@ class BronzeTable:
         rows = as_of(self.ticks.read(), version)
         return rows if self.base is None else rows.unionByName(self.base, allowMissingColumns=True)
 
-    def commit(self, rows: DataFrame, operation: str, may_be_repeat: bool = True) -> int:
+    def commit(self, rows: DataFrame, operation: str, after: int | None = None) -> int:
         """Add decoded messages as one new version, and return its number.
 
-        A commit that may repeat one that was cut short first looks up which of its messages are stored already.
+        A writer that knows its own previous commit passes it as ``after``, and then nothing is read. Any other commit
+        may repeat one that was cut short, and first looks up which of its messages their days hold already.
         """
-        version = self.version() + 1
-        if may_be_repeat and self.ticks.exists():
-            self._refuse_foreign_leftovers(rows, version)
+        begun = Location(self.spark, self.path) / "begun"
+        version = (self.version() if after is None else after) + 1
+        label = f"{version}-{operation.replace(' ', '_')}"
+        if after is None:
+            # Committing on top of another job's uncommitted rows would publish part of its version.
+            if any(name.startswith(f"{version}-") and not name.startswith(label) for name in begun.names()):
+                raise UnfinishedWrite(f"{begun.path} lists another job's unfinished write; run that job again first.")
             rows = self.ticks.missing(rows, MESSAGE_KEY)
+        marker = begun.new_folder(label)
         self.ticks.append(rows.withColumn("batch_id", F.lit(version).cast("long")))
         self._record(version, operation)
+        marker.remove()
         return version
 
     def start_from(self, history: DataFrame) -> None:
@@ -78,13 +86,9 @@ class BronzeTable:
     def _record(self, version: int, operation: str) -> None:
         numbered = self.spark.range(version, version + 1, numPartitions=1)
         entry = numbered.select("id", F.current_timestamp(), F.lit(operation), F.lit(True)).toDF(*COMMIT.names)
-        self.commits.append(entry.withColumn("date", utc_day("committed_at")))
-
-    def _refuse_foreign_leftovers(self, rows: DataFrame, version: int) -> None:
-        """Committing on top of another job's uncommitted rows would publish part of its version."""
-        leftovers = self.ticks.read().where(F.col("batch_id") == version)
-        if not leftovers.join(rows, list(MESSAGE_KEY), "left_anti").isEmpty():
-            raise UnfinishedWrite(f"{self.path} holds uncommitted rows of another job; run that job again first.")
+        # Even if the clock is set back, the newest version must land in the last folder.
+        last_day = F.lit(max(self.commits.partitions(), default=None)).cast("date")
+        self.commits.append(entry.withColumn("date", F.greatest(utc_day("committed_at"), last_day)))
 
 
 def read_bronze_at(spark: SparkSession, path: str) -> DataFrame:

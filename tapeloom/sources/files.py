@@ -5,6 +5,10 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def hadoop_setting(spark: SparkSession, key: str) -> str:
+    return spark._jsc.hadoopConfiguration().get(key)
+
+
 class Location:
     """A path on any file system known to the session."""
 

@@ -1,13 +1,13 @@
 """Working space in the cluster's shared checkpoint folder, where data outlives any single executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.sources.files import Location
+from tapeloom.sources.files import Location, hadoop_setting
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -25,7 +25,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that a stream does not pile them up."""
+    """Remove the scratch folders made inside the block when it ends, so that a long session does not pile them up.
+
+    Write or collect a result inside the block in which it was built.
+    """
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
@@ -50,11 +53,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a session on a single machine may do without, and uses Hadoop's working folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    if context.master.startswith("local"):
+        return configured or f"{hadoop_setting(spark, 'hadoop.tmp.dir')}/tapeloom"
+    if not configured:
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapeloom-"))
-    return context.getCheckpointDir()
+    if not urlsplit(configured).scheme and hadoop_setting(spark, "fs.defaultFS").startswith("file:"):
+        raise ValueError(f"spark.checkpoint.dir is local to each machine; name a shared mount file://{configured}")
+    return configured

@@ -4,9 +4,17 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Rows per insert, and the most connections that one write opens.
-_JDBC_DEFAULTS = {"batchsize": "10000", "numPartitions": "16"}
+from tapeloom.sources.snapshots import Snapshots
+
+# Rows per round trip, the most connections that one read or write opens, and a symbol type that can be grouped by.
+_JDBC_DEFAULTS = {
+    "batchsize": "10000",
+    "fetchsize": "10000",
+    "numPartitions": "16",
+    "createTableColumnTypes": "symbol VARCHAR(4000)",
+}
 
 
 class ServingTarget(Protocol):
@@ -16,18 +24,24 @@ class ServingTarget(Protocol):
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as stored."""
 
+    def count_by_symbol(self, spark: SparkSession, table: str) -> DataFrame:
+        """Each ``symbol`` of the stored table with its ``count`` of rows."""
+
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """One Parquet folder per table."""
+    """One folder of Parquet ``Snapshots`` per table, so a table stays readable while it is replaced."""
 
     path: str
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{table}")
+        Snapshots(rows.sparkSession, f"{self.path}/{table}").replace(rows.write.mode("overwrite").parquet)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/{table}")
+        return spark.read.parquet(Snapshots(spark, f"{self.path}/{table}").current())
+
+    def count_by_symbol(self, spark: SparkSession, table: str) -> DataFrame:
+        return self.read(spark, table).groupBy("symbol").count()
 
 
 @dataclass(frozen=True)
@@ -38,10 +52,32 @@ class DatabaseTarget:
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.jdbc(self.url, table, mode="overwrite", properties={**_JDBC_DEFAULTS, **self.options})
+        """The rows are dealt out to the connections last, so that computing them keeps its own parallelism."""
+        dealt = rows.repartition(int(self._properties["numPartitions"]))
+        dealt.write.jdbc(self.url, table, mode="overwrite", properties=self._properties)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.jdbc(self.url, table, properties=self.options)
+        """Read in parallel, each connection a range of dates."""
+        date = self._quoted(spark, "date")
+        first, last = self._select(spark, f"MIN({date}) AS first_day, MAX({date}) AS last_day FROM {table}").first()
+        ranges = {"partitionColumn": "date", "lowerBound": str(first), "upperBound": str(last)} if first else {}
+        return spark.read.jdbc(self.url, table, properties=self._properties | ranges)
+
+    def count_by_symbol(self, spark: SparkSession, table: str) -> DataFrame:
+        """Counted by the database, so no tick leaves it."""
+        symbol = self._quoted(spark, "symbol")
+        counts = self._select(spark, f"{symbol}, COUNT(*) AS row_count FROM {table} GROUP BY {symbol}")
+        return counts.toDF("symbol", "count").withColumn("count", F.col("count").cast("long"))
+
+    @property
+    def _properties(self) -> dict[str, str]:
+        return _JDBC_DEFAULTS | self.options
+
+    def _select(self, spark: SparkSession, selection: str) -> DataFrame:
+        return spark.read.jdbc(self.url, f"(SELECT {selection}) selected", properties=self._properties)
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
 
 def open_target(address: str, options: dict[str, str] | None = None) -> ServingTarget:

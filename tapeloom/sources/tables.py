@@ -3,11 +3,14 @@
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapeloom.functions.times import hour_of
 from tapeloom.schemas import TICK_KEY
 from tapeloom.sources.files import Location
 
@@ -18,6 +21,9 @@ _STAGING, _READY, _APPLIED, _COMPLETE = "_staging", "_READY", "_APPLIED", "_SUCC
 # What Spark calls the folder of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A lookup hands the scan at most this many ranges; with more hours than that, neighbouring ones share a range.
+_MAX_RANGES = 32
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _read_folders(spark, [path] if Location(spark, path).exists() else [], schema)
@@ -29,6 +35,29 @@ def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructTyp
     return spark.read.schema(schema).options(**options).parquet(*folders).select(schema.names)
 
 
+@dataclass(frozen=True)
+class Vicinity:
+    """Where to look up some ticks: their ``days``, and a condition by which Parquet can skip pages."""
+
+    days: list[str]
+    holds: Column
+
+    @classmethod
+    def of_ticks(cls, ticks: DataFrame) -> "Vicinity":
+        return cls.of_hours(ticks.withColumn("hour", hour_of()))
+
+    @classmethod
+    def of_hours(cls, rows: DataFrame) -> "Vicinity":
+        """Covers every ``symbol`` and ``hour`` of ``rows``. The calendar bounds what is collected."""
+        hours = sorted(rows.groupBy("hour").agg(F.min("symbol"), F.max("symbol")).collect())
+        step, ranges = len(hours) // _MAX_RANGES + 1, []
+        for start in range(0, len(hours), step):
+            times, firsts, lasts = zip(*hours[start : start + step])
+            in_time = F.col("timestamp").between(times[0], f"{times[-1]}:60")
+            ranges.append(in_time & F.col("symbol").between(min(firsts), max(lasts)))
+        return cls(sorted({hour.partition("T")[0] for hour, _, _ in hours}), reduce(or_, ranges, F.lit(False)))
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """One folder per value of ``partition``, holding files sorted by ``order``.
@@ -50,6 +79,14 @@ class ParquetTable:
     def exists(self) -> bool:
         return self._folder.exists()
 
+    def is_empty(self) -> bool:
+        return not self.partitions()
+
+    def partitions(self) -> list[str]:
+        """The partition values as their folders spell them, in order."""
+        prefix = f"{self.partition}="
+        return sorted(name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix))
+
     def is_complete(self) -> bool:
         """False before the first write, and after an overwrite or a replacement that stopped midway."""
         return (self._folder / _COMPLETE).exists() and not self.has_pending()

@@ -5,64 +5,56 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.functions.times import SECOND, epoch_micros, utc_day
+from tapeloom.functions.times import HOUR, SECOND, epoch_micros, floor_to, utc_day
 from tapeloom.functions.validation import is_usable
 from tapeloom.operators.messages import decode_messages
+from tapeloom.plans.compaction import compact_closed_days
 from tapeloom.reports.feed import LATE_SECONDS
 from tapeloom.schemas import DAY, DOUBLE, INSTANT, LONG, layout
-from tapeloom.sources.scratch import materialize, scratch_folder
 from tapeloom.sources.tables import ParquetTable
-from tapeloom.sources.topics import input_topic
-from tapeloom.streaming.runner import catch_up
+from tapeloom.streaming.runner import stream_folder
 
 HEALTH_KEY = ("hour", "partition_id")
-HEALTH = layout(hour=INSTANT, partition_id=LONG, messages=LONG, rejected=LONG, late=LONG, max_delay=DOUBLE)
-
-# How far the reader may fall behind on one topic partition: longer than a broker usually keeps its messages.
-MAX_READER_LAG = "30 days"
-
-
-def hourly_health(messages: DataFrame, max_reader_lag: str = MAX_READER_LAG) -> DataFrame:
-    """Counts per hour of arrival and topic partition, of a stream or a table. ``max_delay`` is in seconds.
-
-    Hours follow the broker's clock, which no faulty tick can move, so a watermark can safely release old ones.
-    """
-    delay = (F.unix_micros("appended_at") - epoch_micros()) / SECOND
-    judged = decode_messages(messages).withColumn("delay", F.when(is_usable(), delay))
-    hours = (
-        judged.withWatermark("appended_at", max_reader_lag)
-        .groupBy(F.window("appended_at", "1 hour"), "partition_id")
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.isnull("delay")).alias("rejected"),
-            F.count_if(F.col("delay") > LATE_SECONDS).alias("late"),
-            F.max("delay").alias("max_delay"),
-        )
-    )
-    return hours.withColumn("hour", F.col("window.start")).select(HEALTH.names)
+COUNTS = layout(messages=LONG, rejected=LONG, late=LONG)
+PARTIAL_HEALTH = layout(COUNTS, hour=INSTANT, partition_id=LONG, first_offset=LONG, max_delay=DOUBLE, date=DAY)
 
 
 @dataclass(frozen=True)
 class HealthSink:
-    """Stores the stream of ``hourly_health``. A row replaces its hour's earlier one, so repeats are harmless."""
+    """Appends each micro-batch's own counts and adds them up on reading, so no message is ever too late to count.
+
+    A batch's counts are labelled with their first offset. A replayed batch writes the same rows, which count once.
+    """
 
     spark: SparkSession
     path: str
 
     @property
     def table(self) -> ParquetTable:
-        return ParquetTable(self.spark, self.path, layout(HEALTH, date=DAY), order=HEALTH_KEY)
+        return ParquetTable(self.spark, self.path, PARTIAL_HEALTH, order=HEALTH_KEY)
 
-    def write(self, hours: DataFrame, may_be_repeat: bool = True) -> None:
-        self.table.upsert(materialize(hours.withColumn("date", utc_day("hour")), "hours"), HEALTH_KEY)
+    def write(self, messages: DataFrame, may_be_repeat: bool = True) -> None:
+        arrival = F.unix_micros("appended_at")
+        judged = decode_messages(messages).withColumn("delay", F.when(is_usable(), (arrival - epoch_micros()) / SECOND))
+        counts = judged.groupBy(F.timestamp_micros(floor_to(arrival, HOUR)).alias("hour"), "partition_id").agg(
+            F.min("msg_offset").alias("first_offset"),
+            F.count("*").alias("messages"),
+            F.count_if(F.isnull("delay")).alias("rejected"),
+            F.count_if(F.col("delay") > LATE_SECONDS).alias("late"),
+            F.max("delay").alias("max_delay"),
+        )
+        self.table.append(counts.withColumn("date", utc_day("hour")))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(HEALTH.names)
+        """Counts per hour of arrival and topic partition. ``max_delay`` is in seconds."""
+        batches = self.table.read().dropDuplicates([*HEALTH_KEY, "first_offset"])
+        totals = (F.sum(name).alias(name) for name in COUNTS.names)
+        return batches.groupBy(*HEALTH_KEY).agg(*totals, F.max("max_delay").alias("max_delay"))
+
+    def compact(self) -> None:
+        compact_closed_days(self.table)
 
 
 def stream_feed_health_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's messages and count the arriving, rejected and late ones per hour and partition."""
-    work = scratch_folder(spark, "stream")
-    sink = HealthSink(spark, f"{work}/health")
-    catch_up(hourly_health(input_topic(data_dir).stream(spark)), sink, f"{work}/progress")
-    return sink.read()
+    return stream_folder(spark, data_dir, HealthSink)

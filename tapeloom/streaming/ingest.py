@@ -1,6 +1,6 @@
 """Ingestion: tick messages into the bronze table, each exactly once."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +17,27 @@ from tapeloom.streaming.runner import stream_folder
 QUARANTINE = layout(MESSAGE, symbol=TEXT, reason=TEXT, date=DAY)
 
 
-@dataclass(frozen=True)
+@dataclass
 class BronzeSink:
     """Stores every message as it is decoded: bad, repeated and late ones too. One version per micro-batch."""
 
     bronze: BronzeTable
+    _version: int | None = field(default=None, init=False)
 
     def write(self, messages: DataFrame, may_be_repeat: bool = True) -> None:
-        self.bronze.commit(decode_messages(messages), STREAMING_UPDATE, may_be_repeat)
+        self._commit(decode_messages(messages), may_be_repeat)
 
     def read(self) -> DataFrame:
         return self.bronze.read().select(*MESSAGE_KEY, *DATED_TICK.names)
 
+    def _commit(self, rows: DataFrame, may_be_repeat: bool) -> None:
+        self._version = self.bronze.commit(rows, STREAMING_UPDATE, after=None if may_be_repeat else self._version)
 
-@dataclass(frozen=True)
-class QuarantineSink:
+
+@dataclass
+class QuarantineSink(BronzeSink):
     """Stores usable ticks in bronze, and all other messages in a quarantine with their bytes and the reason."""
 
-    bronze: BronzeTable
     quarantine_path: str
 
     @property
@@ -49,7 +52,7 @@ class QuarantineSink:
         with cached(judged.select(*ARRIVAL_ORDER, *DATED_TICK.names, "reason", *original_bytes)) as rows:
             rejected = rows.where(is_rejected).withColumn("date", utc_day("appended_at"))
             self.quarantine.append(self.quarantine.missing(rejected, MESSAGE_KEY) if may_be_repeat else rejected)
-            self.bronze.commit(rows.where(~is_rejected), STREAMING_UPDATE, may_be_repeat)
+            self._commit(rows.where(~is_rejected), may_be_repeat)
 
     def read(self) -> DataFrame:
         size = F.octet_length("value").cast("long").alias("value_bytes")

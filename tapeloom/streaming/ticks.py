@@ -1,7 +1,7 @@
 """Clean ticks as they arrive, and each symbol's newest quote.
 
 A repeat has to be recognised however late it comes, so no watermark could ever release streaming state. The stored
-ticks serve as that memory instead: a micro-batch looks only into the days that it has ticks for.
+ticks serve as that memory instead: a micro-batch looks only into the hours that it has ticks for.
 """
 
 from dataclasses import dataclass
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tapeloom.operators.cleaning import first_rows
 from tapeloom.operators.messages import first_arrivals, usable_arrivals
+from tapeloom.plans.compaction import compact_closed_days
 from tapeloom.schemas import ARRIVAL, ARRIVAL_ORDER, DATED_TICK, DAY, LONG, MESSAGE_KEY, TICK, TICK_KEY, layout
 from tapeloom.sources.scratch import materialize
-from tapeloom.sources.tables import ParquetTable
+from tapeloom.sources.tables import ParquetTable, Vicinity
 from tapeloom.streaming.runner import stream_folder
 
 
@@ -30,7 +31,7 @@ class CleanTickSink:
 
     @property
     def accepted(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.path}/accepted", layout(DATED_TICK, ARRIVAL))
+        return ParquetTable(self.spark, f"{self.path}/accepted", layout(DATED_TICK, ARRIVAL), order=("timestamp",))
 
     @property
     def displaced(self) -> ParquetTable:
@@ -43,19 +44,20 @@ class CleanTickSink:
         """Store the ticks that no stored message precedes or equals, which makes a repeated call harmless.
 
         Returns those ticks of ``messages`` that now count as clean, whether this call stored them or an earlier one.
+        ``is_new`` marks those of which no copy or rival had been stored.
         """
-        if not self.accepted.exists():
-            self.accepted.append(first_arrivals(messages))
-            return self.accepted.read()
-        key, arrival = list(TICK_KEY), F.struct(*ARRIVAL_ORDER)
+        self.accepted.finish_pending()
+        key, arrival, rival = list(TICK_KEY), F.struct(*ARRIVAL_ORDER), F.col("rival")
         arrivals = materialize(first_arrivals(messages), "arrivals")
-        stored = self.ticks(self.accepted.partitions_of(arrivals)).select(*key, arrival.alias("stored"))
-        rivals = materialize(stored.join(arrivals.select(*key, "date", arrival.alias("new")), key), "rivals")
-        beaten = rivals.where("new < stored")
+        near = Vicinity.of_ticks(arrivals)
+        stored = self.accepted.read(near.days).where(near.holds).join(arrivals, key, "left_semi")
+        judged = arrivals.join(stored.groupBy(*key).agg(F.min(arrival).alias("rival")), key, "left")
+        admitted = materialize(judged.where(rival.isNull() | (arrival <= rival)), "admitted")
+        beaten = admitted.where(arrival < rival)
         if not beaten.isEmpty():
-            self.displaced.append(beaten.select("stored.*", "date"))
-        self.accepted.append(arrivals.join(rivals.where("stored <= new"), key, "left_anti"))
-        return arrivals.join(rivals.where("stored < new"), key, "left_anti")
+            self.displaced.append(beaten.select("rival.*", "date"))
+        self.accepted.append(admitted.where(~arrival.eqNullSafe(rival)))
+        return admitted.withColumn("is_new", rival.isNull()).drop("rival")
 
     def ticks(self, days: list | None = None) -> DataFrame:
         """The clean ticks so far, of all days or just of the given ones."""
@@ -64,6 +66,10 @@ class CleanTickSink:
     def read(self) -> DataFrame:
         return self.ticks().select(*DATED_TICK.names, *MESSAGE_KEY)
 
+    def compact(self) -> None:
+        compact_closed_days(self.accepted)
+        compact_closed_days(self.displaced)
+
 
 @dataclass(frozen=True)
 class LatestQuoteSink:

@@ -5,20 +5,20 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeloom.functions.indicators import band_passed, band_side
 from tapeloom.functions.times import HOUR, MINUTE, SECOND, epoch_micros, floor_to, seconds_between, sort_number
-from tapeloom.operators.bars import price_bars
 from tapeloom.operators.categories import with_category
 from tapeloom.operators.cleaning import first_rows
 from tapeloom.operators.ripple import SYMBOL_DAY
 from tapeloom.operators.skew import join_by_symbol
-from tapeloom.plans.silver import silver_table, upsert_ticks
+from tapeloom.plans.silver_table import SilverTable
 from tapeloom.reports.indicators import daily_indicators
 from tapeloom.schemas import DAY, DOUBLE, LONG, TEXT, layout
+from tapeloom.sources.amended import AmendedTable
 from tapeloom.sources.inputs import read_bronze, read_input
 from tapeloom.sources.scratch import materialize
 from tapeloom.sources.tables import ParquetTable
@@ -33,8 +33,9 @@ ACTIVITY_WINDOW, ACTIVITY_SLIDE = HOUR, 15 * MINUTE
 class DaySummarySink(ABC):
     """Keeps a summary of each symbol's day up to date.
 
-    A micro-batch stores its ticks, summarises again just the symbol-days that it touches, and upserts those. Going
-    back to the stored ticks is what lets late ticks, displaced rivals and repeated batches all come out right.
+    A micro-batch stores its ticks and appends the summary of just those; the parts are merged on reading and in
+    compaction. Only where a tick displaces a rival or repeats a stored message is the symbol's day summarised again
+    from the stored ticks, which is what lets rivals and replayed batches come out right.
     """
 
     spark: SparkSession
@@ -43,41 +44,62 @@ class DaySummarySink(ABC):
     columns: ClassVar[StructType]
 
     @abstractmethod
-    def summarise(self, ticks: DataFrame) -> DataFrame:
-        """At least one row, with ``columns``, for every symbol and date among ``ticks``."""
+    def as_parts(self, ticks: DataFrame) -> DataFrame:
+        """Each tick as a summary of itself alone, with ``columns``."""
+
+    @abstractmethod
+    def merge(self, parts: DataFrame) -> DataFrame:
+        """Summaries of disjoint ticks combined, with at least one row left for every symbol and date."""
 
     @property
     def store(self) -> CleanTickSink:
         return CleanTickSink(self.spark, self.path)
 
     @property
-    def summaries(self) -> ParquetTable:
+    def summaries(self) -> AmendedTable:
         schema = layout(layout(symbol=TEXT, date=DAY), self.columns)
-        return ParquetTable(self.spark, f"{self.path}/summaries", schema, order=("symbol",))
+        return AmendedTable(self.spark, f"{self.path}/summaries", schema, SYMBOL_DAY)
 
     def write(self, messages: DataFrame, may_be_repeat: bool = True) -> None:
-        self.absorb(self.store.admit(messages))
-
-    def absorb(self, arrivals: DataFrame) -> None:
-        """Bring the table up to date with the clean ticks of one micro-batch, which are already stored."""
-        if not self.summaries.exists():
-            self.summaries.append(self.summarise(self.store.ticks()))
-            return
-        touched = materialize(arrivals.select(*SYMBOL_DAY).distinct(), "touched")
-        ticks = join_by_symbol(self.store.ticks(self.summaries.partitions_of(touched)), touched, on=SYMBOL_DAY)
-        self.summaries.upsert(materialize(self.summarise(ticks), "summaries"), SYMBOL_DAY)
+        ticks = self.store.admit(messages)
+        stale = materialize(ticks.where("NOT is_new").select(*SYMBOL_DAY).distinct(), "stale")
+        if days := self.store.accepted.partitions_of(stale):
+            stored = join_by_symbol(self.store.ticks(days), stale, "left_semi", SYMBOL_DAY)
+            ticks = join_by_symbol(ticks, stale, "left_anti", SYMBOL_DAY).drop("is_new").unionByName(stored)
+        parts = self.merge(self.as_parts(ticks)).join(stale.withColumn("whole", F.lit(True)), list(SYMBOL_DAY), "left")
+        self.summaries.amend(materialize(parts, "summaries"), replaces=F.isnotnull("whole"))
 
     def read(self) -> DataFrame:
-        return self.summaries.read()
+        return self.merge(self.summaries.read()).select(self.summaries.schema.names)
+
+    def compact(self) -> None:
+        self.store.compact()
+        self.summaries.fold(self.merge)
 
 
 class DailyBarSink(DaySummarySink):
     """Daily open, high, low, close and volume bars, the unfinished day included."""
 
-    columns = layout(open=DOUBLE, high=DOUBLE, low=DOUBLE, close=DOUBLE, volume=LONG, ticks=LONG)
+    _POSITIONS = layout(open_at=LONG, close_at=LONG, volume_at=LONG)
+    columns = layout(_POSITIONS, open=DOUBLE, high=DOUBLE, low=DOUBLE, close=DOUBLE, volume=LONG, ticks=LONG)
+
+    def as_parts(self, ticks: DataFrame) -> DataFrame:
+        prices = dict.fromkeys(("open", "high", "low", "close"), F.col("price"))
+        positions = {"close_at": F.col("open_at"), "volume_at": F.when(F.isnotnull("volume"), F.col("open_at"))}
+        return ticks.withColumn("open_at", sort_number()).withColumns({**prices, **positions, "ticks": F.lit(1)})
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*SYMBOL_DAY).agg(
+            F.min_by("open", "open_at").alias("open"),
+            F.max_by("close", "close_at").alias("close"),
+            F.max_by("volume", "volume_at").alias("volume"),
+            *(F.min(name).alias(name) for name in ("open_at", "low")),
+            *(F.max(name).alias(name) for name in ("close_at", "volume_at", "high")),
+            F.sum("ticks").alias("ticks"),
+        )
 
-    def summarise(self, ticks: DataFrame) -> DataFrame:
-        return price_bars(ticks.withColumn("position", sort_number()), "date")
+    def read(self) -> DataFrame:
+        return super().read().drop(*self._POSITIONS.names)
 
 
 class BandAlertSink(DaySummarySink):
@@ -99,18 +121,21 @@ class BandAlertSink(DaySummarySink):
         schema = layout(symbol=TEXT, bb_upper=DOUBLE, bb_lower=DOUBLE, band_date=DAY)
         return ParquetTable(self.spark, f"{self.path}/bands", schema, "band_date", ("symbol",))
 
-    def summarise(self, ticks: DataFrame) -> DataFrame:
+    def as_parts(self, ticks: DataFrame) -> DataFrame:
         """Ticks inside the bands get a row too, which withdraws an alert whose only tick has been displaced."""
         side = F.when(F.col("date") > F.col("band_date"), band_side()).otherwise("inside")
         placed = join_by_symbol(ticks, self.bands.read(), "left").withColumn("side", side)
-        return placed.groupBy(*SYMBOL_DAY, "side", band_passed().alias("band"), "band_date").agg(
+        return placed.withColumns({"band": band_passed(), "breaches": F.lit(1)})
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*SYMBOL_DAY, "side", "band", "band_date").agg(
             F.min("timestamp").alias("timestamp"),
             F.min_by("price", "timestamp").alias("price"),
-            F.count("*").alias("breaches"),
+            F.sum("breaches").alias("breaches"),
         )
 
     def read(self) -> DataFrame:
-        return self.summaries.read().where(F.col("side") != "inside")
+        return super().read().where(F.col("side") != "inside")
 
 
 class FeedSessionSink(DaySummarySink):
@@ -121,36 +146,34 @@ class FeedSessionSink(DaySummarySink):
 
     columns = layout(start_timestamp=TEXT, end_timestamp=TEXT, ticks=LONG, low=DOUBLE, high=DOUBLE)
 
-    def summarise(self, ticks: DataFrame) -> DataFrame:
-        """Ticks within one gap's length share a session, so a day shrinks to at most 288 pieces before any sorting."""
-        pieces = ticks.groupBy(*SYMBOL_DAY, floor_to(epoch_micros(), SESSION_GAP_SECONDS * SECOND).alias("slot")).agg(
-            F.min("timestamp").alias("start_timestamp"),
-            F.max("timestamp").alias("end_timestamp"),
-            F.count("*").alias("ticks"),
-            F.min("price").alias("low"),
-            F.max("price").alias("high"),
-        )
-        return _join_pieces(pieces, *SYMBOL_DAY)
+    def as_parts(self, ticks: DataFrame) -> DataFrame:
+        values = ("timestamp", "timestamp", F.lit(1), "price", "price")
+        return ticks.select(*SYMBOL_DAY, *values).toDF(*SYMBOL_DAY, *self.columns.names)
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        """Pieces that start within one gap's length share a session, so a day shrinks to 288 before any sorting."""
+        slot = floor_to(epoch_micros("start_timestamp"), SESSION_GAP_SECONDS * SECOND)
+        return _join_pieces(_united(parts.groupBy(*SYMBOL_DAY, slot.alias("slot"))), *SYMBOL_DAY)
 
     def read(self) -> DataFrame:
-        return _join_pieces(self.summaries.read(), "symbol")
+        return _join_pieces(super().read(), "symbol")
 
 
 def _join_pieces(pieces: DataFrame, *keys: str) -> DataFrame:
     in_time = Window.partitionBy(*keys).orderBy("start_timestamp")
-    after_pause = seconds_between("previous_end", "start_timestamp") > SESSION_GAP_SECONDS
-    return (
-        pieces.withColumn("previous_end", F.lag("end_timestamp").over(in_time))
-        .withColumn("session", F.count_if(after_pause).over(in_time))
-        .groupBy(*keys, "session")
-        .agg(
-            F.min("start_timestamp").alias("start_timestamp"),
-            F.max("end_timestamp").alias("end_timestamp"),
-            F.sum("ticks").alias("ticks"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-        )
-        .drop("session")
+    reached = F.max("end_timestamp").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    after_pause = seconds_between("reached", "start_timestamp") > SESSION_GAP_SECONDS
+    numbered = pieces.withColumn("reached", reached).withColumn("session", F.count_if(after_pause).over(in_time))
+    return _united(numbered.groupBy(*keys, "session")).drop("session")
+
+
+def _united(pieces: GroupedData) -> DataFrame:
+    return pieces.agg(
+        F.min("start_timestamp").alias("start_timestamp"),
+        F.max("end_timestamp").alias("end_timestamp"),
+        F.sum("ticks").alias("ticks"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
     )
 
 
@@ -159,18 +182,22 @@ class CategoryActivitySink(DaySummarySink):
     """Ticks, active symbols and rising and falling quotes per category, over an hour that slides by quarters.
 
     The table counts per symbol and quarter hour. Windows are assembled from that on reading, which keeps the count of
-    symbols exact and lets the watchlist change without a rewrite.
+    symbols exact and lets the watchlist, which only reading needs, change without a rewrite.
     """
 
-    watchlist: DataFrame
+    watchlist: DataFrame | None = None
 
     columns = layout(quarter=LONG, ticks=LONG, rising=LONG, falling=LONG)
 
-    def summarise(self, ticks: DataFrame) -> DataFrame:
-        change = F.nanvl("change", F.lit(0.0))
-        return ticks.groupBy(*SYMBOL_DAY, floor_to(epoch_micros(), ACTIVITY_SLIDE).alias("quarter")).agg(
-            F.count("*").alias("ticks"), F.count_if(change > 0).alias("rising"), F.count_if(change < 0).alias("falling")
-        )
+    def as_parts(self, ticks: DataFrame) -> DataFrame:
+        change = F.coalesce(F.nanvl("change", F.lit(0.0)), F.lit(0.0))
+        quarter = floor_to(epoch_micros(), ACTIVITY_SLIDE)
+        values = (quarter, F.lit(1), (change > 0).cast("int"), (change < 0).cast("int"))
+        return ticks.select(*SYMBOL_DAY, *values).toDF(*SYMBOL_DAY, *self.columns.names)
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("ticks", "rising", "falling"))
+        return parts.groupBy(*SYMBOL_DAY, "quarter").agg(*totals)
 
     def read(self) -> DataFrame:
         starts = [F.timestamp_micros(F.col("quarter") - lead) for lead in range(0, ACTIVITY_WINDOW, ACTIVITY_SLIDE)]
@@ -187,28 +214,31 @@ class CategoryActivitySink(DaySummarySink):
         )
 
 
-class SilverSink(DaySummarySink):
-    """Silver kept current: new ticks are inserted and the rows after late ones corrected.
-
-    The day summaries are tick counts, from which the days to correct are found without scanning silver.
-    """
+@dataclass(frozen=True)
+class SilverSink:
+    """Silver kept current: new ticks are inserted and the rows after late ones corrected."""
 
-    columns = layout(count=LONG)
+    spark: SparkSession
+    path: str
 
     @property
-    def silver(self) -> ParquetTable:
-        return silver_table(self.spark, f"{self.path}/silver")
+    def store(self) -> CleanTickSink:
+        return CleanTickSink(self.spark, self.path)
 
-    def summarise(self, ticks: DataFrame) -> DataFrame:
-        return ticks.groupBy(*SYMBOL_DAY).count()
+    @property
+    def silver(self) -> SilverTable:
+        return SilverTable(self.spark, f"{self.path}/silver")
 
-    def absorb(self, arrivals: DataFrame) -> None:
-        super().absorb(arrivals)
-        upsert_ticks(self.silver, arrivals, self.summaries.read())
+    def write(self, messages: DataFrame, may_be_repeat: bool = True) -> None:
+        self.silver.upsert(self.store.admit(messages), displace=True)
 
     def read(self) -> DataFrame:
         return self.silver.read()
 
+    def compact(self) -> None:
+        self.store.compact()
+        self.silver.compact()
+
 
 def stream_daily_ohlcv_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's messages into daily price bars."""

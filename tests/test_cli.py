@@ -8,7 +8,9 @@ from pyspark.errors import AnalysisException
 
 from tapeloom.catalog import folder_queries
 from tapeloom.cli import parse_arguments
+from tapeloom.plans.gold import STOCK_SUMMARY
 from tapeloom.plans.silver import read_silver
+from tapeloom.sources.serving import FolderTarget
 from tests.support import assert_same_rows, records, stated_rows
 
 
@@ -28,10 +30,12 @@ def test_the_jobs_chain_from_polls_to_gold(spark, run, awkward_dir, tmp_path):
     run(f"backfill {topic} {bronze}")
     run(f"compact {bronze}")
     run(f"silver-update {bronze} {silver} --progress {tmp_path}/mark")
+    run(f"compact-silver {silver}")
     run(f"daily {bronze} {silver} --progress {tmp_path}/mark --target {tmp_path}/gold")
     run(f"sql 'SELECT * FROM stock_summary' {silver} --output {tmp_path}/summary")
-    for served in ("gold/gold.stock_summary", "summary"):
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{served}"), stated_rows("quotes_to_summary", awkward_dir))
+    gold = FolderTarget(f"{tmp_path}/gold")
+    for served in (gold.read(spark, STOCK_SUMMARY), spark.read.parquet(f"{tmp_path}/summary")):
+        assert_same_rows(served, stated_rows("quotes_to_summary", awkward_dir))
 
 
 def test_an_imported_history_is_ready_for_the_scheduled_jobs(spark, run, tmp_path):
@@ -39,7 +43,7 @@ def test_an_imported_history_is_ready_for_the_scheduled_jobs(spark, run, tmp_pat
     run(f"import-history --source {tmp_path}/old.json --format json --bronze {tmp_path}/bronze")
     run(f"silver-refresh --bronze {tmp_path}/bronze --silver {tmp_path}/silver --progress {tmp_path}/mark")
     run(f"gold --silver {tmp_path}/silver --target {tmp_path}/gold")
-    (row,) = records(spark.read.parquet(f"{tmp_path}/gold/gold.stock_summary"))
+    (row,) = records(FolderTarget(f"{tmp_path}/gold").read(spark, STOCK_SUMMARY))
     assert (row["symbol"], row["price"], row["signal"]) == ("0042", 2.5, "HOLD")
 
 
@@ -53,7 +57,7 @@ def test_a_mistyped_bronze_location_fails_and_leaves_silver_alone(spark, run, aw
 def test_a_live_table_catches_up_and_is_exported(spark, run, awkward_dir, tmp_path):
     locations = f"--topic {awkward_dir}/tick_messages.parquet --table {tmp_path}/table --progress {tmp_path}/offsets"
     run(f"live feed-sessions {locations} --once")
-    run(f"compact-live --table {tmp_path}/table")
+    run(f"compact-live feed-sessions --table {tmp_path}/table")
     run(f"live feed-sessions {locations} --once --export {tmp_path}/sessions")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/sessions"), stated_rows("stream_feed_sessions", awkward_dir))
 

@@ -8,14 +8,17 @@ from unittest import mock
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapeloom.operators.indicators import silver_rows
 from tapeloom.operators.versions import as_of
 from tapeloom.plans import daily, end_to_end
 from tapeloom.plans.daily import run_daily_batch
-from tapeloom.plans.gold import GOLD_TABLES, publish_gold
+from tapeloom.plans.gold import GOLD_TABLES, STOCK_PRICES, publish_gold
 from tapeloom.plans.silver import IncompleteSilver, build_silver, read_silver, refresh_silver, update_silver
+from tapeloom.plans.silver_table import SilverTable
 from tapeloom.schemas import COMMIT
+from tapeloom.sources.amended import AmendedTable
 from tapeloom.sources.bronze import BronzeTable
 from tapeloom.sources.inputs import INPUT_SCHEMAS, read_input
 from tapeloom.sources.progress import Progress
@@ -89,7 +92,7 @@ def test_a_refresh_reads_only_safe_versions_and_writes_nothing_twice(spark, bron
     [
         (refresh_silver, ParquetTable, "overwrite"),
         (refresh_silver, Progress, "save"),
-        (update_silver, ParquetTable, "_swap_in"),
+        (update_silver, AmendedTable, "amend"),
         (update_silver, Progress, "save"),
     ],
 )
@@ -103,14 +106,19 @@ def test_a_stopped_job_keeps_the_old_mark_and_is_rerun(spark, bronze, silver_pat
     assert_same_rows(read_silver(spark, silver_path), silver_rows(bronze), tolerance=0)
 
 
-def test_updates_one_by_one_equal_a_rebuild_and_rewrite_only_disturbed_dates(spark, bronze, silver_path, progress):
-    rewritten = []
+def test_updates_one_by_one_equal_a_rebuild_and_write_only_disturbed_dates(spark, bronze, silver_path, progress):
+    table, amended = SilverTable(spark, silver_path), []
     for version in (0, 1, 2, 2):
         before = data_files(silver_path)
         update_silver(bronze, safe_up_to(spark, version), silver_path, progress.path)
-        rewritten.append(sorted({Path(name).parent.name[-5:] for name in before ^ data_files(silver_path)}))
+        assert before <= data_files(silver_path)
+        added = data_files(silver_path) - before
+        amended.append(sorted({Path(name).parent.name[-5:] for name in added if "counts" not in name}))
         assert_same_rows(read_silver(spark, silver_path), silver_rows(as_of(bronze, version)), tolerance=0)
-    assert rewritten[1:] == [["01-31", "02-01"], ["02-07"], []]
+    assert amended[1:] == [["01-31", "02-01"], ["02-07"], []]
+    table.compact()
+    assert table.rows.amendments.is_empty()
+    assert_same_rows(read_silver(spark, silver_path), silver_rows(bronze), tolerance=0)
 
 
 def test_a_refresh_repairs_a_half_written_table_although_nothing_is_new(spark, bronze, silver_path, progress):
@@ -136,6 +144,21 @@ def test_publishing_leaves_nothing_of_earlier_contents(spark, bronze, silver_pat
         publish_gold(spark, silver_path, target)
     for name, derive in GOLD_TABLES.items():
         assert_same_rows(target.read(spark, name), derive(silver), tolerance=0)
+        assert_same_rows(target.count_by_symbol(spark, name), derive(silver).groupBy("symbol").count())
+    assert target.read(spark, STOCK_PRICES).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_write_that_fails_midway_leaves_the_old_tables_readable(spark, bronze, silver_path, target):
+    for version in (2, 0):
+        old = records(build_silver(as_of(bronze, version), silver_path))
+        publish_gold(spark, silver_path, target)
+    failing = silver_rows(bronze).withColumn("rsi", F.expr("IF(symbol = 'B', raise_error('lost'), rsi)"))
+    with pytest.raises(Exception, match="lost"):
+        SilverTable(spark, silver_path).overwrite(failing)
+    with pytest.raises(Exception, match="lost"):
+        target.replace(STOCK_PRICES, failing)
+    assert_same_rows(read_silver(spark, silver_path), old)
+    assert target.read(spark, STOCK_PRICES).count() == len(old)
 
 
 def test_gold_keeps_its_tables_when_silver_is_missing(spark, silver_path, target):

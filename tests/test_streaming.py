@@ -2,18 +2,21 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tapeloom.cli import COMPACTED_TABLES
+from tapeloom.operators.indicators import silver_rows
 from tapeloom.schemas import MESSAGE
 from tapeloom.sources.bronze import BronzeTable
 from tapeloom.sources.inputs import read_bronze, read_input
 from tapeloom.sources.tables import ParquetTable
 from tapeloom.sources.topics import FolderTopic
-from tapeloom.streaming.health import HealthSink, hourly_health
+from tapeloom.streaming.health import HealthSink
 from tapeloom.streaming.ingest import BronzeSink, QuarantineSink
 from tapeloom.streaming.runner import catch_up, start_live
 from tapeloom.streaming.ticks import CleanTickSink, LatestQuoteSink
@@ -25,6 +28,7 @@ from tests.support import (
     assert_same_rows,
     at,
     column,
+    data_files,
     frame,
     records,
     selected_cases,
@@ -78,7 +82,7 @@ def batch_of(spark, ticks, first_offset=0):
 
 @pytest.fixture(scope="module")
 def restarted(request, spark, awkward_dir, tmp_path_factory):
-    """Per sink, its future rows after three shuffled micro-batches and a restart. The streams run side by side."""
+    """Per sink, its future rows after three shuffled micro-batches, a stop and a compaction. All run side by side."""
 
     def run(name, work):
         messages = awkward_messages()
@@ -86,9 +90,11 @@ def restarted(request, spark, awkward_dir, tmp_path_factory):
         for part in range(3):
             topic = send(work / "topic", messages[part::3])
         sink, progress = SINKS[name](spark, str(work / "table"), awkward_dir), str(work / "progress")
-        rows = hourly_health(topic.stream(spark)) if isinstance(sink, HealthSink) else topic.stream(spark)
+        rows = topic.stream(spark)
         with pytest.raises(StreamingQueryException, match="Stopped"):
             catch_up(rows, DyingSink(sink), progress)
+        if isinstance(sink, tuple(COMPACTED_TABLES.values())):
+            sink.compact()
         catch_up(rows, sink, progress)
         return records(sink.read())
 
@@ -134,7 +140,7 @@ def test_a_stop_between_quarantine_and_bronze_loses_and_repeats_nothing(spark, t
     assert column(sink.quarantine.read(), "value", order="msg_offset")[0] == b"\xff\x00"
 
 
-@pytest.mark.parametrize(("step", "call"), [("append", 2), ("upsert", 1), ("_swap_in", 1)])
+@pytest.mark.parametrize(("step", "call"), [("append", 1), ("append", 2), ("append", 3)])
 def test_an_earlier_message_displaces_its_stored_rival_despite_a_stop(spark, tmp_path, step, call):
     sink = DailyBarSink(spark, str(tmp_path))
     sink.write(batch_of(spark, series("A", [5, 900]), first_offset=10))
@@ -166,3 +172,48 @@ def test_a_late_tick_unites_two_sessions_across_midnight(spark, tmp_path):
     assert column(sink.read(), "ticks", order="start_timestamp") == [1, 1]
     sink.write(batch_of(spark, [between], first_offset=10))
     assert column(sink.read(), "ticks", order="start_timestamp") == [3]
+
+
+def test_messages_are_counted_however_far_one_partition_runs_ahead(spark, tmp_path):
+    ahead = message(0, tick("A", at(), 1.0))
+    ahead.update(partition_id=0, appended_at=ahead["appended_at"] + timedelta(days=40))
+    topic = send(tmp_path / "topic", [ahead])
+    for start in (0, 10, 20):
+        batch = [{**message(offset, tick("A", at(), 1.0)), "partition_id": 1} for offset in range(start, start + 10)]
+        send(tmp_path / "topic", batch)
+    sink, progress = HealthSink(spark, str(tmp_path / "health")), str(tmp_path / "progress")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        catch_up(topic.stream(spark), DyingSink(sink), progress)
+    catch_up(topic.stream(spark), sink, progress)
+    assert sum(column(sink.read(), "messages", order="hour")) == 31
+
+
+@pytest.mark.parametrize(("make_sink", "rows_written"), [(DailyBarSink, 1 + 1), (SilverSink, 1 + 34 + 1)])
+def test_a_late_tick_writes_nothing_of_the_symbols_that_share_its_day(spark, tmp_path, make_sink, rows_written):
+    """The tick itself, and either its part of a bar, or its silver row, the 33 after it and one count."""
+    sink, prices = make_sink(spark, str(tmp_path)), range(1, 101)
+    sink.write(batch_of(spark, [row for symbol in range(30) for row in series(f"S{symbol}", prices)]))
+    before = data_files(tmp_path)
+    sink.write(batch_of(spark, [tick("S7", at(seconds=90), 500.0)], first_offset=5000))
+    assert before <= data_files(tmp_path)
+    assert sum(pq.read_metadata(tmp_path / name).num_rows for name in data_files(tmp_path) - before) == rows_written
+
+
+def test_live_silver_is_exact_after_a_stop_between_its_rows_and_its_counts(spark, tmp_path):
+    sink, ticks = SilverSink(spark, str(tmp_path)), series("A", [(7 * n) % 11 + 1 for n in range(60)], minutes=20)
+    sink.write(batch_of(spark, ticks[:40]))
+    with stopping_at(ParquetTable, "append", call=3), pytest.raises(Stopped):
+        sink.write(batch_of(spark, ticks[40:50], 40))
+    sink.write(batch_of(spark, ticks[40:50], 40))
+    sink.write(batch_of(spark, ticks[50:], 50))
+    assert_same_rows(sink.read(), silver_rows(frame(spark, ticks)), tolerance=0)
+
+
+@pytest.mark.parametrize(("step", "call"), [("_swap_in", 1), ("upsert", 1), ("overwrite", 1)])
+def test_a_stopped_fold_counts_no_tick_twice(spark, tmp_path, step, call):
+    sink, ticks = DailyBarSink(spark, str(tmp_path)), series("A", [5, 9, 7])
+    sink.write(batch_of(spark, ticks[:2]))
+    with stopping_at(ParquetTable, step, call), pytest.raises(Stopped):
+        sink.compact()
+    sink.write(batch_of(spark, ticks[2:], first_offset=2))
+    assert [(bar["high"], bar["close"], bar["ticks"]) for bar in records(sink.read())] == [(9.0, 7.0, 3)]

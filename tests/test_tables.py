@@ -70,6 +70,10 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "work")
+    cluster.conf.get.return_value = "/var/scratch"
+    cluster._jsc.hadoopConfiguration().get.return_value = "file:///"
+    with pytest.raises(ValueError, match="local to each machine"):
+        scratch_folder(cluster, "work")
 
 
 def test_an_upsert_rewrites_only_the_days_that_it_touches(spark, table):
@@ -174,3 +178,14 @@ def test_a_history_gets_its_dates_and_cannot_replace_an_existing_table(spark, br
     assert column(bronze.read(), "date") == [START.date() + timedelta(days=1), None]
     with pytest.raises(ValueError):
         bronze.start_from(history)
+
+
+def test_a_running_stream_commits_without_reading_and_a_restart_reads_only_its_days(spark, bronze):
+    sink, reads, read = BronzeSink(bronze), [], ParquetTable.read
+    sink.write(messages_of(spark, series("A", [1, 2, 3], days=1)))
+    with mock.patch.object(ParquetTable, "read", lambda table, days=None: reads.append(days) or read(table, days)):
+        sink.write(messages_of(spark, series("B", [1]), 10), may_be_repeat=False)
+        assert reads == []
+        BronzeSink(bronze).write(messages_of(spark, series("C", [1]), 20))
+        assert [len(days) for days in reads] == [1, 1]
+    assert column(bronze.read(), "batch_id", order="msg_offset") == [0, 0, 0, 1, 2]
