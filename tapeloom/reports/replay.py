@@ -7,10 +7,15 @@ from tapeloom.functions.indicators import SLOW_PERIOD, Trail, macd_pips, rsi, tr
 from tapeloom.functions.numbers import from_pips, to_pips
 from tapeloom.functions.times import DAY, HOUR
 from tapeloom.operators.cleaning import first_rows
+from tapeloom.operators.ordering import with_total_before
+from tapeloom.operators.skew import join_lookup
 from tapeloom.operators.timeline import ordered_ticks
 from tapeloom.operators.versions import NO_VERSION, as_of
 from tapeloom.plans.daily import RUN_HOUR_UTC
 from tapeloom.sources.inputs import read_bronze, read_input
+from tapeloom.sources.scratch import materialize
+
+RUNS_PER_BLOCK = 32
 
 _VISIBLE = Trail("pips_{age}", "depth")
 
@@ -43,13 +48,14 @@ def summary_replay(bronze: DataFrame, commits: DataFrame) -> DataFrame:
     so one de-duplication serves all versions, and the served values rest on a symbol's newest 26 ticks. Each run
     therefore only merges the newest ticks that it sees for the first time into those of the run before.
     """
-    # One row per weekday of the history.
-    runs = weekday_runs(commits).orderBy("run_date").collect()
-    run_dates = F.lit([run.run_date for run in runs]).cast("array<date>")
-    versions = [run.version for run in runs]
-
-    ticks = ordered_ticks(as_of(bronze, max(versions, default=NO_VERSION)))
-    states = _visible_ticks(ticks.withColumn("run", _first_run_to_see(versions, 0, len(runs) - 1)), len(runs))
+    # One row per weekday of the history, which bounds this window and the broadcast.
+    number = F.row_number().over(Window.orderBy("run_date")) - 1
+    runs = materialize(weekday_runs(commits).withColumn("run", number), "runs")
+    run_count, newest = runs.agg(F.count("*"), F.coalesce(F.max("version"), F.lit(NO_VERSION))).first()
+
+    seen = as_of(bronze, newest)
+    ticks = join_lookup(ordered_ticks(seen), _first_run_to_see(seen, runs), "batch_id", spread="position")
+    states = _visible_ticks(ticks, run_count)
     trail = [f"coalesce(get(visible.pips, {age}), 0D) AS {_VISIBLE.at(age)}" for age in range(SLOW_PERIOD)]
     values = states.selectExpr("*", f"size(visible) AS {_VISIBLE.depth}", *trail).select(
         "symbol",
@@ -58,52 +64,50 @@ def summary_replay(bronze: DataFrame, commits: DataFrame) -> DataFrame:
         rsi(_VISIBLE).alias("rsi"),
         from_pips(macd_pips(_VISIBLE)).alias("macd"),
     )
-    return values.withColumn("run", F.explode("runs")).select(
-        run_dates[F.col("run")].alias("run_date"),
-        F.lit(versions).cast("array<long>")[F.col("run")].alias("version"),
-        "symbol",
-        "latest.timestamp",
-        "latest.price",
-        "rsi",
-        "macd",
-        trade_signal().alias("signal"),
-    )
+    served = values.withColumn("run", F.explode("runs")).join(F.broadcast(runs), "run")
+    shown = ("symbol", "latest.timestamp", "latest.price", "rsi", "macd", trade_signal().alias("signal"))
+    return served.select("run_date", "version", *shown)
 
 
 def _visible_ticks(ticks: DataFrame, run_count: int) -> DataFrame:
     """Per symbol and stretch of ``runs`` in which nothing of it arrives: its newest ``visible`` ticks, newest first.
 
-    A symbol's list holds at most 26 ticks per run, however busy the symbol is.
+    Runs are folded in blocks, each starting from the newest ticks of the blocks before. So a row holds at most 26
+    ticks for each run of one block, however busy the symbol and however long the history.
     """
     tick = F.struct("position", "timestamp", "price", to_pips("price").alias("pips"))
-    arrivals = (
+    in_order = Window.partitionBy("symbol").orderBy("block")
+    earlier = F.collect_list("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = (
         first_rows(ticks, ["symbol", "run"], [F.desc("position")], SLOW_PERIOD)
         .groupBy("symbol", "run")
         .agg(F.collect_list(tick).alias("visible"))
-        .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("run", "visible"))).alias("arrivals"))
+        .groupBy("symbol", F.floor(F.col("run") / RUNS_PER_BLOCK).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("run", "visible"))).alias("arrivals"), F.min("run").alias("start"))
+        .withColumn("newest", _newest(F.flatten("arrivals.visible")))
+        .withColumns({"carried": _newest(F.flatten(earlier)), "end": F.lead("start", 1, run_count).over(in_order)})
     )
-    no_states = F.slice("arrivals", 1, 0)
-    states = arrivals.select("symbol", F.aggregate("arrivals", no_states, _merge_arrivals).alias("states"))
-    until = F.array_append(F.slice("states.run", 2, run_count), run_count)
+    states = blocks.withColumn("states", F.aggregate("arrivals", F.slice("arrivals", 1, 0), _merge_arrivals))
+    until = F.array_append(F.slice("states.run", 2, RUNS_PER_BLOCK), F.col("end"))
     stretches = states.select("symbol", F.inline(F.arrays_zip(F.col("states").alias("state"), until.alias("until"))))
     return stretches.select("symbol", F.sequence("state.run", F.col("until") - 1).alias("runs"), "state.visible")
 
 
-def _first_run_to_see(versions: list[int], low: int, high: int) -> Column:
-    """The number of the first run whose version includes the row's batch, by binary search."""
-    if low >= high:
-        return F.lit(low)
-    middle = (low + high) // 2
-    earlier, later = _first_run_to_see(versions, low, middle), _first_run_to_see(versions, middle + 1, high)
-    return F.when(F.col("batch_id") <= versions[middle], earlier).otherwise(later)
+def _first_run_to_see(bronze: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per ``batch_id``, the first ``run`` whose version includes it: the number of runs with an older version."""
+    batches = bronze.select("batch_id").distinct().withColumn("is_run", F.lit(0))
+    events = batches.union(runs.select("version", F.lit(1)))
+    return with_total_before(events, ["batch_id", "is_run"], "is_run", "run").where("is_run = 0").drop("is_run")
 
 
 def _merge_arrivals(states: Column, arrival: Column) -> Column:
     """Append the next run's state: the newest ticks among those visible before and those that have just arrived."""
-    known = F.flatten(F.array_compact(F.array(F.try_element_at(states, F.lit(-1))["visible"], arrival["visible"])))
-    newest = F.slice(F.sort_array(known, asc=False), 1, SLOW_PERIOD)
-    return F.concat(states, F.array(arrival.withField("visible", newest)))
+    before = F.coalesce(F.try_element_at(states, F.lit(-1))["visible"], "carried")
+    return F.concat(states, F.array(arrival.withField("visible", _newest(F.concat(before, arrival["visible"])))))
+
+
+def _newest(ticks: Column) -> Column:
+    return F.slice(F.sort_array(ticks, asc=False), 1, SLOW_PERIOD)
 
 
 def summary_replay_query(spark: SparkSession, data_dir: str) -> DataFrame:

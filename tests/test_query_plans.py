@@ -10,7 +10,9 @@ from tapeloom.operators.cleaning import clean_ticks
 from tapeloom.operators.indicators import silver_rows
 from tapeloom.plans.gold import stock_summary
 from tapeloom.plans.silver import build_silver
-from tapeloom.sources.inputs import read_bronze
+from tapeloom.reports.dashboard import symbol_history
+from tapeloom.reports.replay import summary_replay
+from tapeloom.sources.inputs import INPUT_SCHEMAS, read_bronze
 from tests.support import START, configured, frame, series, write_data_folder
 
 QUERIES = folder_queries()
@@ -77,3 +79,23 @@ def test_stored_silver_is_pruned_by_date_and_symbol_and_summarised_before_the_sh
     assert re.search(r"PartitionFilters: .*date#\d+ = 2024-01-29", plan)
     assert "EqualTo(symbol,A)" in plan
     assert re.search(r"row_number\(\), 1, Partial", plan_of(stock_summary(silver)))
+
+
+def test_a_history_from_stored_silver_reads_only_its_dates_and_computes_nothing(spark, tmp_path, plan_of):
+    silver = build_silver(frame(spark, series("A", [1, 2, 3], days=1)), str(tmp_path))
+    lookup = {"page": "detail", "symbol": "A", "from_date": START.date(), "until_date": START.date()}
+    plan = plan_of(symbol_history(silver, frame(spark, [lookup], INPUT_SCHEMAS["symbol_lookups"])))
+    assert re.search(r"PartitionFilters: .*date#\d+\) <= 19751", plan)
+    assert shuffles(plan) == 0
+
+
+def test_the_replay_plan_does_not_grow_with_the_number_of_runs(spark, plan_of):
+    bronze, shapes = frame(spark, series("A", [1, 2, 3])), []
+    for days in (70, 2100):
+        commits = spark.range(days).selectExpr(
+            "id AS version", "timestamp_seconds(id * 86400 + 61200) AS committed_at", "true AS checkpointed"
+        )
+        replayed = summary_replay(bronze, commits)
+        shapes.append(re.sub(r"[0-9a-f]{32}|\d+", "", plan_of(replayed)))
+        assert replayed.count() == days * 5 // 7
+    assert shapes[0] == shapes[1]
