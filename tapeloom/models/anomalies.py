@@ -2,18 +2,23 @@
 
 Every score is a surprise in bits: 10 bits is something that happens to about one of the symbol's ticks in a thousand.
 
-* A *value* is surprising if it jumps away from the tick before and straight back with the tick after, by many times
-  the symbol's usual step. A real move or a split does not come back, and scores nothing.
-* *Timing* is surprising if a tick follows the previous one much sooner than the symbol's usual polling interval.
+* A *value* is surprising if it lies to one side of both the median of the ticks before and that of the ticks after, by
+  many times the symbol's usual step. That finds up to three bad prints in a row, while a real move or a split agrees
+  with one side and scores nothing. At either end of a history, the one side that there is decides.
+* *Timing* is surprising if a tick follows the previous one much sooner than the symbol's usual polling interval, and a
+  *silence* if it ends a wait much longer than the symbol's other pauses.
+* A price is *frozen* if it repeats more often than is likely for the symbol, while prices on its exchange move.
 * An *event*, such as a field going missing or a lone change of exchange, is as surprising as it is rare for the symbol.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numbers import is_finite, is_positive_number, to_pips
-from tapeloom.functions.times import SECOND, epoch_micros
-from tapeloom.operators.skew import join_by_symbol
+from tapeloom.functions.times import MINUTE, SECOND, epoch_micros, floor_to
+from tapeloom.operators.skew import join_by_symbol, join_lookup
 from tapeloom.operators.timeline import Timeline, tick_timeline
 from tapeloom.schemas import TICK_KEY
 from tapeloom.sources.inputs import read_bronze
@@ -25,6 +30,14 @@ BURST_SECONDS = 60
 # A symbol with little history leans on the whole market, which counts as this many observations of its own.
 PRIOR_WEIGHT = 5
 EVENT_PRIOR_WEIGHT = 500
+# Ticks on each side of a value, and how many of them it takes to outvote a fault.
+NEIGHBOURS = 5
+MIN_NEIGHBOURS = 3
+# Repeats of a price are counted up to this many, and each is given at least this chance.
+MAX_REPEATS = 12
+MIN_REPEAT_RATE = 0.2
+# An exchange is trading in a quarter hour in which its symbols' prices move with at least this share of their ticks.
+TRADING_SHARE = 0.25
 
 VALUES = ("price", "prev_close", "volume", "market_cap")
 EVENTS = ("missing_field", "exchange", "change_mismatch")
@@ -33,10 +46,12 @@ PACES = ("burst", "pause")
 
 def tick_anomaly_scores(bronze: DataFrame) -> DataFrame:
     """Score every clean tick for feed faults. ``score`` is its greatest score, and ``reason`` names an anomaly."""
-    ticks = materialize(_observations(bronze), "observations")
+    ticks = _with_trading(materialize(_observations(bronze), "observations"))
     profiled = join_by_symbol(ticks, _profiles(ticks))
     scores = {name: _surprise(_excursion(name)) for name in VALUES}
+    scores["frozen"] = F.when(F.col("trading"), F.col("repeats") * F.log2(1 / F.col("repeat_rate"))).otherwise(0.0)
     scores["timing"] = _surprise(F.greatest(F.col("usual_wait") / F.col("wait") - 1, F.lit(0.0)))
+    scores["silence"] = _surprise(F.greatest(F.col("wait") / _other_pauses() - 1, F.lit(0.0)))
     scores |= {name: F.when(F.col(name), -F.log2(f"{name}_rate")).otherwise(0.0) for name in EVENTS}
     scored = profiled.select(*TICK_KEY, "price", F.array(*scores.values()).alias("scores"))
 
@@ -46,8 +61,8 @@ def tick_anomaly_scores(bronze: DataFrame) -> DataFrame:
     return scored.select(
         *TICK_KEY,
         "price",
-        bits.pop("price").alias("move_score"),
-        bits.pop("timing").alias("timing_score"),
+        F.greatest(bits.pop("price"), bits.pop("frozen")).alias("move_score"),
+        F.greatest(bits.pop("timing"), bits.pop("silence")).alias("timing_score"),
         F.greatest(*bits.values()).alias("field_score"),
         score.alias("score"),
         (score >= ANOMALY_BITS).alias("is_anomaly"),
@@ -56,33 +71,47 @@ def tick_anomaly_scores(bronze: DataFrame) -> DataFrame:
 
 
 def _observations(bronze: DataFrame) -> DataFrame:
-    """Per tick: the waits and each value's log steps from the tick before and to the tick after, and the events."""
+    """Per tick: its wait, each value's log step and log distances from its neighbours, its repeats, and the events."""
     present = [is_finite("prev_close"), *[F.isnotnull(name) for name in ("volume", "market_cap", "exchange")]]
-    timeline = tick_timeline(bronze, before=1, after=1, through="exchange").add(
+    timeline = tick_timeline(bronze, before=MAX_REPEATS, after=NEIGHBOURS, through="exchange").add(
         time=epoch_micros(),
         venue=F.xxhash64("exchange"),
         filled=sum(field.eqNullSafe(True).cast("int") for field in present),
         **{f"log_{name}": F.when(is_positive_number(name), F.log(name)) for name in VALUES},
     )
-    observed = {
-        "wait": F.greatest(_step_in(timeline, "time"), F.when(timeline.previous("time").isNotNull(), 1)) / SECOND,
-        "next_wait": _step_out(timeline, "time") / SECOND,
-        **{f"{name}_in": _step_in(timeline, f"log_{name}") for name in VALUES},
-        **{f"{name}_out": _step_out(timeline, f"log_{name}") for name in VALUES},
-    }
+    wait = F.greatest(_step_in(timeline, "time"), F.when(timeline.previous("time").isNotNull(), 1)) / SECOND
+    observed = {"wait": wait, **{f"{name}_in": _step_in(timeline, f"log_{name}") for name in VALUES}}
     venue_before, venue_after = timeline.previous("venue"), timeline.following("venue")
-    events = {
+    flags = {
         "missing_field": (_step_in(timeline, "filled") < 0) & (_step_out(timeline, "filled") > 0),
         "exchange": F.isnotnull("exchange") & (F.col("venue") != venue_before) & (venue_before == venue_after),
         # The three fields are rounded separately, so they may disagree by a pip.
         "change_mismatch": F.nanvl(F.abs(to_pips("price") - to_pips("prev_close") - to_pips("change")), F.lit(0.0)) > 1,
     }
-    rows = timeline.add(**observed, **{f"is_{name}": event for name, event in events.items()}).result()
-    return rows.select(
-        *TICK_KEY,
-        "price",
-        *[F.col(name).cast("float") for name in observed],
-        *[F.col(f"is_{name}").eqNullSafe(True).alias(name) for name in events],
+    for side, reach in (("before", (-NEIGHBOURS, -1)), ("after", (1, NEIGHBOURS))):
+        near = timeline.window.rowsBetween(*reach)
+        lists = {f"{name}_{side}": F.collect_list(f"log_{name}").over(near) for name in VALUES}
+        timeline = timeline.add(**lists)
+        observed |= {f"{name}_{side}": F.col(f"log_{name}") - _median(f"{name}_{side}") for name in VALUES}
+        farthest = F.greatest(F.col("time") - F.min("time").over(near), F.max("time").over(near) - F.col("time"))
+        flags[f"pause_{side}"] = farthest > NEIGHBOURS * BURST_SECONDS * SECOND
+        flags[f"end_{side}"] = F.count("*").over(near) < MIN_NEIGHBOURS
+
+    row = F.row_number().over(timeline.window)
+    timeline = timeline.add(**observed, **{f"is_{name}": flag for name, flag in flags.items()}, row=row)
+    repeated = ((F.col("price_in") == 0) & (F.col("wait") <= BURST_SECONDS)).eqNullSafe(True)
+    last_fresh = F.max(F.when(~repeated, F.col("row"))).over(timeline.so_far)
+    return (
+        timeline.add(repeats=F.least(F.col("row") - last_fresh, F.lit(MAX_REPEATS)))
+        .result()
+        .select(
+            *TICK_KEY,
+            "price",
+            "repeats",
+            F.xxhash64("venue", floor_to(F.col("time"), 15 * MINUTE)).alias("venue_quarter"),
+            *[F.col(name).cast("float") for name in observed],
+            *[F.col(f"is_{name}").eqNullSafe(True).alias(name) for name in flags],
+        )
     )
 
 
@@ -94,6 +123,19 @@ def _step_out(timeline: Timeline, column: str) -> Column:
     return timeline.following(column) - F.col(column)
 
 
+def _median(values: str) -> Column:
+    """Null if there are too few values to outvote a fault."""
+    return F.when(F.size(values) >= MIN_NEIGHBOURS, F.get(F.sort_array(values), F.shiftright(F.size(values), 1)))
+
+
+def _with_trading(ticks: DataFrame) -> DataFrame:
+    """Add whether the tick's exchange was ``trading``. Polling goes on at an unchanged price while it is closed."""
+    polled = ticks.where(F.col("wait") <= BURST_SECONDS).groupBy("venue_quarter", "symbol")
+    symbols = polled.agg(F.avg((F.col("repeats") == 0).cast("int")).alias("moving"))
+    quarters = symbols.groupBy("venue_quarter").agg((F.avg("moving") >= TRADING_SHARE).alias("trading"))
+    return join_lookup(ticks, materialize(quarters, "quarters"), "venue_quarter", "timestamp", "left")
+
+
 def _profiles(ticks: DataFrame) -> DataFrame:
     """Per symbol: its usual wait and steps, as geometric means that a few faults hardly move, and its event rates."""
     in_burst = F.col("wait") <= BURST_SECONDS
@@ -103,33 +145,50 @@ def _profiles(ticks: DataFrame) -> DataFrame:
             sizes[f"usual_{name}_{pace}"] = F.when(applies, F.abs(f"{name}_in"))
     measures = {name: F.log(size) for name, size in sizes.items()}
     measures |= {f"{name}_rate": F.col(name).cast("int") for name in EVENTS}
-    tallies = [
-        F.struct(F.sum(value).alias("sum"), F.count(value).alias("count")).alias(name)
-        for name, value in measures.items()
-    ]
-    symbols = materialize(ticks.groupBy("symbol").agg(*tallies), "profiles")
-    means = [F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.count")).alias(name) for name in measures]
-    market = symbols.agg(*means).first()
+    # Only the first repeat of a price counts, so that a long freeze does not make itself usual.
+    measures["repeat_rate"] = F.when(in_burst & F.col("trading") & (F.col("repeats") <= 1), F.col("repeats"))
+    measures["pauses"] = F.when(~in_burst, F.log("wait"))
+
+    def tally(total: Column, count: Column) -> Column:
+        return F.struct(F.coalesce(total, F.lit(0.0)).alias("sum"), F.coalesce(count, F.lit(0)).alias("count"))
+
+    own = [tally(F.sum(value), F.count(value)).alias(name) for name, value in measures.items()]
+    symbols = materialize(ticks.groupBy("symbol").agg(*own), "profiles")
+    pooled = [tally(F.sum(f"{name}.sum"), F.sum(f"{name}.count")).alias(name) for name in measures]
+    market = symbols.agg(*pooled).first()
 
     def blended(name: str, weight: int) -> Column:
-        own_sum = F.coalesce(f"{name}.sum", F.lit(0))
-        return (own_sum + weight * (market[name] or 0.0)) / (F.col(f"{name}.count") + weight)
+        overall = market[name]["sum"] / max(market[name]["count"], 1)
+        return (F.col(f"{name}.sum") + weight * overall) / (F.col(f"{name}.count") + weight)
+
+    return symbols.select(
+        "symbol",
+        *[F.exp(blended(name, PRIOR_WEIGHT)).alias(name) for name in sizes],
+        *[blended(f"{name}_rate", EVENT_PRIOR_WEIGHT).alias(f"{name}_rate") for name in EVENTS],
+        F.greatest(blended("repeat_rate", PRIOR_WEIGHT), F.lit(MIN_REPEAT_RATE)).alias("repeat_rate"),
+        "pauses",
+        tally(*map(F.lit, market["pauses"])).alias("market_pauses"),
+    )
+
 
-    usual = [F.exp(blended(name, PRIOR_WEIGHT)).alias(name) for name in sizes]
-    rates = [blended(f"{name}_rate", EVENT_PRIOR_WEIGHT).alias(f"{name}_rate") for name in EVENTS]
-    return symbols.select("symbol", *usual, *rates)
+def _other_pauses() -> Column:
+    """For a tick that ends a pause, the symbol's usual pause as learned without this one; else null."""
+    own = F.log("wait")
+    market = F.try_divide(F.col("market_pauses.sum") - own + math.log(BURST_SECONDS), F.col("market_pauses.count"))
+    usual = (F.col("pauses.sum") - own + PRIOR_WEIGHT * market) / (F.col("pauses.count") - 1 + PRIOR_WEIGHT)
+    return F.when(F.col("wait") > BURST_SECONDS, F.exp(usual))
 
 
 def _excursion(name: str) -> Column:
-    """By how many usual steps a value stands apart from both of its neighbours; 0 unless it does so to one side."""
+    """By how many usual steps a value stands apart from its neighbours; 0 unless it does so to one side of them all."""
 
-    def in_usual_steps(step: str, wait: str) -> Column:
-        in_burst = F.col(wait) <= BURST_SECONDS
-        usual = F.when(in_burst, F.col(f"usual_{name}_burst")).otherwise(F.col(f"usual_{name}_pause"))
-        return F.abs(step) / usual
+    def in_usual_steps(side: str) -> Column:
+        burst, pause = (F.col(f"usual_{name}_{pace}") for pace in PACES)
+        return F.abs(f"{name}_{side}") / F.when(F.col(f"pause_{side}"), F.greatest(burst, pause)).otherwise(burst)
 
-    size = F.least(in_usual_steps(f"{name}_in", "wait"), in_usual_steps(f"{name}_out", "next_wait"))
-    return F.when(F.col(f"{name}_in") * F.col(f"{name}_out") < 0, size).otherwise(0.0)
+    to_one_side = F.col(f"{name}_before") * F.col(f"{name}_after") > 0
+    size = F.least(in_usual_steps("before"), in_usual_steps("after"))
+    return F.coalesce(F.when(to_one_side | F.col("end_before") | F.col("end_after"), size), F.lit(0.0))
 
 
 def _surprise(ratio: Column) -> Column:

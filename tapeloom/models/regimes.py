@@ -1,11 +1,12 @@
 """Calm, trending and turbulent regimes, learned by clustering every symbol's days, and how signals fare in each."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.geometry import nearest_row
 from tapeloom.functions.indicators import BUY, NEUTRAL_RSI, SELL
+from tapeloom.models.holdout import first_test_day
 from tapeloom.operators.bars import by_day, daily_return
 from tapeloom.operators.kmeans import fit_kmeans
 from tapeloom.reports.indicators import daily_indicators
@@ -13,8 +14,11 @@ from tapeloom.sources.inputs import read_bronze
 from tapeloom.sources.scratch import materialize
 
 CALM, TRENDING, TURBULENT = REGIMES = ("calm", "trending", "turbulent")
+UNKNOWN = "unknown"
 
 RECENT_DAYS = 7
+TREND_DAYS = 14
+NORM_DAYS = 250
 # Turbulence runs from none at a symbol's usual volatility to full at this multiple of it. Counting degrees of quiet
 # as well would spend one of the three clusters on very quiet days.
 FULL_TURBULENCE = 2.0
@@ -23,29 +27,36 @@ FULL_TURBULENCE = 2.0
 def market_regimes(bronze: DataFrame) -> DataFrame:
     """Label each observed day of each symbol as calm, trending or turbulent, to show when signals can be trusted.
 
-    A day is described by its last seven returns: ``volatility`` is their root mean square, ``relative_volatility``
-    that over the symbol's median, and ``trend_strength`` the net move as a share of the distance travelled. A regime
-    lasts whereas a chance run does not, so turbulence, trend strength and the daily RSI's distance from neutral are
-    averaged over the last seven days before they are clustered across all symbols. The labels describe history in
-    hindsight, since median and clusters use all days.
+    ``volatility`` is the standard deviation of the last seven returns, and ``relative_volatility`` that over the
+    symbol's median of the past year. ``trend_strength`` is the net move of 14 days as a share of the distance
+    travelled. A regime lasts whereas a chance run does not, so turbulence, trend and the daily RSI's distance from
+    neutral are averaged over the last seven days before they are clustered across all symbols.
 
-    ``signal_hit_rate`` is the share of BUY and SELL days in the regime that the next close proved right.
+    The clusters are learned without the latest two weeks, so a ``held_out`` day's label uses nothing after that day.
+    A day before the symbol's first return is ``unknown``, as is every day if there is none to learn from. Per regime,
+    ``signal_days`` counts the held-out BUY and SELL days that have a next close, and ``signal_hit_rate`` is the share
+    of them that it proved right.
     """
     days = materialize(_described_days(bronze), "days")
-    fitted = fit_kmeans(days, len(REGIMES))
-    names = F.lit(_name_clusters(fitted.centres)).cast("array<string>")
-    labelled = days.withColumn("regime", names[nearest_row(fitted.anchors)])
-    hit_rates = dict(labelled.groupBy("regime").agg(F.avg(F.col("signal_right").cast("int"))).collect())
-    hit_rate = F.coalesce(*[F.when(F.col("regime") == name, hit_rates.get(name)) for name in REGIMES]).cast("double")
+    days = days.withColumn("held_out", F.col("date") >= first_test_day(days))
+    fitted = fit_kmeans(days.where("evidence > 0 AND NOT held_out"), len(REGIMES))
+    learned = F.get(F.lit(_name_clusters(fitted.centres)).cast("array<string>"), nearest_row(fitted.anchors))
+    labelled = days.withColumn("regime", F.coalesce(F.when(F.col("evidence") > 0, learned), F.lit(UNKNOWN)))
+    outcome = F.col("signal_right").cast("int")
+    hit_rates = labelled.where("held_out").groupBy("regime").agg(
+        F.count(outcome).alias("signal_days"), F.avg(outcome).alias("signal_hit_rate")
+    )
+    rated = labelled.join(F.broadcast(hit_rates), "regime", "left").fillna({"signal_days": 0})
     described = ["volatility", "relative_volatility", "trend_strength", "rsi", "signal"]
-    return labelled.select("symbol", "date", "regime", *described, hit_rate.alias("signal_hit_rate"))
+    return rated.select("symbol", "date", "regime", "held_out", *described, "signal_days", "signal_hit_rate")
 
 
 def _described_days(bronze: DataFrame) -> DataFrame:
-    move, recent = F.col("move"), by_day().rowsBetween(1 - RECENT_DAYS, 0)
+    move = F.col("move")
+    recent, fortnight, past_year = (by_day().rowsBetween(1 - days, 0) for days in (RECENT_DAYS, TREND_DAYS, NORM_DAYS))
     # A symbol's first days have few returns, and any single return looks like a perfect trend.
     evidence = F.count(move).over(recent) / RECENT_DAYS
-    efficiency = F.try_divide(F.abs(F.sum(move).over(recent)), F.sum(F.abs(move)).over(recent))
+    efficiency = F.try_divide(F.sum(move).over(fortnight), F.sum(F.abs(move)).over(fortnight))
     next_move, signal = F.lead(move).over(by_day()), F.col("signal")
     days = (
         daily_indicators(bronze)
@@ -53,20 +64,22 @@ def _described_days(bronze: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "evidence": evidence,
-                "volatility": F.sqrt(F.avg(move * move).over(recent)),
-                "trend_strength": F.coalesce(efficiency * evidence, F.lit(0.0)),
+                "volatility": F.stddev(move).over(recent),
+                "trend": F.coalesce(efficiency * F.count(move).over(fortnight) / TREND_DAYS, F.lit(0.0)),
                 "signal_right": F.when(signal == BUY, next_move > 0).when(signal == SELL, next_move < 0),
             }
         )
     )
-    usual = F.median(F.nullif(F.col("volatility"), F.lit(0.0))).over(Window.partitionBy("symbol"))
+    usual = F.percentile(F.nullif(F.col("volatility"), F.lit(0.0)), 0.5).over(past_year)
     related = days.withColumn("relative_volatility", F.coalesce(F.col("volatility") / usual, F.lit(1.0)))
     bounded = F.least(F.greatest("relative_volatility", F.lit(1.0)), F.lit(FULL_TURBULENCE))
     turbulence = F.log(FULL_TURBULENCE, bounded) * F.col("evidence")
-    stretch = F.abs(F.col("rsi") - NEUTRAL_RSI) / NEUTRAL_RSI * F.col("evidence")
-    traits = {"turbulence": turbulence, "trend_strength": F.col("trend_strength"), "stretch": stretch}
-    lasting = related.withColumns({name: F.avg(trait).over(recent) for name, trait in traits.items()})
-    return lasting.withColumn("vector", F.array(*traits))
+    stretch = (F.col("rsi") - NEUTRAL_RSI) / NEUTRAL_RSI * F.col("evidence")
+    traits = {"turbulence": turbulence, "trend_strength": F.col("trend"), "stretch": stretch}
+    # Signs are dropped only after averaging, so that chance runs up and down cancel out.
+    lasting = related.withColumns({name: F.abs(F.avg(trait).over(recent)) for name, trait in traits.items()})
+    # Squaring draws the mild values that chance gives together, and leaves the clusters to the marked ones.
+    return lasting.withColumn("vector", F.array(*(F.pow(name, 2) for name in traits)))
 
 
 def _name_clusters(centres: np.ndarray) -> list[str]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.models.anomalies import tick_anomaly_scores
 from tapeloom.models.next_move import next_move_model
-from tapeloom.models.regimes import REGIMES, market_regimes
+from tapeloom.models.regimes import REGIMES, UNKNOWN, market_regimes
 from tapeloom.models.volatility import volatility_forecast
 from tapeloom.schemas import TICK_KEY
 from tapeloom.sources.inputs import read_bronze
@@ -96,6 +96,15 @@ def test_later_prices_change_no_earlier_estimate(spark, awkward_dir, model, time
     assert_same_rows(rerun, original)
 
 
+def test_later_prices_change_no_earlier_regime(spark, awkward_dir):
+    bronze, day = read_bronze(spark, awkward_dir), "2024-02-16"
+    altered = bronze.withColumn("price", F.col("price") * F.when(F.col("timestamp") >= day, 3).otherwise(1))
+    compared = ["symbol", "date", "held_out", "regime"]
+    original, rerun = (market_regimes(rows).where(F.col("date") < day).select(compared) for rows in (bronze, altered))
+    assert not original.where("held_out").isEmpty()
+    assert_same_rows(rerun, original)
+
+
 def test_regimes_recover_planted_stretches(spark):
     chance = random.Random(13)
     stretches = {"calm": (0, 0.004), "trending": (0.01, 0.004), "turbulent": (0, 0.05)}
@@ -111,17 +120,31 @@ def test_regimes_recover_planted_stretches(spark):
 
 def test_every_day_gets_a_regime(spark, data_dir):
     found = market_regimes(read_bronze(spark, data_dir))
-    assert set(column(found, "regime", order="date")) == set(REGIMES)
+    assert set(column(found, "regime", order="date")) == {*REGIMES, UNKNOWN}
+    assert found.where(F.col("regime") == UNKNOWN).count() == found.select("symbol").distinct().count()
     assert_same_rows(found.select("symbol", "date"), without(stated_rows("daily_closes", data_dir), "close"))
 
 
 def test_regimes_live_up_to_their_names(spark, sample_dir):
-    days = market_regimes(read_bronze(spark, sample_dir))
+    days = market_regimes(read_bronze(spark, sample_dir)).where(F.col("regime") != UNKNOWN)
     medians = days.groupBy("regime").agg(F.median("relative_volatility"), F.median("trend_strength")).collect()
     traits = {regime: (volatility > 1.25, trend > 0.5) for regime, volatility, trend in medians}
     assert traits == {"calm": (False, False), "trending": (False, True), "turbulent": (True, False)}
 
 
+def test_hit_rates_count_the_held_out_signals(spark, sample_dir):
+    days = {(row["symbol"], row["date"]): row for row in records(market_regimes(read_bronze(spark, sample_dir)))}
+    closes = sorted((row["symbol"], row["date"], row["close"]) for row in stated_rows("daily_closes", sample_dir))
+    outcomes = defaultdict(list)
+    for (symbol, day, close), (next_symbol, _, next_close) in pairwise(closes):
+        row = days[symbol, day]
+        if symbol == next_symbol and row["held_out"] and row["signal"] != "HOLD":
+            outcomes[row["regime"]].append(next_close > close if row["signal"] == "BUY" else next_close < close)
+    for row in days.values():
+        own = outcomes[row["regime"]]
+        assert (row["signal_days"], row["signal_hit_rate"]) == (len(own), pytest.approx(fmean(own)) if own else None)
+
+
 def test_planted_faults_are_named_while_a_split_and_a_lively_symbol_pass(spark):
     chance = random.Random(14)
     ticks = {}
@@ -139,6 +162,21 @@ def test_planted_faults_are_named_while_a_split_and_a_lively_symbol_pass(spark):
     assert column(flagged, "reason") == ["price", "volume", "exchange", "missing_field", "timing"]
 
 
+def test_faults_of_two_ticks_at_the_end_frozen_and_silent_are_flagged_while_a_closed_exchange_is_not(spark):
+    chance = random.Random(19)
+    prices = prices_from([math.log(0.5) if place == 1500 else chance.gauss(0, 0.0005) for place in range(2000)])
+    for place in (100, 101, 1999):
+        prices[place] *= 100
+    prices[500:510] = [prices[500]] * 10
+    faulty = series("A", prices, seconds=10)
+    for place in range(1000, 2000):
+        faulty[place]["timestamp"] = at(seconds=10 * place, hours=3)
+    # The exchange of this symbol closes at noon.
+    closing = [{**row, "exchange": "QNB"} for row in series("B", prices[600:960] * 3 + [prices[959]] * 900, seconds=10)]
+    flagged = tick_anomaly_scores(frame(spark, faulty + closing)).where("is_anomaly")
+    assert column(flagged, "reason") == ["price"] * 2 + ["frozen"] * 5 + ["silence", "price"]
+
+
 def test_every_tick_gets_a_finite_score(spark, data_dir):
     scores = tick_anomaly_scores(read_bronze(spark, data_dir))
     assert all(0 <= score < math.inf for score in column(scores, "score"))
