@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.operators.skew import join_salted
 from tapeloom.sources.scratch import materialize
 
 
@@ -13,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node merges into the first of its neighbours and itself, and the graph shrinks until no edge is
     left. Every other step orders the nodes by a fresh hash, so even a long chain needs only logarithmically many.
-    Each step is stored, so losing an executor repeats no earlier one.
+    Each step is stored, so losing an executor repeats no earlier one, and the joins are salted for hubs.
     """
     remaining = _both_ways(edges.toDF("node", "neighbour"))
     merges = []
@@ -23,19 +24,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first = F.min(F.struct(order, "neighbour"))["neighbour"].alias("component")
         merged = materialize(candidates.groupBy("node").agg(first), "merges")
         merges.append(merged)
-        relabelled = (
-            remaining.where("node < neighbour")
-            .join(merged, "node")
-            .join(merged.toDF("neighbour", "other"), "neighbour")
-            .select(F.col("component").alias("node"), F.col("other").alias("neighbour"))
-        )
-        remaining = materialize(_both_ways(relabelled.where("node != neighbour")).distinct(), "edges")
+        # Each edge is there in both directions, so relabelling and turning it twice relabels both of its ends.
+        for is_kept in (F.lit(True), F.col("node") != F.col("neighbour")):
+            relabelled = join_salted(remaining, merged, "node", spread="neighbour")
+            turned = relabelled.select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
+            remaining = materialize(turned.where(is_kept).distinct(), "edges")
         if remaining.isEmpty():
             break
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        onward = earlier.join(labels.toDF("component", "final"), "component", "left")
+        onward = join_salted(earlier, labels.toDF("component", "final"), "component", "node", "left")
         labels = onward.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

@@ -68,18 +68,21 @@ def in_skew_sample(spread: str) -> Column:
     return F.pmod(F.xxhash64(spread, F.lit("sample")), SAMPLE_ONE_IN) == 0
 
 
-def heavy_keys(sample: DataFrame, key: str) -> DataFrame:
-    """The most frequent values of ``key`` in a sample, each with the number of ``_salts`` to spread it over.
+def heavy_keys(sample: DataFrame, key: str) -> DataFrame | None:
+    """The most frequent values of ``key`` in a sample, if any, each with the number of ``_salts`` to spread it over.
 
     Hinted for broadcast: there are at most ``MAX_HEAVY_KEYS``, and any other key holds a tiny share of the rows.
     """
     salts = F.least(F.floor(F.count("*") / SIGHTINGS_PER_SALT), F.lit(MAX_SALTS))
     heavy = sample.groupBy(key).agg(salts.alias("_salts")).where("_salts > 1")
-    return F.broadcast(heavy.orderBy(F.desc("_salts"), key).limit(MAX_HEAVY_KEYS))
+    found = heavy.orderBy(F.desc("_salts"), key).limit(MAX_HEAVY_KEYS).toArrow()
+    return F.broadcast(sample.sparkSession.createDataFrame(found, heavy.schema)) if len(found) else None
 
 
-def with_salt(rows: DataFrame, heavy: DataFrame, key: str, spread: str) -> DataFrame:
+def with_salt(rows: DataFrame, heavy: DataFrame | None, key: str, spread: str) -> DataFrame:
     """Add ``_salts``, and a ``_salt`` that deals out the rows of a heavy key by ``spread`` and is 0 for other keys."""
+    if heavy is None:
+        return rows.withColumns({"_salts": F.lit(1), "_salt": F.lit(0)})
     salted = rows.join(heavy, key, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
     return salted.withColumn("_salt", F.pmod(F.xxhash64(spread), F.col("_salts")))
 
@@ -91,6 +94,8 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, spread: str, how: s
     The sample only places the work. ``rows`` is read twice, so pass a stored table.
     """
     heavy = heavy_keys(rows.where(in_skew_sample(spread)), key)
+    if heavy is None:
+        return rows.join(table, key, how)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     repeated = table.join(heavy, key, "left").withColumn("_salt", every_salt).drop("_salts")
     return with_salt(rows, heavy, key, spread).join(repeated, [key, "_salt"], how).drop("_salts", "_salt")
