@@ -18,6 +18,9 @@ from tapeloom.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 
+# First words are hashed into this many classes, which bounds their broadcast for a benchmark of any size.
+OPENINGS = 2**17
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` found, and the hit ``spans``.
@@ -64,12 +67,12 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
     A run is hashed only at the lengths of the windows that open with its first word, so short items add little work.
     """
-    openings = windows.select(F.xxhash64(F.col("window")[0]).alias("opening"), F.size("window").alias("length"))
+    openings = windows.select(_opening(F.col("window")[0]).alias("opening"), F.size("window").alias("length"))
     hashes = windows.select(F.xxhash64("window").alias("hash"))
     return (
         keyed(docs, plain_words("text").alias("words"))
         .select(*KEY, "words", F.posexplode_outer("words").alias("start", "word"))
-        .join(broadcast_if_small(openings.distinct()), F.xxhash64("word") == F.col("opening"))
+        .join(F.broadcast(openings.distinct()), _opening(F.col("word")) == F.col("opening"))
         .select(*KEY, "start", F.slice("words", F.col("start") + 1, "length").alias("window"))
         .join(broadcast_if_small(hashes), F.xxhash64("window") == F.col("hash"), "semi")
         .groupBy(*KEY, "window")
@@ -77,6 +80,10 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def _opening(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), OPENINGS)
+
+
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """``n_hit``, ``item_ids`` and ``spans`` by the ``KEY`` of each contaminated document."""
     windows = materialize(_windows(benchmark, window_words), "windows")

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tapeloom.llm.__main__ import main
 from tapeloom.llm.corpus import read_corpus_table
 from tests.llm.support import documents, numbered, odd_rows, prose
 from tests.support import records
@@ -56,3 +57,8 @@ def test_a_run_over_empty_tables_gives_no_rows(spark, sample_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         read_corpus_table(spark, sample_dir, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_report_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["license_scan", "--data", sample_dir, "--output", str(tmp_path / "scan")])
+    assert not spark.read.parquet(str(tmp_path / "scan")).where("labels = 'mit'").isEmpty()
