@@ -54,8 +54,9 @@ class VectorIndex:
         Queries have the columns of the indexed table and follow its rules. A query does not find the row of its own
         id, and gets all others if there are no more than ``k``. Ties go to the smaller ``vec_id``.
         """
-        segment_rows = max(segment_values // len(self.rotation), 1)
         starts = bounds_of(self.list_sizes)
+        count = max(int(starts[-1]), 1)
+        segment_rows = math.ceil(count / math.ceil(count * len(self.rotation) / segment_values))
         place = F.lit(starts)[F.col("list")] + F.pmod(F.xxhash64("vec_id"), F.lit(self.list_sizes)[F.col("list")])
         probing = materialize(self._probing(queries, k, probes or self.probes, segment_rows), "probes")
         visits = probing.withColumn("segment", F.explode("segments")).drop("segments")
