@@ -6,18 +6,17 @@ Every score is a surprise in bits: 10 bits is something that happens to about on
   many times the symbol's usual step. That finds up to three bad prints in a row, while a real move or a split agrees
   with one side and scores nothing. At either end of a history, the one side that there is decides.
 * *Timing* is surprising if a tick follows the previous one much sooner than the symbol's usual polling interval, and a
-  *silence* if it ends a wait much longer than the symbol's other pauses.
+  *silence* if it ends a wait much longer than the symbol's habitual pauses.
 * A price is *frozen* if it repeats more often than is likely for the symbol, while prices on its exchange move.
 * An *event*, such as a field going missing or a lone change of exchange, is as surprising as it is rare for the symbol.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numbers import is_finite, is_positive_number, to_pips
 from tapeloom.functions.times import MINUTE, SECOND, epoch_micros, floor_to
+from tapeloom.operators.cleaning import first_rows
 from tapeloom.operators.skew import join_by_symbol, join_lookup
 from tapeloom.operators.timeline import Timeline, tick_timeline
 from tapeloom.schemas import TICK_KEY
@@ -36,6 +35,8 @@ MIN_NEIGHBOURS = 3
 # Repeats of a price are counted up to this many, and each is given at least this chance.
 MAX_REPEATS = 12
 MIN_REPEAT_RATE = 0.2
+# A wait is a habit, such as the weekend, once the symbol has had this many that long.
+LONG_WAITS = 3
 # An exchange is trading in a quarter hour in which its symbols' prices move with at least this share of their ticks.
 TRADING_SHARE = 0.25
 
@@ -51,7 +52,7 @@ def tick_anomaly_scores(bronze: DataFrame) -> DataFrame:
     scores = {name: _surprise(_excursion(name)) for name in VALUES}
     scores["frozen"] = F.when(F.col("trading"), F.col("repeats") * F.log2(1 / F.col("repeat_rate"))).otherwise(0.0)
     scores["timing"] = _surprise(F.greatest(F.col("usual_wait") / F.col("wait") - 1, F.lit(0.0)))
-    scores["silence"] = _surprise(F.greatest(F.col("wait") / _other_pauses() - 1, F.lit(0.0)))
+    scores["silence"] = _silence()
     scores |= {name: F.when(F.col(name), -F.log2(f"{name}_rate")).otherwise(0.0) for name in EVENTS}
     scored = profiled.select(*TICK_KEY, "price", F.array(*scores.values()).alias("scores"))
 
@@ -147,13 +148,15 @@ def _profiles(ticks: DataFrame) -> DataFrame:
     measures |= {f"{name}_rate": F.col(name).cast("int") for name in EVENTS}
     # Only the first repeat of a price counts, so that a long freeze does not make itself usual.
     measures["repeat_rate"] = F.when(in_burst & F.col("trading") & (F.col("repeats") <= 1), F.col("repeats"))
-    measures["pauses"] = F.when(~in_burst, F.log("wait"))
 
     def tally(total: Column, count: Column) -> Column:
         return F.struct(F.coalesce(total, F.lit(0.0)).alias("sum"), F.coalesce(count, F.lit(0)).alias("count"))
 
     own = [tally(F.sum(value), F.count(value)).alias(name) for name, value in measures.items()]
-    symbols = materialize(ticks.groupBy("symbol").agg(*own), "profiles")
+    longest = first_rows(ticks.select("symbol", "wait"), ["symbol"], [F.desc("wait")], LONG_WAITS)
+    long_waits = longest.groupBy("symbol").agg(F.min("wait").alias("long_wait"))
+    tallies = ticks.groupBy("symbol").agg(*own, F.count("wait").alias("waits"))
+    symbols = materialize(tallies.join(long_waits, "symbol"), "profiles")
     pooled = [tally(F.sum(f"{name}.sum"), F.sum(f"{name}.count")).alias(name) for name in measures]
     market = symbols.agg(*pooled).first()
 
@@ -166,17 +169,15 @@ def _profiles(ticks: DataFrame) -> DataFrame:
         *[F.exp(blended(name, PRIOR_WEIGHT)).alias(name) for name in sizes],
         *[blended(f"{name}_rate", EVENT_PRIOR_WEIGHT).alias(f"{name}_rate") for name in EVENTS],
         F.greatest(blended("repeat_rate", PRIOR_WEIGHT), F.lit(MIN_REPEAT_RATE)).alias("repeat_rate"),
-        "pauses",
-        tally(*map(F.lit, market["pauses"])).alias("market_pauses"),
+        "waits",
+        "long_wait",
     )
 
 
-def _other_pauses() -> Column:
-    """For a tick that ends a pause, the symbol's usual pause as learned without this one; else null."""
-    own = F.log("wait")
-    market = F.try_divide(F.col("market_pauses.sum") - own + math.log(BURST_SECONDS), F.col("market_pauses.count"))
-    usual = (F.col("pauses.sum") - own + PRIOR_WEIGHT * market) / (F.col("pauses.count") - 1 + PRIOR_WEIGHT)
-    return F.when(F.col("wait") > BURST_SECONDS, F.exp(usual))
+def _silence() -> Column:
+    """Waits fall off exponentially: each further ``long_wait`` is as rare again as reaching that one."""
+    rarity = F.log2(F.greatest(F.col("waits") / LONG_WAITS, F.lit(1.0)))
+    return rarity * F.greatest(F.col("wait") / F.greatest("long_wait", F.lit(BURST_SECONDS)) - 1, F.lit(0.0))
 
 
 def _excursion(name: str) -> Column:
