@@ -21,7 +21,7 @@ from tapeloom.operators.skew import join_by_symbol, join_lookup
 from tapeloom.operators.timeline import Timeline, tick_timeline
 from tapeloom.schemas import TICK_KEY
 from tapeloom.sources.inputs import read_bronze
-from tapeloom.sources.scratch import materialize
+from tapeloom.sources.scratch import frees_scratch, materialize
 
 ANOMALY_BITS = 10.0
 # A longer wait is a pause between bursts of polling, over which values move further.
@@ -45,6 +45,7 @@ EVENTS = ("missing_field", "exchange", "change_mismatch")
 PACES = ("burst", "pause")
 
 
+@frees_scratch
 def tick_anomaly_scores(bronze: DataFrame) -> DataFrame:
     """Score every clean tick for feed faults. ``score`` is its greatest score, and ``reason`` names an anomaly."""
     ticks = _with_trading(materialize(_observations(bronze), "observations"))

@@ -16,7 +16,7 @@ from tapeloom.models.holdout import first_test_day
 from tapeloom.operators.indicators import indicator_timeline
 from tapeloom.schemas import TICK_KEY
 from tapeloom.sources.inputs import read_bronze
-from tapeloom.sources.scratch import materialize
+from tapeloom.sources.scratch import frees_scratch, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +28,7 @@ RIDGE = 25.0
 NEWTON_STEPS = 25
 
 
+@frees_scratch
 def next_move_model(bronze: DataFrame) -> DataFrame:
     """For each tick of the latest two weeks: whether the next one ``rose``, and the learned chance of that.
 

@@ -12,7 +12,7 @@ from tapeloom.operators.quantiles import exact_quantiles
 from tapeloom.operators.skew import join_lookup
 from tapeloom.schemas import TEXT, TICK, TICK_KEY
 from tapeloom.sources.inputs import read_bronze, read_input
-from tapeloom.sources.scratch import materialize
+from tapeloom.sources.scratch import frees_scratch, materialize
 
 GAP_SECONDS = 3600
 LATE_SECONDS = 7200
@@ -43,6 +43,7 @@ def feed_gaps(bronze: DataFrame) -> DataFrame:
     return gaps.where(F.col("gap_seconds") > GAP_SECONDS)
 
 
+@frees_scratch
 def ingest_delay(bronze: DataFrame, commits: DataFrame) -> DataFrame:
     """Per day, how long ticks took to first reach bronze, with exact quantiles, and how many came late or ahead."""
     arrivals = usable_ticks(bronze).groupBy(*TICK_KEY).agg(F.min("batch_id").alias("version"))

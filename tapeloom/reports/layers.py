@@ -13,7 +13,7 @@ from tapeloom.operators.timeline import short_timeline
 from tapeloom.operators.versions import added_after, as_of, safe_version, saved_mark
 from tapeloom.schemas import TICK_KEY
 from tapeloom.sources.inputs import read_bronze, read_input
-from tapeloom.sources.scratch import materialize
+from tapeloom.sources.scratch import frees_scratch, materialize
 
 PREVIEW_ROWS = 10
 # 2**14 registers give a standard error of 0.8 percent.
@@ -78,6 +78,7 @@ def bronze_history(bronze: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def silver_restatements(bronze: DataFrame, old_version: int, new_version: int) -> DataFrame:
     """Published ticks whose RSI or MACD changes between two bronze versions, because late ticks came before them.
 

@@ -1,8 +1,9 @@
 """Working space in the cluster's shared checkpoint folder, where data outlives any single executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +37,28 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table. That cuts their lineage and tells the optimizer their true size."""
-    spark = rows.sparkSession
+    return stored_result(rows.sparkSession, label, lambda: rows)
+
+
+def stored_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and at once remove the scratch tables that it needed on the way."""
     path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
+    with scratch_scope():
+        rows = build()
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def frees_scratch(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a function of a DataFrame whose scratch tables are much larger than its result: keep only the result."""
+
+    @wraps(report)
+    def tidy_report(rows: DataFrame, *arguments, **keywords) -> DataFrame:
+        return stored_result(rows.sparkSession, report.__name__, lambda: report(rows, *arguments, **keywords))
+
+    return tidy_report
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block runs. Whatever is lost with an executor is computed again."""

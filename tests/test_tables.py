@@ -12,7 +12,7 @@ from tapeloom.plans.compaction import RowsChanged, compact_closed_days, compacti
 from tapeloom.schemas import BRONZE, MESSAGE, TICK_KEY
 from tapeloom.settings import FILE_BYTES
 from tapeloom.sources.bronze import BronzeTable, UnfinishedWrite
-from tapeloom.sources.scratch import materialize, scratch_folder, scratch_scope
+from tapeloom.sources.scratch import frees_scratch, materialize, scratch_folder, scratch_scope
 from tapeloom.sources.tables import ParquetTable
 from tapeloom.streaming.ingest import BronzeSink
 from tests.market import message
@@ -65,6 +65,17 @@ def test_scratch_tables_lie_in_the_configured_folder_and_end_with_their_scope(sp
     assert Path(lasting) in before == set(Path(shared).iterdir())
 
 
+def test_a_tidy_report_leaves_only_its_result(spark):
+    @frees_scratch
+    def total(rows):
+        return materialize(rows, "large").groupBy().sum()
+
+    shared = Path(scratch_folder(spark, "first")).parent
+    before = set(shared.iterdir())
+    assert total(spark.range(4)).first()[0] == 6
+    assert [path.name.partition("-")[0] for path in set(shared.iterdir()) - before] == ["total"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
