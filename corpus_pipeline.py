@@ -13,7 +13,7 @@ from tapeloom.llm.jaccard import drop_near_duplicates
 from tapeloom.llm.queries import SHARD_DIMENSIONS, SHARDS, standard_mix, standard_toxicity_model
 from tapeloom.llm.sharding import assign_shards
 from tapeloom.llm.toxicity import drop_toxic
-from tapeloom.sources.scratch import scratch_folder, scratch_scope
+from tapeloom.sources.scratch import stored_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet, and read again by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_folder(spark, name)
-        with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.mode("append").parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
-    return docs
+    """Apply all stages to the folder's documents. Each result is stored as Parquet until the next one is complete."""
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return read_corpus_table(spark, sf_dir, "documents")
+        name, stage = STAGES[count - 1]
+        return stored_result(spark, name, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
