@@ -25,7 +25,7 @@ STEM_BYTES = (8, 7, 6, 5, 4)
 
 # The classes clearly differ if the divergence has a chance below about 1 in 10,000, and the rates are this far apart.
 MIN_DIVERGENCE = 8.0
-MIN_RATE_RATIO = 4.0
+MIN_RATE_RATIO = 8.0
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ def estimate(words: pd.DataFrame, pairs: pd.DataFrame) -> ClassModels:
     previous, current = (vocabulary.get_indexer(pairs[name]) for name in ("previous", "word"))
     counts, totals = _by_class(pairs, "count"), _by_class(pairs, "total")
     kept = _classes_differ(counts, totals)
-    own = np.maximum(counts[kept] - DISCOUNT, 0) / totals[kept]
+    own = (counts[kept] - _discounts(counts[kept])) / totals[kept]
     return ClassModels(
         vocabulary=vocabulary,
         stems=stems,
@@ -111,9 +111,13 @@ def _units(counts: np.ndarray, beginnings: np.ndarray) -> tuple[pd.Index, np.nda
 
 def _unit_probabilities(counts: np.ndarray) -> np.ndarray:
     """Discounted counts, interpolated with the number of classes that use a unit."""
-    seen = counts > 0
-    shared = np.maximum(seen.sum(axis=1, keepdims=True), 1)
-    return (counts - DISCOUNT * seen + DISCOUNT * seen.sum(axis=0) * shared / shared.sum()) / counts.sum(axis=0)
+    discounts, shared = _discounts(counts), np.maximum((counts > 0).sum(axis=1, keepdims=True), 1)
+    return (counts - discounts + discounts.sum(axis=0) * shared / shared.sum()) / counts.sum(axis=0)
+
+
+def _discounts(counts: np.ndarray) -> np.ndarray:
+    """Counts may be fractional; one below 1 gives up the same share as a single sighting."""
+    return DISCOUNT * np.minimum(counts, 1)
 
 
 def _classes_differ(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:

@@ -28,7 +28,11 @@ ROW_BYTES = 128
 # A word pair with a lower count cannot show a clear difference between the classes.
 MIN_PAIR_COUNT = 6
 
+# The tokens of a longer text share the weight of this many, so that its language or topic cannot pass for its class.
+FULL_TOKENS = 300
+
 _RIDGE = 0.01
+_TOKENS = "toxic int, earlier int, previous long, word long, beginning long, share double"
 _LIKELIHOODS = "ordinary double, toxic double"
 
 
@@ -124,14 +128,16 @@ def _examples(docs: DataFrame, labels: DataFrame, sample_bytes: int) -> DataFram
 
 def _fit_classes(examples: DataFrame) -> ClassModels:
     """Count, per class, the different words that precede each word and each pair of words."""
-    tokens = map_texts(examples, _tokens, "toxic int, earlier int, previous long, word long, beginning long")
+    tokens = map_texts(examples, _tokens, _TOKENS)
 
     def per_class(name: str, aggregate: Callable[[int], Column]) -> list[Column]:
         return [aggregate(label).alias(f"{name}_{label}") for label in (0, 1)]
 
-    triples = tokens.distinct().groupBy("previous", "word", "beginning")
-    pairs = materialize(triples.agg(*per_class("count", lambda label: F.count_if(F.col("toxic") == label))), "pairs")
-    predecessors = per_class("count", lambda label: F.count_if(F.col(f"count_{label}") > 0))
+    pair = ("previous", "word", "beginning")
+    triples = tokens.groupBy("toxic", "earlier", *pair).agg(F.max("share").alias("share"))
+    shares = per_class("count", lambda label: F.sum(F.when(F.col("toxic") == label, F.col("share")).otherwise(0)))
+    pairs = materialize(triples.groupBy(*pair).agg(*shares), "pairs")
+    predecessors = per_class("count", lambda label: F.sum(F.least(f"count_{label}", F.lit(1))))
     words = pairs.groupBy("word", "beginning").agg(*predecessors)
     contexts = pairs.groupBy("previous").agg(*per_class("total", lambda label: F.sum(f"count_{label}")))
     candidates = pairs.where(F.col("count_0") + F.col("count_1") >= MIN_PAIR_COUNT).join(contexts, "previous")
@@ -153,6 +159,8 @@ def _tokens(batch: pa.RecordBatch) -> Columns:
         "previous": previous,
         "word": hashes,
         "beginning": tokens.beginnings.view(np.int64),
+        # In whole 1024ths, whose sums are exact in any order.
+        "share": np.repeat(np.ceil(1024 * np.minimum(FULL_TOKENS / tokens.counts, 1)) / 1024, tokens.counts),
     }
 
 

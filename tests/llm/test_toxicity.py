@@ -66,6 +66,18 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert scored[0]["score"] < 0.5 < scored[1]["score"]
 
 
+def test_one_long_toxic_text_does_not_make_its_language_toxic(spark, labelled):
+    chance, (docs, labels) = random.Random(22), labelled
+
+    def foreign(length: int) -> list[str]:
+        return [f"{chance.randrange(300)}x" for _ in range(length)]
+
+    added = numbered([foreign(30_000) + ["blorf"], *(foreign(60) for _ in range(10))], first=500)
+    added_labels = frame(spark, [{**row, "toxic": int(row["doc_id"] == 500)} for row in added], LABELS)
+    model = fit_toxicity(docs.unionByName(documents(spark, added)), labels.select(LABELS.names).union(added_labels))
+    assert drop_toxic(documents(spark, numbered(foreign(60) for _ in range(20))), model).count() == 20
+
+
 def test_the_sample_keeps_its_bound_and_stands_for_all_labelled_rows(labelled):
     sample = records(toxicity._examples(*labelled, sample_bytes=20_000))
     for label, labelled_rows in ((0, 301), (1, 100)):
