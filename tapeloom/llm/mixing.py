@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeloom.llm.batches import bounds_of
 from tapeloom.llm.corpus import KEY, keyed
 from tapeloom.llm.mix_schedule import Schedule, capped_targets
 from tapeloom.llm.words import spaced_words
 from tapeloom.operators.ordering import with_total_before
-from tapeloom.operators.skew import broadcast_if_small
 from tapeloom.sources.scratch import materialize
 
 BLOCK = ["source_index", "block"]
@@ -71,9 +71,8 @@ class Mix:
         draws = self._drawn_pieces().where(drawn).groupBy(*PLACEMENT).count()
         firsts = self.placements.groupBy(*KEY, "source", "source_index").agg(F.min("start").alias("start"))
         source_key = F.xxhash64("source").alias("source_key")
-        repeats = materialize(firsts.join(draws, PLACEMENT).select(*KEY, source_key, "count"), "repeats")
-        rows = keyed(self.docs, source_key, F.struct("*").alias("row"))
-        chosen = rows.join(broadcast_if_small(repeats), [*KEY, "source_key"])
+        repeats = firsts.join(draws, PLACEMENT).select(*KEY, source_key, "count")
+        chosen = keyed(self.docs, source_key, F.struct("*").alias("row")).join(repeats, [*KEY, "source_key"])
         return chosen.select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
 
     def _drawn_pieces(self) -> DataFrame:
@@ -112,17 +111,19 @@ def mix_sources(
     spark = docs.sparkSession
     size = F.size(spaced_words("text")).cast("long")
     sized = materialize(keyed(docs, "doc_id", "source", size.alias("size")), "sizes")
-    listed = spark.createDataFrame(list(enumerate(weights)), "source_index long, listed string")
+    listed = _local_table(spark, source_index=np.arange(len(weights)), listed=pa.array(list(weights), pa.string()))
     indexed = sized.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("listed")), "left").drop("listed")
     indexed = indexed.fillna({"source_index": len(weights)})
 
     totals = dict(indexed.groupBy("source_index").agg(F.sum("size")).collect())
     sizes = np.array([totals.get(index, 0) for index in range(len(weights))], np.int64)
     targets = capped_targets(sizes, np.array([*weights.values()], float), budget * sum(totals.values()), max_epochs)
-    starts = [0, *np.cumsum(sizes).tolist()]
-    shares = spark.createDataFrame(
-        list(zip(range(len(starts)), starts, [*sizes.tolist(), None], [*targets.tolist(), 0.0])),
-        "source_index long, source_start long, source_size long, target double",
+    shares = _local_table(
+        spark,
+        source_index=np.arange(len(weights) + 1),
+        source_start=bounds_of(sizes),
+        source_size=pa.array([*sizes, None], pa.int64()),
+        target=np.append(targets, 0.0),
     )
 
     shuffled = indexed.withColumn("lot", F.xxhash64(*KEY, F.lit(seed)))
@@ -135,6 +136,11 @@ def mix_sources(
     return Mix(docs, placements, _slots(spark, schedule), block_words)
 
 
+def _local_table(spark: SparkSession, **columns: np.ndarray | pa.Array) -> DataFrame:
+    """A row per weighted source. The caller holds those in memory, which bounds the table's broadcast."""
+    return spark.createDataFrame(pa.table(columns))
+
+
 def _slots(spark: SparkSession, schedule: Schedule) -> DataFrame:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
