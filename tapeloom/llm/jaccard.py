@@ -6,13 +6,17 @@
 3. The sets that share a segment gather under the first of them, their leader. A large gathering is cut into blocks
    and compared in tiles of bounded size: by Hamming distance first, then by the exact intersection.
 4. A tile reports link counts and one spanning edge per set, never its pairs. Components follow from those edges.
+
+Counting links takes every tile of a gathering. Components alone do not: one block first meets all others, and then only
+the sets left outside the largest component meet the rest. So a crowd of close copies is removed at linear cost.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import Columns, as_lists, carried, from_lists, map_texts
@@ -26,11 +30,17 @@ from tapeloom.sources.scratch import materialize
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 500_000
 
+_LINKS = "node long, root long, links long"
+
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Words lie between ASCII white space, with A to Z lower-cased. Two rows link if the Jaccard similarity of their
     shingle sets is at least ``threshold``, a tie included. ``n_links`` counts the other rows linked to a row, and
@@ -40,23 +50,25 @@ def jaccard_join(
     rows link with each other. Rows without an id link like others, and a component of only those has a null id.
     Other columns are ignored, and an empty table gives no rows.
     """
-    return _memberships(docs, shingle_words, threshold, block_sets).select(
+    return _memberships(docs, shingle_words, threshold, count_links, block_sets).select(
         F.nullif("doc_key", F.lit(NO_ID)).alias("doc_id"),
         "n_shingles",
         F.nullif("first.doc_key", F.lit(NO_ID)).alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each component of ``jaccard_join``, that with the smallest ``doc_id``, with all its columns."""
-    members = _memberships(docs, shingle_words, threshold, BLOCK_SETS)
+    members = _memberships(docs, shingle_words, threshold, count_links=False, block_sets=BLOCK_SETS)
     verdicts = members.withColumn("keep", F.struct(*KEY) == F.col("first"))
     return keep_once(whole_rows(docs), verdicts).select("row.*")
 
 
-def _memberships(docs: DataFrame, shingle_words: int, threshold: float, block_sets: int) -> DataFrame:
-    """Per row: its ``KEY``, ``n_shingles``, ``n_links``, and the ``first`` key of its component."""
+def _memberships(
+    docs: DataFrame, shingle_words: int, threshold: float, count_links: bool, block_sets: int
+) -> DataFrame:
+    """Per row: its ``KEY``, ``n_shingles``, the ``n_links`` seen, and the ``first`` key of its component."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("Needs a threshold above 0 and at most 1, and shingles of at least one word.")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -79,11 +91,17 @@ def _memberships(docs: DataFrame, shingle_words: int, threshold: float, block_se
     originals = keep_once(texts, rows.join(is_node, KEY, "left").fillna({"keep": False}))
 
     members = _gatherings(_joinable_segments(originals, shingle_words, ratio), nodes)
-    tiles = _tiles(originals, members, shingle_words, block_sets)
-    links = tiles.groupBy("leader", "low", "high").applyInArrow(
-        lambda tile: _link_tile(tile, ratio), "node long, root long, links long"
-    )
-    described = join_salted(rows, _components(nodes, materialize(links, "links")), "digest", "doc_key", "left")
+    seats, sets = _seats(members), _shingles(originals, members, shingle_words)
+
+    def links_of(marked_seats: DataFrame) -> DataFrame:
+        tiles = _tiles(marked_seats, sets, block_sets).groupBy("leader", "low", "high")
+        return materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, ratio), _LINKS), "links")
+
+    if count_links:
+        links = links_of(seats.withColumn("open", F.lit(True)))
+    else:
+        links = _spanning_links(seats, links_of, block_sets)
+    described = join_salted(rows, _components(nodes, links), "digest", "doc_key", "left")
     return described.select(
         *KEY,
         "n_shingles",
@@ -129,29 +147,56 @@ def _gatherings(segments: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(leaders.join(nodes.drop("digest"), "node"), "members")
 
 
-def _tiles(texts: DataFrame, members: DataFrame, shingle_words: int, block_sets: int) -> DataFrame:
-    """Each member's ``shingles``, once for every tile that pairs its ``block`` with a block of the same leader."""
+def _seats(members: DataFrame) -> DataFrame:
+    """One row per member and ``leader``."""
+    seats = members.select("node", "copies", "n_shingles", "leaders", F.posexplode("leaders").alias("turn", "leader"))
+    return seats.withColumn("earlier_leaders", F.slice("leaders", 1, "turn")).drop("leaders", "turn")
+
 
+def _shingles(texts: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], shingle_words)
         return {"node": batch["node"], "shingles": as_lists(sets.values, sets.sizes)}
 
     wanted = texts.join(broadcast_if_small(members.select(*KEY, "node")), KEY)
-    sets = map_texts(wanted, shingle, "node long, shingles array<long>")
-    seats = members.select("node", "copies", "n_shingles", "leaders", F.posexplode("leaders").alias("turn", "leader"))
-    seats = seats.withColumn("earlier_leaders", F.slice("leaders", 1, "turn")).drop("leaders", "turn")
-    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES))
-    gatherings = seats.groupBy("leader").agg(F.least(blocks, F.count("*")).alias("blocks"))
+    return map_texts(wanted, shingle, "node long, shingles array<long>")
+
+
+def _tiles(seats: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
+    """Each seat's ``shingles``, once for every tile of its ``block``. ``open`` seats meet all, others only those."""
+
+    def blocks_for(chosen: Column) -> Column:
+        count, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles")))
+        return F.least(F.ceil(F.greatest(count / block_sets, shingles / BLOCK_SHINGLES)), count)
+
+    is_open, opened, closed, lot = F.col("open"), F.col("open_blocks"), F.col("closed_blocks"), F.xxhash64("node")
+    sizes = blocks_for(is_open).alias("open_blocks"), blocks_for(~is_open).alias("closed_blocks")
     return (
-        join_salted(seats, gatherings, "leader", spread="node")
+        join_salted(seats, seats.groupBy("leader").agg(*sizes).where(opened > 0), "leader", spread="node")
         .join(sets, "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", F.when(is_open, F.pmod(lot, opened)).otherwise(opened + F.pmod(lot, closed)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), opened + F.when(is_open, closed).otherwise(0) - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("leader", "low", "high", "block", "node", "copies", "earlier_leaders", "shingles")
     )
 
 
+def _spanning_links(seats: DataFrame, links_of: Callable[[DataFrame], DataFrame], block_sets: int) -> DataFrame:
+    """Enough links for the exact components. Only pairs that are connected already go uncompared."""
+    strides = seats.groupBy("leader").agg(F.ceil(F.count("*") / block_sets).alias("stride"))
+    seats = materialize(join_salted(seats, strides, "leader", spread="node"), "seats")
+    scouted = links_of(seats.withColumn("open", F.pmod(F.xxhash64("node", "leader"), F.col("stride")) == 0))
+    crowded = seats.where("stride > 1")
+    if crowded.isEmpty():
+        return scouted
+    placed = crowded.join(_labels(scouted), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = materialize(placed, "placed")
+    parts = placed.groupBy("leader", "component").count()
+    largest = parts.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    marked = join_salted(placed, largest, "leader", spread="node").withColumn("open", F.expr("component != largest"))
+    return scouted.unionByName(links_of(materialize(marked, "marked")))
+
+
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Per linked node of a tile: the rows that it ``links`` with here, and the ``root`` of its local component.
 
@@ -182,11 +227,14 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
+def _labels(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("node != root").select("node", "root").distinct())
+
+
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """By the ``digest`` of each node: ``n_links`` of each of its rows, and the ``first`` key of its component."""
-    labels = connected_components(links.where("node != root").select("node", "root").distinct())
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = materialize(nodes.select("node", *KEY).join(labels, "node").join(degrees, "node"), "linked")
+    linked = materialize(nodes.select("node", *KEY).join(_labels(links), "node").join(degrees, "node"), "linked")
     firsts = linked.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"))
     resolved = join_salted(linked, firsts, "component", spread="node").select("node", "links", "first")
     return nodes.join(resolved, "node", "left").select(

@@ -2,12 +2,14 @@
 
 import random
 from fractions import Fraction
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tapeloom.llm import jaccard
 from tapeloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from tapeloom.llm.parity_sketch import count_bits, shingle_sets
 from tapeloom.llm.queries import jaccard_components_query
@@ -62,6 +64,23 @@ def test_links_and_components_match_the_brute_force(cramped, shingle_words, thre
     assert_same_rows(found, brute_force(rows, shingle_words, threshold))
 
 
+def test_components_alone_are_exact_too(cramped):
+    rows = numbered(families(random.Random(20))) + odd_rows()
+    found = jaccard_join(documents(cramped, rows), count_links=False, block_sets=4)
+    assert_same_rows(found, [{name: row[name] for name in found.columns} for row in brute_force(rows, 5, 0.8)])
+
+
+def test_a_crowd_of_close_copies_is_grouped_at_linear_cost(spark):
+    """Meeting all blocks would put each member of the crowd into sixty tiles."""
+    words = prose(random.Random(21), 100)
+    crowd = documents(spark, numbered([*words, f"own{number}"] for number in range(3000)))
+    with mock.patch.object(jaccard, "_tiles", wraps=jaccard._tiles) as tiling:
+        grouped = jaccard_join(crowd, count_links=False, block_sets=50)
+    assert grouped.where("component_id = 0").count() == 3000
+    seats = tiling.call_args_list[0].args[0].count()
+    assert sum(jaccard._tiles(*call.args).count() for call in tiling.call_args_list) < 4 * seats
+
+
 @settings(deadline=None)
 @given(st.sets(st.integers(0, 150), min_size=1), st.sets(st.integers(0, 150), min_size=1))
 def test_the_hamming_distance_never_exceeds_the_symmetric_difference(one, other):
