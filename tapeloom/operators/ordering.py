@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from tapeloom.sources.scratch import materialize
 
 
+def place_in_partition() -> Column:
+    """The row's number from 0 within its partition: the low 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id() % 2**33
+
+
 def with_row_number(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows 0, 1, 2, ... as they lie, without a shuffle."""
-    # The low 33 bits of this id count the rows of a partition.
-    numbered = rows.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id() % 2**33})
+    numbered = rows.withColumns({"_range": F.spark_partition_id(), name: place_in_partition()})
     return _add_earlier_ranges(numbered, F.count("*"), name)
 
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.operators.ordering import place_in_partition
 from tapeloom.settings import BROADCAST_BYTES, SLICE_ROWS
 from tapeloom.sources.scratch import materialize
 
@@ -14,6 +15,7 @@ MAX_BUSY_SYMBOLS = 100_000
 # Heavy keys are looked for in one row out of this many, and get a salt for every few sightings there.
 SAMPLE_ONE_IN = 64
 SIGHTINGS_PER_SALT = 2
+HEAVY_KEYS_PER_TASK = 1000
 MAX_HEAVY_KEYS = 100_000
 MAX_SALTS = 16_384
 
@@ -75,7 +77,8 @@ def heavy_keys(sample: DataFrame, key: str) -> DataFrame | None:
     """
     salts = F.least(F.floor(F.count("*") / SIGHTINGS_PER_SALT), F.lit(MAX_SALTS))
     heavy = sample.groupBy(key).agg(salts.alias("_salts")).where("_salts > 1")
-    found = heavy.orderBy(F.desc("_salts"), key).limit(MAX_HEAVY_KEYS).toArrow()
+    leading = heavy.sortWithinPartitions(F.desc("_salts")).where(place_in_partition() < HEAVY_KEYS_PER_TASK)
+    found = leading.orderBy(F.desc("_salts")).limit(MAX_HEAVY_KEYS).toArrow()
     return F.broadcast(sample.sparkSession.createDataFrame(found, heavy.schema)) if len(found) else None
 
 
