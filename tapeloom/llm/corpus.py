@@ -46,6 +46,15 @@ def keep_once(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     return untouched.unionByName(rows.join(broadcast_if_small(repeated), KEY, "semi").dropDuplicates(KEY))
 
 
+def hash_sample(rows: DataFrame, count: int, most: int, *columns: str | Column) -> DataFrame:
+    """All ``count`` rows, or about but not over ``most`` of them, in the order of a hash of ``columns``.
+
+    The rows are thinned where they lie, so that no more than the sample is brought together.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+    return rows.where(lot < most / max(count, 1)).orderBy(lot).limit(most)
+
+
 def in_fold(remainder: int, folds: int = 5) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import text_slices
+from tapeloom.llm.corpus import hash_sample
 from tapeloom.llm.dom import Kind, parse_pages
 from tapeloom.llm.page_layouts import labelled_layouts
 from tapeloom.llm.tree_model import content_marginals, train
@@ -30,12 +31,12 @@ def fit_extractor(
 ) -> np.ndarray:
     """The model's weights, learned from each ``html`` and its main ``text`` as ``extract_main_text`` should give it.
 
-    Uses the pages with the smallest hashes, at most ``sample_pages`` and ``sample_bytes`` of them. Rows with a null
+    Uses pages drawn by hash, at most ``sample_pages`` and ``sample_bytes`` of them. Rows with a null
     in either column are ignored. Without any page there is nothing to learn, and ``ValueError`` is raised.
     """
-    lot = F.xxhash64("html", "text")
-    drawn = labelled.select("html", "text").dropna().orderBy(lot).limit(sample_pages)
-    so_far = F.sum(F.octet_length("html") + F.octet_length("text")).over(Window.orderBy(lot))
+    pages = labelled.select("html", "text").dropna()
+    drawn = hash_sample(pages, pages.count(), sample_pages, "html")
+    so_far = F.sum(F.octet_length("html") + F.octet_length("text")).over(Window.orderBy(F.xxhash64("html")))
     sample = sorted(drawn.withColumn("bytes", so_far).where(F.col("bytes") <= sample_bytes).collect())
     if not sample:
         raise ValueError("The extractor needs at least one labelled page.")

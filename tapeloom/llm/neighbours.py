@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import as_lists, bounds_of, from_lists, runs
+from tapeloom.llm.corpus import hash_sample
 from tapeloom.llm.dimension_scan import Scan, Vectors
 from tapeloom.operators.skew import broadcast_if_small
 from tapeloom.sources.scratch import materialize
@@ -28,6 +29,7 @@ CENTRE_STEPS = 10
 SEGMENT_VALUES = 2**19
 BLOCK_QUERIES = 1024
 
+_VISITS_AT_ONCE = 2**20
 _MATCHES = "query_id long, vec_id long, score double"
 
 
@@ -85,9 +87,11 @@ class VectorIndex:
         rotation, centres, sizes, starts = self.rotation, self.centres, self.list_sizes, bounds_of(self.list_sizes)
         first_segments = starts[:-1] // segment_rows
         segment_counts = (starts[1:] - 1) // segment_rows - first_segments + 1
+        step_rows = _VISITS_AT_ONCE // (int(segment_counts.sum()) + 1) + 1
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, rotated in _rotated(batches, rotation):
+            parts = (batch.slice(start, step_rows) for batch in batches for start in range(0, len(batch), step_rows))
+            for batch, rotated in _rotated(parts, rotation):
                 nearest = np.argsort(-rotated @ centres.T, axis=1, kind="stable")
                 rows_before = np.cumsum(sizes[nearest], axis=1) - sizes[nearest]
                 chosen = ((np.arange(len(centres)) < probes) | (rows_before <= k)) & (sizes[nearest] > 0)
@@ -117,7 +121,7 @@ def build_index(
     rows = _one_per_id(usable, dimensions)
 
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))[0]
-    drawn = rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(sample_rows)
+    drawn = hash_sample(rows, count, sample_rows, "vec_id", F.lit(seed))
     sample = _matrix(drawn.toArrow()["vector"], dimensions) @ rotation
     fitting, tuning = sample[::2], sample[1::2]
     centres = _fit_centres(_directions(fitting), min(math.isqrt(count), len(fitting) // SAMPLE_ROWS_PER_LIST))
