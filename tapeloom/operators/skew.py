@@ -96,7 +96,13 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, spread: str, how: s
     The rows of a heavy key are dealt out by their ``spread`` column, and its table row is repeated to meet them all.
     The sample only places the work. ``rows`` is read twice, so pass a stored table.
     """
-    heavy = heavy_keys(rows.where(in_skew_sample(spread)), key)
+    return join_with_salts(rows, table, heavy_keys(rows.where(in_skew_sample(spread)), key), key, spread, how)
+
+
+def join_with_salts(
+    rows: DataFrame, table: DataFrame, heavy: DataFrame | None, key: str, spread: str, how: str = "inner"
+) -> DataFrame:
+    """``join_salted`` for ``heavy_keys`` that the caller has found."""
     if heavy is None:
         return rows.join(table, key, how)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
