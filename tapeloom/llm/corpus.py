@@ -1,9 +1,11 @@
 """The corpus tables, and how results find their way back to the rows that they describe."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.operators.skew import broadcast_if_small
+from tapeloom.operators.skew import SAMPLE_ONE_IN, fits_broadcast, heavy_keys, join_with_salts
 from tapeloom.sources.inputs import input_path
 from tapeloom.sources.scratch import materialize
 
@@ -30,20 +32,42 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return keyed(docs, F.struct("*").alias("row"))
 
 
+def join_by_key(rows: DataFrame, table: DataFrame, how: str, keys: Sequence[str] = KEY) -> DataFrame:
+    """Join keyed rows to a table with one row per ``keys``, however often a row is repeated.
+
+    No column tells repeats apart, so a mass of them is dealt out by the partition that each lies in, which a retried
+    task reproduces. The ids are looked at first: where none is frequent, no text is read to look for such a mass.
+    """
+    sample, key = rows.sample(1 / SAMPLE_ONE_IN, seed=0), F.struct(*keys).alias("_key")
+    if heavy_keys(sample, "doc_key") is None:
+        return rows.join(table, list(keys), how)
+    heavy = heavy_keys(sample.select(key), "_key")
+    placed = rows.select("*", key, F.spark_partition_id().alias("_origin"))
+    joined = join_with_salts(placed, table.select("*", key).drop(*keys), heavy, "_key", "_origin", how)
+    return joined.drop("_key", "_origin")
+
+
 def join_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join keyed rows to at most one finding per ``KEY``. Texts stay in place if the findings measure small enough."""
-    return rows.join(broadcast_if_small(materialize(findings, "findings")), KEY, how)
+    stored = materialize(findings, "findings")
+    return rows.join(F.broadcast(stored), KEY, how) if fits_broadcast(stored) else join_by_key(rows, stored, how)
 
 
 def keep_once(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One of the keyed ``rows`` for each ``KEY`` to ``keep``, given one verdict per row."""
+    """One of the keyed ``rows`` for each ``KEY`` to ``keep``, given one verdict per row.
+
+    Texts stay in place if the dropped and repeated keys measure small enough. Otherwise each task thins its own
+    repeats, and one shuffle serves both to remove the remaining ones and to meet the verdicts.
+    """
     counted = verdicts.groupBy(*KEY, "keep").count()
     exceptions = materialize(counted.where(~F.col("keep") | (F.col("count") > 1)), "exceptions")
-    untouched = rows.join(broadcast_if_small(exceptions.select(*KEY)), KEY, "anti")
+    if not fits_broadcast(exceptions.select(*KEY)):
+        return rows.dropDuplicates(KEY).join(exceptions, KEY, "left").where("keep IS NOT FALSE").select(*rows.columns)
+    untouched = rows.join(F.broadcast(exceptions.select(*KEY)), KEY, "anti")
     repeated = exceptions.where("keep").select(*KEY)
     if repeated.isEmpty():
         return untouched
-    return untouched.unionByName(rows.join(broadcast_if_small(repeated), KEY, "semi").dropDuplicates(KEY))
+    return untouched.unionByName(rows.join(F.broadcast(repeated), KEY, "semi").dropDuplicates(KEY))
 
 
 def hash_sample(rows: DataFrame, count: int, most: int, *columns: str | Column) -> DataFrame:

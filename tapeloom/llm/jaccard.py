@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import Columns, as_lists, carried, from_lists, map_texts
-from tapeloom.llm.corpus import KEY, KEY_DDL, NO_ID, keep_once, keyed, whole_rows
+from tapeloom.llm.corpus import KEY, KEY_DDL, NO_ID, join_by_key, keep_once, keyed, whole_rows
 from tapeloom.llm.parity_sketch import Sets, count_bits, shingle_sets
 from tapeloom.operators.components import connected_components
 from tapeloom.operators.skew import broadcast_if_small, heavy_keys, in_skew_sample, join_salted, with_salt
@@ -88,7 +88,7 @@ def _memberships(
         "nodes",
     )
     is_node = nodes.select(*KEY, F.lit(True).alias("keep"))
-    originals = keep_once(texts, rows.join(is_node, KEY, "left").fillna({"keep": False}))
+    originals = keep_once(texts, join_by_key(rows, is_node, "left").fillna({"keep": False}))
 
     members = _gatherings(_joinable_segments(originals, shingle_words, ratio), nodes)
     seats, sets = _seats(members), _shingles(originals, members, shingle_words)

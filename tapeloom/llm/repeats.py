@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import Columns, as_lists, carried, from_lists, hash_words, map_texts, runs
-from tapeloom.llm.corpus import KEY, KEY_DDL, join_findings, keep_once, keyed, whole_rows
+from tapeloom.llm.corpus import KEY, KEY_DDL, join_by_key, join_findings, keep_once, keyed, whole_rows
 from tapeloom.llm.suffix_array import SparseSuffixes
 from tapeloom.llm.words import SPACE_RANGES, without_spans
 from tapeloom.operators.skew import join_salted
@@ -58,7 +58,7 @@ def _spans(docs: DataFrame, min_words: int, crowd: int) -> DataFrame:
     array, texts = SparseSuffixes(min_words), keyed(docs, "text")
     index = _index(texts, array)
     copies = materialize(_whole_copies(index), "copies")
-    verdicts = index.join(copies.select(*KEY, "later"), KEY, "left").withColumn("keep", F.expr("later IS NOT TRUE"))
+    verdicts = join_by_key(index, copies.select(*KEY, "later"), "left").withColumn("keep", F.expr("later IS NOT TRUE"))
     anchors = verdicts.where("keep").select(*KEY, "heads").distinct()
     suffixes = _recurring_suffixes(keep_once(texts, verdicts), anchors, array, crowd)
     matches = materialize(_neighbour_matches(suffixes, array), "matches")
