@@ -2,18 +2,21 @@
 
 Every run of ``window_words`` normalised words of a benchmark item is a window; a shorter item is one window. The
 windows' hashes are broadcast as a set, each document is scanned against it in place, and only the hits are shuffled
-and compared with the windows word for word. A set that measures too large for a broadcast is joined by shuffle.
+and compared with the windows word for word. A set that measures too large for a broadcast is folded into a bit table
+of fixed size. That lets a few more runs through to the comparison and loses none, and the scan still stays in place.
 
 Null and wordless texts, of documents or items, match nothing. An item without an id still marks words but is not
 listed. Repeated items count once; repeated documents each get their result. Empty tables give no hits.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.llm.corpus import KEY, join_findings, keyed, whole_rows
 from tapeloom.llm.words import SEPARATOR_RANGES, plain_word_count, plain_words, without_spans
-from tapeloom.operators.skew import broadcast_if_small, join_salted
+from tapeloom.operators.skew import fits_broadcast, join_salted
 from tapeloom.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -21,6 +24,10 @@ WINDOW_WORDS = 10
 # First words are hashed into this many classes, which bounds their broadcast for a benchmark of any size.
 OPENINGS = 2**17
 
+# A folded set has at most this many cells of 64 bits. Each hash sets a few bits of one cell.
+FOLDED_CELLS = 2**21
+BITS_PER_HASH = 3
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` found, and the hit ``spans``.
@@ -68,16 +75,27 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
     A run is hashed only at the lengths of the windows that open with its first word, so short items add little work.
     """
     openings = windows.select(_opening(F.col("window")[0]).alias("opening"), F.size("window").alias("length"))
-    hashes = windows.select(F.xxhash64("window").alias("hash"))
-    return (
+    runs = (
         keyed(docs, plain_words("text").alias("words"))
         .select(*KEY, "words", F.posexplode_outer("words").alias("start", "word"))
         .join(F.broadcast(openings.distinct()), _opening(F.col("word")) == F.col("opening"))
         .select(*KEY, "start", F.slice("words", F.col("start") + 1, "length").alias("window"))
-        .join(broadcast_if_small(hashes), F.xxhash64("window") == F.col("hash"), "semi")
-        .groupBy(*KEY, "window")
-        .agg(F.collect_set("start").alias("starts"))
     )
+    return _in_set(runs, windows).groupBy(*KEY, "window").agg(F.collect_set("start").alias("starts"))
+
+
+def _in_set(runs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The runs that pass the broadcast set of the windows' hashes, whole or folded."""
+    own = F.xxhash64("window")
+    hashes = windows.select(own.alias("hash"))
+    if fits_broadcast(hashes):
+        return runs.join(F.broadcast(hashes), own == F.col("hash"), "semi")
+    # A shift reads the lowest six bits of its distance, so each bit is chosen by another part of the hash.
+    parts = (F.shiftrightunsigned(own, 58 - 6 * part) for part in range(BITS_PER_HASH))
+    chosen = (F.call_function("shiftleft", F.lit(1).cast("long"), part) for part in parts)
+    cell, bits = F.pmod(own, FOLDED_CELLS), reduce(lambda mask, bit: mask.bitwiseOR(bit), chosen)
+    folded = windows.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    return runs.join(F.broadcast(folded), (cell == F.col("cell")) & (bits.bitwiseAND(F.col("bits")) == bits), "semi")
 
 
 def _opening(word: Column) -> Column:

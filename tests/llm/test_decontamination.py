@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tapeloom.llm import decontamination
 from tapeloom.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from tapeloom.llm.queries import contamination_query
 from tapeloom.schemas import LONG, TEXT, layout
@@ -41,7 +42,7 @@ def brute_force(row: dict, items: list[tuple], window_words: int) -> dict:
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_hits_match_the_brute_force_with_and_without_a_broadcast(request, session):
+def test_hits_match_the_brute_force_with_a_whole_and_a_folded_set(request, session):
     spark, chance = request.getfixturevalue(session), random.Random(15)
     items = [(size, ", ".join(prose(chance, size, 3)).upper()) for size in (3, 4, 5, 6, 9, 20)]
     longest = max((row["text"] or "" for row in odd_rows()), key=len)
@@ -52,6 +53,15 @@ def test_hits_match_the_brute_force_with_and_without_a_broadcast(request, sessio
     assert_same_rows(found, [brute_force(row, items, 5) for row in rows])
 
 
+def test_runs_that_pass_an_overfull_folded_set_are_no_hits(cramped, monkeypatch):
+    monkeypatch.setattr(decontamination, "FOLDED_CELLS", 1)
+    chance = random.Random(16)
+    items = [(item_id, " ".join(prose(chance, 30, 6))) for item_id in range(10)]
+    rows = numbered(prose(chance, 40, 6) for _ in range(60))
+    found = find_contamination(documents(cramped, rows), benchmark(cramped, items), window_words=5)
+    assert_same_rows(found, [brute_force(row, items, 5) for row in rows])
+
+
 def test_hits_are_cut_out_or_their_documents_dropped(spark):
     items = benchmark(spark, [(1, "what is two plus two")])
     docs = documents(spark, numbered(["(Quiz) What is TWO plus two? Four.", "What is two plus three?"]) + odd_rows())
