@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import bounds_of
-from tapeloom.llm.corpus import KEY, keyed
+from tapeloom.llm.corpus import KEY, join_by_key, keyed
 from tapeloom.llm.mix_schedule import Schedule, capped_targets
 from tapeloom.llm.words import spaced_words
 from tapeloom.operators.ordering import with_total_before
@@ -61,19 +61,30 @@ class Mix:
             "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
         )
 
-    def documents(self) -> DataFrame:
+    def documents(self, balanced: bool = False) -> DataFrame:
         """The mix as whole input rows: a document appears once for each draw of its middle word.
 
-        Targets are then met on average instead of exactly. Repeated rows all follow the first of them.
+        That meets the targets on average. If ``balanced``, a source that overshoots gives back some documents of its
+        last epoch and one that falls short adds some, so that each ends within half a document of its target.
+        Repeated rows all follow the first of them, like one document of their joint size.
         """
+        keys, source_key = [*KEY, "source_key"], F.xxhash64("source").alias("source_key")
+        counts = _balanced(self._document_draws()) if balanced else self._document_draws()
+        repeats = counts.where("count > 0").select(*KEY, source_key, "count")
+        chosen = join_by_key(keyed(self.docs, source_key, F.struct("*").alias("row")), repeats, "inner", keys)
+        return chosen.select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
+
+    def _document_draws(self) -> DataFrame:
+        """Each distinct document that has words, with the ``count`` of the draws of its middle one."""
         middle = F.floor(F.col("size") / 2) - F.col("skipped")
         drawn = middle.between(0, F.least("length", F.col("words") - F.col("offset")) - 1)
-        draws = self._drawn_pieces().where(drawn).groupBy(*PLACEMENT).count()
-        firsts = self.placements.groupBy(*KEY, "source", "source_index").agg(F.min("start").alias("start"))
-        source_key = F.xxhash64("source").alias("source_key")
-        repeats = firsts.join(draws, PLACEMENT).select(*KEY, source_key, "count")
-        chosen = keyed(self.docs, source_key, F.struct("*").alias("row")).join(repeats, [*KEY, "source_key"])
-        return chosen.select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
+        return (
+            self.placements.where("size > 0")
+            .groupBy(*KEY, "source", "source_index", "source_start", "source_size", "target")
+            .agg(F.min("start").alias("start"), F.sum("size").alias("size"))
+            .join(self._drawn_pieces().where(drawn).groupBy(*PLACEMENT).count(), PLACEMENT, "left")
+            .fillna({"count": 0})
+        )
 
     def _drawn_pieces(self) -> DataFrame:
         return self.slots.join(self._pieces(self.placements), BLOCK)
@@ -136,6 +147,14 @@ def mix_sources(
     return Mix(docs, placements, _slots(spark, schedule), block_words)
 
 
+def _balanced(draws: DataFrame) -> DataFrame:
+    """Counts that meet the targets: a source's documents queue up, most drawn first, and are taken round and round."""
+    waiting = draws.withColumn("turn", -F.col("count"))
+    queued = with_total_before(waiting, ["source_index", "turn", "start"], "size", "ahead")
+    words_left = "bigint(rint(target)) - (ahead - source_start + size div 2)"
+    return queued.withColumn("count", F.expr(f"({words_left} + source_size - 1) div source_size"))
+
+
 def _local_table(spark: SparkSession, **columns: np.ndarray | pa.Array) -> DataFrame:
     """A row per weighted source. The caller holds those in memory, which bounds the table's broadcast."""
     return spark.createDataFrame(pa.table(columns))

@@ -75,6 +75,18 @@ def test_whole_documents_follow_their_middle_word(spark, mix, rows):
     assert_same_rows(mix.documents(), documents(spark, expected))
 
 
+def test_balanced_documents_end_within_half_a_document_of_each_target(mix):
+    drawn, balanced = (Counter(row["doc_id"] for row in records(mix.documents(flag))) for flag in (False, True))
+    usage = records(mix.usage())
+    for source in {row["source"] for row in usage}:
+        own = [row for row in usage if row["source"] == source and row["size"]]
+        sizes, target = {row["doc_id"]: row["size"] for row in own}, own[0]["target"]
+        taken, epochs = sum(size * balanced[doc_id] for doc_id, size in sizes.items()), target / sum(sizes.values())
+        assert abs(taken - target) <= max(sizes.values()) / 2 + 1
+        assert {balanced[doc_id] for doc_id in sizes} <= {np.floor(epochs), np.ceil(epochs)}
+        assert {balanced[doc_id] - drawn[doc_id] for doc_id in sizes} in ({0}, {0, 1}, {0, -1})
+
+
 def test_a_rerun_agrees_whatever_the_partitioning(spark, mix, rows):
     assert_same_rows(plan(documents(spark, rows[::-1]).repartition(7)).blocks(), mix.blocks())
 
@@ -84,12 +96,14 @@ def test_odd_rows_are_sized_and_taken(spark):
     sizes = sorted(len(spaced_words(row["text"])) for row in odd_rows())
     assert sorted((row["size"], row["taken"]) for row in records(mix.usage())) == [(size, 2 * size) for size in sizes]
     assert_same_rows(mix.documents(), documents(spark, [row for row in odd_rows() if spaced_words(row["text"])] * 2))
+    assert_same_rows(mix.documents(balanced=True), mix.documents())
     assert sum(len(block["tokens"]) for block in records(mix.blocks())) == 2 * sum(sizes)
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     mix = standard_mix(documents(spark, []))
     assert mix.usage().isEmpty() and mix.blocks().isEmpty() and mix.documents().isEmpty()
+    assert mix.documents(balanced=True).isEmpty()
 
 
 def test_the_standard_weights_follow_code_points_with_null_last(spark):
