@@ -32,8 +32,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, so that each source comes near its share of the standard mix."""
-    return standard_mix(docs).documents()
+    """Leave out or repeat whole documents, until each source is within half a document of its share of the mix."""
+    return standard_mix(docs).documents(balanced=True)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
