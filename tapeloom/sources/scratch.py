@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.sources.files import Location, hadoop_setting
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -41,11 +43,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def stored_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``build`` returns, and at once remove the scratch tables that it needed on the way."""
+    """Materialize what ``build`` returns, and at once remove the scratch tables and shuffle files that it needed."""
     path = scratch_folder(spark, label)
     with scratch_scope():
         rows = build()
-        rows.write.mode("append").parquet(path)
+        with _freeing_shuffles(spark):
+            rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -69,6 +72,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends. Otherwise they pile up until a garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The configured folder. Only a session on a single machine may do without, and uses Hadoop's working folder."""
     context = spark.sparkContext

@@ -1,5 +1,6 @@
 """Tables, scratch space, and the jobs that maintain bronze, also when they stop midway."""
 
+import time
 from datetime import timedelta
 from pathlib import Path
 from unittest import mock
@@ -65,6 +66,18 @@ def test_scratch_tables_lie_in_the_configured_folder_and_end_with_their_scope(sp
     assert Path(lasting) in before == set(Path(shared).iterdir())
 
 
+def test_a_scratch_table_leaves_no_shuffle_files(spark):
+    local = Path(spark.conf.get("spark.local.dir"))
+    before = set(local.rglob("shuffle_*"))
+    stored = materialize(spark.range(1000).repartition(5), "numbers")
+    # Spark removes them in a thread of its own.
+    deadline = time.monotonic() + 10
+    while set(local.rglob("shuffle_*")) - before:
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+    assert stored.count() == 1000
+
+
 def test_a_tidy_report_leaves_only_its_result(spark):
     @frees_scratch
     def total(rows):
