@@ -1,24 +1,27 @@
 """Scoring texts with a probabilistic suffix tree learned from a whole corpus.
 
-The tree grows by one level per pass, and every pass counts over all training tokens. As in the published method, a run
-of tokens is considered only if it has a minimum share of the corpus. So a level holds at most ``1 / min_share`` grams
-and travels with the tasks. The root knows every word however rare; that vocabulary stays a table, and is joined.
+The tree grows by one level per pass, and every pass counts over all training tokens. Its levels are tables, pruned only
+by ``MIN_COUNT`` and the divergence test, and its root knows every word however rare. The terms of frequent grams travel
+with the tasks; all the others stay a table, and are joined.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.llm.batches import END, Columns, Words, as_lists, hash_words, map_texts
-from tapeloom.llm.suffix_tree import SuffixTree
+from tapeloom.llm.batches import END, Columns, as_lists, hash_words, map_texts
+from tapeloom.llm.grams import NameFilter, count_grams, gram_names
+from tapeloom.llm.suffix_tree import Level, SuffixTree, grow_level, level_terms
 from tapeloom.operators.skew import join_salted
-from tapeloom.sources.scratch import materialize
+from tapeloom.settings import BROADCAST_BYTES
+from tapeloom.sources.scratch import frees_scratch, materialize
 
 # The root adds this to the count of every word, and of the one token that stands for all unseen words.
 ROOT_PRIOR = 0.5
@@ -26,13 +29,18 @@ ROOT_PRIOR = 0.5
 # Fewer sightings than this are no evidence, however small the corpus.
 MIN_COUNT = 3
 
+_TERMS = ("gain", "log_backoff", "step")
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tree, and the ``count`` by ``name`` of the words that are too rare for it."""
+    """The frequent part of the tree, the terms of all its other words and longer grams, and a filter of the latter."""
 
     tree: SuffixTree
     rare_words: DataFrame
+    rare_grams: DataFrame
+    rare_names: NameFilter
     unseen_probability: float
 
 
@@ -41,22 +49,24 @@ def fit_language_model(docs: DataFrame, max_context: int = 4, min_share: float =
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. A null text is an
     empty one, and repeated rows count again. A model of an empty table gives every text the probability 1.
+
+    Grams with ``min_share`` of the tokens, at most ``1 / min_share`` per level, travel with the tasks instead of being
+    joined. That only places the work: the scores are the same for any share.
     """
     texts = docs.select("text")
-    vocabulary = materialize(_count(texts, lambda tokens: tokens.hashes.view(np.int64)), "vocabulary")
+    vocabulary = materialize(_count_words(texts), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     mass = total + ROOT_PRIOR * (distinct + 1)
-    is_frequent = F.col("count") >= max(MIN_COUNT, math.ceil(total * min_share))
-    in_tree = is_frequent | (F.col("name") == END)
-
-    words, counts = _collect(vocabulary.where(in_tree))
-    tree = SuffixTree(pd.Index(words), counts, (counts + ROOT_PRIOR) / mass, total)
-    for _ in range(max_context):
-        names, counts = _collect(_count(texts, tree.candidates).where(is_frequent))
-        if not len(names):
-            break
-        tree = tree.grown(names, counts)
-    return LanguageModel(tree, vocabulary.where(~in_tree), ROOT_PRIOR / mass)
+    with _hashing_small_partitions(docs.sparkSession):
+        terms = tree_terms(texts, vocabulary, total, mass, max_context)
+
+    travels = (F.col("count") >= max(MIN_COUNT, math.ceil(total * min_share))) | (F.col("name") == END)
+    frequent, rare = terms.where(travels).toArrow().to_pandas(), terms.where(~travels)
+    depth = terms.agg(F.max("level")).first()[0] or 0
+    levels = [frequent[frequent["level"] == level] for level in range(depth + 1)]
+    tree = SuffixTree((levels[0]["count"].to_numpy() + ROOT_PRIOR) / mass, total, tuple(map(_as_level, levels)))
+    rare_words, rare_grams = rare.where("level = 0"), rare.where("level > 0")
+    return LanguageModel(tree, rare_words, rare_grams, NameFilter.of(rare_grams), ROOT_PRIOR / mass)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -67,7 +77,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``n_known`` counts the tokens seen in training. A null or empty text is its end alone. Repeated rows and rows
     without an id each get their result, other columns are ignored, and an empty table gives no rows.
     """
-    tree = model.tree
+    tree, rare_names = model.tree, model.rare_names
     root_logs = np.log10(np.append(tree.probabilities, model.unseen_probability))
 
     def score(batch: pa.RecordBatch) -> Columns:
@@ -76,40 +86,79 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         logs, lengths = tree.descend(tokens, numbers, root_logs[numbers])
         per_token = {"n_known": numbers >= 0, "base_score": root_logs[numbers], "score": logs, "context": lengths}
         sums = {name: np.add.reduceat(values, tokens.bounds[:-1]) for name, values in per_token.items()}
-        others = as_lists(tokens.hashes[numbers < 0], tokens.counts - sums["n_known"])
-        return {"doc_id": batch["doc_id"], "n_tokens": tokens.counts, **sums, "others": others}
-
-    ddl = "doc_id long, n_tokens long, n_known long, base_score double, score double, context long, others array<long>"
+        words = as_lists(tokens.hashes[numbers < 0], tokens.counts - sums["n_known"])
+        names = gram_names(tokens, len(tree.levels) - 1)[1:]
+        places, levels = np.nonzero(rare_names.passes(names).T)
+        grams = as_lists(names[levels, places], np.diff(np.searchsorted(places, tokens.bounds)))
+        return {"doc_id": batch["doc_id"], "n_tokens": tokens.counts, **sums, "words": words, "grams": grams}
+
+    ddl = (
+        "doc_id long, n_tokens long, n_known long, base_score double, score double, context long,"
+        " words array<long>, grams array<long>"
+    )
     scored = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), score, ddl)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-    # Words outside the tree were scored as unseen. No state predicts them, so their counts scale both scores alike.
-    others = scored.select("row", F.explode("others").alias("name"))
-    known = join_salted(others, model.rare_words, "name", spread="row")
-    gain = F.log10(1 + F.col("count") / ROOT_PRIOR)
-    rare = known.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(gain).alias("gain"))
-    return (
-        scored.drop("others")
-        .join(rare, "row", "left")
-        .fillna(0, ["n_rare", "gain"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.col("n_rare")).alias("n_known"),
-            *((F.col(name) + F.col("gain")).alias(name) for name in ("base_score", "score")),
-            (F.col("context") / F.col("n_tokens")).alias("mean_context"),
-        )
-    )
-
-
-def _count(texts: DataFrame, names_of: Callable[[Words], np.ndarray]) -> DataFrame:
+    # A state's terms belong to the token after it, which is in the same text. Rare words were scored as unseen, and
+    # their gain makes up for that in both scores.
+    from_grams = {"score": F.sum(F.col("gain") + F.col("log_backoff")), "context": F.sum("step")}
+    from_words = from_grams | {"n_known": F.count("*"), "base_score": F.sum("gain")}
+    whole = scored.drop("words", "grams")
+    for column, terms, additions in (("grams", model.rare_grams, from_grams), ("words", model.rare_words, from_words)):
+        with _hashing_small_partitions(docs.sparkSession):
+            known = join_salted(scored.select("row", F.explode(column).alias("name")), terms, "name", spread="row")
+            rare = known.groupBy("row").agg(*(value.alias(f"rare_{name}") for name, value in additions.items()))
+            rare = materialize(rare, column)
+        added = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in additions}
+        whole = whole.join(rare, "row", "left").withColumns(added).select(whole.columns)
+    mean_context = (F.col("context") / F.col("n_tokens")).alias("mean_context")
+    return whole.select("doc_id", "n_tokens", "n_known", "base_score", "score", mean_context)
+
+
+@contextmanager
+def _hashing_small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Have Spark join without sorting where it measures every partition of one side small enough to hold."""
+    before = spark.conf.get(_HASH_JOIN_BYTES)
+    spark.conf.set(_HASH_JOIN_BYTES, BROADCAST_BYTES.get(spark))
+    try:
+        yield
+    finally:
+        spark.conf.set(_HASH_JOIN_BYTES, before)
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
     def count_slice(batch: pa.RecordBatch) -> Columns:
-        names, counts = np.unique(names_of(hash_words(batch["text"]).with_ends()), return_counts=True)
+        names, counts = np.unique(hash_words(batch["text"]).with_ends().hashes.view(np.int64), return_counts=True)
         return {"name": names, "count": counts}
 
     return map_texts(texts, count_slice, "name long, count long").groupBy("name").agg(F.sum("count").alias("count"))
 
 
-def _collect(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = frequent.toArrow().sort_by("name")
-    return table["name"].to_numpy(), table["count"].to_numpy()
+@frees_scratch
+def tree_terms(texts: DataFrame, vocabulary: DataFrame, total: int, mass: float, max_context: int) -> DataFrame:
+    """The whole tree: a row for every word, state and predicted gram. A word's gain is that over an unseen one."""
+    terms = vocabulary.withColumns(
+        {
+            "level": F.lit(0),
+            "gain": F.log10(1 + F.col("count") / ROOT_PRIOR),
+            "log_backoff": F.lit(0.0),
+            "step": F.lit(0),
+        }
+    )
+    root = {"probability": (F.col("count") + ROOT_PRIOR) / mass, "state_length": F.lit(0)}
+    grams = vocabulary.where(F.col("count") >= MIN_COUNT).withColumns(root)
+    for level in range(1, max_context + 1):
+        if grams.isEmpty():
+            break
+        grams = next_level(texts, grams, level, total)
+        terms = terms.unionByName(level_terms(grams, level), allowMissingColumns=True)
+    return terms.groupBy("name", "level", "count").agg(*(F.sum(name).alias(name) for name in _TERMS)).fillna(0)
+
+
+@frees_scratch
+def next_level(texts: DataFrame, below: DataFrame, level: int, total: int) -> DataFrame:
+    return grow_level(materialize(count_grams(texts, level, below, total, MIN_COUNT), "counts"), below, level, total)
+
+
+def _as_level(terms: pd.DataFrame) -> Level:
+    return Level(pd.Index(terms["name"]), *(np.append(terms[name], 0) for name in _TERMS))

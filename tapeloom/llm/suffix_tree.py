@@ -1,17 +1,23 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as arrays that a task can search.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), grown as one table of grams per level.
 
-A gram of level ``k`` is a frequent run of ``k + 1`` tokens. It is named by two grams of the level below: its context,
-which drops the last token, and its suffix, which drops the first. A context becomes a state of the tree if the tokens
-after it diverge from what its longest suffix among the states predicts.
+A context becomes a state of the tree if the tokens after it diverge from what its longest suffix among the states
+predicts. A token's log10 probability is then a sum of terms: the root's, the ``log_backoff`` of every state that ends
+just before it, and the ``gain`` of every predicted gram that ends with it. Likewise the length of the longest of those
+states is the sum of each one's ``step``. So the terms can be looked up apart, some in a task and the rest by a join.
 """
 
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import Words
-from tapeloom.llm.divergence import count_divergence, log_ratio_sum
+from tapeloom.llm.grams import gram_names
+from tapeloom.operators.skew import heavy_keys, in_skew_sample, join_lookup, join_with_salts
+from tapeloom.sources.scratch import materialize
 
 # A state discounts each count, and adds this many observations that follow its parent's prediction.
 DISCOUNT = 0.75
@@ -20,102 +26,94 @@ PARENT_WEIGHT = 4.0
 
 @dataclass(frozen=True)
 class Level:
-    """Per gram: its count, the tree's probability of its last token, and whether its own context ``predicts`` that.
-
-    Per gram of the level below, and a last entry for none: whether it ``is_state``, and its log10 backoff weight.
-    """
+    """The terms of the named grams, and a last entry of 0 for any other."""
 
     names: pd.Index
-    counts: np.ndarray
-    probabilities: np.ndarray
-    predicts: np.ndarray
-    is_state: np.ndarray
+    gains: np.ndarray
     log_backoffs: np.ndarray
+    steps: np.ndarray
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The root's counts and probabilities for the frequent ``words``, and the levels of longer contexts."""
+    """The frequent part of a tree, as arrays that a task can search. ``probabilities`` are the root's, for level 0."""
 
-    words: pd.Index
-    counts: np.ndarray
     probabilities: np.ndarray
     train_tokens: int
-    levels: tuple[Level, ...] = ()
-
-    def candidates(self, tokens: Words) -> np.ndarray:
-        """The name of each gram of the next level whose context and suffix are both frequent, as its own must be."""
-        grams = self.word_numbers(tokens)
-        for depth, level in enumerate(self.levels):
-            grams = _find(level, _contexts(grams, tokens, depth), grams)
-        contexts = _contexts(grams, tokens, len(self.levels))
-        return _names(contexts, grams)[(contexts >= 0) & (grams >= 0)]
-
-    def grown(self, names: np.ndarray, counts: np.ndarray) -> "SuffixTree":
-        """The tree with one more level, made of these frequent grams.
-
-        Every parameter must earn half the log of the corpus size in likelihood: each predicted token, and the state.
-        """
-        below = self.levels[-1] if self.levels else self
-        contexts, suffixes = names >> 32, names & 0xFFFFFFFF
-        seen, expected = below.counts[contexts], below.probabilities[suffixes]
-        price = np.log(self.train_tokens) / 2
-
-        def per_context(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts, values * chosen, len(below.counts))
-
-        unexpected = count_divergence(counts, seen, expected) >= price
-        others_seen = below.counts - per_context(counts, unexpected)
-        others_expected = below.counts * (1 - per_context(expected, unexpected))
-        divergence = per_context(log_ratio_sum(counts, seen * expected), unexpected)
-        divergence += log_ratio_sum(others_seen, others_expected)
-        is_state = divergence >= price * (per_context(np.ones(len(names)), unexpected) + 1)
-
-        predicts = unexpected & is_state[contexts]
-        smoothed = (counts - DISCOUNT + PARENT_WEIGHT * expected) / (seen + PARENT_WEIGHT)
-        backoffs = (1 - per_context(smoothed, predicts)) / (1 - per_context(expected, predicts))
-        level = Level(
-            names=pd.Index(names),
-            counts=counts,
-            probabilities=np.where(predicts, smoothed, backoffs[contexts] * expected),
-            predicts=predicts,
-            is_state=np.append(is_state, False),
-            log_backoffs=np.append(np.log10(backoffs), 0.0),
-        )
-        return replace(self, levels=(*self.levels, level))
+    levels: tuple[Level, ...]
 
     def word_numbers(self, tokens: Words) -> np.ndarray:
         """Each token's place among the frequent words, or -1."""
-        return self.words.get_indexer(tokens.hashes.view(np.int64))
+        return self.levels[0].names.get_indexer(tokens.hashes.view(np.int64))
 
     def descend(self, tokens: Words, numbers: np.ndarray, root_logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per token, its log10 probability in the longest state that ends just before it, and that state's length."""
+        """Per token, its log10 probability and the length of its state, as far as the frequent grams decide them."""
         logs, lengths, grams = root_logs.copy(), np.zeros(len(numbers), np.int64), numbers
-        for depth, level in enumerate(self.levels):
-            contexts = _contexts(grams, tokens, depth)
-            grams = _find(level, contexts, grams)
-            lengths[level.is_state[contexts]] = depth + 1
-            logs += level.log_backoffs[contexts]
-            found = np.flatnonzero(grams >= 0)
-            predicted = found[level.predicts[grams[found]]]
-            logs[predicted] = np.log10(level.probabilities[grams[predicted]])
+        for below, level, names in zip(self.levels, self.levels[1:], gram_names(tokens, len(self.levels) - 1)[1:]):
+            contexts, grams = np.roll(grams, 1), level.names.get_indexer(names)
+            logs += below.log_backoffs[contexts] + level.gains[grams]
+            lengths += below.steps[contexts]
         return logs, lengths
 
 
-def _contexts(grams: np.ndarray, tokens: Words, depth: int) -> np.ndarray:
-    """The gram that ends just before each token. The first token of a text follows the end mark and nothing more."""
-    contexts = np.roll(grams, 1)
-    if depth:
-        contexts[tokens.bounds[:-1]] = -1
-    return contexts
+def grow_level(grams: DataFrame, below: DataFrame, level: int, train_tokens: int) -> DataFrame:
+    """The table of a level, from the stored counts of its ``grams`` and the table of the level ``below``.
 
+    Each gram gets the tree's ``probability`` of its last token and the ``state_length`` that this comes from. Those
+    that their own context predicts also get a ``gain``, and that context as their ``state``.
 
-def _names(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    return contexts << 32 | suffixes
-
-
-def _find(level: Level, contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    possible = np.flatnonzero((contexts >= 0) & (suffixes >= 0))
-    grams = np.full(len(suffixes), -1)
-    grams[possible] = level.names.get_indexer(_names(contexts[possible], suffixes[possible]))
-    return grams
+    Every parameter must earn half the log of the corpus size in likelihood: each predicted token, and the state.
+    """
+    count, seen, expected, backoff = map(F.col, ("count", "seen", "expected", "backoff"))
+    price = math.log(train_tokens) / 2
+    divergence = _log_ratio_sum(count, seen * expected)
+    unexpected = divergence + _log_ratio_sum(seen - count, seen * (1 - expected)) >= price
+    smoothed = (count - DISCOUNT + PARENT_WEIGHT * expected) / (seen + PARENT_WEIGHT)
+
+    sample = grams.where(in_skew_sample("name"))
+    for key, columns in {"suffix": ["probability AS expected", "state_length"], "context": ["count AS seen"]}.items():
+        parts = below.selectExpr(f"name AS {key}", *columns)
+        grams = join_with_salts(grams, parts, heavy_keys(sample, key), key, spread="name")
+    grams = materialize(grams.drop("suffix"), "grams")
+
+    others_expected = 1 - F.sum(expected)
+    whole_divergence = F.sum(divergence) + _log_ratio_sum(seen - F.sum(count), seen * others_expected)
+    states = (
+        grams.where(unexpected)
+        .groupBy("context", "seen")
+        .agg(
+            (whole_divergence >= price * (F.count("*") + 1)).alias("is_state"),
+            ((1 - F.sum(smoothed)) / others_expected).alias("backoff"),
+        )
+        .where("is_state")
+        .select("context", "backoff")
+    )
+
+    predicts = unexpected & backoff.isNotNull()
+    inherited = F.coalesce(backoff, F.lit(1.0)) * expected
+    state = F.struct(
+        F.col("context").alias("name"),
+        seen.alias("count"),
+        F.log10(backoff).alias("log_backoff"),
+        (level - F.col("state_length")).alias("step"),
+    )
+    return join_lookup(grams, materialize(states, "states"), "context", spread="name", how="left").select(
+        "name",
+        "count",
+        F.when(predicts, smoothed).otherwise(inherited).alias("probability"),
+        F.when(backoff.isNotNull(), level).otherwise(F.col("state_length")).alias("state_length"),
+        F.when(predicts, F.log10(smoothed / inherited)).alias("gain"),
+        F.when(predicts, state).alias("state"),
+    )
+
+
+def level_terms(grown: DataFrame, level: int) -> DataFrame:
+    """The terms that a level adds: a row for each predicted gram, and one for each state among the grams below."""
+    predicted = grown.where(F.col("gain").isNotNull())
+    gains = predicted.select("name", "count", "gain", F.lit(level).alias("level"))
+    states = predicted.select("state.*", F.lit(level - 1).alias("level")).distinct()
+    return gains.unionByName(states, allowMissingColumns=True)
+
+
+def _log_ratio_sum(observed: Column, expected: Column) -> Column:
+    return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)

@@ -3,7 +3,7 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,47 @@ def base_scores(rows: list[dict], training: list[dict]) -> list[dict]:
     return scores
 
 
+def tree_scores(rows: list[dict], training: list[dict]) -> list[dict]:
+    """Scores under the tree of all runs seen three times, worked out token by token on the words themselves."""
+
+    def histories(row: dict) -> list[tuple]:
+        tokens = (None, *spaced_words(row["text"]), None)
+        return [tokens[max(0, end - 4) : end + 1] for end in range(1, len(tokens))]
+
+    def probability(run: tuple) -> float:
+        if len(run) == 1:
+            return (counts[run] + 0.5) / mass
+        return predicted.get(run) or backoffs.get(run[:-1], 1) * probability(run[1:])
+
+    def divergence(runs: list[tuple]) -> float:
+        seen, parts = counts[runs[0][:-1]], [(counts[run], probability(run[1:])) for run in runs]
+        parts.append((seen - sum(count for count, _ in parts), 1 - sum(rate for _, rate in parts)))
+        return sum(count * math.log(count / seen / rate) for count, rate in parts if count)
+
+    counts = Counter(run[start:] for row in training for run in histories(row) for start in range(len(run)))
+    words = [count for run, count in counts.items() if len(run) == 1]
+    mass, price = sum(words) + 0.5 * (len(words) + 1), math.log(sum(words)) / 2
+    predicted, backoffs = {}, {}
+    for length in range(2, 6):
+        unexpected = defaultdict(list)
+        for run, count in counts.items():
+            if len(run) == length and count >= 3 and divergence([run]) >= price:
+                unexpected[run[:-1]].append(run)
+        for context, runs in unexpected.items():
+            if divergence(runs) >= price * (len(runs) + 1):
+                for run in runs:
+                    predicted[run] = (counts[run] - 0.75 + 4 * probability(run[1:])) / (counts[context] + 4)
+                backoffs[context] = (1 - sum(map(probability, runs))) / (1 - sum(probability(run[1:]) for run in runs))
+
+    scores = []
+    for row in rows:
+        runs = histories(row)
+        lengths = [max((n for n in range(1, len(run)) if run[-n - 1 : -1] in backoffs), default=0) for run in runs]
+        score = math.fsum(math.log10(probability(run)) for run in runs)
+        scores.append({"doc_id": row["doc_id"], "score": score, "mean_context": sum(lengths) / len(runs)})
+    return scores
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """Random words around two phrases, whose last word depends on the third word before it."""
@@ -82,6 +123,18 @@ def test_odd_rows_and_rare_words_are_counted_exactly(cramped):
     assert all(-math.inf < row["score"] < 0 for row in records(scored))
 
 
+@pytest.mark.parametrize("session, min_share", [("spark", 1e-6), ("spark", 0.01), ("cramped", 1.0)])
+def test_contexts_count_however_small_their_share_of_the_corpus(request, session, min_share):
+    spark, chance = request.getfixturevalue(session), random.Random(15)
+    rare = ["north gate tower bell rings", "south gate tower bell cracks"] * 12 + ["amber moth"] * 3 + ["jade owl"] * 2
+    texts = [chance.choices([*NOISE, *PHRASES], k=chance.randrange(30)) for _ in range(200)]
+    training = odd_rows() + numbered(texts + rare, first=100)
+    rows = training + numbered(["amber owl", "unseen gate tower bell rings", "south gate tower bell rings"], first=1000)
+    model = fit_language_model(documents(spark, training), min_share=min_share)
+    scored = score_texts(documents(spark, rows), model).select("doc_id", "score", "mean_context")
+    assert_same_rows(scored, tree_scores(rows, training), tolerance=1e-9)
+
+
 def test_empty_tables(spark, model):
     untaught = fit_language_model(documents(spark, []))
     (row,) = records(score_texts(documents(spark, numbered(["a b"])), untaught))
