@@ -14,6 +14,9 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
+# The applications and folders that have passed ``_require_shared``.
+_known_shared: set[tuple[str, str]] = set()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder. It lasts until the enclosing ``scratch_scope`` ends, or else until the application does."""
@@ -92,5 +95,25 @@ def _shared_folder(spark: SparkSession) -> str:
     if not configured:
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     if not urlsplit(configured).scheme and hadoop_setting(spark, "fs.defaultFS").startswith("file:"):
-        raise ValueError(f"spark.checkpoint.dir is local to each machine; name a shared mount file://{configured}")
+        _require_shared(spark, configured)
     return configured
+
+
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    """A plain path may be a shared mount, or each machine's own disk, where rows would be lost without an error.
+
+    So once per application, as many tasks as there are cores write a row there, and all rows must be read back.
+    """
+    context = spark.sparkContext
+    if (context.applicationId, folder) in _known_shared:
+        return
+    tasks = context.defaultParallelism
+    rows, trial = spark.range(tasks, numPartitions=tasks), Location(spark, folder).new_folder("trial")
+    try:
+        rows.write.mode("append").parquet(trial.path)
+        found = spark.read.schema(rows.schema).parquet(trial.path).count()
+    finally:
+        trial.remove()
+    if found != tasks:
+        raise ValueError(f"spark.checkpoint.dir ({folder}) is local to each machine; name a folder that all share.")
+    _known_shared.add((context.applicationId, folder))

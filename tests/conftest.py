@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -53,6 +54,13 @@ def cramped(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def cluster(spark: SparkSession) -> Iterator[SparkSession]:
+    """The session under a made-up cluster address. Its checkpoint folder is a plain path, as a shared mount's is."""
+    with mock.patch.object(spark.sparkContext, "master", "spark://master:7077"):
+        yield spark
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
