@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tapeloom.llm import queries
 from tests.llm.support import numbered, prose
 from tests.support import records
 
@@ -38,3 +39,7 @@ def ids_with(rows, name: str) -> list[int]:
 
 def test_the_pipeline_keeps_the_clean_documents(cluster, corpus_dir):
     assert set(ids_with(corpus_pipeline.run(cluster, corpus_dir), "text")) == {*CLEAN, LICENSED}
+
+
+def test_toxicity_flags_the_insults(cluster, corpus_dir):
+    assert ids_with(queries.toxicity_query(cluster, corpus_dir), "predicted") == list(INSULTS)
