@@ -43,3 +43,7 @@ def test_the_pipeline_keeps_the_clean_documents(cluster, corpus_dir):
 
 def test_toxicity_flags_the_insults(cluster, corpus_dir):
     assert ids_with(queries.toxicity_query(cluster, corpus_dir), "predicted") == list(INSULTS)
+
+
+def test_repeated_passages_are_found_in_a_text_and_its_copy(cluster, corpus_dir):
+    assert ids_with(queries.repeated_passages_query(cluster, corpus_dir), "has_repeat") == [0, *INSULTS, COPY]
