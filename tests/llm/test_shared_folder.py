@@ -47,3 +47,7 @@ def test_toxicity_flags_the_insults(cluster, corpus_dir):
 
 def test_repeated_passages_are_found_in_a_text_and_its_copy(cluster, corpus_dir):
     assert ids_with(queries.repeated_passages_query(cluster, corpus_dir), "has_repeat") == [0, *INSULTS, COPY]
+
+
+def test_the_license_scan_finds_the_notice(cluster, corpus_dir):
+    assert ids_with(queries.license_scan_query(cluster, corpus_dir), "n_base") == [LICENSED]
