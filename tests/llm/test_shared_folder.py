@@ -51,3 +51,8 @@ def test_repeated_passages_are_found_in_a_text_and_its_copy(cluster, corpus_dir)
 
 def test_the_license_scan_finds_the_notice(cluster, corpus_dir):
     assert ids_with(queries.license_scan_query(cluster, corpus_dir), "n_base") == [LICENSED]
+
+
+def test_jaccard_components_link_only_the_copy(cluster, corpus_dir):
+    rows = records(queries.jaccard_components_query(cluster, corpus_dir))
+    assert {row["doc_id"]: row["component_id"] for row in rows if row["doc_id"] != row["component_id"]} == {COPY: 0}
