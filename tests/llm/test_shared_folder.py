@@ -56,3 +56,9 @@ def test_the_license_scan_finds_the_notice(cluster, corpus_dir):
 def test_jaccard_components_link_only_the_copy(cluster, corpus_dir):
     rows = records(queries.jaccard_components_query(cluster, corpus_dir))
     assert {row["doc_id"]: row["component_id"] for row in rows if row["doc_id"] != row["component_id"]} == {COPY: 0}
+
+
+def test_hilbert_shards_hold_every_document(cluster, corpus_dir):
+    rows = records(queries.hilbert_shards_query(cluster, corpus_dir))
+    assert sorted(row["doc_id"] for row in rows) == [*CLEAN, *INSULTS, COPY, LEAK, LICENSED]
+    assert {row["shard"] for row in rows} == set(range(40))
