@@ -62,3 +62,7 @@ def test_hilbert_shards_hold_every_document(cluster, corpus_dir):
     rows = records(queries.hilbert_shards_query(cluster, corpus_dir))
     assert sorted(row["doc_id"] for row in rows) == [*CLEAN, *INSULTS, COPY, LEAK, LICENSED]
     assert {row["shard"] for row in rows} == set(range(40))
+
+
+def test_the_source_mix_takes_its_budget(cluster, corpus_dir):
+    assert sum(row["taken"] for row in records(queries.source_mix_query(cluster, corpus_dir))) == 43 * 80 * 1.5
