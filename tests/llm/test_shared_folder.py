@@ -66,3 +66,8 @@ def test_hilbert_shards_hold_every_document(cluster, corpus_dir):
 
 def test_the_source_mix_takes_its_budget(cluster, corpus_dir):
     assert sum(row["taken"] for row in records(queries.source_mix_query(cluster, corpus_dir))) == 43 * 80 * 1.5
+
+
+def test_nearest_neighbours_come_by_falling_inner_product(cluster, corpus_dir):
+    rows = records(queries.nearest_neighbours_query(cluster, corpus_dir))
+    assert sorted((row["rank"], row["vec_id"]) for row in rows) == [(rank, 10 - rank) for rank in range(1, 10)]
