@@ -71,3 +71,7 @@ def test_the_source_mix_takes_its_budget(cluster, corpus_dir):
 def test_nearest_neighbours_come_by_falling_inner_product(cluster, corpus_dir):
     rows = records(queries.nearest_neighbours_query(cluster, corpus_dir))
     assert sorted((row["rank"], row["vec_id"]) for row in rows) == [(rank, 10 - rank) for rank in range(1, 10)]
+
+
+def test_contamination_is_found_in_the_leak(cluster, corpus_dir):
+    assert ids_with(queries.contamination_query(cluster, corpus_dir), "contaminated") == [LEAK]
