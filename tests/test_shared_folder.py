@@ -6,9 +6,14 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tapeloom.catalog import folder_queries
 from tapeloom.sources import scratch
 from tapeloom.sources.scratch import materialize, scratch_folder
-from tests.support import column
+from tests.support import assert_same_rows, column, records
+
+UNSTATED = [
+    "approx_similar_symbols",
+]
 
 
 @pytest.fixture
@@ -44,3 +49,12 @@ def test_a_folder_that_loses_the_rows_of_one_task_is_refused_every_time(cluster,
             with pytest.raises(ValueError, match="local to each machine"):
                 scratch_folder(cluster, "work")
     assert set(shared.iterdir()) == before
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_a_query_gives_the_same_rows_on_a_shared_mount_as_on_one_machine(cluster, awkward_dir, name):
+    query = folder_queries()[name]
+    found = records(query(cluster, awkward_dir))
+    assert found
+    with mock.patch.object(cluster.sparkContext, "master", "local[*]"):
+        assert_same_rows(found, query(cluster, awkward_dir))
