@@ -9,12 +9,16 @@ from pyspark.sql import DataFrameWriter
 from tapeloom.catalog import folder_queries
 from tapeloom.sources import scratch
 from tapeloom.sources.scratch import materialize, scratch_folder
-from tests.support import assert_same_rows, column, records
+from tests.support import assert_same_rows, column, records, stated_rows
 
 UNSTATED = [
     "approx_similar_symbols",
 ]
 
+STATED = [
+    "bronze_backfill_merge",
+]
+
 
 @pytest.fixture
 def untried(monkeypatch):
@@ -58,3 +62,8 @@ def test_a_query_gives_the_same_rows_on_a_shared_mount_as_on_one_machine(cluster
     assert found
     with mock.patch.object(cluster.sparkContext, "master", "local[*]"):
         assert_same_rows(found, query(cluster, awkward_dir))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_a_query_gives_its_stated_rows_on_a_shared_mount(cluster, awkward_dir, name):
+    assert_same_rows(folder_queries()[name](cluster, awkward_dir), stated_rows(name, awkward_dir))
