@@ -17,6 +17,7 @@ UNSTATED = [
 
 STATED = [
     "bronze_backfill_merge",
+    "bronze_ingest",
 ]
 
 
