@@ -18,6 +18,7 @@ UNSTATED = [
 STATED = [
     "bronze_backfill_merge",
     "bronze_ingest",
+    "bronze_quarantine",
 ]
 
 
