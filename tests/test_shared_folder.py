@@ -19,6 +19,7 @@ STATED = [
     "bronze_backfill_merge",
     "bronze_ingest",
     "bronze_quarantine",
+    "correlated_pairs",
 ]
 
 
