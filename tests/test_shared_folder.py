@@ -20,6 +20,7 @@ STATED = [
     "bronze_ingest",
     "bronze_quarantine",
     "correlated_pairs",
+    "comovement_groups",
 ]
 
 
