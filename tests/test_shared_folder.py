@@ -22,6 +22,7 @@ STATED = [
     "correlated_pairs",
     "comovement_groups",
     "daily_batch_run",
+    "filled_daily_closes",
 ]
 
 
