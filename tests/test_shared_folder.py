@@ -24,6 +24,7 @@ STATED = [
     "daily_batch_run",
     "filled_daily_closes",
     "gold_publish",
+    "gold_stock_prices",
 ]
 
 
