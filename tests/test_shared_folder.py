@@ -29,6 +29,7 @@ STATED = [
     "gold_stock_prices",
     "ingest_delay",
     "latest_values",
+    "positive_macd_count",
 ]
 
 
