@@ -31,6 +31,7 @@ STATED = [
     "ingest_delay",
     "latest_values",
     "positive_macd_count",
+    "rsi_extreme_counts",
 ]
 
 
