@@ -32,6 +32,7 @@ STATED = [
     "latest_values",
     "positive_macd_count",
     "rsi_extreme_counts",
+    "quotes_to_summary",
 ]
 
 
