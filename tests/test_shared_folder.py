@@ -34,6 +34,7 @@ STATED = [
     "rsi_extreme_counts",
     "quotes_to_summary",
     "rsi_status",
+    "gold_technical_signals",
 ]
 
 
