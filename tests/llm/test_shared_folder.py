@@ -75,3 +75,9 @@ def test_nearest_neighbours_come_by_falling_inner_product(cluster, corpus_dir):
 
 def test_contamination_is_found_in_the_leak(cluster, corpus_dir):
     assert ids_with(queries.contamination_query(cluster, corpus_dir), "contaminated") == [LEAK]
+
+
+def test_language_scores_cover_every_token(cluster, corpus_dir):
+    rows = records(queries.language_scores_query(cluster, corpus_dir))
+    train_tokens = 81 * sum(not row["held_out"] for row in rows)
+    assert [(row["n_tokens"], row["train_tokens"], row["score"] < 0) for row in rows] == [(81, train_tokens, True)] * 43
