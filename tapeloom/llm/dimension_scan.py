@@ -15,8 +15,14 @@ BLOCK_DIMENSIONS = 16
 # Candidates are met this many at a time, so that the bounds tighten even within a long list.
 STRIP_ROWS = 256
 
+# So many queries meet a strip at once, which keeps their distances in the processor's cache.
+STRIP_QUERIES = 384
+
 # While more than this share of a strip's pairs is open, one matrix product is cheaper than picking them out.
-DENSE_SHARE = 0.05
+DENSE_SHARE = 0.01
+
+# Exact scores are computed for about this many components at a time.
+EXACT_VALUES = 2**16
 
 # Covers the rounding of directions kept in single precision.
 TOLERANCE = 1e-4
@@ -33,57 +39,98 @@ class Vectors:
 
     @classmethod
     def of(cls, ids: np.ndarray, values: np.ndarray, rotated: np.ndarray) -> "Vectors":
-        padded = np.pad(rotated, ((0, 0), (0, -rotated.shape[1] % BLOCK_DIMENSIONS)))
+        padded = np.pad(rotated.astype(np.float32, copy=False), ((0, 0), (0, -rotated.shape[1] % BLOCK_DIMENSIONS)))
         blocks = padded.reshape(len(ids), -1, BLOCK_DIMENSIONS).transpose(1, 0, 2)
-        return cls(ids, values, np.linalg.norm(values, axis=1), np.ascontiguousarray(blocks, np.float32))
+        return cls(ids, values, np.sqrt(np.einsum("ij,ij->i", values, values, dtype=float)), blocks)
 
 
 class Scan:
-    """The best ``k`` candidates of each query so far. ``confidence`` is the tests' bound in standard deviations."""
+    """The best ``k`` candidates of each query so far. ``confidence`` is the tests' bound in standard deviations.
+
+    ``floors`` are scores that ``k`` candidates elsewhere have reached, so that none below them is of interest.
+    """
 
-    def __init__(self, queries: Vectors, candidates: Vectors, k: int, confidence: float):
+    def __init__(
+        self, queries: Vectors, candidates: Vectors, k: int, confidence: float, floors: np.ndarray | float = -np.inf
+    ):
         self.queries, self.candidates = queries, candidates
         self.scores = np.full((len(queries.ids), k), -np.inf)
         self.ids = np.zeros(self.scores.shape, np.int64)
         self.blocks_read = 0
+        self._floors = np.full(len(queries.ids), floors, float)
         dimensions = queries.values.shape[1]
         share = np.minimum(np.arange(1, len(queries.blocks) + 1) * BLOCK_DIMENSIONS / dimensions, 1)
         deviation = np.sqrt(2 * share[:-1] * (1 - share[:-1]) / (dimensions + 2))
-        self._plausible_shares = np.append(np.minimum(share[:-1] + confidence * deviation, 1), 1)
+        self._share_steps = np.diff(np.minimum(share[:-1] + confidence * deviation, 1), prepend=0, append=1)
 
     def scan_list(self, askers: np.ndarray, rows: np.ndarray) -> None:
-        """Let the queries ``askers`` meet the candidates ``rows``."""
+        """Let the queries ``askers`` meet the candidates ``rows``, the longest first."""
+        rows = rows[np.lexsort((self.candidates.ids[rows], -self.candidates.norms[rows]))]
+        blocks = self.candidates.blocks[:, rows]
+        squares = np.vecdot(blocks, blocks)
+        right = np.dstack((blocks, squares, np.ones_like(squares)))
+        for start in range(0, len(askers), STRIP_QUERIES):
+            self._scan_strips(askers[start : start + STRIP_QUERIES], rows, right)
+
+    def _scan_strips(self, askers: np.ndarray, rows: np.ndarray, right: np.ndarray) -> None:
+        """Two more columns on each side make a block's product its squared distance less its step of the radius."""
+        blocks = self.queries.blocks[:, askers]
+        squares = np.vecdot(blocks, blocks)
+        left = np.dstack((-2 * blocks, np.ones_like(squares), squares))
+        waiting, count = [], 0
         for start in range(0, len(rows), STRIP_ROWS):
-            query, candidate = self._survivors(askers, rows[start : start + STRIP_ROWS])
-            others = self.queries.ids[query] != self.candidates.ids[candidate]
-            if others.any():
-                self._admit(query[others], candidate[others])
-
-    def _survivors(self, askers: np.ndarray, strip: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        least_cosine = (self.scores[askers, -1] / self.queries.norms[askers])[:, None] / self.candidates.norms[strip]
-        radius = (2 - 2 * least_cosine).ravel()
-        pairs, distance = np.arange(len(radius)), np.zeros(len(radius), np.float32)
-        for block, share in enumerate(self._plausible_shares):
-            left, right = self.queries.blocks[block, askers], self.candidates.blocks[block, strip]
-            if len(pairs) > DENSE_SHARE * least_cosine.size:
-                squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
-                distance += (squares - 2 * left @ right.T).ravel()[pairs]
-            else:
-                distance += ((left[pairs // len(strip)] - right[pairs % len(strip)]) ** 2).sum(axis=1)
-            self.blocks_read += len(pairs)
-            plausible = np.flatnonzero(distance <= share * radius + TOLERANCE)
-            pairs, distance, radius = pairs[plausible], distance[plausible], radius[plausible]
-        return askers[pairs // len(strip)], strip[pairs % len(strip)]
+            strip = slice(start, start + STRIP_ROWS)
+            left[:, :, -1] = squares - self._share_steps[:, None] * self._radius(askers, rows[strip])
+            query, candidate = self._survivors(left, right[:, strip])
+            waiting.append((askers[query], rows[strip][candidate]))
+            count += len(query)
+            if 4 * count >= len(askers) * self.scores.shape[1] or (count and strip.stop >= len(rows)):
+                self._admit(*np.hstack(waiting))
+                waiting, count = [], 0
+
+    def _radius(self, askers: np.ndarray, strip: np.ndarray) -> np.ndarray:
+        """The largest squared distance at which any row of the strip can reach each query's floor. It is finite."""
+        least = self._floors[askers] / self.queries.norms[askers]
+        cosine = np.minimum(least / self.candidates.norms[strip[0]], least / self.candidates.norms[strip[-1]])
+        return 2 - 2 * cosine.clip(-1e30, 2)
+
+    def _survivors(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose partial distance never exceeds its plausible share of the radius."""
+        excess, read = left[0] @ right[0].T, 1
+        plausible = excess <= TOLERANCE
+        self.blocks_read += excess.size
+        while read < len(left) and (count := np.count_nonzero(plausible)) > DENSE_SHARE * excess.size:
+            excess += left[read] @ right[read].T
+            plausible &= excess <= TOLERANCE
+            self.blocks_read += count
+            read += 1
+        query, candidate = np.divmod(np.flatnonzero(plausible), excess.shape[1])
+        excess = excess[query, candidate]
+        for block in range(read, len(left)):
+            excess += np.einsum("ij,ij->i", left[block].take(query, axis=0), right[block].take(candidate, axis=0))
+            self.blocks_read += len(query)
+            plausible = np.flatnonzero(excess <= TOLERANCE)
+            query, candidate, excess = query[plausible], candidate[plausible], excess[plausible]
+        return query, candidate
+
+    def _exact(self, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        """The inner products of these pairs in double precision, summed in the order of the dimensions."""
+        exact, step = np.zeros(len(query)), EXACT_VALUES // self.queries.values.shape[1] + 1
+        for start in range(0, len(query), step):
+            part = slice(start, start + step)
+            left, right = self.queries.values[query[part]], self.candidates.values[candidate[part]]
+            exact[part] += np.multiply(left, right, dtype=float).cumsum(axis=1)[:, -1]
+        return exact
 
     def _admit(self, query: np.ndarray, candidate: np.ndarray) -> None:
-        """Score these pairs exactly, summing in the order of the dimensions, and merge them into the best."""
-        exact = np.zeros(len(query))
-        for left, right in zip(self.queries.values.T, self.candidates.values.T):
-            exact += left[query] * right[candidate]
-        touched, k = np.unique(query), self.scores.shape[1]
-        owners = np.concatenate((np.repeat(touched, k), query))
-        scores = np.concatenate((self.scores[touched].ravel(), exact))
-        ids = np.concatenate((self.ids[touched].ravel(), self.candidates.ids[candidate]))
+        """Score these pairs exactly, and merge them into the best."""
+        exact, found = self._exact(query, candidate), self.candidates.ids[candidate]
+        worthy = (exact >= self._floors[query]) & (found != self.queries.ids[query])
+        touched, k = np.unique(query[worthy]), self.scores.shape[1]
+        owners = np.concatenate((np.repeat(touched, k), query[worthy]))
+        scores = np.concatenate((self.scores[touched].ravel(), exact[worthy]))
+        ids = np.concatenate((self.ids[touched].ravel(), found[worthy]))
         order = np.lexsort((ids, -scores, owners))
         best = order[np.searchsorted(owners[order], touched)[:, None] + np.arange(k)]
         self.scores[touched], self.ids[touched] = scores[best], ids[best]
+        self._floors[touched] = np.maximum(self._floors[touched], self.scores[touched, -1])

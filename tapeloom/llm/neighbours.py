@@ -2,7 +2,8 @@
 
 List centres and the number of lists to probe are fitted on a sample of at most ``sample_rows`` vectors; every row is
 indexed. The lists are laid end to end and cut into segments of bounded size, so a crowded list spans several. A task
-meets one segment with a bounded block of the queries that probe it, and returns only their best.
+meets one segment with a bounded block of the queries that probe it, and returns only their best. A query first visits
+the segments of its nearest list; the other segments then return only what can match the best found there.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.llm.batches import as_lists, bounds_of, from_lists, runs
+from tapeloom.llm.batches import as_lists, bounds_of, from_lists
 from tapeloom.llm.corpus import hash_sample
 from tapeloom.llm.dimension_scan import Scan, Vectors
 from tapeloom.operators.skew import broadcast_if_small
@@ -25,17 +26,21 @@ SAMPLE_ROWS_PER_LIST = 32
 TUNING_QUERIES = 256
 CENTRE_STEPS = 10
 
-# A task holds about this many components of indexed vectors, and this many queries.
-SEGMENT_VALUES = 2**19
-BLOCK_QUERIES = 1024
+# A task holds at most about this many components of indexed vectors, and as many of queries and their results.
+# Each query is shuffled once per segment and each segment once per block of queries, so both should be large.
+SEGMENT_VALUES = 2**23
+BLOCK_VALUES = 2**23
 
-_VISITS_AT_ONCE = 2**20
+# Below that bound, an index of n * n times this many components is cut into n segments, to keep many cores busy.
+SPLIT_VALUES = 2**18
+
+_VALUES_AT_ONCE = 2**20
 _MATCHES = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` holds each ``vec_id`` with its ``vector``, its ``rotated`` direction and its ``list``."""
+    """``rows`` holds each ``vec_id`` with its ``vector`` and its ``list``."""
 
     rows: DataFrame
     rotation: np.ndarray
@@ -56,24 +61,18 @@ class VectorIndex:
         Queries have the columns of the indexed table and follow its rules. A query does not find the row of its own
         id, and gets all others if there are no more than ``k``. Ties go to the smaller ``vec_id``.
         """
-        starts = bounds_of(self.list_sizes)
-        count = max(int(starts[-1]), 1)
-        segment_rows = math.ceil(count / math.ceil(count * len(self.rotation) / segment_values))
-        place = F.lit(starts)[F.col("list")] + F.pmod(F.xxhash64("vec_id"), F.lit(self.list_sizes)[F.col("list")])
+        count = max(int(self.list_sizes.sum()), 1)
+        values = count * len(self.rotation)
+        segment_rows = math.ceil(count / math.ceil(max(values / segment_values, math.sqrt(values / SPLIT_VALUES))))
         probing = materialize(self._probing(queries, k, probes or self.probes, segment_rows), "probes")
-        visits = probing.withColumn("segment", F.explode("segments")).drop("segments")
-        demand = visits.groupBy("segment").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks"))
-        demand = broadcast_if_small(materialize(demand, "demand"))
-        askers = visits.join(demand, "segment").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-        segments = self.rows.withColumn("segment", F.floor(place / segment_rows)).join(demand, "segment")
-        segments = segments.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
-        left, right = (side.drop("blocks").groupBy("segment", "block") for side in (askers, segments))
-        found = left.cogroup(right).applyInArrow(
-            lambda block, segment: _search_segment(block, segment, k, confidence), _MATCHES
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        def visit(askers: DataFrame, segments: str) -> DataFrame:
+            visits = askers.select("vec_id", "vector", "lists", "floor", F.explode(segments).alias("segment"))
+            return self._matches(visits, k, confidence, segment_rows)
+
+        near = materialize(_best(visit(probing.withColumn("floor", F.lit(-math.inf)), "near"), k), "near")
+        floors = near.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        return _best(near.drop("rank").unionByName(visit(probing.join(floors, "vec_id", "left"), "far")), k)
 
     def recall(self, queries: DataFrame, k: int) -> float:
         """The share of the true ``k`` best that ``search`` finds. The truth reads every list and risks no test."""
@@ -82,28 +81,48 @@ class VectorIndex:
         compared = truth.join(self.search(queries, k), pair, "left")
         return compared.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
 
+    def _matches(self, visits: DataFrame, k: int, confidence: float, segment_rows: int) -> DataFrame:
+        """For each visit of a query to a ``segment``, up to ``k`` rows that reach its ``floor``, if it has one."""
+        rotation, sizes = self.rotation, self.list_sizes
+        place = F.lit(bounds_of(sizes))[F.col("list")] + F.pmod(F.xxhash64("vec_id"), F.lit(sizes)[F.col("list")])
+        blocks = F.ceil(F.count("*") * (len(rotation) + k) / BLOCK_VALUES)
+        demand = broadcast_if_small(materialize(visits.groupBy("segment").agg(blocks.alias("blocks")), "demand"))
+        askers = visits.join(demand, "segment").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+        segments = self.rows.withColumn("segment", F.floor(place / segment_rows)).join(demand, "segment")
+        segments = segments.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+        left, right = (side.drop("blocks").groupBy("segment", "block") for side in (askers, segments))
+        return left.cogroup(right).applyInArrow(
+            lambda block, segment: _search_segment(block, segment, rotation, k, confidence), _MATCHES
+        )
+
     def _probing(self, queries: DataFrame, k: int, probes: int, segment_rows: int) -> DataFrame:
-        """Each query with its nearest ``lists``, more than ``probes`` if it needs them for ``k`` rows."""
+        """Each query with a bit set of its nearest ``lists``, more than ``probes`` if it needs them for ``k`` rows.
+
+        The segments of the nearest list are ``near``, and those of the others ``far``.
+        """
         rotation, centres, sizes, starts = self.rotation, self.centres, self.list_sizes, bounds_of(self.list_sizes)
-        first_segments = starts[:-1] // segment_rows
-        segment_counts = (starts[1:] - 1) // segment_rows - first_segments + 1
-        step_rows = _VISITS_AT_ONCE // (int(segment_counts.sum()) + 1) + 1
+        edges = np.arange(0, starts[-1], segment_rows)
+        spans = np.maximum(starts[:-1, None], edges) < np.minimum(starts[1:, None], edges + segment_rows)
+        step_rows = _VALUES_AT_ONCE // sum(spans.shape) + 1
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (batch.slice(start, step_rows) for batch in batches for start in range(0, len(batch), step_rows))
-            for batch, rotated in _rotated(parts, rotation):
-                nearest = np.argsort(-rotated @ centres.T, axis=1, kind="stable")
+            for batch in parts:
+                nearest = np.argsort(-_rotated(batch, rotation) @ centres.T, axis=1, kind="stable")
                 rows_before = np.cumsum(sizes[nearest], axis=1) - sizes[nearest]
                 chosen = ((np.arange(len(centres)) < probes) | (rows_before <= k)) & (sizes[nearest] > 0)
-                lists = nearest[chosen]
-                visit, step = runs(segment_counts[lists])
-                segments = as_lists(first_segments[lists][visit] + step, (segment_counts[nearest] * chosen).sum(axis=1))
-                batch = batch.append_column("lists", as_lists(lists.astype(np.int32), chosen.sum(axis=1)))
-                yield batch.append_column("segments", segments)
+                lists = np.zeros_like(chosen)
+                np.put_along_axis(lists, nearest, chosen, axis=1)
+                bits = np.packbits(lists, axis=1, bitorder="little").view(np.int8)
+                batch = batch.append_column("lists", as_lists(bits.ravel(), np.full(len(batch), bits.shape[1])))
+                near = spans[nearest[np.arange(len(batch)), chosen.argmax(axis=1)]]
+                for name, visited in ("near", near), ("far", (lists.astype(np.float32) @ spans > 0) & ~near):
+                    batch = batch.append_column(name, as_lists(np.nonzero(visited)[1], visited.sum(axis=1)))
+                yield batch
 
-        ddl = "vec_id long, vector array<double>, rotated array<float>, lists array<int>, segments array<long>"
-        probing = _one_per_id(_usable(queries), len(rotation)).mapInArrow(probe, ddl)
-        return probing.withColumn("segments", F.array_distinct("segments"))
+        rows = _one_per_id(_usable(queries), len(rotation))
+        return rows.mapInArrow(probe, _extended(rows, "lists array<byte>, near array<long>, far array<long>"))
 
 
 def build_index(
@@ -127,19 +146,21 @@ def build_index(
     centres = _fit_centres(_directions(fitting), min(math.isqrt(count), len(fitting) // SAMPLE_ROWS_PER_LIST))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, rotated in _rotated(batches, rotation):
-            yield batch.append_column("list", pa.array((rotated @ centres.T).argmax(axis=1), pa.int32()))
+        for batch in batches:
+            homes = (_rotated(batch, rotation) @ centres.T).argmax(axis=1)
+            yield batch.append_column("list", pa.array(homes, pa.int32()))
 
-    listed = rows.mapInArrow(assign, "vec_id long, vector array<double>, rotated array<float>, list int")
-    stored = materialize(listed, "vectors")
+    stored = materialize(rows.mapInArrow(assign, _extended(rows, "list int")), "vectors")
     sizes = dict(stored.groupBy("list").count().collect())
     list_sizes = np.array([sizes.get(number, 0) for number in range(len(centres))])
     return VectorIndex(stored, rotation, centres, list_sizes, _probes_for(tuning, centres, k, target_recall))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """Vectors in single precision travel as they are; tasks widen them for exact scores."""
+    kind = "array<float>" if rows.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
     return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
 
@@ -147,6 +168,15 @@ def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
     return vectors.where(F.size("vector") == dimensions).groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
+def _extended(rows: DataFrame, columns: str) -> str:
+    return f"vec_id long, vector {dict(rows.dtypes)['vector']}, {columns}"
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _fit_centres(directions: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means, started from the first rows of a sample that is in random order."""
     if count < 2:
@@ -174,31 +204,28 @@ def _probes_for(vectors: np.ndarray, centres: np.ndarray, k: int, target_recall:
     return int(np.quantile(turns, target_recall, method="higher")) + 1
 
 
-def _search_segment(block: pa.Table, segment: pa.Table, k: int, confidence: float) -> pa.Table:
+def _search_segment(block: pa.Table, segment: pa.Table, rotation: np.ndarray, k: int, confidence: float) -> pa.Table:
     if not len(block) or not len(segment):
         return pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
-    block, segment = block.sort_by("vec_id"), segment.sort_by("vec_id")
-    scan = Scan(_vectors(block), _vectors(segment), k, confidence)
-    probed, counts = from_lists(block["lists"])
-    asker, _ = runs(counts)
-    homes = segment["list"].to_numpy()
-    for number in np.intersect1d(homes, probed):
-        scan.scan_list(asker[probed == number], np.flatnonzero(homes == number))
+    block = block.sort_by("vec_id")
+    floors = block["floor"].fill_null(-math.inf).to_numpy()
+    scan = Scan(_vectors(block, rotation), _vectors(segment, rotation), k, confidence, floors)
+    probed, homes = _matrix(block["lists"], len(block["lists"][0])), segment["list"].to_numpy()
+    for number in np.unique(homes):
+        scan.scan_list(np.flatnonzero(probed[:, number // 8] >> (number % 8) & 1), np.flatnonzero(homes == number))
     query, place = np.nonzero(scan.scores > -np.inf)
     best = {"query_id": scan.queries.ids[query], "vec_id": scan.ids[query, place], "score": scan.scores[query, place]}
     return pa.table(best)
 
 
-def _rotated(batches: Iterator[pa.RecordBatch], rotation: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for batch in batches:
-        rotated = _directions(_matrix(batch["vector"], len(rotation))) @ rotation
-        column = as_lists(rotated.astype(np.float32).ravel(), np.full(len(batch), len(rotation)))
-        yield batch.append_column("rotated", column), rotated
+def _rotated(batch: pa.RecordBatch, rotation: np.ndarray) -> np.ndarray:
+    return _directions(_matrix(batch["vector"], len(rotation)).astype(float)) @ rotation
 
 
-def _vectors(table: pa.Table) -> Vectors:
-    dimensions = len(table["vector"][0])
-    return Vectors.of(table["vec_id"].to_numpy(), *(_matrix(table[name], dimensions) for name in ("vector", "rotated")))
+def _vectors(table: pa.Table, rotation: np.ndarray) -> Vectors:
+    batches = table.to_batches(_VALUES_AT_ONCE // len(rotation) + 1)
+    rotated = np.concatenate([_rotated(batch, rotation).astype(np.float32) for batch in batches])
+    return Vectors.of(table["vec_id"].to_numpy(), _matrix(table["vector"], len(rotation)), rotated)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:

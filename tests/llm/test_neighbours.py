@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql.types import ArrayType, FloatType
 
+from tapeloom.llm import neighbours
 from tapeloom.llm.corpus import read_corpus_table
 from tapeloom.llm.dimension_scan import Scan, Vectors
 from tapeloom.llm.neighbours import build_index
@@ -51,6 +53,39 @@ def test_noise_of_varied_length_with_a_third_as_copies_of_one_vector(cramped):
     assert_same_rows(index.search(queries, 10, len(index.centres), math.inf, segment_values=40 * 300), truth)
 
 
+@pytest.fixture
+def traffic(spark, monkeypatch):
+    """Counters of the indexed rows that reach the searching tasks, and of the matches that leave them."""
+    search = neighbours._search_segment
+    received, returned = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(block, segment, *settings):
+        matches = search(block, segment, *settings)
+        received.add(len(segment))
+        returned.add(len(matches))
+        return matches
+
+    monkeypatch.setattr(neighbours, "_search_segment", counted)
+    return received, returned
+
+
+def test_thousands_of_queries_multiply_neither_the_index_nor_the_matches(spark, traffic):
+    vectors = dict(enumerate(np.random.default_rng(13).normal(size=(4000, 24)).tolist()))
+    rows, (received, returned) = table(spark, vectors.items()), traffic
+    index = build_index(rows, k=5)
+    found = records(index.search(rows, 5, len(index.centres), math.inf, segment_values=24 * 400))
+    assert received.value <= 2 * 4000
+    assert len(found) == 4000 * 5 and returned.value < 5 * len(found)
+    truth = brute_force(vectors, range(0, 4000, 40), 5)
+    assert_same_rows([row for row in found if row["query_id"] % 40 == 0], truth)
+
+
+def test_vectors_in_double_precision_keep_their_digits(spark):
+    rows = spark.range(30).selectExpr("id AS vec_id", "array(1D + id * 1e-12, 0D) AS embedding")
+    found = records(build_index(rows, k=3).search(rows.where("vec_id = 0"), 3, segment_values=20))
+    assert sorted((row["rank"], row["vec_id"]) for row in found) == [(1, 29), (2, 28), (3, 27)]
+
+
 def test_the_tests_abandon_most_dimensions_and_almost_no_neighbour():
     chance = np.random.default_rng(12)
     matrix = chance.normal(size=(100, 128))[chance.integers(100, size=5000)] + 0.7 * chance.normal(size=(5000, 128))
