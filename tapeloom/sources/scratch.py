@@ -1,21 +1,27 @@
-"""Working space in the cluster's shared checkpoint folder, where data outlives any single executor."""
+"""Working space in a folder that the cluster shares, where data outlives any single executor."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.sources.files import Location, hadoop_setting
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# No table or database has a hyphen in its name, so this folder of the warehouse belongs to none.
+_WAREHOUSE_FOLDER = "tapeloom-scratch"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
-# The applications and folders that have passed ``_require_shared``.
-_known_shared: set[tuple[str, str]] = set()
+# Each application with the folders that it could choose from, and the one that proved shared.
+_known_shared: set[tuple[str, tuple[str, ...], str]] = set()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -87,33 +93,51 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The configured folder. Only a session on a single machine may do without, and uses Hadoop's working folder."""
+    """The checkpoint folder. Failing that, a cluster uses its warehouse, and one machine Hadoop's working folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if context.master.startswith("local"):
         return configured or f"{hadoop_setting(spark, 'hadoop.tmp.dir')}/tapeloom"
-    if not configured:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    folders = tuple(filter(None, (configured, warehouse and f"{warehouse.rstrip('/')}/{_WAREHOUSE_FOLDER}")))
+    if not folders:
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    if not urlsplit(configured).scheme and hadoop_setting(spark, "fs.defaultFS").startswith("file:"):
-        _require_shared(spark, configured)
-    return configured
-
-
-def _require_shared(spark: SparkSession, folder: str) -> None:
-    """A plain path may be a shared mount, or each machine's own disk, where rows would be lost without an error.
-
-    So once per application, as many tasks as there are cores write a row there, and all rows must be read back.
+    return _first_shared(spark, folders)
+
+
+def _first_shared(spark: SparkSession, folders: tuple[str, ...]) -> str:
+    """The first of ``folders`` that all machines can write and read. It is chosen once per application."""
+    application, failure = spark.sparkContext.applicationId, None
+    for folder in folders:
+        if (application, folders, folder) in _known_shared:
+            return folder
+    for folder in folders:
+        try:
+            if _is_shared(spark, folder):
+                _known_shared.add((application, folders, folder))
+                return folder
+            reason = "it is local to each machine"
+        except (Py4JJavaError, PySparkException) as error:
+            reason = failure = error
+        logging.getLogger(__name__).warning("%s cannot hold scratch tables: %s", folder, reason)
+    raise ValueError(
+        f"Every folder tried ({', '.join(folders)}) is local to each machine or cannot be written; "
+        "set spark.checkpoint.dir to one that all share."
+    ) from failure
+
+
+def _is_shared(spark: SparkSession, folder: str) -> bool:
+    """A local path may be a shared mount, or each machine's own disk, where rows would be lost without an error.
+
+    So as many tasks as there are cores write a row there, and all rows must be read back.
     """
-    context = spark.sparkContext
-    if (context.applicationId, folder) in _known_shared:
-        return
-    tasks = context.defaultParallelism
-    rows, trial = spark.range(tasks, numPartitions=tasks), Location(spark, folder).new_folder("trial")
+    default_scheme = urlsplit(hadoop_setting(spark, "fs.defaultFS")).scheme
+    if (urlsplit(folder).scheme or default_scheme) != "file":
+        return True
+    path, tasks = folder.removeprefix(f"{default_scheme}:"), spark.sparkContext.defaultParallelism
+    rows, trial = spark.range(tasks, numPartitions=tasks), Location(spark, path).new_folder("trial")
     try:
         rows.write.mode("append").parquet(trial.path)
-        found = spark.read.schema(rows.schema).parquet(trial.path).count()
+        return spark.read.schema(rows.schema).parquet(trial.path).count() == tasks
     finally:
         trial.remove()
-    if found != tasks:
-        raise ValueError(f"spark.checkpoint.dir ({folder}) is local to each machine; name a folder that all share.")
-    _known_shared.add((context.applicationId, folder))

@@ -3,9 +3,10 @@ from collections.abc import Iterator
 from unittest import mock
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tapeloom.settings import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS
+from tapeloom.sources import scratch
 from tests.market import awkward_market
 from tests.support import write_data_folder
 
@@ -61,6 +62,20 @@ def cluster(spark: SparkSession) -> Iterator[SparkSession]:
         yield spark
 
 
+@pytest.fixture
+def warehouse_cluster(cluster: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
+    """A cluster that shares only its warehouse: no table written to the checkpoint folder can be read back."""
+    own_disk, write = cluster.conf.get("spark.checkpoint.dir"), DataFrameWriter.parquet
+
+    def write_if_shared(writer: DataFrameWriter, path: str, **options) -> None:
+        if own_disk not in path:
+            write(writer, path, **options)
+
+    monkeypatch.setattr(scratch, "_known_shared", set())
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_if_shared)
+    return cluster
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
