@@ -85,3 +85,8 @@ def test_language_scores_cover_every_token(cluster, corpus_dir):
 
 def test_repeated_passages_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
     assert ids_with(queries.repeated_passages_query(warehouse_cluster, corpus_dir), "has_repeat") == [0, *INSULTS, COPY]
+
+
+def test_jaccard_components_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
+    rows = records(queries.jaccard_components_query(warehouse_cluster, corpus_dir))
+    assert {row["doc_id"]: row["component_id"] for row in rows if row["doc_id"] != row["component_id"]} == {COPY: 0}
