@@ -90,3 +90,9 @@ def test_repeated_passages_where_only_the_warehouse_is_shared(warehouse_cluster,
 def test_jaccard_components_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
     rows = records(queries.jaccard_components_query(warehouse_cluster, corpus_dir))
     assert {row["doc_id"]: row["component_id"] for row in rows if row["doc_id"] != row["component_id"]} == {COPY: 0}
+
+
+def test_language_scores_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
+    rows = records(queries.language_scores_query(warehouse_cluster, corpus_dir))
+    train_tokens = 81 * sum(not row["held_out"] for row in rows)
+    assert [(row["n_tokens"], row["train_tokens"], row["score"] < 0) for row in rows] == [(81, train_tokens, True)] * 43
