@@ -4,9 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from tapeloom.catalog import folder_queries
 from tapeloom.sources import scratch
 from tapeloom.sources.scratch import materialize, scratch_scope
-from tests.support import column
+from tests.support import assert_same_rows, column, records
+
+UNSTATED = [
+    "approx_similar_symbols",
+]
 
 
 @pytest.fixture
@@ -50,3 +55,11 @@ def test_the_warehouse_serves_if_the_checkpoint_folder_cannot_be_written(cluster
 def test_the_warehouse_serves_if_the_checkpoint_folder_is_not_shared(warehouse_cluster, set_checkpoint_folder, scheme):
     set_checkpoint_folder(scheme + warehouse_cluster.conf.get("spark.checkpoint.dir"))
     assert_scratch_lies_in_the_warehouse(warehouse_cluster)
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_a_query_gives_the_same_rows_through_the_warehouse_as_on_one_machine(request, spark, awkward_dir, name):
+    query = folder_queries()[name]
+    expected = records(query(spark, awkward_dir))
+    assert expected
+    assert_same_rows(query(request.getfixturevalue("warehouse_cluster"), awkward_dir), expected)
