@@ -7,12 +7,16 @@ import pytest
 from tapeloom.catalog import folder_queries
 from tapeloom.sources import scratch
 from tapeloom.sources.scratch import materialize, scratch_scope
-from tests.support import assert_same_rows, column, records
+from tests.support import assert_same_rows, column, records, stated_rows
 
 UNSTATED = [
     "approx_similar_symbols",
 ]
 
+STATED = [
+    "bronze_backfill_merge",
+]
+
 
 @pytest.fixture
 def set_checkpoint_folder(cluster, monkeypatch):
@@ -63,3 +67,8 @@ def test_a_query_gives_the_same_rows_through_the_warehouse_as_on_one_machine(req
     expected = records(query(spark, awkward_dir))
     assert expected
     assert_same_rows(query(request.getfixturevalue("warehouse_cluster"), awkward_dir), expected)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_a_query_gives_its_stated_rows_through_the_warehouse(warehouse_cluster, awkward_dir, name):
+    assert_same_rows(folder_queries()[name](warehouse_cluster, awkward_dir), stated_rows(name, awkward_dir))
