@@ -15,6 +15,7 @@ UNSTATED = [
 
 STATED = [
     "bronze_backfill_merge",
+    "bronze_ingest",
 ]
 
 
