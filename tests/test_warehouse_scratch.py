@@ -17,6 +17,7 @@ STATED = [
     "bronze_backfill_merge",
     "bronze_ingest",
     "bronze_quarantine",
+    "correlated_pairs",
 ]
 
 
