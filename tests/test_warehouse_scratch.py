@@ -19,6 +19,7 @@ STATED = [
     "bronze_quarantine",
     "correlated_pairs",
     "comovement_groups",
+    "daily_batch_run",
 ]
 
 
