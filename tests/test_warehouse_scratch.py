@@ -21,6 +21,7 @@ STATED = [
     "comovement_groups",
     "daily_batch_run",
     "filled_daily_closes",
+    "gold_publish",
 ]
 
 
