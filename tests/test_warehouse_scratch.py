@@ -23,6 +23,7 @@ STATED = [
     "filled_daily_closes",
     "gold_publish",
     "gold_stock_prices",
+    "ingest_delay",
 ]
 
 
