@@ -24,6 +24,7 @@ STATED = [
     "gold_publish",
     "gold_stock_prices",
     "ingest_delay",
+    "latest_values",
 ]
 
 
