@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, column, records, stated_rows
 UNSTATED = [
     "approx_similar_symbols",
     "next_move_model",
+    "market_factors",
 ]
 
 STATED = [
