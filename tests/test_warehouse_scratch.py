@@ -13,6 +13,7 @@ UNSTATED = [
     "approx_similar_symbols",
     "next_move_model",
     "market_factors",
+    "market_regimes",
 ]
 
 STATED = [
