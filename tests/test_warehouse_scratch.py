@@ -31,6 +31,7 @@ STATED = [
     "positive_macd_count",
     "rsi_extreme_counts",
     "quotes_to_summary",
+    "rsi_status",
 ]
 
 
