@@ -14,6 +14,7 @@ UNSTATED = [
     "next_move_model",
     "market_factors",
     "market_regimes",
+    "publish_quotes",
 ]
 
 STATED = [
