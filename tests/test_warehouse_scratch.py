@@ -35,6 +35,7 @@ STATED = [
     "rsi_status",
     "gold_technical_signals",
     "signals_by_category",
+    "silver_build",
 ]
 
 
