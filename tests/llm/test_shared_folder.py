@@ -96,3 +96,7 @@ def test_language_scores_where_only_the_warehouse_is_shared(warehouse_cluster, c
     rows = records(queries.language_scores_query(warehouse_cluster, corpus_dir))
     train_tokens = 81 * sum(not row["held_out"] for row in rows)
     assert [(row["n_tokens"], row["train_tokens"], row["score"] < 0) for row in rows] == [(81, train_tokens, True)] * 43
+
+
+def test_license_scan_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
+    assert ids_with(queries.license_scan_query(warehouse_cluster, corpus_dir), "n_base") == [LICENSED]
