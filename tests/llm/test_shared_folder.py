@@ -100,3 +100,7 @@ def test_language_scores_where_only_the_warehouse_is_shared(warehouse_cluster, c
 
 def test_license_scan_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
     assert ids_with(queries.license_scan_query(warehouse_cluster, corpus_dir), "n_base") == [LICENSED]
+
+
+def test_contamination_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
+    assert ids_with(queries.contamination_query(warehouse_cluster, corpus_dir), "contaminated") == [LEAK]
