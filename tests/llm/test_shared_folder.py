@@ -104,3 +104,7 @@ def test_license_scan_where_only_the_warehouse_is_shared(warehouse_cluster, corp
 
 def test_contamination_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
     assert ids_with(queries.contamination_query(warehouse_cluster, corpus_dir), "contaminated") == [LEAK]
+
+
+def test_toxicity_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
+    assert ids_with(queries.toxicity_query(warehouse_cluster, corpus_dir), "predicted") == list(INSULTS)
