@@ -108,3 +108,9 @@ def test_contamination_where_only_the_warehouse_is_shared(warehouse_cluster, cor
 
 def test_toxicity_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
     assert ids_with(queries.toxicity_query(warehouse_cluster, corpus_dir), "predicted") == list(INSULTS)
+
+
+def test_hilbert_shards_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
+    rows = records(queries.hilbert_shards_query(warehouse_cluster, corpus_dir))
+    assert sorted(row["doc_id"] for row in rows) == [*CLEAN, *INSULTS, COPY, LEAK, LICENSED]
+    assert {row["shard"] for row in rows} == set(range(40))
