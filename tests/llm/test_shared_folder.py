@@ -114,3 +114,8 @@ def test_hilbert_shards_where_only_the_warehouse_is_shared(warehouse_cluster, co
     rows = records(queries.hilbert_shards_query(warehouse_cluster, corpus_dir))
     assert sorted(row["doc_id"] for row in rows) == [*CLEAN, *INSULTS, COPY, LEAK, LICENSED]
     assert {row["shard"] for row in rows} == set(range(40))
+
+
+def test_source_mix_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
+    rows = records(queries.source_mix_query(warehouse_cluster, corpus_dir))
+    assert sum(row["taken"] for row in rows) == 43 * 80 * 1.5
