@@ -93,10 +93,11 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder. Failing that, a cluster uses its warehouse, and one machine Hadoop's working folder."""
+    """The checkpoint folder. Failing that, a cluster uses its warehouse, and one process Hadoop's working folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if context.master.startswith("local"):
+    # Under ``local-cluster`` the executors are processes of their own, which need not see the same folders.
+    if context.master.partition("[")[0] == "local":
         return configured or f"{hadoop_setting(spark, 'hadoop.tmp.dir')}/tapeloom"
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
     folders = tuple(filter(None, (configured, warehouse and f"{warehouse.rstrip('/')}/{_WAREHOUSE_FOLDER}")))

@@ -1,6 +1,7 @@
 """The corpus jobs on a cluster that names its shared folder by a plain path."""
 
 import random
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -119,3 +120,10 @@ def test_hilbert_shards_where_only_the_warehouse_is_shared(warehouse_cluster, co
 def test_source_mix_where_only_the_warehouse_is_shared(warehouse_cluster, corpus_dir):
     rows = records(queries.source_mix_query(warehouse_cluster, corpus_dir))
     assert sum(row["taken"] for row in rows) == 43 * 80 * 1.5
+
+
+def test_source_mix_loses_no_rows_to_executors_with_own_folders_on_one_machine(warehouse_cluster, corpus_dir):
+    with mock.patch.object(warehouse_cluster.sparkContext, "master", "local-cluster[2,1,1024]"):
+        rows = records(queries.source_mix_query(warehouse_cluster, corpus_dir))
+    assert sorted(row["doc_id"] for row in rows) == [*CLEAN, *INSULTS, COPY, LEAK, LICENSED]
+    assert sum(row["taken"] for row in rows) == 43 * 80 * 1.5
