@@ -43,9 +43,9 @@ class NameFilter:
         room = min(table.count() // 2, BROADCAST_BYTES.get(table.sparkSession) // 16)
         cells = np.zeros(2 ** (room // 2).bit_length(), np.int64)
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(name, {place}) & 63))" for place in _BIT_PLACES))
-        cell = F.col("name").bitwiseAND(len(cells) - 1).alias("cell")
-        filled = table.groupBy(cell).agg(F.bit_or(bits).alias("bits")).toArrow()
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        cell = F.col("name").bitwiseAND(len(cells) - 1).cast("int").alias("cell")
+        for filled in table.groupBy(cell).agg(F.bit_or(bits).alias("bits")).toArrow().to_batches():
+            cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(cells)
 
     def passes(self, names: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import Words
 from tapeloom.llm.grams import gram_names
-from tapeloom.operators.skew import heavy_keys, in_skew_sample, join_lookup, join_with_salts
+from tapeloom.operators.skew import heavy_keys, in_skew_sample, join_with_salts
 from tapeloom.sources.scratch import materialize
 
 # A state discounts each count, and adds this many observations that follow its parent's prediction.
@@ -71,9 +71,10 @@ def grow_level(grams: DataFrame, below: DataFrame, level: int, train_tokens: int
     smoothed = (count - DISCOUNT + PARENT_WEIGHT * expected) / (seen + PARENT_WEIGHT)
 
     sample = grams.where(in_skew_sample("name"))
+    heavy = {key: heavy_keys(sample, key) for key in ("suffix", "context")}
     for key, columns in {"suffix": ["probability AS expected", "state_length"], "context": ["count AS seen"]}.items():
         parts = below.selectExpr(f"name AS {key}", *columns)
-        grams = join_with_salts(grams, parts, heavy_keys(sample, key), key, spread="name")
+        grams = join_with_salts(grams, parts, heavy[key], key, spread="name")
     grams = materialize(grams.drop("suffix"), "grams")
 
     others_expected = 1 - F.sum(expected)
@@ -88,6 +89,7 @@ def grow_level(grams: DataFrame, below: DataFrame, level: int, train_tokens: int
         .where("is_state")
         .select("context", "backoff")
     )
+    states = materialize(states, "states")
 
     predicts = unexpected & backoff.isNotNull()
     inherited = F.coalesce(backoff, F.lit(1.0)) * expected
@@ -97,7 +99,8 @@ def grow_level(grams: DataFrame, below: DataFrame, level: int, train_tokens: int
         F.log10(backoff).alias("log_backoff"),
         (level - F.col("state_length")).alias("step"),
     )
-    return join_lookup(grams, materialize(states, "states"), "context", spread="name", how="left").select(
+    # The states grow with the corpus, so they meet their grams in a shuffle and are never gathered for a broadcast.
+    return join_with_salts(grams, states, heavy["context"], "context", spread="name", how="left").select(
         "name",
         "count",
         F.when(predicts, smoothed).otherwise(inherited).alias("probability"),

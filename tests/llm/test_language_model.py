@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import hash_words
 from tapeloom.llm.corpus import read_corpus_table
 from tapeloom.llm.language_model import fit_language_model, score_texts
 from tapeloom.llm.queries import language_scores_query
+from tapeloom.llm.suffix_tree import grow_level
 from tests.llm.support import by_id, documents, numbered, odd_rows, prose, spaced_words
 from tests.support import assert_same_rows, records
 
@@ -135,6 +137,24 @@ def test_contexts_count_however_small_their_share_of_the_corpus(request, session
     assert_same_rows(scored, tree_scores(rows, training), tolerance=1e-9)
 
 
+def test_a_level_is_grown_without_broadcasting_its_states(spark, monkeypatch):
+    states, broadcast_rows, broadcast = 20_000, [], F.broadcast
+
+    def counting_rows(table):
+        broadcast_rows.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", counting_rows)
+    # Each word is always followed by the next, so every one of them becomes a state.
+    words = spark.range(states)
+    below = words.selectExpr("id AS name", "10L AS count", f"1 / {states} AS probability", "0 AS state_length")
+    grams = words.selectExpr("xxhash64(id) AS name", "id AS context", f"(id + 1) % {states} AS suffix", "10L AS count")
+    grown = records(grow_level(grams, below, level=1, train_tokens=10 * states))
+    assert sorted(row["state"]["name"] for row in grown) == list(range(states))
+    assert [row["probability"] for row in grown] == pytest.approx([(10 - 0.75 + 4 / states) / 14] * states)
+    assert sum(broadcast_rows) < states / 100
+
+
 def test_empty_tables(spark, model):
     untaught = fit_language_model(documents(spark, []))
     (row,) = records(score_texts(documents(spark, numbered(["a b"])), untaught))
